@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,28 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.schemas import COLUMNS, schema_of
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query with a small result and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows, given as tuples or as dicts that may leave out null fields."""
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -53,7 +76,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

@@ -30,7 +30,8 @@ def freshness_record(manifest: DataFrame, results: DataFrame) -> DataFrame:
         F.max(age).alias("worst_age_microseconds"),
         F.max(F.when(verdict != "pass", F.col("started_at"))).alias("last_breach_at"),
     )
-    return sources.select("node_id").join(record, "node_id", "left").withColumns({name: or_zero(name) for name in counts})
+    every_source = sources.select("node_id").join(record, "node_id", "left")
+    return every_source.withColumns({name: or_zero(name) for name in counts})
 
 
 def reliability_of_tests(manifest: DataFrame, results: DataFrame) -> DataFrame:

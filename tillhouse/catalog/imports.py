@@ -11,8 +11,10 @@ from tillhouse.functions.lists import distinct_elements, elements
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.operators.snapshots import sync_snapshot
+from tillhouse.sources.inputs import empty_input
 from tillhouse.sources.scratch import written
 from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.warehouse import CATALOG, EXPORT, Warehouse
 
 ENTRY_VALUES = ("entry_type", "description", "materialized", "tags")
 RUN_COLUMNS = {"last_status": "string", "last_run_at": "timestamp"}
@@ -21,8 +23,8 @@ RUN_COLUMNS = {"last_status": "string", "last_run_at": "timestamp"}
 def import_problems(manifest: DataFrame, tables: DataFrame, results: DataFrame) -> DataFrame:
     """Everything that would make an import incomplete or ambiguous: the node, the problem and a detail."""
 
-    def problem(nodes: DataFrame, name: str, detail: str | None = None) -> DataFrame:
-        return nodes.select("node_id", F.lit(name).alias("problem"), (F.col(detail) if detail else F.lit("")).alias("detail"))
+    def problem(nodes: DataFrame, name: str, detail: str = "''") -> DataFrame:
+        return nodes.selectExpr("node_id", f"'{name}' AS problem", f"{detail} AS detail")
 
     known = manifest.select("node_id")
     relation = F.col("relation_name")
@@ -42,15 +44,25 @@ def import_problems(manifest: DataFrame, tables: DataFrame, results: DataFrame)
     )
 
 
+def validate_import(warehouse: Warehouse, manifest: DataFrame, tables: DataFrame, results: DataFrame) -> DataFrame:
+    """Write ``import_problems`` as a JSON-lines report and return it. The catalog isn't touched."""
+    problems = import_problems(manifest, tables, results)
+    return warehouse.table(EXPORT, "import_problems").replace(problems, file_format="json")
+
+
+def catalog_table(warehouse: Warehouse) -> StoredTable:
+    """Where a warehouse keeps its catalog."""
+    return warehouse.table(CATALOG, "entries")
+
+
 def full_import(catalog: StoredTable, manifest: DataFrame, imported_at: datetime) -> DataFrame:
     """Make the stored catalog match the manifest, pruning absent entries; one row per entry, with its action.
 
     Only changed entries are written, and they take effect together or not at all.
     """
-    is_new = F.col("action").isin("inserted", "updated")
-    stamped = F.when(is_new, instant(imported_at)).otherwise(F.col("imported_at"))
-    plan = written(_plan(catalog, manifest, prune=True).withColumn("imported_at", stamped))
-    catalog.merge(plan.where(is_new).drop("action"), ["entry_id"], removed=plan.where(F.col("action") == "deleted"))
+    plan = written(_plan(catalog, manifest, imported_at, prune=True))
+    changed = plan.where("is_changed").drop("action", "is_changed")
+    catalog.merge(changed, ["entry_id"], removed=plan.where(F.col("action") == "deleted"))
     return plan.select("entry_id", "action", *ENTRY_VALUES, "imported_at")
 
 
@@ -60,8 +72,8 @@ def routine_import(catalog: StoredTable, manifest: DataFrame, results: DataFrame
     A new run outcome is stored but doesn't count as an update. The first such import widens the
     catalog by the run columns and so rewrites it; later ones write only the entries that changed.
     """
-    is_wide = set(RUN_COLUMNS) <= set(catalog.read().columns)
-    plan = _plan(catalog, manifest, prune=False)
+    plan = _plan(catalog, manifest, imported_at, prune=False)
+    is_wide = set(RUN_COLUMNS) <= set(plan.columns)
     if not is_wide:
         plan = plan.withColumns({name: F.lit(None).cast(data_type) for name, data_type in RUN_COLUMNS.items()})
     runs = latest_results(results, "status", "started_at").withColumnRenamed("node_id", "entry_id")
@@ -69,14 +81,9 @@ def routine_import(catalog: StoredTable, manifest: DataFrame, results: DataFrame
     def if_observed(column: str) -> Column:
         return F.when(F.col("action") != "kept", F.col(column))
 
-    is_new = F.col("action").isin("inserted", "updated")
     status, run_at = if_observed("status"), if_observed("started_at")
-    refreshed = {
-        "is_changed": is_new | ~status.eqNullSafe(F.col("last_status")) | ~run_at.eqNullSafe(F.col("last_run_at")),
-        "imported_at": F.when(is_new, instant(imported_at)).otherwise(F.col("imported_at")),
-        "last_status": status,
-        "last_run_at": run_at,
-    }
+    is_same_run = status.eqNullSafe(F.col("last_status")) & run_at.eqNullSafe(F.col("last_run_at"))
+    refreshed = {"is_changed": F.col("is_changed") | ~is_same_run, "last_status": status, "last_run_at": run_at}
     plan = written(plan.join(runs, "entry_id", "left").withColumns(refreshed).drop("status", "started_at"))
     if is_wide:
         catalog.merge(plan.where("is_changed").drop("action", "is_changed"), ["entry_id"])
@@ -85,11 +92,19 @@ def routine_import(catalog: StoredTable, manifest: DataFrame, results: DataFrame
     return plan.select("entry_id", "action", *ENTRY_VALUES, *RUN_COLUMNS)
 
 
-def _plan(catalog: StoredTable, manifest: DataFrame, prune: bool) -> DataFrame:
-    """Compare the catalog with the manifest. Tags count as a set, so a new order is no change."""
-    observed = manifest.withColumnsRenamed({"node_id": "entry_id", "resource_type": "entry_type"})
-    current, observed = (
-        entries.withColumn("tags", distinct_elements("tags"))
-        for entries in (catalog.read(), observed.select("entry_id", *ENTRY_VALUES))
+def _plan(catalog: StoredTable, manifest: DataFrame, imported_at: datetime, prune: bool) -> DataFrame:
+    """Every entry as it should be, with its ``action`` and whether its stored row ``is_changed``.
+
+    Tags count as a set. Stored tags that are merely out of order are rewritten, but make no update.
+    """
+    tags = distinct_elements("tags")
+    stored = catalog.read() if catalog.exists() else empty_input(catalog.spark, "catalog_entries")
+    stored = stored.withColumns({"tags": tags, "was_tidy": tags.eqNullSafe(F.col("tags"))})
+    observed = manifest.selectExpr("node_id AS entry_id", "resource_type AS entry_type", *ENTRY_VALUES[1:])
+    is_new = F.col("action").isin("inserted", "updated")
+    return (
+        sync_snapshot(stored, observed.withColumn("tags", tags), "entry_id", prune)
+        .withColumn("imported_at", F.when(is_new, instant(imported_at)).otherwise(F.col("imported_at")))
+        .withColumn("is_changed", is_new | ~F.col("was_tidy"))
+        .drop("was_tidy")
     )
-    return sync_snapshot(current, observed, "entry_id", prune)

@@ -1,4 +1,4 @@
-"""Catalog jobs over a data folder. Those that store something do so in a fresh warehouse."""
+"""Catalog jobs over a data folder. Those that store something use the given warehouse, or a fresh one."""
 
 from datetime import datetime
 
@@ -8,41 +8,46 @@ from tillhouse.catalog import documentation, entries, history, imports
 from tillhouse.functions.dates import utc
 from tillhouse.sources.inputs import read_input, read_inputs, read_optional_input
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.warehouse import CATALOG, EXPORT, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 IMPORT_TIME = utc(2026, 1, 4)
 
 
-def catalog_entry_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_entry_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export one JSON entry per source and model; returns each entry's size, test and freshness summary."""
     manifest = read_input(spark, data_dir, "manifest_nodes")
     tables = read_optional_input(spark, data_dir, "warehouse_tables")
     results = read_optional_input(spark, data_dir, "run_results")
-    return entries.export_entries(Warehouse.fresh(spark), manifest, tables, results).select(*entries.SUMMARY_COLUMNS)
+    exported = entries.export_entries(warehouse or Warehouse.fresh(spark), manifest, tables, results)
+    return exported.select(*entries.SUMMARY_COLUMNS)
 
 
-def catalog_entry_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_entry_links(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the links between models, tests and physical tables."""
     manifest, tables = read_inputs(spark, data_dir, "manifest_nodes", "warehouse_tables")
-    return entries.export_links(Warehouse.fresh(spark), manifest, tables)
+    return entries.export_links(warehouse or Warehouse.fresh(spark), manifest, tables)
 
 
-def catalog_import_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_import_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write a report of every problem in the metadata, without importing any of it."""
-    problems = imports.import_problems(*read_inputs(spark, data_dir, "manifest_nodes", "warehouse_tables", "run_results"))
-    return Warehouse.fresh(spark).table(EXPORT, "import_problems").replace(problems, file_format="json")
+    metadata = read_inputs(spark, data_dir, "manifest_nodes", "warehouse_tables", "run_results")
+    return imports.validate_import(warehouse or Warehouse.fresh(spark), *metadata)
 
 
-def catalog_sync_full(spark: SparkSession, data_dir: str, imported_at: datetime = IMPORT_TIME) -> DataFrame:
+def catalog_sync_full(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = IMPORT_TIME
+) -> DataFrame:
     """Add, update and prune catalog entries until they match the manifest; one row per entry."""
     manifest = read_input(spark, data_dir, "manifest_nodes")
-    return imports.full_import(_starting_catalog(spark, data_dir), manifest, imported_at)
+    return imports.full_import(_stored_catalog(spark, data_dir, warehouse), manifest, as_of)
 
 
-def catalog_sync_aspects_only(spark: SparkSession, data_dir: str, imported_at: datetime = IMPORT_TIME) -> DataFrame:
+def catalog_sync_aspects_only(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = IMPORT_TIME
+) -> DataFrame:
     """Refresh catalog entries and their latest run outcomes without pruning; one row per entry."""
     manifest, results = read_inputs(spark, data_dir, "manifest_nodes", "run_results")
-    return imports.routine_import(_starting_catalog(spark, data_dir), manifest, results, imported_at)
+    return imports.routine_import(_stored_catalog(spark, data_dir, warehouse), manifest, results, as_of)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,9 @@ def model_runtime_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slowed_models(*read_inputs(spark, data_dir, "manifest_nodes", "run_results"))
 
 
-def _starting_catalog(spark: SparkSession, data_dir: str) -> StoredTable:
-    catalog = Warehouse.fresh(spark).table(CATALOG, "entries")
-    catalog.replace(read_input(spark, data_dir, "catalog_entries"))
+def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> StoredTable:
+    """The warehouse's catalog, which starts out as the data folder's entries."""
+    catalog = imports.catalog_table(warehouse or Warehouse.fresh(spark))
+    if not catalog.exists():
+        catalog.replace(read_input(spark, data_dir, "catalog_entries"))
     return catalog

@@ -13,8 +13,9 @@ SELECT node_id AS entry_id, resource_type AS entry_type, relation_name, row_coun
        (SELECT count(*) FROM tests WHERE parent_id = node_id AND outcome = 'pass') AS tests_passed,
        (SELECT count(*) FROM tests WHERE parent_id = node_id AND outcome = 'warn') AS tests_warned,
        (SELECT count(*) FROM tests WHERE parent_id = node_id AND outcome IN ('fail', 'error')) AS tests_failed,
-       CASE WHEN resource_type <> 'source' OR status IS NULL OR ifnull(warn_after_days, error_after_days) IS NULL THEN NULL
-            WHEN age IS NULL OR age > error_after_days * 86400000000 THEN 'error'
-            WHEN age > warn_after_days * 86400000000 THEN 'warn'
+       CASE WHEN resource_type <> 'source' OR status IS NULL OR ifnull(warn_after_days, error_after_days) IS NULL
+                THEN NULL
+            WHEN age IS NULL OR age > error_after_days::HUGEINT * 86400000000 THEN 'error'
+            WHEN age > warn_after_days::HUGEINT * 86400000000 THEN 'warn'
             ELSE 'pass' END AS freshness_status
 FROM entries

@@ -1,4 +1,8 @@
-"""Change jobs over a data folder. Each stores its starting table in a fresh warehouse and then changes it."""
+"""Change jobs over a data folder.
+
+Each changes a table in the given warehouse, or a fresh one. If the table isn't there yet, its
+starting state is first stored from the data folder.
+"""
 
 from datetime import datetime
 
@@ -11,52 +15,53 @@ from tillhouse.models.finance import fct_daily_revenue, fct_orders, read_order_r
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.project import TABLES
-from tillhouse.plans.raw_layer import store_raw_tables
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.scratch import written
-from tillhouse.sources.warehouse import HISTORY, MARTS, RAW, Warehouse
+from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.warehouse import HISTORY, Warehouse
 
 LAST_BUILD_TIME = utc(2025, 12, 1)
 
 
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the order updates into the stored orders; the merged rows, each with what happened to it."""
     raw_orders, updates = read_inputs(spark, data_dir, "raw_orders", "order_updates")
-    warehouse = Warehouse.fresh(spark)
-    before = store_raw_tables(warehouse, {"raw_orders": raw_orders})["raw_orders"]
-    stored = warehouse.table(RAW, "raw_orders")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    stored = _starting_from(warehouse, "raw_orders", raw_orders)
     winners = orders.merge_updates(stored, warehouse.table(HISTORY, "applied_order_updates"), updates)
 
-    known = lookup(before.select("order_id"), winners.select("order_id"), "order_id", "left_semi").distinct()
+    known = lookup(raw_orders.select("order_id"), winners.select("order_id"), "order_id", "left_semi").distinct()
     changes = winners.join(known.withColumn("action", F.lit("updated")), "order_id", "left").select(
         "order_id", F.coalesce("action", F.lit("inserted")).alias("action"), "updated_at"
     )
     return lookup(stored.read(), changes, "order_id").fillna({"action": "unchanged"})
 
 
-def fct_orders_incremental(spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD_TIME) -> DataFrame:
+def fct_orders_incremental(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, last_build: datetime = LAST_BUILD_TIME
+) -> DataFrame:
     """Store the order facts as of the last build, merge in later payments and the order updates, and return them."""
     headers, items, payments = read_staged(spark, data_dir, "orders", "order_items", "payments")
     is_new = F.coalesce(F.col("payment_timestamp") >= instant(last_build), F.lit(False))
-    facts = Warehouse.fresh(spark).table(MARTS, "fct_orders")
-    facts.replace(fct_orders(headers, items, payments.where(~is_new)), TABLES["fct_orders"].notes)
+    first_build = fct_orders(headers, items, payments.where(~is_new))
+    facts = _starting_from(warehouse or Warehouse.fresh(spark), "fct_orders", first_build)
     marts.refresh_order_facts(facts, _winners(spark, data_dir), payments.where(is_new), items, payments)
     return facts.read()
 
 
-def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_restatement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store daily revenue, restate it for the order updates, and report the days that moved."""
-    daily = Warehouse.fresh(spark).table(MARTS, "fct_daily_revenue")
-    daily.replace(fct_daily_revenue(read_order_revenue(spark, data_dir)), TABLES["fct_daily_revenue"].notes)
+    published = fct_daily_revenue(read_order_revenue(spark, data_dir))
+    daily = _starting_from(warehouse or Warehouse.fresh(spark), "fct_daily_revenue", published)
     raw_orders = read_input(spark, data_dir, "raw_orders")
     items, payments = read_staged(spark, data_dir, "order_items", "payments")
     return marts.restate_daily_revenue(daily, _winners(spark, data_dir), raw_orders, items, payments)
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each updated order's statuses with the times from and until which they held."""
     history = orders.status_history(read_input(spark, data_dir, "order_updates"))
-    return Warehouse.fresh(spark).table(HISTORY, "order_status_history").replace(history)
+    return (warehouse or Warehouse.fresh(spark)).table(HISTORY, "order_status_history").replace(history)
 
 
 def load_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +69,12 @@ def load_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.diff_order_exports(read_input(spark, data_dir, "load_records"))
 
 
+def _starting_from(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTable:
+    table = warehouse.table(TABLES[name].layer, name)
+    if not table.exists():
+        table.replace(rows, TABLES[name].notes)
+    return table
+
+
 def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(orders.winning_updates(read_input(spark, data_dir, "order_updates")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes.orders import apply_updates, new_headers
 from tillhouse.functions.money import minus, total
-from tillhouse.models.finance import HEADER_COLUMNS, fct_daily_revenue, fct_orders, order_amounts, order_revenue
+from tillhouse.models.finance import HEADER_COLUMNS, fct_daily_revenue, fct_orders, order_revenue
 from tillhouse.models.staging import stg_orders
 from tillhouse.operators.joins import matching, unmatched
 from tillhouse.operators.rows import stack
@@ -36,10 +36,10 @@ def restate_daily_revenue(
     old_and_new = matching(raw_orders, winners, "order_id").unionByName(new_headers(winners))
     days = written(stg_orders(old_and_new).select("order_date").distinct())
     headers = written(matching(stg_orders(apply_updates(raw_orders, winners)), days, "order_date", match_null=True))
-    amounts = order_amounts(matching(items, headers, "order_id"), matching(payments, headers, "order_id"))
+    revenue = order_revenue(headers, matching(items, headers, "order_id"), matching(payments, headers, "order_id"))
 
     before = daily.read()
-    daily.merge(fct_daily_revenue(order_revenue(headers, amounts)), ["order_date"], removed=days)
+    daily.merge(fct_daily_revenue(revenue), ["order_date"], removed=days)
     return moved_days(before, daily.read())
 
 

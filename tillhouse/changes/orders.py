@@ -62,8 +62,9 @@ def status_history(updates: DataFrame) -> DataFrame:
         .select("order_id", *UPDATE_ORDER, *state)
         .distinct()
     )
-    changes = with_previous(states, ["order_id"], UPDATE_ORDER, state).where(~F.col("previous").eqNullSafe(F.struct(*state)))
-    numbered = with_running_totals(changes.drop("previous"), ["order_id"], UPDATE_ORDER, {"version": F.lit(1)})
+    is_change = ~F.col("previous").eqNullSafe(F.struct(*state))
+    changes = with_previous(states, ["order_id"], UPDATE_ORDER, state).where(is_change).drop("previous")
+    numbered = with_running_totals(changes, ["order_id"], UPDATE_ORDER, {"version": F.lit(1)})
     versions = checkpointed(numbered.selectExpr("order_id", "CAST(version AS int)", *state, "updated_at AS valid_from"))
     ends = versions.where("version > 1").selectExpr("order_id", "version - 1 AS version", "valid_from AS valid_to")
     return versions.join(ends, ["order_id", "version"], "left").withColumn("is_current", F.col("valid_to").isNull())
@@ -82,13 +83,11 @@ def diff_order_exports(records: DataFrame) -> DataFrame:
         return newest(orders.selectExpr(*staging.select_list("stg_orders"), "record_id"), ["order_id"], ["record_id"])
 
     compared = {"customer_id": "customer_id", "order_status": "status", "order_timestamp": "timestamp"}
+    sides = ("old", "new")
+    values = (F.col(side)[column].alias(f"{side}_{name}") for column, name in compared.items() for side in sides)
     action = F.col("action")
     return (
         compare_snapshots(snapshot(first), snapshot(last), "order_id", list(compared))
         .where(action != "unchanged")
-        .select(
-            "order_id",
-            F.when(action == "updated", "changed").otherwise(action).alias("change"),
-            *(F.col(side)[column].alias(f"{side}_{name}") for column, name in compared.items() for side in ("old", "new")),
-        )
+        .select("order_id", F.when(action == "updated", "changed").otherwise(action).alias("change"), *values)
     )

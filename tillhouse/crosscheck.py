@@ -9,17 +9,22 @@ from pathlib import Path
 
 from tillhouse.functions.text import WHITE_SPACE_CODE_POINTS
 
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 _WHITE_SPACE = " || ".join(f"chr({point})" for point in WHITE_SPACE_CODE_POINTS)
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, helpers included."""
+    return set(_FILES)
+
+
 def duckdb_sql(name: str) -> str:
     """The named statement, made self-contained."""
     statements: dict[str, str] = {}
 
     def gather(needed: str) -> None:
         if needed not in statements:
-            (file,) = Path(__file__).parent.glob(f"*/sql/{needed}.sql")
-            text = file.read_text(encoding="utf-8")
+            text = _FILES[needed].read_text(encoding="utf-8")
             for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
                 for helper in line.split(", "):
                     gather(helper)

@@ -23,22 +23,23 @@ def split_clean(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     its ``key_value`` and all its columns as the JSON text ``record``.
     """
     columns = rows.columns
-    versions = written(rows.groupBy(*columns).agg(F.count("*").alias("_copies")))
     is_complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-    complete = versions.where(is_complete)
-    disputed = complete.groupBy(key).count().where(F.col("count") > 1).select(key)
+    complete = rows.where(is_complete)
+    # Whole rows are compared only for the few keys that occur more than once.
+    suspects = written(_repeated_keys(complete, key))
+    versions = written(lookup(complete, suspects, key, "left_semi").groupBy(*columns).agg(F.count("*").alias("copies")))
+    disputed = _repeated_keys(versions, key)
 
+    kept = stack([lookup(complete, suspects, key, "left_anti"), lookup(versions, disputed, key, "left_anti")])
     set_aside = stack(
         [
-            labelled(versions.where(~is_complete), reason="incomplete"),
-            labelled(complete.where("_copies > 1").withColumn("_copies", F.col("_copies") - 1), reason="repeated"),
-            labelled(lookup(complete, disputed, key, "left_semi").withColumn("_copies", F.lit(1)), reason="conflicting"),
+            labelled(rows.where(~is_complete), reason="incomplete"),
+            labelled(repeat_rows(versions.withColumn("copies", F.col("copies") - 1), "copies"), reason="repeated"),
+            labelled(lookup(versions, disputed, key, "left_semi"), reason="conflicting"),
         ]
     )
     record = F.to_json(F.struct(*columns), JSON_OPTIONS)
-    described = set_aside.select("reason", F.col(key).alias("key_value"), record.alias("record"), "_copies")
-    kept = lookup(complete, disputed, key, "left_anti").select(*columns)
-    return kept, repeat_rows(described, "_copies").drop("_copies")
+    return kept.select(*columns), set_aside.select("reason", F.col(key).alias("key_value"), record.alias("record"))
 
 
 def quarantine(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,3 +49,7 @@ def quarantine(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFra
     stored = warehouse.table(QUARANTINE, "raw_rows").replace(set_aside)
     store_raw_tables(warehouse, {name: kept for name, (kept, _) in zip(tables, splits)})
     return stored
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)

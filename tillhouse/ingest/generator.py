@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.money import MONEY
+from tillhouse.functions.text import quoted
 
 # What the shop's tables hold; a number beside a value is its relative weight.
 CATEGORIES = ("Apparel", "Beauty & Health", "Books", "Electronics", "Home & Kitchen", "Sports & Outdoors")
@@ -88,7 +89,7 @@ class Shop:
             _customer_id(number),
             first_name.alias("first_name"),
             last_name.alias("last_name"),
-            F.lower(F.format_string("%s.%s.%d@example.com", first_name, last_name, number)).alias("email"),
+            F.concat(F.lower(F.concat_ws(".", first_name, last_name, number)), F.lit("@example.com")).alias("email"),
             self._choice("country", COUNTRIES, number).alias("country"),
             self._time_ago("signup", timedelta(0), 2 * _YEAR, number).alias("signup_date"),
         )
@@ -99,24 +100,26 @@ class Shop:
 
     def raw_order_items(self, spark: SparkSession) -> DataFrame:
         """One to four lines per order, for different products at their list price."""
-        lines = self._orders(spark).select("id", "order_id", F.posexplode("lines").alias("position", "line"))
+        order, line = F.col("id"), F.col("line")
+        product = self._product(order, line)
+        lines = self._orders(spark).withColumn("line", F.explode(F.sequence(F.lit(1), self._line_count(order))))
         return lines.select(
-            F.format_string("ITEM-%07d", (F.col("id") - 1) * MAX_LINES + F.col("position") + 1).alias("order_item_id"),
+            _identifier("ITEM", 7, (order - 1) * MAX_LINES + line).alias("order_item_id"),
             "order_id",
-            _product_id(F.col("line.product")),
-            F.col("line.quantity").alias("quantity"),
-            _money(F.col("line.price_cents")).alias("unit_price"),
+            _product_id(product),
+            self._quantity(order, line).alias("quantity"),
+            _money(self._price_cents(product)).alias("unit_price"),
         )
 
     def raw_payments(self, spark: SparkSession) -> DataFrame:
         """One payment over the total of each order that wasn't cancelled; a refund if it was returned."""
         number, status = F.col("id"), F.col("order_status")
-        cents = F.aggregate("lines", F.lit(0).cast("long"), lambda due, line: due + line.quantity * line.price_cents)
+        cents = sum(self._line_cents(number, F.lit(line)) for line in range(1, MAX_LINES + 1))
         return (
             self._orders(spark)
             .where(status != "cancelled")
             .select(
-                F.format_string("PAY-%06d", number).alias("payment_id"),
+                _identifier("PAY", 6, number).alias("payment_id"),
                 "order_id",
                 self._choice("method", PAYMENT_METHODS, number).alias("payment_method"),
                 _money(cents).alias("amount"),
@@ -129,25 +132,26 @@ class Shop:
         number = F.col("id")
         return _numbers(spark, self.orders).select(
             "id",
-            F.format_string("ORD-%06d", number).alias("order_id"),
+            _identifier("ORD", 6, number).alias("order_id"),
             _customer_id(self._draw("buyer", 1, self.customers, number)),
             self._choice("status", ORDER_STATUSES, number).alias("order_status"),
             self._time_ago("placed", timedelta(0), _YEAR, number).alias("order_timestamp"),
-            self._lines(number).alias("lines"),
         )
 
-    def _lines(self, order: Column) -> Column:
-        """Step forward through the catalog from a random product; the steps never add up to a full circle."""
-        most = min(MAX_LINES, self.products)
-        position = self._draw("first product", 0, self.products - 1, order)
-        lines = []
-        for index in range(most):
-            product = position % self.products + 1
-            quantity = self._draw(f"quantity {index}", *QUANTITIES, order)
-            price = self._price_cents(product)
-            lines.append(F.struct(product.alias("product"), quantity.alias("quantity"), price.alias("price_cents")))
-            position = position + self._draw(f"step {index}", 1, self.products // most, order)
-        return F.slice(F.array(*lines), 1, self._draw("lines", 1, most, order).cast("int"))
+    def _line_count(self, order: Column) -> Column:
+        return self._draw("lines", 1, min(MAX_LINES, self.products), order)
+
+    def _product(self, order: Column, line: Column) -> Column:
+        """An order's lines step through the catalog from a random product, never far enough to come full circle."""
+        step = self._draw("step", 1, max(self.products // MAX_LINES, 1), order)
+        return (self._draw("first product", 1, self.products, order) + line * step) % self.products + 1
+
+    def _quantity(self, order: Column, line: Column) -> Column:
+        return self._draw("quantity", *QUANTITIES, order * MAX_LINES + line)
+
+    def _line_cents(self, order: Column, line: Column) -> Column:
+        cents = self._quantity(order, line) * self._price_cents(self._product(order, line))
+        return F.when(line <= self._line_count(order), cents).otherwise(0)
 
     def _cost_cents(self, product: Column) -> Column:
         return self._draw("cost", *COST_CENTS, product)
@@ -162,7 +166,8 @@ class Shop:
     def _choice(self, label: str, values: Sequence[str] | Mapping[str, int], number: Column) -> Column:
         if isinstance(values, Mapping):
             values = [value for value, weight in values.items() for _ in range(weight)]
-        return F.element_at(F.lit(list(values)), self._draw(label, 1, len(values), number).cast("int"))
+        options = F.expr(f"array({', '.join(map(quoted, values))})")
+        return F.element_at(options, self._draw(label, 1, len(values), number).cast("int"))
 
     def _time_ago(self, label: str, least: timedelta, most: timedelta, number: Column) -> Column:
         seconds = self._draw(label, int(least.total_seconds()), int(most.total_seconds()), number)
@@ -174,12 +179,17 @@ def _numbers(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(1, count + 1, numPartitions=tasks)
 
 
+def _identifier(kind: str, min_digits: int, number: Column) -> Column:
+    digits = number.cast("string")
+    return F.concat(F.lit(f"{kind}-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(min_digits)), "0"))
+
+
 def _product_id(number: Column) -> Column:
-    return F.format_string("PROD-%04d", number).alias("product_id")
+    return _identifier("PROD", 4, number).alias("product_id")
 
 
 def _customer_id(number: Column) -> Column:
-    return F.format_string("CUST-%05d", number).alias("customer_id")
+    return _identifier("CUST", 5, number).alias("customer_id")
 
 
 def _money(cents: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Ingestion jobs over a data folder. Each call works in a fresh warehouse."""
+"""Ingestion jobs over a data folder. Each stores into the given warehouse, or a fresh one."""
 
 from datetime import datetime
 
@@ -14,25 +14,25 @@ from tillhouse.plans.build import build, read_table
 from tillhouse.plans.raw_layer import store_raw_tables
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import read_input, read_inputs, read_raw_tables
-from tillhouse.sources.warehouse import DEFAULT_PREFIX, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 GENERATION_TIME = utc(2026, 1, 1)
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def load_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the JSON exports into the raw tables; one row per load, with its outcome."""
-    return loader.load_exports(Warehouse.fresh(spark, prefix), read_input(spark, data_dir, "load_records"))
+    return loader.load_exports(warehouse or Warehouse.fresh(spark), read_input(spark, data_dir, "load_records"))
 
 
-def load_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejected_records(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine every bad export record; one row each, with its reason and the column at fault."""
     records = read_input(spark, data_dir, "load_records")
-    return loader.quarantine_bad_records(Warehouse.fresh(spark), records).drop("payload")
+    return loader.quarantine_bad_records(warehouse or Warehouse.fresh(spark), records).drop("payload")
 
 
-def quarantine_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_and_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set aside faulty raw rows, build marts that pass every test from the rest, and return daily revenue."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     cleaning.quarantine(warehouse, read_raw_tables(spark, data_dir))
     outcomes = build(warehouse)
     store_test_results(warehouse, outcomes)
@@ -43,7 +43,11 @@ def quarantine_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_test_tables(
-    spark: SparkSession, data_dir: str, seed: int = 42, as_of: datetime = GENERATION_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    seed: int = 42,
+    as_of: datetime = GENERATION_TIME,
 ) -> DataFrame:
     """Store a made-up shop with as many products, customers and orders as the real one.
 
@@ -52,7 +56,7 @@ def generate_test_tables(
     real = read_inputs(spark, data_dir, "raw_products", "raw_customers", "raw_orders")
     products, customers, orders = in_parallel(spark, (table.count for table in real))
     shop = Shop(as_of, max(products, 1), max(customers, 1), orders, seed)
-    stored = store_raw_tables(Warehouse.fresh(spark, f"{DEFAULT_PREFIX}_generated"), shop.tables(spark))
+    stored = store_raw_tables(_beside(warehouse or Warehouse.fresh(spark), "generated"), shop.tables(spark))
 
     def summary(rows: DataFrame) -> DataFrame:
         return rows.agg(F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum"))
@@ -60,7 +64,12 @@ def generate_test_tables(
     return stack(labelled(summary(rows), table_name=name) for name, rows in stored.items())
 
 
-def sample_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_linked_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a tenth of the customers with all that belongs to them; one row per chosen customer."""
-    target = Warehouse.fresh(spark, f"{DEFAULT_PREFIX}_sample")
+    target = _beside(warehouse or Warehouse.fresh(spark), "sample")
     return sampling.rows_per_customer(sampling.store_sample(target, read_raw_tables(spark, data_dir)))
+
+
+def _beside(warehouse: Warehouse, suffix: str) -> Warehouse:
+    """Namespaces of their own, so that made-up or sampled rows never replace the real raw tables."""
+    return warehouse.with_prefix(f"{warehouse.prefix}_{suffix}")

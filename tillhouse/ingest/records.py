@@ -5,7 +5,7 @@ times. Here each field is read as a variant, which keeps its JSON type, and is c
 target column before it is converted. All of it runs in the JVM, with one parse per record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,31 +29,34 @@ def parse_records(records: DataFrame, tables: Sequence[str] = RAW_TABLES) -> Dat
     'wrong_type' that applies; the last two name the first column at fault. Works on streams too.
     """
     types = {name: data_type for table in tables for name, data_type in RAW_COLUMNS[table].items()}
-    parsed = _computed_once(records, "_fields", _single_object(F.col("payload"), list(types)))
-    fields = {name: F.col("_fields")[name] for name in types}
-    typed = parsed.withColumns({name: _convert(fields[name], data_type) for name, data_type in types.items()})
-
-    def first_column(is_faulty: dict[str, Column]) -> Column:
-        faults = {name: F.when(condition, name) for name, condition in is_faulty.items()}
-        target = F.col("target_table")
-        return F.coalesce(
-            *(F.when(target == table, F.coalesce(*(faults[name] for name in RAW_COLUMNS[table]))) for table in tables)
+
+    def interpret(elements: Column) -> Column:
+        fields = F.get(elements, 0)
+        return F.struct(
+            (fields.isNotNull() & F.get(elements, 1)[_SEAL].eqNullSafe(_seal())).alias("_is_object"),
+            fields.alias("_fields"),
+            *(_convert(fields[name], data_type).alias(name) for name, data_type in types.items()),
         )
 
-    faults = F.struct(
-        first_column({name: field.isNull() | F.is_variant_null(field) for name, field in fields.items()}).alias("missing"),
-        first_column({name: F.col(name).isNull() for name in types}).alias("mistyped"),
-    )
-    is_object = F.col("_fields").isNotNull()
+    def first_column(is_faulty: str) -> Column:
+        def in_table(table: str) -> str:
+            checks = " ".join(f"WHEN {is_faulty.format(name)} THEN '{name}'" for name in RAW_COLUMNS[table])
+            return f"WHEN '{table}' THEN CASE {checks} END"
+
+        return F.expr(f"CASE target_table {' '.join(map(in_table, tables))} END")
+
+    missing = first_column("_fields.{0} IS NULL OR is_variant_null(_fields.{0})")
+    mistyped = first_column("{0} IS NULL")
     reason = (
         F.when(~F.coalesce(F.col("target_table").isin(*tables), F.lit(False)), "unknown_table")
-        .when(~is_object, "malformed")
-        .when(F.col("_faults.missing").isNotNull(), "missing_value")
-        .when(F.col("_faults.mistyped").isNotNull(), "wrong_type")
+        .when(~F.col("_is_object"), "malformed")
+        .when(missing.isNotNull(), "missing_value")
+        .when(mistyped.isNotNull(), "wrong_type")
     )
-    column_name = F.when(is_object, F.coalesce("_faults.missing", "_faults.mistyped"))
-    judged = _computed_once(typed, "_faults", faults).withColumns({"reason": reason, "column_name": column_name})
-    return judged.drop("_fields", "_faults")
+    column_name = F.when(F.col("_is_object"), F.coalesce(missing, mistyped))
+    # Behind a generator the parse runs once. In a projection, Spark would copy it into every later filter.
+    parsed = records.select("*", F.inline(F.transform(F.array(_parse_sealed(types)), interpret)))
+    return parsed.withColumns({"reason": reason, "column_name": column_name}).drop("_is_object", "_fields")
 
 
 def good_rows(records: DataFrame, table: str, *extra_columns: str) -> DataFrame:
@@ -79,26 +82,19 @@ def read_json_lines(spark: SparkSession, path: str, table: str, load_id: int = 1
     )
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that Spark doesn't copy it into every filter that uses it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _single_object(payload: Column, fields: Sequence[str]) -> Column:
-    """The payload's fields as variants; null unless the payload is exactly one JSON object.
+def _parse_sealed(fields: Iterable[str]) -> Column:
+    """Parse the payload's fields as variants, as the first element of an array whose second is a seal.
 
-    Spark stops reading after the first value and ignores the rest. So the payload is parsed as the
-    first element of an array whose second is the payload's own hash, which no payload can forge.
+    Spark stops reading after the first JSON value and ignores the rest. The seal is the payload's
+    own hash, which no payload can forge, so finding it proves that nothing followed the object.
     """
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in (*fields, _SEAL))}>>"
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), _seal(), F.lit("}"))
+    schema = f"array<struct<{', '.join(f'{name}: variant' for name in fields)}, {_SEAL}: string>>"
+    return F.from_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")), schema, _STRICT_JSON)
 
-    def unsealed(elements: Column) -> Column:
-        intact = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL].try_cast("long") == seal)
-        return F.when(intact, F.get(elements, 0))
 
-    return F.get(F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unsealed), 0)
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
 
 
 def _convert(field: Column, data_type: str) -> Column:
@@ -107,9 +103,10 @@ def _convert(field: Column, data_type: str) -> Column:
     if data_type == "bigint":
         return F.when(json_type == "BIGINT", field.try_cast("bigint"))
     if data_type == MONEY:
-        return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), field.try_cast(MONEY))
+        return F.when(F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"), field.try_cast(MONEY))
     text = F.when(json_type == "STRING", field.try_cast("string"))
     if data_type == "timestamp":
-        with_seconds = F.regexp_replace(F.regexp_extract(text, ISO_INSTANT, 0), r"(T\d\d:\d\d)(?!:)", "$1:00")
+        # Spark reads a zone only after seconds, so a time without them gets its own.
+        with_seconds = F.regexp_replace(F.regexp_extract(text, ISO_INSTANT, 0), r"^(.{16})(?!:)", "$1:00")
         return with_seconds.try_cast("timestamp")
     return text

@@ -26,8 +26,9 @@ def store_sample(
     customers = raw["raw_customers"].where(is_chosen)
     orders = matching(raw["raw_orders"].where(is_chosen), customers, "customer_id")
     sample = store_raw_tables(target, {"raw_customers": customers, "raw_orders": orders})
+    children = ("raw_order_items", "raw_payments")
     sample |= store_raw_tables(
-        target, {name: matching(raw[name], sample["raw_orders"], "order_id") for name in ("raw_order_items", "raw_payments")}
+        target, {name: matching(raw[name], sample["raw_orders"], "order_id") for name in children}
     )
     products = matching(raw["raw_products"], sample["raw_order_items"], "product_id")
     return sample | store_raw_tables(target, {"raw_products": products})

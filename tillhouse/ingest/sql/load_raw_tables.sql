@@ -10,6 +10,7 @@ SELECT *,
        CASE WHEN bad_records > 0 THEN 'rejected'
             WHEN EXISTS (FROM accepted WHERE target = target_table AND accepted_id > load_id) THEN 'replaced'
             ELSE 'current' END AS outcome,
-       ifnull((SELECT arg_max(size, accepted_id) FROM accepted WHERE target = target_table AND accepted_id <= load_id), 0)
+       ifnull((SELECT arg_max(size, accepted_id)
+               FROM accepted WHERE target = target_table AND accepted_id <= load_id), 0)
            AS table_rows
 FROM loads

@@ -1,11 +1,6 @@
-WITH layouts(target_table, names) AS (
-    VALUES ('raw_customers', ['customer_id', 'first_name', 'last_name', 'email', 'country', 'signup_date']),
-           ('raw_products', ['product_id', 'product_name', 'category', 'price', 'cost', 'created_at']),
-           ('raw_orders', ['order_id', 'customer_id', 'order_status', 'order_timestamp']),
-           ('raw_order_items', ['order_item_id', 'order_id', 'product_id', 'quantity', 'unit_price']),
-           ('raw_payments', ['payment_id', 'order_id', 'payment_method', 'amount', 'payment_status', 'payment_timestamp'])
-), documents AS (
-    SELECT *, try_cast(payload AS JSON) AS document FROM load_records LEFT JOIN layouts USING (target_table)
+-- uses: raw_layouts
+WITH documents AS (
+    SELECT *, try_cast(payload AS JSON) AS document FROM load_records LEFT JOIN raw_layouts ON target_table = table_name
 ), fields AS (
     SELECT record_id, name, position, ifnull(json_type(document, '$.' || name), 'NULL') AS kind,
            json_extract_string(document, '$.' || name) AS value

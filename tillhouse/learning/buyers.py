@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
 from tillhouse.learning import linear
-from tillhouse.models.finance import line_totals
 from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.customers import attributable
@@ -41,8 +40,9 @@ class Period:
 
 def orders_with_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The order rows that have a customer and a time, each with its ``spend``: its gross if realised, else 0."""
-    with_lines = lookup(attributable(orders), line_totals(items), "order_id")
-    return with_lines.withColumn("spend", or_zero(F.when(is_realised(), F.col("gross_order_amount"))))
+    gross = items.groupBy("order_id").agg(F.sum("line_total").alias("spend"))
+    with_gross = lookup(attributable(orders), gross, "order_id")
+    return with_gross.withColumn("spend", or_zero(F.when(is_realised(), F.col("spend"))))
 
 
 def buyer_snapshots(orders: DataFrame, period: Period) -> DataFrame:
@@ -98,7 +98,7 @@ def train_value_model(snapshots: DataFrame, model: StoredTable) -> None:
 
 
 def score_customer_value(snapshots: DataFrame, model: StoredTable) -> DataFrame:
-    """Each buyer's expected spend in the period, beside what they did spend: expected orders times their usual value."""
+    """Each buyer's expected orders in the period times their usual value, beside what they did spend."""
     weights = linear.load_weights(model)
     orders = linear.linear_score(weights, _value_features())
     blended_spend = F.col("past_spend").cast("double") + PRIOR_ORDERS * weights[MEAN_ORDER_SPEND]

@@ -22,7 +22,8 @@ def daily_category_sales(products: DataFrame, orders: DataFrame, items: DataFram
     """Realised ``sales`` per lower-case category and order day."""
     categories = product_categories(products.withColumn("category", F.lower("category")))
     lines = sales_lines(orders.where(F.col("order_timestamp").isNotNull()), items, "order_date")
-    return lookup(lines, categories, "product_id", "inner").groupBy("category", "order_date").agg(total("sales").alias("sales"))
+    categorised = lookup(lines, categories, "product_id", "inner")
+    return categorised.groupBy("category", "order_date").agg(total("sales").alias("sales"))
 
 
 def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -43,7 +44,8 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     ceiling = F.percentile(sales, SPIKE_QUANTILE).over(Window.partitionBy("category"))
     history = checkpointed(gapless.where(day < 0).withColumn("usual", F.greatest(F.least(sales, ceiling), F.lit(0.0))))
     slope = or_zero(F.when(F.count("*") >= MIN_TREND_DAYS, F.regr_slope("usual", "day")))
-    trends = history.groupBy("category").agg(slope.alias("slope"), (F.avg("usual") - slope * F.avg("day")).alias("level"))
+    level = F.avg("usual") - slope * F.avg("day")
+    trends = history.groupBy("category").agg(slope.alias("slope"), level.alias("level"))
 
     one_per_weekday = dict(history.groupBy("weekday").agg(F.avg("usual")).collect())
     mean_day = sum(one_per_weekday.values()) / max(len(one_per_weekday), 1)

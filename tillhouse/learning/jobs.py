@@ -1,7 +1,7 @@
 """Learning jobs over a data folder.
 
-Each trains a model, stores it in a fresh warehouse and scores from there. Predictions are made as
-of a cutoff and shown beside what then happened, so that their quality can be judged.
+Each trains a model, stores it in the given warehouse or a fresh one, and scores from there.
+Predictions are made as of a cutoff and shown beside what then happened, so that they can be judged.
 """
 
 from datetime import date, datetime
@@ -20,50 +20,63 @@ CUTOFF = utc(2025, 10, 1)
 NEXT_QUARTER = Period(CUTOFF.date(), date(2026, 1, 1))
 
 
-def predict_customer_value(spark: SparkSession, data_dir: str, period: Period = NEXT_QUARTER) -> DataFrame:
+def predict_customer_value(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, period: Period = NEXT_QUARTER
+) -> DataFrame:
     """Each buyer's expected spend in the next quarter."""
     orders = buyers.orders_with_spend(*read_staged(spark, data_dir, "orders", "order_items"))
     snapshots = buyers.buyer_snapshots(orders, period)
-    model = Warehouse.fresh(spark).table(LEARNING, "customer_value_model")
+    model = (warehouse or Warehouse.fresh(spark)).table(LEARNING, "customer_value_model")
     buyers.train_value_model(snapshots, model)
     return buyers.score_customer_value(snapshots, model)
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, period: Period = NEXT_QUARTER) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, period: Period = NEXT_QUARTER
+) -> DataFrame:
     """Each buyer's probability of ordering again in the next quarter, from order headers alone."""
     orders = attributable(*read_staged(spark, data_dir, "orders")).withColumn("spend", F.lit(0))
     snapshots = buyers.buyer_snapshots(orders, period)
-    model = Warehouse.fresh(spark).table(LEARNING, "repeat_purchase_model")
+    model = (warehouse or Warehouse.fresh(spark)).table(LEARNING, "repeat_purchase_model")
     buyers.train_repeat_model(snapshots, model)
     return buyers.score_repeat_purchase(snapshots, model)
 
 
-def predict_order_return(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def predict_order_return(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The probability that each order placed from the cutoff on is returned."""
     customers, products, orders, items = read_staged(spark, data_dir, "customers", "products", "orders", "order_items")
-    warehouse, decided = Warehouse.fresh(spark), returns.decided_orders(orders, cutoff)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    decided = returns.decided_orders(orders, cutoff)
     returns.train_return_model(warehouse, decided, items, customers, products)
     scored = returns.score_returns(warehouse, decided.where("NOT is_past"), items)
     return scored.select("order_id", "placed_at", "was_returned", "return_probability")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every buyer in one of four learned segments."""
     profiles = segments.buyer_profiles(buyers.orders_with_spend(*read_staged(spark, data_dir, "orders", "order_items")))
-    model = Warehouse.fresh(spark).table(LEARNING, "segment_model")
+    model = (warehouse or Warehouse.fresh(spark)).table(LEARNING, "segment_model")
     segments.train_segments(profiles, model)
     return segments.assign_segments(profiles, model)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store ten products for each buyer that they haven't bought yet."""
     products, orders, items = read_staged(spark, data_dir, "products", "orders", "order_items")
-    warehouse, purchases = Warehouse.fresh(spark), recommendations.purchases_before(orders, items, cutoff)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    purchases = recommendations.purchases_before(orders, items, cutoff)
     recommendations.train_recommender(warehouse, purchases, products)
     return warehouse.table(LEARNING, "recommendations").replace(recommendations.recommend(warehouse, purchases))
 
 
-def forecast_category_sales(spark: SparkSession, data_dir: str, start: date = NEXT_QUARTER.start) -> DataFrame:
+def forecast_category_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, start: date = NEXT_QUARTER.start
+) -> DataFrame:
     """Store four weeks of forecast daily sales for each category."""
     daily = forecasts.daily_category_sales(*read_staged(spark, data_dir, "products", "orders", "order_items"))
-    return Warehouse.fresh(spark).table(LEARNING, "category_forecasts").replace(forecasts.forecast(daily, start))
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return warehouse.table(LEARNING, "category_forecasts").replace(forecasts.forecast(daily, start))

@@ -1,6 +1,6 @@
 """Linear models, fitted by MLlib and stored as a small table of named weights."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -49,13 +49,18 @@ def load_weights(table: StoredTable) -> Weights:
     return dict(table.read().collect())
 
 
-def _fit(estimator, examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column) -> Weights:
-    names: Sequence[str] = list(features)
+def _fit(
+    estimator: LinearRegression | LogisticRegression,
+    examples: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    weight: Column,
+) -> Weights:
     columns = {**features, "label": label, "weight": weight}
     prepared = examples.select(*(column.cast("double").alias(name) for name, column in columns.items()))
     prepared, count = measured(prepared, F.count("*"))
     if count == 0:
-        return dict.fromkeys([INTERCEPT, *names], 0.0)
-    model = estimator.setWeightCol("weight").fit(VectorAssembler(inputCols=names, outputCol="features").transform(prepared))
-    # With only one class among the examples, the intercept is infinite.
-    return {INTERCEPT: float(model.intercept), **dict(zip(names, model.coefficients.toArray().tolist()))}
+        return dict.fromkeys([INTERCEPT, *features], 0.0)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(prepared)
+    model = estimator.setWeightCol("weight").fit(assembled)
+    return {INTERCEPT: float(model.intercept), **dict(zip(features, model.coefficients.toArray().tolist()))}

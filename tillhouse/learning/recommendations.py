@@ -35,13 +35,17 @@ def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> D
 
 
 def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: DataFrame) -> None:
-    """Store the ranked shelves, and for each buyer how much they have bought from a shelf and how it lifts its scores."""
+    """Store the ranked shelves, and per buyer and shelf the products bought and the lift that its scores get."""
     categories = product_categories(products.withColumn("category", F.lower("category")))
     on_shelves = F.explode(F.array_compact(F.array(F.lit(OVERALL_SHELF), "category"))).alias("shelf")
     is_overall = F.col("shelf") == OVERALL_SHELF
 
-    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers")).join(categories, "product_id", "left")
-    shelved = popularity.select(on_shelves, "product_id", "buyers", (-F.col("buyers")).alias("descending"))
+    shelved = (
+        purchases.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(categories, "product_id", "left")
+        .select(on_shelves, "product_id", "buyers", (-F.col("buyers")).alias("descending"))
+    )
     shelved, purchase_count = measured(shelved, F.sum(F.when(is_overall, F.col("buyers"))))
     shelved = shelved.withColumn("share", F.col("buyers") / (purchase_count or 1))
     ranked = with_running_totals(shelved, ["shelf"], ["descending", "product_id"], {"position": F.lit(1)})

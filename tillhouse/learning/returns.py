@@ -43,7 +43,8 @@ def decided_orders(orders: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     is_held_out = F.pmod(F.xxhash64("order_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    return checkpointed(decided.withColumns({"is_past": F.col("placed_at") < instant(cutoff), "is_held_out": is_held_out}))
+    is_past = F.col("placed_at") < instant(cutoff)
+    return checkpointed(decided.withColumns({"is_past": is_past, "is_held_out": is_held_out}))
 
 
 def train_return_model(
@@ -95,15 +96,20 @@ def _risks(outcomes: DataFrame, groups: DataFrame, prior: int, base_rate: float)
     )
     shared = own.groupBy("group").agg(*(total(name).alias(f"group_{name}") for name in tallies))
 
+    def blended(tally: str, weight: int, fallback: Column) -> Column:
+        return (or_zero(f"{tally}_returns") + weight * fallback) / (or_zero(f"{tally}_orders") + weight)
+
     def risk(name: str) -> Column:
-        group_rate = (or_zero(f"group_{name}_returns") + GROUP_PRIOR * base_rate) / (or_zero(f"group_{name}_orders") + GROUP_PRIOR)
-        own_rate = (F.col(f"{name}_returns") + prior * group_rate) / (F.col(f"{name}_orders") + prior)
+        group_rate = blended(f"group_{name}", GROUP_PRIOR, F.lit(base_rate))
+        own_rate = blended(name, prior, group_rate)
         return F.struct((group_rate / base_rate).alias("group"), (own_rate / base_rate).alias("own")).alias(name)
 
     return lookup(own, shared, "group").select(key, *map(risk, subsets))
 
 
-def _with_risks(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, subset: str) -> DataFrame:
+def _with_risks(
+    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, subset: str
+) -> DataFrame:
     lines = lookup(items.select("order_id", "product_id"), orders.select("order_id"), "order_id", "left_semi")
     baskets = (
         lookup(lines, products.select("product_id", f"{subset}.*"), "product_id", "inner")

@@ -11,12 +11,15 @@ from tillhouse.sources.scratch import measured
 from tillhouse.sources.tables import StoredTable
 
 MEASURES = ("recency_days", "order_count", "spend")
+MODEL_SCHEMA = "measure string, mean double, deviation double, centres array<double>"
 
 
 def buyer_profiles(orders: DataFrame) -> DataFrame:
     """Per buyer in ``orders_with_spend``, the days from their last order to anyone's last, their orders and spend."""
     buyers = orders.groupBy("customer_id").agg(
-        F.max(F.unix_date("order_date")).alias("last_day"), F.count("*").alias("order_count"), total("spend").alias("spend")
+        F.max(F.unix_date("order_date")).alias("last_day"),
+        F.count("*").alias("order_count"),
+        total("spend").alias("spend"),
     )
     buyers, latest_day = measured(buyers, F.max("last_day"))
     return buyers.select("customer_id", (F.lit(latest_day) - F.col("last_day")).alias("recency_days"), *MEASURES[1:])
@@ -27,27 +30,29 @@ def train_segments(profiles: DataFrame, model: StoredTable, segments: int = 4, s
 
     Segments are numbered by rising spend, so that a number keeps its meaning from one training to the next.
     """
-    moments = profiles.agg(
-        *(F.struct(F.avg(_logged(name)).alias("mean"), F.stddev_pop(_logged(name)).alias("deviation")) for name in MEASURES)
-    ).first()
-    scaling = [Row(measure=name, **moment.asDict()) for name, moment in zip(MEASURES, moments)]
+    moments = (
+        F.struct(F.lit(name).alias("measure"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation"))
+        for name, value in zip(MEASURES, map(_logged, MEASURES))
+    )
+    scaling = profiles.agg(*moments).first()
     centres = [[0.0] * len(MEASURES)]
     if any(row.deviation for row in scaling):
         points = profiles.select(array_to_vector(F.array(*map(_coordinate, scaling))).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
         centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda centre: centre[::-1])
     rows = ({**row.asDict(), "centres": along} for row, along in zip(scaling, zip(*centres)))
-    model.replace(small_frame(model.spark, rows, "measure string, mean double, deviation double, centres array<double>"))
+    model.replace(small_frame(model.spark, rows, MODEL_SCHEMA))
 
 
 def assign_segments(profiles: DataFrame, model: StoredTable) -> DataFrame:
     """Add each buyer's ``segment``: the one whose stored centre is nearest."""
     axes = model.read().collect()
-    distances = [
-        sum(F.pow(_coordinate(axis) - axis.centres[segment], 2) for axis in axes) for segment in range(len(axes[0].centres))
-    ]
-    nearest = F.array_min(F.array(*(F.struct(d.alias("distance"), F.lit(i).alias("segment")) for i, d in enumerate(distances))))
-    return profiles.withColumn("segment", nearest["segment"])
+
+    def distance(segment: int) -> Column:
+        return sum(F.pow(_coordinate(axis) - axis.centres[segment], 2) for axis in axes)
+
+    distances = F.array(*map(distance, range(len(axes[0].centres))))
+    return profiles.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def _logged(measure: str) -> Column:

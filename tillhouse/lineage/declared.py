@@ -44,9 +44,8 @@ def refresh_waves(manifest: DataFrame) -> DataFrame:
     """Each table's depth below the furthest root; none if it is blocked, on or downstream of a cycle."""
     tables = table_nodes(manifest)
     lengths = longest_paths(tables.selectExpr("node_id AS node", "1 AS weight"), checkpointed(declared_edges(manifest)))
-    return tables.join(lengths.withColumnRenamed("node", "node_id"), "node_id", "left").select(
-        "node_id", "project", F.col("length").isNull().alias("blocked"), (F.col("length") - 1).cast("int").alias("depth")
-    )
+    depths = lengths.selectExpr("node AS node_id", "CAST(length - 1 AS int) AS depth")
+    return tables.join(depths, "node_id", "left").selectExpr("node_id", "project", "depth IS NULL AS blocked", "depth")
 
 
 def critical_paths(manifest: DataFrame, results: DataFrame) -> DataFrame:

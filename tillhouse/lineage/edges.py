@@ -30,7 +30,8 @@ def sightings(events: DataFrame) -> DataFrame:
 
 def observed_edges(events: DataFrame) -> DataFrame:
     """The distinct edges between different relations that any event shows."""
-    return sightings(events).selectExpr("source_relation AS src", "target_relation AS dst").where("src <> dst").distinct()
+    edges = sightings(events).selectExpr("source_relation AS src", "target_relation AS dst")
+    return edges.where("src <> dst").distinct()
 
 
 def compare_edges(manifest: DataFrame, events: DataFrame) -> DataFrame:

@@ -43,5 +43,6 @@ def importance(events: DataFrame) -> DataFrame:
     return (
         page_rank(edges.selectExpr("dst AS src", "src AS dst"))
         .join(readers, "node", "left")
-        .select(F.col("node").alias("relation_name"), or_zero("count").alias("direct_readers"), F.col("rank").alias("importance"))
+        .select("node", or_zero("count"), "rank")
+        .toDF("relation_name", "direct_readers", "importance")
     )

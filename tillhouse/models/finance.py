@@ -1,76 +1,65 @@
 """Finance marts: orders reconciled with their lines and payments, and revenue per day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average, minus, or_zero, total
 from tillhouse.models.staging import is_realised, read_staged
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import stack
 
 HEADER_COLUMNS = ("order_id", "customer_id", "order_status", "order_date", "order_timestamp")
+REVENUE_COLUMNS = ("gross_order_amount", "net_order_revenue")
 
 
-def line_totals(items: DataFrame) -> DataFrame:
-    """Per order id, its number of lines, units and gross amount."""
-    return items.groupBy("order_id").agg(
-        F.count("order_item_id").alias("total_items_count"),
-        F.sum("quantity").alias("total_units_count"),
-        F.sum("line_total").alias("gross_order_amount"),
-    )
-
+def order_totals(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order id, the totals of its lines and of its payments; null where there is nothing to add up.
 
-def payment_totals(payments: DataFrame) -> DataFrame:
-    """Per order id, the amounts paid and refunded; null where there is no such payment."""
+    Lines and payments are stacked rather than joined, so neither multiplies the other and one
+    aggregate serves both.
+    """
     status, amount = F.col("payment_status"), F.col("payment_amount")
-    return payments.groupBy("order_id").agg(
-        F.sum(F.when(status == "success", amount)).alias("total_paid_amount"),
-        F.sum(F.when(status == "refunded", amount)).alias("total_refunded_amount"),
+    return (
+        stack([items, payments])
+        .groupBy("order_id")
+        .agg(
+            F.count("order_item_id").alias("total_items_count"),
+            F.sum("quantity").alias("total_units_count"),
+            F.sum("line_total").alias("gross_order_amount"),
+            F.sum(F.when(status == "success", amount)).alias("total_paid_amount"),
+            F.sum(F.when(status == "refunded", amount)).alias("total_refunded_amount"),
+        )
     )
 
 
-def net_revenue() -> Column:
-    """Gross minus refunds for a realised order, paid or not; 0 for any other."""
-    return F.when(is_realised(), minus(or_zero("gross_order_amount"), or_zero("total_refunded_amount"))).otherwise(0)
-
-
 def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order row with the totals of its lines and payments.
 
-    Lines and payments are each summed before the join, so that neither multiplies the other.
+    Its net is gross minus refunds if it was realised, paid or not, and otherwise 0.
     """
-    totals = line_totals(items).join(payment_totals(payments), "order_id", "full")
+    totals = order_totals(items, payments)
+    net = minus(or_zero("gross_order_amount"), or_zero("total_refunded_amount"))
     return lookup(orders, totals, "order_id").select(
         *HEADER_COLUMNS,
         *(or_zero(name).alias(name) for name in totals.columns[1:]),
-        net_revenue().alias("net_order_revenue"),
+        F.when(is_realised(), net).otherwise(0).alias("net_order_revenue"),
         (or_zero("total_paid_amount") > 0).alias("is_paid"),
     )
 
 
-def order_amounts(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per order id, just the two amounts that its revenue depends on: gross and refunded."""
-    lines = items.select("order_id", "line_total")
-    refunds = payments.where(F.col("payment_status") == "refunded").select("order_id", "payment_amount")
-    return (
-        lines.unionByName(refunds, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.sum("line_total").alias("gross_order_amount"), F.sum("payment_amount").alias("total_refunded_amount"))
-    )
+def order_revenue(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The header, gross and net of ``fct_orders``. Of all payments, these need only the few refunds."""
+    return fct_orders(orders, items, refunds(payments)).select(*HEADER_COLUMNS, *REVENUE_COLUMNS)
 
 
-def order_revenue(orders: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Every order row with its gross and net as in ``fct_orders``, given ``order_amounts``."""
-    return lookup(orders, amounts, "order_id").select(
-        *HEADER_COLUMNS,
-        or_zero("gross_order_amount").alias("gross_order_amount"),
-        net_revenue().alias("net_order_revenue"),
-    )
+def refunds(payments: DataFrame) -> DataFrame:
+    """The refunds among staged payments."""
+    return payments.where(F.col("payment_status") == "refunded")
 
 
 def read_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """``order_revenue`` straight from a data folder, for reports that run without stored marts."""
-    orders, items, payments = read_staged(spark, data_dir, "orders", "order_items", "payments")
-    return order_revenue(orders, order_amounts(items, payments))
+    return order_revenue(*read_staged(spark, data_dir, "orders", "order_items", "payments"))
 
 
 def fct_daily_revenue(order_facts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One job per model over a data folder.
+"""One job per model over a data folder, in the given warehouse or a fresh one.
 
 A staging job publishes its view. A mart job builds what the mart needs, replaces the mart, and
 stores the outcome of its tests. Each returns the model as read back by name.
@@ -8,71 +8,72 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.artifacts import store_test_results
 from tillhouse.plans.build import build, read_table
-from tillhouse.plans.raw_layer import warehouse_over
+from tillhouse.plans.raw_layer import attach_raw_tables
+from tillhouse.sources.warehouse import Warehouse
 
 
-def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Customers with tidy names, email and country."""
-    return _publish_view(spark, data_dir, "stg_customers")
+    return _publish_view(warehouse or Warehouse.fresh(spark), data_dir, "stg_customers")
 
 
-def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Products with tidy text and unit margins."""
-    return _publish_view(spark, data_dir, "stg_products")
+    return _publish_view(warehouse or Warehouse.fresh(spark), data_dir, "stg_products")
 
 
-def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Order headers with a tidy status and their UTC day."""
-    return _publish_view(spark, data_dir, "stg_orders")
+    return _publish_view(warehouse or Warehouse.fresh(spark), data_dir, "stg_orders")
 
 
-def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_order_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Order lines with exact totals."""
-    return _publish_view(spark, data_dir, "stg_order_items")
+    return _publish_view(warehouse or Warehouse.fresh(spark), data_dir, "stg_order_items")
 
 
-def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_payments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Payments with tidy method and status and their UTC day."""
-    return _publish_view(spark, data_dir, "stg_payments")
+    return _publish_view(warehouse or Warehouse.fresh(spark), data_dir, "stg_payments")
 
 
-def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every order reconciled with its lines and payments."""
-    return _build_mart(spark, data_dir, "fct_orders")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "fct_orders")
 
 
-def fct_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_daily_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Orders by status, revenue and average order value per day."""
-    return _build_mart(spark, data_dir, "fct_daily_revenue")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "fct_daily_revenue")
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every customer with order history, lifetime spend and tier."""
-    return _build_mart(spark, data_dir, "dim_customers")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "dim_customers")
 
 
-def fct_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_customer_lifetime_value(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lifetime value per signup month and country."""
-    return _build_mart(spark, data_dir, "fct_customer_lifetime_value")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "fct_customer_lifetime_value")
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every product with its margin and margin tier."""
-    return _build_mart(spark, data_dir, "dim_products")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "dim_products")
 
 
-def fct_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_product_performance(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Units, sales and return rate of every product."""
-    return _build_mart(spark, data_dir, "fct_product_performance")
+    return _build_mart(warehouse or Warehouse.fresh(spark), data_dir, "fct_product_performance")
 
 
-def _publish_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = warehouse_over(spark, data_dir, [name])
+def _publish_view(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    attach_raw_tables(warehouse, data_dir, [name])
     build(warehouse, [name], tested=())
     return read_table(warehouse, name)
 
 
-def _build_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = warehouse_over(spark, data_dir, [name])
+def _build_mart(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    attach_raw_tables(warehouse, data_dir, [name])
     store_test_results(warehouse, build(warehouse, [name], tested=[name]))
     return read_table(warehouse, name)

@@ -8,4 +8,11 @@ from tillhouse.operators.graph.groups import connected_components, strong_compon
 from tillhouse.operators.graph.paths import all_pairs_hops, longest_paths, nearest_origins
 from tillhouse.operators.graph.rank import page_rank
 
-__all__ = ["all_pairs_hops", "connected_components", "longest_paths", "nearest_origins", "page_rank", "strong_components"]
+__all__ = [
+    "all_pairs_hops",
+    "connected_components",
+    "longest_paths",
+    "nearest_origins",
+    "page_rank",
+    "strong_components",
+]

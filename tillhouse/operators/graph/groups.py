@@ -1,77 +1,123 @@
-"""Groups of nodes that hang together, with or without regard to the edges' direction."""
+"""Groups of nodes that hang together, with or without regard to the edges' direction.
+
+Both functions give each member ``node`` its ``group_id``, the group's smallest node, and its ``group_size``.
+"""
+
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.graph.passes import Passes, numbered
+from tillhouse.operators.graph.passes import Passes, numbered, with_end_values
+from tillhouse.operators.graph.paths import find_shortcuts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import checkpointed, measured, written
 
+PASSES_PER_CONTRACTION = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on an edge, with the smallest node and the size of its component, ignoring direction."""
+    """Group every node on an edge with all that it is connected to, ignoring direction.
+
+    Nodes gather around the least node nearby, and each such cluster becomes one node of a much
+    smaller graph. So the total work is a few times the edges, however long the paths are.
+    """
     nodes, links = numbered(edges)
-    both_ways = links.select(F.inline(F.expr("array(struct(src, dst), struct(dst AS src, src AS dst))")))
-    return _named_groups(nodes, _least_ancestors(both_ways.withColumn("layer", F.lit(0))))
+    levels = []
+    while True:
+        both_ways = links.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "0 AS layer")
+        links, count = measured(both_ways.distinct() if levels else both_ways, F.count("*"), written)
+        if count == 0:
+            break
+        clusters = _least_ancestors(links, PASSES_PER_CONTRACTION).drop("layer")
+        levels.append(clusters)
+        links = with_end_values(links.where("src < dst"), clusters).selectExpr("src_value AS src", "dst_value AS dst")
+
+    labels = None
+    for level in reversed([nodes.toDF("node", "label"), *levels]):
+        if labels is not None:
+            coarser = lookup(level, labels.toDF("label", "coarser"), "label")
+            level = coarser.selectExpr("node", "coalesce(coarser, label) AS label")
+        labels = level
+    return _named_groups(labels)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` in a loop of two or more, with the smallest node and the size of its strong component.
+    """Group the nodes that can all reach each other along the edges; groups have two nodes or more.
 
-    Nodes of one component share both their least ancestor and their least descendant. Where the
-    two are the same node, the component is found; an edge whose ends disagree on either lies on no
-    loop. Dropping both kinds of edges breaks the graph apart, and the rest is treated again.
+    Once loose ends are trimmed, most graphs leave so little that all paths can simply be listed.
+    Whatever is too tangled for that is split until it isn't.
     """
-    nodes, links = numbered(edges.where("src <> dst"))
-    found = [nodes.selectExpr("number AS node", "number AS label").limit(0)]
-    while (links := _without_loose_ends(links)) is not None:
-        two_layers = links.selectExpr("src", "dst", "0 AS layer").union(links.selectExpr("dst", "src", "1"))
-        labels = (
-            _least_ancestors(two_layers)
-            .groupBy("node")
-            .agg(F.struct(F.min_by("label", "layer").alias("up"), F.max_by("label", "layer").alias("down")).alias("least"))
-        )
-        found.append(labels.where("least.up = least.down").selectExpr("node", "least.up AS label"))
-        undecided = labels.where("least.up <> least.down")
-        for end in ("src", "dst"):
-            links = lookup(links, undecided.toDF(end, f"{end}_least"), end, "inner")
-        links = links.where("src_least = dst_least").select("src", "dst")
-    return _named_groups(nodes, stack(found)).where(F.col("group_size") > 1)
-
-
-def _without_loose_ends(links: DataFrame) -> DataFrame | None:
-    """Drop edges that start or end a path, as long as that removes a quarter of them; None if none remain."""
+    found, links = [], edges.where("src <> dst")
+    while True:
+        links = _without_loose_ends(links)
+        shortcuts = find_shortcuts(links)
+        if shortcuts.complete:
+            return stack([*found, _mutually_reachable(shortcuts.pairs)])
+        groups, links = _split(links)
+        found.append(groups)
+
+
+def _without_loose_ends(links: DataFrame) -> DataFrame:
+    """Drop the edges that start or end a path, again and again while that removes a quarter of them."""
     passes = Passes()
-    links, count = measured(links, F.count("*"), written)
-    while count:
+    links, count = passes.store(links, F.count("*"))
+    while True:
         entered, left = links.selectExpr("dst AS src").distinct(), links.selectExpr("src AS dst").distinct()
         inner = lookup(lookup(links, entered, "src", "left_semi"), left, "dst", "left_semi")
-        before, (links, count) = count, passes.store(inner, F.count("*"))
-        if count > 0.75 * before:
+        links, remaining = passes.store(inner, F.count("*"))
+        if remaining == 0 or remaining > 0.75 * count:
             return links
-    return None
+        count = remaining
 
 
-def _least_ancestors(links: DataFrame) -> DataFrame:
+def _mutually_reachable(paths: DataFrame) -> DataFrame:
+    there_and_back = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
+    return there_and_back.groupBy(F.col("src").alias("node")).agg(
+        F.least("src", F.min("dst")).alias("group_id"), (F.count("*") + 1).alias("group_size")
+    )
+
+
+def _split(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Find some strong components in space linear in the edges; returns them and the edges still in question.
+
+    Nodes of one component share both their least ancestor and their least descendant. Where the
+    two are the same node, the component is found. An edge whose ends disagree on either lies on no loop.
+    """
+    nodes, numbers = numbered(links)
+    two_layers = written(numbers.selectExpr("stack(2, src, dst, 0, dst, src, 1) AS (src, dst, layer)"))
+    least = F.expr("struct(min_by(label, layer) AS up, max_by(label, layer) AS down) AS least")
+    by_number = _least_ancestors(two_layers).groupBy(F.col("node").alias("number")).agg(least)
+    labels = checkpointed(nodes.join(by_number, "number").select("node", "least"))
+
+    groups = _named_groups(labels.where("least.up = least.down").selectExpr("node", "least.up AS label"))
+    undecided = with_end_values(links, labels.where("least.up <> least.down")).where("src_value = dst_value")
+    return groups.where(F.col("group_size") > 1), undecided.select("src", "dst")
+
+
+def _least_ancestors(links: DataFrame, max_passes: int | None = None) -> DataFrame:
     """Within each ``layer`` of edges, give every ``node`` the ``label`` of the least node that reaches it, or its own.
 
-    In a pass a node hears from its parents and from the node its label names. With numbers in
-    random order, those jumps make the passes grow with the logarithm of the longest distance.
+    In a pass a node hears from its parents and, to skip ahead on long chains, from the node that
+    its label names. If ``max_passes`` ends the search early, a label is the least found so far.
     """
-    links, passes = written(links), Passes()
-    starts = links.selectExpr("layer", "dst AS node", "least(src, dst) AS label").union(links.select("layer", "src", "src"))
-    labels, changed = passes.store(starts.groupBy("layer", "node").agg(F.min("label").alias("label")), F.count("*"))
-    while changed:
+    passes = Passes()
+    offers = links.selectExpr("layer", "stack(2, src, src, dst, least(src, dst)) AS (node, label)")
+    labels, _ = passes.store(offers.groupBy("layer", "node").agg(F.min("label").alias("label")), F.count("*"))
+    for _ in itertools.count() if max_passes is None else range(max_passes - 1):
         jumps = labels.where("label <> node").selectExpr("layer", "label AS src", "node AS dst")
         heard = links.unionByName(jumps).join(labels.selectExpr("layer", "node AS src", "label"), ["layer", "src"])
-        offers = stack([labels.selectExpr("layer", "node", "label", "label AS old"), heard.selectExpr("layer", "dst AS node", "label")])
+        held = labels.selectExpr("layer", "node", "label", "label AS old")
+        offers = stack([held, heard.selectExpr("layer", "dst AS node", "label")])
         lowered = offers.groupBy("layer", "node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         labels, changed = passes.store(lowered, F.count_if(F.col("label") < F.col("old")))
+        if not changed:
+            break
     return labels.select("layer", "node", "label")
 
 
-def _named_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    members = checkpointed(nodes.join(labels.selectExpr("node AS number", "label"), "number").drop("number"))
+def _named_groups(labels: DataFrame) -> DataFrame:
+    members = checkpointed(labels)
     groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, "label", "inner").drop("label")

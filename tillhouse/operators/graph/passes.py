@@ -37,6 +37,11 @@ def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     one, so the numbers are distinct, and their order bears no relation to the shape of the graph.
     """
     nodes = checkpointed(endpoints(edges).withColumn("number", F.xxhash64(F.monotonically_increasing_id())))
+    return nodes, with_end_values(edges, nodes).selectExpr("src_value AS src", "dst_value AS dst")
+
+
+def with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges whose two ends are in a table of node and value, with ``src_value`` and ``dst_value``."""
     for end in ("src", "dst"):
-        edges = lookup(edges, nodes.toDF(end, "number"), end, "inner").withColumn(end, F.col("number")).drop("number")
-    return nodes, edges
+        edges = lookup(edges, values.toDF(end, f"{end}_value"), end, "inner")
+    return edges

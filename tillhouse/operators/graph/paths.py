@@ -19,7 +19,7 @@ MAX_BYPASSED_PARENTS = 4
 
 
 @dataclass(frozen=True)
-class _Shortcuts:
+class Shortcuts:
     """Every pair of nodes at most ``stride`` edges apart, with its ``hops``; if ``complete``, every connected pair."""
 
     pairs: DataFrame
@@ -29,7 +29,7 @@ class _Shortcuts:
 
 def all_pairs_hops(edges: DataFrame) -> DataFrame:
     """Every ``src`` and each different ``dst`` that it reaches, with the fewest ``hops``."""
-    shortcuts = _shortcuts(edges)
+    shortcuts = find_shortcuts(edges)
     if shortcuts.complete:
         return shortcuts.pairs
     reached = shortcuts.pairs.selectExpr("src AS label", "dst AS node", "hops", "src AS origin")
@@ -43,7 +43,7 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     One row per label and node reached, seeds included: ``hops`` from the nearest seed with that
     label, and that seed as ``origin``, the smallest if several are equally near.
     """
-    return _spread(seeds.selectExpr("label", "node", "0 AS hops", "node AS origin"), 0, _shortcuts(edges))
+    return _spread(seeds.selectExpr("label", "node", "0 AS hops", "node AS origin"), 0, find_shortcuts(edges))
 
 
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
 
-def _shortcuts(edges: DataFrame) -> _Shortcuts:
+def find_shortcuts(edges: DataFrame) -> Shortcuts:
     """Double the reach of the edges while that is affordable.
 
     A shortest path of up to twice the stride passes through a node exactly one stride along, so
@@ -97,8 +97,8 @@ def _shortcuts(edges: DataFrame) -> _Shortcuts:
         pairs, farthest = passes.store(shortest, F.max("hops"))
         stride *= 2
         if farthest < stride:
-            return _Shortcuts(pairs, stride, complete=True)
-    return _Shortcuts(pairs, stride, complete=extensions == 0)
+            return Shortcuts(pairs, stride, complete=True)
+    return Shortcuts(pairs, stride, complete=extensions == 0)
 
 
 def _count_extensions(pairs: DataFrame, stride: int) -> float:
@@ -109,7 +109,7 @@ def _count_extensions(pairs: DataFrame, stride: int) -> float:
     return through.agg(F.sum("paths")).first()[0] or 0
 
 
-def _spread(reached: DataFrame, depth: int, shortcuts: _Shortcuts) -> DataFrame:
+def _spread(reached: DataFrame, depth: int, shortcuts: Shortcuts) -> DataFrame:
     """Extend ``reached``, which is right up to ``depth`` hops, by one stride per pass until nothing lies further."""
     passes = Passes()
     onward = shortcuts.pairs.selectExpr("src AS node", "dst", "hops AS further")

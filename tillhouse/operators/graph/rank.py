@@ -3,32 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.graph.passes import Passes, numbered
-from tillhouse.sources.scratch import written
+from tillhouse.operators.graph.passes import Passes, endpoints
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import stack
+from tillhouse.sources.scratch import measured
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """The ``rank`` of each ``node`` on distinct edges, flowing from ``src`` to ``dst``; ranks add up to 1.
 
-    All nodes start equal. A node without outgoing edges shares its rank among all nodes.
+    All nodes start equal. In each iteration a node passes the damped part of its rank along its
+    edges, and whatever isn't passed on is shared evenly among all nodes.
+
+    That is linear, so it is enough to follow one unit from every node, step by step, and to weight
+    the steps by the even shares afterwards. An edge that no walk of the current length reaches drops
+    out for good, so in a graph with few cycles the passes shrink quickly.
     """
-    nodes, links = numbered(edges)
-    links, passes = written(links), Passes()
-    ends = links.selectExpr("src AS number", "1 AS degree").union(links.selectExpr("dst", "0"))
-    start = ends.groupBy("number").agg(F.sum("degree").alias("degree"), F.lit(0.0).alias("received"))
-    state, count = passes.store(start, F.count("*"))
-
-    # A rank is what the node received along edges, plus an even share of the rest. Only the first is stored.
-    even_share = 1 / max(count, 1)
-    for _ in range(iterations if count else 0):
-        per_edge = damping * (F.col("received") + even_share) / F.col("degree")
-        senders = state.where("degree > 0").select(F.col("number").alias("src"), per_edge.alias("received"))
-        sent = links.join(senders, "src").selectExpr("dst AS number", "0L AS degree", "received")
-        gathered = (
-            sent.union(state.selectExpr("number", "degree", "0D"))
-            .groupBy("number")
-            .agg(F.sum("degree").alias("degree"), F.sum("received").alias("received"))
-        )
-        state, received = passes.store(gathered, F.sum("received"))
-        even_share = (1 - received) / count
-    return nodes.join(state, "number").select("node", (F.col("received") + even_share).alias("rank"))
+    nodes, count = measured(endpoints(edges), F.count("*"))
+    weights = edges.groupBy("src").agg((damping / F.count("*")).alias("weight"))
+    flows = lookup(edges, weights, "src", "inner").withColumn("flow", F.col("weight"))
+
+    passes, steps, step_totals = Passes(), [], []
+    for _ in range(iterations):
+        flows, step_total = passes.store(flows, F.sum("flow"))
+        if step_total is None:
+            break
+        steps.append(flows)
+        step_totals.append(step_total)
+        arrived = flows.groupBy(F.col("dst").alias("src")).agg(F.sum("flow").alias("arrived"))
+        flows = lookup(flows, arrived, "src", "inner").selectExpr("src", "dst", "weight", "weight * arrived AS flow")
+
+    # Newest first: shares[k] went to every node k iterations before the end, and has since moved k steps.
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        passed_on = sum(share * step_total for share, step_total in zip(shares, step_totals))
+        shares.insert(0, (1 - passed_on) / max(count, 1))
+
+    parts = [nodes.withColumn("rank", F.lit(shares[0]))]
+    for step, share in zip(steps, shares[1:]):
+        parts.append(step.select(F.col("dst").alias("node"), (F.col("flow") * share).alias("rank")))
+    return stack(parts).groupBy("node").agg(F.sum("rank").alias("rank"))

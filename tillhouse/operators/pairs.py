@@ -29,14 +29,16 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     large = members.where(F.col("size") > block_size)
     sat_out = checkpointed(top_rows(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank"))
 
-    active = members.where(F.col("size") <= block_size).unionByName(large.join(sat_out, ["basket", "item"], "left_anti"))
+    small = members.where(F.col("size") <= block_size)
+    active = small.unionByName(large.join(sat_out, ["basket", "item"], "left_anti"))
     candidates = _pairs(active, block_size).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
 
     skipped = sat_out.groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
         candidates = lookup(candidates, skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}")
     candidates = checkpointed(
-        candidates.select("item_a", "item_b", "baskets", F.array_union(elements("skipped_a"), elements("skipped_b")).alias("skipped"))
+        candidates.withColumn("skipped", F.array_union(elements("skipped_a"), elements("skipped_b")))
+        .drop("skipped_a", "skipped_b")
         .where(F.col("baskets") + F.size("skipped") >= min_baskets)
     )
 
@@ -62,7 +64,8 @@ def _pairs(members: DataFrame, block_size: int) -> DataFrame:
     tiles = blocks.where(F.col("size") > block_size).withColumn("other", F.explode(F.sequence(F.lit(0), last_block)))
     lower = tiles.where("block < other").selectExpr("basket", "block AS low", "other AS high", "items AS left_items")
     upper = tiles.where("block > other").selectExpr("basket", "other AS low", "block AS high", "items AS right_items")
-    across = lower.join(upper, ["basket", "low", "high"]).selectExpr("explode(left_items) AS item", "right_items AS partners")
-    within = blocks.selectExpr("posexplode(items) AS (position, item)", "items").selectExpr("item", "slice(items, 1, position)")
-    paired = across.union(within).selectExpr("item", "explode(partners) AS partner")
+    across = lower.join(upper, ["basket", "low", "high"]).selectExpr("explode(left_items)", "right_items")
+    positioned = blocks.selectExpr("posexplode(items) AS (position, item)", "items")
+    within = positioned.selectExpr("item", "slice(items, 1, position) AS partners")
+    paired = within.union(across).selectExpr("item", "explode(partners) AS partner")
     return paired.selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")

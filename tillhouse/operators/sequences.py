@@ -7,11 +7,11 @@ slice needs to know about the slices before it comes from a summary with one row
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import checkpointed
+from tillhouse.sources.scratch import measured
 
 _SLICE = "_slice"
 
@@ -21,11 +21,11 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], colu
 
     ``order`` names columns that sort ascending and leave no ties within a group.
     """
-    sliced = _slice(rows, by, order)
+    sliced, regrouped = _slice(rows, by, order)
     values = F.struct(*columns)
     ends = _groups_at_cuts(sliced, by).agg(F.max_by(values, F.struct(*order)).alias("_last"))
     carried = ends.withColumn("_carried", F.lag("_last").over(Window.partitionBy(*by).orderBy(_SLICE)))
-    local = sliced.withColumn("previous", F.lag(values).over(Window.partitionBy(_SLICE, *by).orderBy(*order)))
+    local = regrouped.withColumn("previous", F.lag(values).over(Window.partitionBy(_SLICE, *by).orderBy(*order)))
     return _join_carried(local, carried, by).withColumn("previous", F.coalesce("previous", "_carried")).drop("_carried")
 
 
@@ -37,14 +37,14 @@ def with_running_totals(
     ``order`` names columns that sort ascending and leave no ties within a group. Values are
     non-null whole numbers or money. With an empty ``by``, all rows form one group.
     """
-    sliced = _slice(rows.withColumns(dict(totals)), by, order)
+    sliced, regrouped = _slice(rows.withColumns(dict(totals)), by, order)
     sums = _groups_at_cuts(sliced, by).agg(*(F.sum(name).alias(name) for name in totals))
     earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals))
     carried = sums.withColumn("_carried", F.when(F.count("*").over(earlier) > 0, offsets))
 
     so_far = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    local = regrouped.withColumns({name: F.sum(name).over(so_far) for name in totals})
     types = dict(local.dtypes)
 
     def with_offset(name: str) -> Column:
@@ -56,12 +56,17 @@ def with_running_totals(
     return _join_carried(local, carried, by).withColumns({name: with_offset(name) for name in totals}).drop("_carried")
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the ranges. Their bounds are sampled, so only a checkpoint gives all readers the same ones."""
-    return checkpointed(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with the number of their range, as stored and with one slice per partition for a window.
+
+    The bounds of the ranges are sampled, so only a checkpoint gives all readers the same ones.
+    """
+    ranged = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, last_slice = measured(ranged, F.max(_SLICE))
+    return sliced, sliced.repartitionById((last_slice or 0) + 1, _SLICE)
 
 
-def _groups_at_cuts(sliced: DataFrame, by: Sequence[str]):
+def _groups_at_cuts(sliced: DataFrame, by: Sequence[str]) -> GroupedData:
     """Group the rows of each slice's first and last group; no other can continue in another slice."""
     if by:
         group = F.struct(*by)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.profile import describe_columns
 from tillhouse.operators.rows import labelled, stack
 from tillhouse.plans.build import SKIPPED, Outcome, read_table, view_query
-from tillhouse.plans.project import SOURCES, TABLES, Table
+from tillhouse.plans.project import FRESHNESS_RULES, TABLES, Table
 from tillhouse.quality.freshness import freshness_report
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import small_frame
@@ -41,8 +41,7 @@ class FreshnessCheck:
 
 def check_freshness(warehouse: Warehouse, moments: Sequence[datetime]) -> FreshnessCheck:
     """Judge every source that has a freshness rule as of each moment, and store the results."""
-    rules = {source.name: source.freshness for source in SOURCES if source.freshness}
-    report = freshness_report({name: read_table(warehouse, name) for name in rules}, rules, moments)
+    report = freshness_report({name: read_table(warehouse, name) for name in FRESHNESS_RULES}, FRESHNESS_RULES, moments)
     results = warehouse.table(META, FRESHNESS_RESULTS).replace(report)
     return FreshnessCheck(results, not results.where(F.col("status") == "error").isEmpty())
 
@@ -74,7 +73,8 @@ def store_model_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> Da
 
 def store_model_graph(warehouse: Warehouse) -> DataFrame:
     """Store the declared sources, models and tests as manifest nodes, which the catalog and lineage jobs read."""
-    nodes = (node for table in TABLES.values() for node in (_table_node(warehouse, table), *_test_nodes(warehouse, table)))
+    nodes = [_table_node(warehouse, table) for table in TABLES.values()]
+    nodes += [node for table in TABLES.values() for node in _test_nodes(warehouse, table)]
     return warehouse.table(META, MODEL_GRAPH).replace(small_frame(warehouse.spark, nodes, schema_of("manifest_nodes")))
 
 

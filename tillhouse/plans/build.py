@@ -42,8 +42,11 @@ class Outcome:
 
 
 def read_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """Read a declared table by its name alone."""
-    return warehouse.read(TABLES[name].layer, name)
+    """Read a declared table by its name. A staging view gives its definition applied to the current raw table."""
+    table = TABLES[name]
+    if table.layer == STAGING:
+        return table.notes.apply(read_table(warehouse, *table.inputs).selectExpr(*staging.select_list(name)))
+    return warehouse.read(table.layer, name)
 
 
 def view_query(warehouse: Warehouse, view: Table) -> str:
@@ -62,8 +65,9 @@ def build(
     """Build the selected tables with all they need, testing those in ``tested`` before their dependants.
 
     With ``stop_at_failures``, everything downstream of a failed test is skipped and keeps its stored
-    version. A build that is run again under its ``build_id`` keeps the marts it had completed.
-    Tables that don't depend on each other are built at the same time.
+    version. A build that is run again under its ``build_id`` keeps the marts it had completed,
+    unless their inputs have been written since. Tables that don't depend on each other are built
+    at the same time.
     """
 
     def process(table: Table, inputs: Sequence[Future]) -> Outcome:
@@ -87,10 +91,10 @@ def build(
     return [future.result() for future in futures.values()]
 
 
-def build_domain(warehouse: Warehouse, domain: str) -> list[Outcome]:
+def build_domain(warehouse: Warehouse, domain: str, build_id: str | None = None) -> list[Outcome]:
     """Build one domain's marts and the marts they need, whatever their tests say; the outcomes of those marts."""
     marts = [table.name for table in with_upstream(marts_of(domain)) if table.layer == MARTS]
-    outcomes = build(warehouse, marts, tested=marts, stop_at_failures=False)
+    outcomes = build(warehouse, marts, tested=marts, stop_at_failures=False, build_id=build_id)
     return [outcome for outcome in outcomes if outcome.table.layer == MARTS]
 
 
@@ -106,18 +110,23 @@ def _materialize(warehouse: Warehouse, table: Table, build_id: str | None) -> st
         _publish_view(warehouse, table)
         return BUILT
     mart = warehouse.table(MARTS, table.name)
-    if build_id is not None and mart.has_stamp(build_id):
+    stamp = None if build_id is None else f"build {build_id} from {_input_versions(warehouse, table)}"
+    if stamp is not None and mart.has_stamp(stamp):
         return KEPT
-    mart.replace(table.compute(*(read_table(warehouse, name) for name in table.inputs)), table.notes, stamp=build_id)
+    mart.replace(table.compute(*(read_table(warehouse, name) for name in table.inputs)), table.notes, stamp=stamp)
     return BUILT
 
 
+def _input_versions(warehouse: Warehouse, mart: Table) -> dict[str, int]:
+    stored = (table for table in with_upstream(mart.inputs) if table.layer != STAGING)
+    return {table.name: warehouse.table(table.layer, table.name).current().number for table in stored}
+
+
 def _publish_view(warehouse: Warehouse, view: Table) -> None:
     """Publish a staging model as a stored view in its namespace, and under its bare name for this session."""
-    rows = view.notes.apply(read_table(warehouse, *view.inputs).selectExpr(*staging.select_list(view.name)))
-    rows.createOrReplaceTempView(view.name)
-    name = warehouse.relation_name(STAGING, view.name)
-    registry.register_view(warehouse.spark, name, view_query(warehouse, view), rows.columns, view.notes)
+    name, columns = warehouse.relation_name(STAGING, view.name), read_table(warehouse, view.name).columns
+    registry.register_view(warehouse.spark, name, view_query(warehouse, view), columns, view.notes)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {name}")
 
 
 def _run_tests(warehouse: Warehouse, table: Table) -> list[Row]:

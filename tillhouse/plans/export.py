@@ -5,23 +5,34 @@ project, so the shop's entries come from the same code as everyone else's.
 """
 
 import warnings
+from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import entries
+from tillhouse.catalog.entries import export_entries, export_links
 from tillhouse.operators.rows import stack
 from tillhouse.plans.artifacts import FRESHNESS_RESULTS, MODEL_GRAPH, MODEL_RESULTS, TABLE_PROFILE, TEST_RESULTS
 from tillhouse.plans.build import SKIPPED, SOURCE
+from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import empty_input
 from tillhouse.sources.warehouse import META, Warehouse
 
 
-def export_run(warehouse: Warehouse) -> DataFrame:
-    """Export one catalog entry per declared table as JSON lines, and return the entries.
+class RunMetadata(NamedTuple):
+    """A run in the shape of ``manifest_nodes``, ``warehouse_tables`` and ``run_results``."""
+
+    manifest: DataFrame
+    tables: DataFrame
+    results: DataFrame
+
 
-    A missing record gives a warning and leaves its part of the entries empty; only the model graph
-    can't be done without.
+def read_run_metadata(warehouse: Warehouse) -> RunMetadata:
+    """Gather the records of the last run.
+
+    A missing record gives a warning and leaves its part empty; only the model graph can't be done without.
     """
     records = {}
     for name in (MODEL_GRAPH, TABLE_PROFILE, MODEL_RESULTS, TEST_RESULTS, FRESHNESS_RESULTS):
@@ -29,24 +40,38 @@ def export_run(warehouse: Warehouse) -> DataFrame:
         if table.exists():
             records[name] = table.read()
         else:
-            warnings.warn(f"{table.name} is missing, so the catalog export lacks what it records", stacklevel=2)
+            warnings.warn(f"{table.name} is missing, so the catalog will lack what it records", stacklevel=2)
     if MODEL_GRAPH not in records:
-        raise LookupError("Catalog entries can't be exported without the model graph; run a build first")
+        raise LookupError("The catalog can't be fed without the model graph; run a build first")
+    return RunMetadata(records[MODEL_GRAPH], _physical_tables(records), _run_results(records))
 
-    manifest = records[MODEL_GRAPH]
-    tables = _physical_tables(manifest, records[TABLE_PROFILE]) if TABLE_PROFILE in records else None
-    return entries.export_entries(warehouse, manifest, tables, _run_results(manifest, records))
+
+def export_run(warehouse: Warehouse) -> DataFrame:
+    """Export the last run's catalog entries, one per table, and their links as JSON lines; returns the entries."""
+    manifest, tables, results = read_run_metadata(warehouse)
+    exports = (
+        partial(export_entries, warehouse, manifest, tables, results),
+        partial(export_links, warehouse, manifest, tables),
+    )
+    return in_parallel(warehouse.spark, exports)[0]
 
 
-def _physical_tables(manifest: DataFrame, profile: DataFrame) -> DataFrame:
+def _physical_tables(records: Mapping[str, DataFrame]) -> DataFrame:
+    manifest = records[MODEL_GRAPH]
+    if TABLE_PROFILE not in records:
+        return empty_input(manifest.sparkSession, "warehouse_tables")
     column = F.struct(F.col("column_name").alias("name"), "ordinal", "data_type")
-    tables = profile.groupBy(F.col("table_name").alias("name"), "row_count", "size_bytes").agg(
-        F.collect_list(column).alias("physical_columns")
+    return (
+        records[TABLE_PROFILE]
+        .groupBy(F.col("table_name").alias("name"), "row_count", "size_bytes")
+        .agg(F.collect_list(column).alias("physical_columns"))
+        .join(manifest.select("name", "relation_name"), "name")
+        .drop("name")
     )
-    return tables.join(manifest.select("name", "relation_name"), "name").drop("name")
 
 
-def _run_results(manifest: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+def _run_results(records: Mapping[str, DataFrame]) -> DataFrame:
+    manifest = records[MODEL_GRAPH]
     by_name = [empty_input(manifest.sparkSession, "run_results").withColumnRenamed("node_id", "name")]
     if MODEL_RESULTS in records:
         status = F.when(F.col("build_status") == SKIPPED, "skipped").otherwise("success")

@@ -1,4 +1,4 @@
-"""Builds over a data folder. Each call works in a fresh warehouse and returns rows read back from it."""
+"""Builds over a data folder. Each stores into the given warehouse, or a fresh one, and returns rows read back."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,75 +7,100 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.entries import SUMMARY_COLUMNS
 from tillhouse.functions.dates import utc
 from tillhouse.operators.rows import labelled, stack
 from tillhouse.plans import artifacts
 from tillhouse.plans.build import build, build_domain, read_table
-from tillhouse.plans.project import DOMAINS, MART_TABLES, marts_of
-from tillhouse.plans.raw_layer import store_raw_tables, warehouse_over
+from tillhouse.plans.export import export_run
+from tillhouse.plans.project import DOMAINS, FRESHNESS_RULES, MART_TABLES, TABLES, marts_of
+from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
 from tillhouse.plans.run import run_all
 from tillhouse.quality.audits import totals_reconciliation
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import read_input, read_raw_tables
 from tillhouse.sources.schemas import RAW_TABLES
-from tillhouse.sources.warehouse import DEFAULT_PREFIX, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 RUN_TIME = utc(2026, 1, 4)
 FRESHNESS_CHECK_TIMES = (utc(2026, 1, 3), utc(2026, 1, 6), utc(2026, 1, 12))
 
 
 def end_to_end_run(
-    spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX, as_of: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    prefix: str | None = None,
+    as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Everything from JSON exports to catalog entries; one summary row per table."""
-    return run_all(Warehouse.fresh(spark, prefix), read_input(spark, data_dir, "load_records"), as_of).summary
+    """Everything from JSON exports to catalog entries, under the warehouse's prefix or another; one row per table."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    records = read_input(spark, data_dir, "load_records")
+    return run_all(warehouse.with_prefix(prefix or warehouse.prefix), records, as_of).summary
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = FRESHNESS_CHECK_TIMES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    moments: Sequence[datetime] = FRESHNESS_CHECK_TIMES,
 ) -> DataFrame:
     """How stale each raw table is at each of the moments."""
-    return artifacts.check_freshness(warehouse_over(spark, data_dir), moments).results
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir, FRESHNESS_RULES)
+    return artifacts.check_freshness(warehouse, moments).results
 
 
-def build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_test(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and test every model, skipping whatever rests on a failed test; one row per table."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
     return artifacts.record_build(warehouse, build(warehouse)).drop("layer", "duration_ms")
 
 
-def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_test_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build every model regardless of failures, and report the outcome of every declared test."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
     return artifacts.store_test_results(warehouse, build(warehouse, stop_at_failures=False))
 
 
-def build_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_health(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Build every model regardless of failures, and publish each table's size, test outcomes and freshness."""
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
+    records = (
+        partial(artifacts.record_build, warehouse, build(warehouse, stop_at_failures=False)),
+        partial(artifacts.check_freshness, warehouse, [as_of]),
+        partial(artifacts.store_profile, warehouse, list(TABLES)),
+    )
+    in_parallel(spark, records)
+    return export_run(warehouse).select(*SUMMARY_COLUMNS)
+
+
+def build_by_domain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build each domain into namespaces of its own; one row per domain and mart that it stored."""
-    builds = (partial(domain_build, spark, data_dir, domain, f"{DEFAULT_PREFIX}_{domain}") for domain in DOMAINS)
-    return stack(in_parallel(spark, builds))
+    base = warehouse or Warehouse.fresh(spark)
 
+    def build_one(domain: str) -> DataFrame:
+        selected = marts_of(domain)
+        own = attach_raw_tables(base.with_prefix(f"{base.prefix}_{domain}"), data_dir, selected)
+        results = artifacts.store_model_results(own, build_domain(own, domain))
+        reason = F.when(F.col("table_name").isin(selected), "selected").otherwise("upstream")
+        marts = results.select("table_name", reason.alias("reason"), "row_count", "tests_run", "tests_failed")
+        return labelled(marts, domain=domain)
 
-def domain_build(spark: SparkSession, data_dir: str, domain: str, prefix: str) -> DataFrame:
-    """Build one domain under a prefix; one row per mart stored, saying whether it was selected or only needed."""
-    selected = marts_of(domain)
-    warehouse = warehouse_over(spark, data_dir, selected, prefix)
-    results = artifacts.store_model_results(warehouse, build_domain(warehouse, domain))
-    reason = F.when(F.col("table_name").isin(selected), "selected").otherwise("upstream")
-    marts = results.select("table_name", reason.alias("reason"), "row_count", "tests_run", "tests_failed")
-    return labelled(marts, domain=domain)
+    return stack(in_parallel(spark, (partial(build_one, domain) for domain in DOMAINS)))
 
 
-def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw tables with their annotations and describe what was stored; one row per column."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     store_raw_tables(warehouse, read_raw_tables(spark, data_dir))
     return artifacts.store_profile(warehouse, RAW_TABLES)
 
 
-def mart_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_totals_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the marts and show how far each one's gross and net total lies from the order facts'."""
-    warehouse = warehouse_over(spark, data_dir)
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
     build(warehouse, tested=())
     amounts = {mart.name: (mart.gross_column, mart.net_column) for mart in MART_TABLES if mart.net_column}
     return totals_reconciliation({name: read_table(warehouse, name) for name in amounts}, amounts, "fct_orders")

@@ -16,9 +16,9 @@ DOMAINS = FINANCE, MARKETING, OPERATIONS = ("finance", "marketing", "operations"
 
 # Personal columns that hold invented values, wherever they appear.
 SYNTHETIC_COLUMNS = {
-    "first_name": "Given name; invented, not a real person's",
-    "last_name": "Family name; invented, not a real person's",
-    "email": "Email address; invented, in a domain that receives no mail",
+    "first_name": "Given name; synthetic, not a real person's",
+    "last_name": "Family name; synthetic, not a real person's",
+    "email": "Email address; synthetic, in a domain that receives no mail",
 }
 
 
@@ -64,6 +64,7 @@ SOURCES, STAGING_VIEWS = zip(
     _entity("order_items", "order line"),
     _entity("payments", "payment or refund", FreshnessRule("payment_timestamp", 2, 7)),
 )
+FRESHNESS_RULES = {source.name: source.freshness for source in SOURCES if source.freshness}
 
 MART_TABLES = (
     Table(

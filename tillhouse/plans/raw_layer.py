@@ -3,32 +3,21 @@
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.plans.project import TABLES, with_upstream
 from tillhouse.session import in_parallel
-from tillhouse.sources import registry
-from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import input_path
-from tillhouse.sources.schemas import RAW_TABLES, schema_of
-from tillhouse.sources.warehouse import DEFAULT_PREFIX, RAW, Warehouse
+from tillhouse.sources.schemas import schema_of
+from tillhouse.sources.warehouse import RAW, Warehouse
 
 
-def attach_raw_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> None:
-    """Use a data folder's files as the raw layer where they lie, without copying a row."""
-    for table in tables:
-        if warehouse.table(RAW, table).exists():
-            raise ValueError(f"{warehouse.root} already stores {table}; load new rows into it instead")
-        name, path = warehouse.relation_name(RAW, table), input_path(Folder(warehouse.spark, data_dir).path, table)
-        registry.register_table(warehouse.spark, name, path, "parquet", schema_of(table), TABLES[table].notes)
-
-
-def warehouse_over(
-    spark: SparkSession, data_dir: str, models: Iterable[str] = tuple(TABLES), prefix: str = DEFAULT_PREFIX
-) -> Warehouse:
-    """A fresh warehouse whose raw layer points at the files in the data folder that the models need."""
-    warehouse = Warehouse.fresh(spark, prefix)
-    attach_raw_tables(warehouse, data_dir, [table.name for table in with_upstream(models) if table.layer == RAW])
+def attach_raw_tables(warehouse: Warehouse, data_dir: str, needed_by: Iterable[str] = tuple(TABLES)) -> Warehouse:
+    """Use a data folder's files, where they lie, as the raw tables that the named tables rest on."""
+    for source in with_upstream(needed_by):
+        if source.layer == RAW:
+            path = input_path(data_dir, source.name)
+            warehouse.table(RAW, source.name).attach(path, schema_of(source.name), source.notes)
     return warehouse
 
 

@@ -4,7 +4,8 @@ WITH newest(table_name, max_loaded_at, warn_days, error_days) AS (
     UNION ALL SELECT 'raw_orders', max(order_timestamp), 2, 7 FROM raw_orders
     UNION ALL SELECT 'raw_payments', max(payment_timestamp), 2, 7 FROM raw_payments
 ), checks AS (
-    SELECT *, unnest(['2026-01-03 00:00:00+00', '2026-01-06 00:00:00+00', '2026-01-12 00:00:00+00'])::TIMESTAMPTZ AS as_of
+    SELECT *, unnest(['2026-01-03 00:00:00+00', '2026-01-06 00:00:00+00', '2026-01-12 00:00:00+00'])::TIMESTAMPTZ
+               AS as_of
     FROM newest
 )
 SELECT table_name, as_of, max_loaded_at,

@@ -1,16 +1,10 @@
--- uses: raw_rows
-WITH layouts(table_name, names) AS (
-    VALUES ('raw_customers', ['customer_id', 'first_name', 'last_name', 'email', 'country', 'signup_date']),
-           ('raw_products', ['product_id', 'product_name', 'category', 'price', 'cost', 'created_at']),
-           ('raw_orders', ['order_id', 'customer_id', 'order_status', 'order_timestamp']),
-           ('raw_order_items', ['order_item_id', 'order_id', 'product_id', 'quantity', 'unit_price']),
-           ('raw_payments', ['payment_id', 'order_id', 'payment_method', 'amount', 'payment_status', 'payment_timestamp'])
-), cells AS (
+-- uses: raw_layouts, raw_rows
+WITH cells AS (
     SELECT table_name, name, record, json_extract_string(record, '$.' || name) AS value,
            CASE WHEN name IN ('quantity', 'price', 'cost', 'unit_price', 'amount') THEN 'number'
                 WHEN name IN ('signup_date', 'created_at', 'order_timestamp', 'payment_timestamp') THEN 'time'
                 ELSE 'text' END AS kind
-    FROM (SELECT table_name, unnest(names) AS name FROM layouts) LEFT JOIN raw_rows USING (table_name)
+    FROM (SELECT table_name, unnest(names) AS name FROM raw_layouts) LEFT JOIN raw_rows USING (table_name)
 )
 SELECT table_name, name AS column_name,
        count(record) AS row_count,

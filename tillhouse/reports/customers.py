@@ -11,7 +11,11 @@ from tillhouse.operators.sequences import with_running_totals
 from tillhouse.reports.sales import order_month
 from tillhouse.sources.scratch import measured
 
-RFM_MEASURES = {"recency_score": "unix_date(last_order_date)", "frequency_score": "order_count", "monetary_score": "net_spend"}
+RFM_MEASURES = {
+    "recency_score": "unix_date(last_order_date)",
+    "frequency_score": "order_count",
+    "monetary_score": "net_spend",
+}
 RFM_LEVELS = 5
 
 
@@ -82,7 +86,8 @@ def rfm_scores(order_facts: DataFrame) -> DataFrame:
     buyers, buyer_count = measured(buyers, F.count("*"))
     values = {name: F.expr(measure).cast(TOTAL) for name, measure in RFM_MEASURES.items()}
 
-    tallies = buyers.select(F.posexplode(F.array(*values.values())).alias("measure", "value")).groupBy("measure", "value").count()
+    unpivoted = buyers.select(F.posexplode(F.array(*values.values())).alias("measure", "value"))
+    tallies = unpivoted.groupBy("measure", "value").count()
     one_per_score = (
         with_running_totals(tallies, ["measure"], ["value"], {"at_most": F.col("count")})
         .groupBy("measure", F.expr(f"1 + {RFM_LEVELS} * (at_most - count) div {max(buyer_count, 1)}").alias("score"))

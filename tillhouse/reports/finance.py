@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, minus, share, times, total
+from tillhouse.models.finance import refunds
 from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
@@ -74,9 +75,8 @@ def sales_net_of_refunds(orders: DataFrame, items: DataFrame, payments: DataFram
     A refund is shared in whole cents among its order's products with positive sales. The product
     that sold most takes the rounding remainder, so the shares add up to the refund exactly.
     """
-    refunded = payments.where(F.col("payment_status") == "refunded").select("order_id", "payment_amount")
     realised = (
-        stack([orders.where(is_realised()).select("order_id", F.lit(True).alias("is_realised")), refunded])
+        stack([orders.where(is_realised()).select("order_id", F.lit(True).alias("is_realised")), refunds(payments)])
         .groupBy("order_id")
         .agg(F.bool_or("is_realised").alias("is_realised"), total("payment_amount").alias("refund"))
         .where("is_realised")
@@ -98,7 +98,7 @@ def sales_net_of_refunds(orders: DataFrame, items: DataFrame, payments: DataFram
         minus(F.col("refund"), F.sum("allocated")).alias("allocated"),
     )
     return (
-        stack([sales.select("product_id", "sales"), *(rows.select("product_id", "allocated") for rows in (shares, remainders))])
+        stack([sales, shares.drop("sales"), remainders])
         .groupBy("product_id")
         .agg(total("sales").alias("sales_amount"), total("allocated").alias("allocated_refund"))
         .withColumn("sales_after_refunds", minus(F.col("sales_amount"), F.col("allocated_refund")))
@@ -127,7 +127,9 @@ def margin_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame,
     )
     grain = F.get(F.lit(list(ROLLUP_GRAINS)), F.bit_count(F.grouping_id()))
     rolled = per_order.rollup(*ROLLUP_DIMENSIONS).agg(
-        grain.alias("grain"), F.count_distinct("order_id").alias("order_count"), *(F.sum(name).alias(name) for name in sums)
+        grain.alias("grain"),
+        F.count_distinct("order_id").alias("order_count"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     # A rollup of no rows has no grand total either, so an empty one is always added in.
     empty_total = orders.sparkSession.range(1, numPartitions=1).select(F.lit(ROLLUP_GRAINS[-1]).alias("grain"))
@@ -149,7 +151,10 @@ def order_value_quantiles(order_facts: DataFrame, quantiles: Mapping[str, float]
     one_per_month = values.groupBy("order_month").agg(
         F.percentile_approx(rough, list(quantiles.values()), QUANTILE_ACCURACY).alias("estimates")
     )
-    exact = (F.min(F.when(rough == F.col("estimates")[i], F.col("net"))).alias(name) for i, name in enumerate(quantiles))
+    exact = (
+        F.min(F.when(rough == F.col("estimates")[position], F.col("net"))).alias(name)
+        for position, name in enumerate(quantiles)
+    )
     return (
         values.join(F.broadcast(one_per_month), "order_month")
         .groupBy("order_month")

@@ -24,7 +24,8 @@ def best_sellers(products: DataFrame, orders: DataFrame, items: DataFrame, count
         .agg(total("units").alias("units"), total("sales").alias("net_sales_amount"))
         .join(product_categories(products), "product_id")
     )
-    best = top_rows(monthly, ["order_month", "category"], [F.desc("net_sales_amount"), "product_id"], count, "sales_rank")
+    by_sales = [F.desc("net_sales_amount"), "product_id"]
+    best = top_rows(monthly, ["order_month", "category"], by_sales, count, "sales_rank")
     return best.select("order_month", "category", "sales_rank", "product_id", "units", "net_sales_amount")
 
 
@@ -44,8 +45,8 @@ def abc_classes(orders: DataFrame, items: DataFrame) -> DataFrame:
     # At 34 digits, a product with a percentage keeps all nine places.
     before = minus(F.col("cumulative_sales"), amount).cast("decimal(34,9)") * 100
     whole = F.lit(all_sales).cast("decimal(34,9)")
-    abc_class = F.when(before < whole * CLASS_A_PERCENTAGE, "A").when(before < whole * CLASS_B_PERCENTAGE, "B").otherwise("C")
-    return ranked.withColumn("abc_class", abc_class)
+    abc_class = F.when(before < whole * CLASS_A_PERCENTAGE, "A").when(before < whole * CLASS_B_PERCENTAGE, "B")
+    return ranked.withColumn("abc_class", abc_class.otherwise("C"))
 
 
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -59,6 +60,9 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, frequent.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     both, with_a, with_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
-    return pairs.withColumns(
-        {"confidence_a_to_b": both / with_a, "confidence_b_to_a": both / with_b, "lift": both * order_count / (with_a * with_b)}
+    return pairs.select(
+        "*",
+        (both / with_a).alias("confidence_a_to_b"),
+        (both / with_b).alias("confidence_b_to_a"),
+        (both * order_count / (with_a * with_b)).alias("lift"),
     )

@@ -1,6 +1,7 @@
 -- uses: fct_orders
 WITH members AS (
-    SELECT customer_id, timezone('UTC', min(signup_date))::DATE AS since, strftime(since, '%Y-%m') AS signup_cohort_month
+    SELECT customer_id, timezone('UTC', min(signup_date))::DATE AS since,
+           strftime(since, '%Y-%m') AS signup_cohort_month
     FROM raw_customers GROUP BY customer_id
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY signup_cohort_month) AS cohort_customers FROM members
@@ -12,5 +13,6 @@ WITH members AS (
     GROUP BY ALL
 )
 SELECT *, sum(net_revenue) OVER (PARTITION BY signup_cohort_month ORDER BY month_number) AS cumulative_revenue,
-       round((trunc(cumulative_revenue * 1000)::BIGINT // cohort_customers) * 0.001, 2)::DECIMAL(38, 2) AS value_per_customer
+       round((trunc(cumulative_revenue * 1000)::BIGINT // cohort_customers) * 0.001, 2)::DECIMAL(38, 2)
+           AS value_per_customer
 FROM monthly

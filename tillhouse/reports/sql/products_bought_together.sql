@@ -1,6 +1,7 @@
 WITH baskets AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS product_orders
-    FROM (SELECT DISTINCT order_id, product_id FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+    FROM (SELECT DISTINCT order_id, product_id
+          FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
 ), pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
            a.product_orders AS orders_a, b.product_orders AS orders_b

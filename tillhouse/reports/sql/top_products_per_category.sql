@@ -8,7 +8,8 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT order_month, category,
-       (row_number() OVER (PARTITION BY order_month, category ORDER BY net_sales_amount DESC, product_id))::INT AS sales_rank,
+       (row_number() OVER (PARTITION BY order_month, category ORDER BY net_sales_amount DESC, product_id))::INT
+           AS sales_rank,
        product_id, units, net_sales_amount
 FROM monthly
 QUALIFY sales_rank <= 10

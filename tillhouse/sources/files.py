@@ -25,9 +25,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size_bytes(self, name: str) -> int:
-        """The size of a file, or of everything below a subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def size_bytes(self) -> int:
+        """The size of everything at or below the path."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -4,17 +4,22 @@ Tables are registered as external, so replacing a name never removes a file.
 """
 
 import hashlib
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.text import quoted
-from tillhouse.sources.annotations import DESCRIPTION, Annotations
+from tillhouse.sources.annotations import Annotations
 
 TAGS_PROPERTY = "tags"
 SYNTHETIC_PROPERTY = "synthetic_columns"
 DEFINITION_PROPERTY = "definition_digest"
 
+_name_locks: dict[str, threading.Lock] = {}
+
 
 def register_table(
     spark: SparkSession, name: str, path: str, file_format: str, schema: StructType, notes: Annotations
@@ -22,38 +27,30 @@ def register_table(
     """Point ``namespace.table`` at a path; in one step if nothing else about it changes."""
     schema = StructType([StructField(f.name, f.dataType, True, notes.metadata(f.name)) for f in schema])
     definition = hashlib.sha256(f"{file_format} {schema.json()} {notes}".encode()).hexdigest()
-    kind = _claim(spark, name)
-    if kind == "EXTERNAL" and properties_of(spark, name).get(DEFINITION_PROPERTY) == definition:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(path)}")
-        return
-    if kind is not None:
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-    spark.catalog.createTable(name, path, file_format, schema, notes.description)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_properties(notes)}, '{DEFINITION_PROPERTY}' = '{definition}')")
+    properties = f"{_properties(notes)}, '{DEFINITION_PROPERTY}' = '{definition}'"
+    with _claimed(spark, name) as kind:
+        if kind == "EXTERNAL" and properties_of(spark, name).get(DEFINITION_PROPERTY) == definition:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(path)}")
+            return
+        if kind is not None:
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        spark.catalog.createTable(name, path, file_format, schema, notes.description)
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
 
 
 def register_view(spark: SparkSession, name: str, query: str, columns: list[str], notes: Annotations) -> None:
     """Define ``namespace.table`` as a stored view with the given columns."""
-    if _claim(spark, name) == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
     described = ", ".join(
         f"`{column}` COMMENT {quoted(notes.columns[column])}" if column in notes.columns else f"`{column}`"
         for column in columns
     )
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {quoted(notes.description)}"
-        f" TBLPROPERTIES ({_properties(notes)}) AS {query}"
-    )
-
-
-def read_registered(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table or view with its annotations. A view can keep synthetic flags only as a property."""
-    rows = spark.table(name)
-    synthetic = properties_of(spark, name).get(SYNTHETIC_PROPERTY)
-    if not synthetic:
-        return rows
-    descriptions = {f.name: f.metadata[DESCRIPTION] for f in rows.schema if DESCRIPTION in f.metadata}
-    return Annotations(columns=descriptions, synthetic=tuple(synthetic.split(","))).apply(rows)
+    with _claimed(spark, name) as kind:
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {quoted(notes.description)}"
+            f" TBLPROPERTIES ({_properties(notes)}) AS {query}"
+        )
 
 
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
@@ -61,15 +58,16 @@ def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def _claim(spark: SparkSession, name: str) -> str | None:
-    """Make the name's namespace if need be, and tell what kind of object holds the name now."""
-    if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
-        return None
-    kind = spark.catalog.getTable(name).tableType
-    if kind not in ("EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} is a managed table; replacing it would delete its files")
-    return kind
+@contextmanager
+def _claimed(spark: SparkSession, name: str) -> Iterator[str | None]:
+    """Hold a name against other threads, with its namespace in place; gives the kind of object it names now."""
+    with _name_locks.setdefault(name, threading.Lock()):
+        kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+        if kind is None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+        elif kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is a managed table; replacing it would delete its files")
+        yield kind
 
 
 def _properties(notes: Annotations) -> str:

@@ -68,6 +68,13 @@ class StoredTable:
         newest = self._folder.last_match("version-*.json")
         return None if newest is None else Version.from_json(self._folder.read_text(newest))
 
+    def current(self) -> Version:
+        """The newest complete version, which must exist."""
+        version = self.version()
+        if version is None:
+            raise LookupError(f"{self.name} has no complete version in {self.path}")
+        return version
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.version() is not None
@@ -79,20 +86,20 @@ class StoredTable:
 
     def locations(self) -> list[str]:
         """The folders of the current version; exactly one after ``replace``."""
-        return [f"{self.path}/{part}" for part in self._current().parts]
+        return [self._location(part) for part in self.current().parts]
 
     def size_bytes(self) -> int:
         """The stored size of the current version."""
-        return sum(self._folder.size_bytes(part) for part in self._current().parts)
+        return sum(map(self._size_of, self.current().parts))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame."""
-        version = self._current()
+        version = self.current()
         self._register(version)
         if not version.key:
             return self._scan(version, version.parts)
         base, changes = self._scan(version, version.parts[:1]), self._scan_changes(version, version.parts[1:])
-        return self.spark.sql(_merged_sql(version), base=base, changes=changes)
+        return self.spark.sql(_combined_sql(version), base=base, changes=changes)
 
     def rows_for(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows whose key occurs in ``rows``; before the first write, an empty copy of ``rows``."""
@@ -110,6 +117,12 @@ class StoredTable:
         self._commit(version)
         return self._scan(version, parts)
 
+    def attach(self, path: str, schema: StructType, notes: Annotations) -> None:
+        """Make existing Parquet files the whole table where they lie. They are only ever read."""
+        previous = self.version()
+        parts = [Folder(self.spark, path).path]
+        self._commit(Version(previous.number + 1 if previous else 1, schema, "parquet", notes, parts))
+
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add rows, creating the table if need be."""
         previous = self.version()
@@ -143,14 +156,15 @@ class StoredTable:
         rows.write.format(file_format).options(**options).save(f"{self.path}/{part}")
         return part
 
-    def _current(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise LookupError(f"{self.name} has no complete version in {self.path}")
-        return version
+    def _location(self, part: str) -> str:
+        """A part is the name of one of the table's own folders, or the full path of attached files."""
+        return part if "/" in part else f"{self.path}/{part}"
+
+    def _size_of(self, part: str) -> int:
+        return Folder(self.spark, self._location(part)).size_bytes()
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{part}" for part in parts]
+        paths = [self._location(part) for part in parts]
         return self.spark.read.format(version.file_format).schema(version.schema).load(paths)
 
     def _scan_changes(self, version: Version, parts: Sequence[str]) -> DataFrame:
@@ -173,7 +187,7 @@ class StoredTable:
 
     def _compact(self, version: Version) -> None:
         """Fold the newest parts into one. A large old part is rewritten only once they rival its size."""
-        sizes = [self._folder.size_bytes(part) for part in version.parts]
+        sizes = [self._size_of(part) for part in version.parts]
         start = len(sizes) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
@@ -196,19 +210,16 @@ class StoredTable:
         """Bring the catalog in line with storage: a table for a single part, a view over several."""
         if self._registered == version.number:
             return
-
-        def files(parts: Sequence[str]) -> str:
-            return f"{version.file_format}.`{self.path}/{{{','.join(parts)}}}`"
-
-        if len(version.parts) == 1:
-            path = f"{self.path}/{version.parts[0]}"
-            registry.register_table(self.spark, self.name, path, version.file_format, version.schema, version.notes)
-        else:
-            if version.key:
-                query = _merged_sql(version).format(base=files(version.parts[:1]), changes=files(version.parts[1:]))
-            else:
-                query = f"SELECT {_names(version.schema.names)} FROM {files(version.parts)}"
+        base, *later = version.parts
+        if later:
+            query = _combined_sql(version).format(
+                base=f"{version.file_format}.`{self._location(base)}`",
+                changes=f"{version.file_format}.`{self.path}/{{{','.join(later)}}}`",
+            )
             registry.register_view(self.spark, self.name, query, version.schema.names, version.notes)
+        else:
+            path = self._location(base)
+            registry.register_table(self.spark, self.name, path, version.file_format, version.schema, version.notes)
         self._registered = version.number
 
 
@@ -229,9 +240,11 @@ def _newest_changes_sql(key: Sequence[str]) -> str:
     )
 
 
-def _merged_sql(version: Version) -> str:
-    """The rows of ``{base}`` with ``{changes}`` applied."""
+def _combined_sql(version: Version) -> str:
+    """The rows of the first part, ``{base}``, with the later parts, ``{changes}``, applied."""
     columns, key = _names(version.schema.names), version.key
+    if not key:
+        return f"SELECT {columns} FROM {{base}} UNION ALL SELECT {columns} FROM {{changes}}"
     newest = "{changes}" if len(version.parts) == 2 else f"({_newest_changes_sql(key)})"
     return (
         f"SELECT {columns} FROM {{base}} AS stored"

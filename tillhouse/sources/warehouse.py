@@ -4,7 +4,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources import registry
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import StoredTable
 
@@ -20,6 +19,7 @@ EXPORT = "export"
 CATALOG = "catalog"
 LIVE = "live"
 LEARNING = "learning"
+REPORTS = "reports"
 
 
 class Warehouse:
@@ -60,9 +60,8 @@ class Warehouse:
         return self._tables[relation]
 
     def read(self, layer: str | None, name: str) -> DataFrame:
-        """Read a stored table, or else the view or outside table that the catalog has under this name."""
-        table = self.table(layer, name)
-        return table.read() if table.exists() else registry.read_registered(self.spark, table.name)
+        """The current rows of a stored table."""
+        return self.table(layer, name).read()
 
 
 def _identifier(name: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import minus, times, total
-from tillhouse.models.finance import order_amounts, order_revenue
+from tillhouse.models.finance import order_revenue, refunds
 from tillhouse.models.marketing import buyer_tier
 from tillhouse.models.operations import SALES_COLUMNS, header_counts, product_sales
 from tillhouse.models.staging import is_realised, stg_order_items, stg_orders, stg_payments
@@ -31,8 +31,8 @@ def keep_customer_tiers(
     }
 
     def write(orders: DataFrame, stamp: str) -> None:
-        amounts = order_amounts(matching(items, orders, "order_id"), matching(payments, orders, "order_id"))
-        increments = order_revenue(orders, amounts).selectExpr(
+        revenue = order_revenue(orders, matching(items, orders, "order_id"), matching(payments, orders, "order_id"))
+        increments = revenue.selectExpr(
             "customer_id",
             "1L AS lifetime_orders_count",
             "net_order_revenue AS lifetime_net_spend",
@@ -70,11 +70,12 @@ def keep_daily_revenue(
     ``ledger`` remembers what has arrived for each order. A micro-batch looks up only the orders it
     touches, and adds to their days, past ones included, what they now contribute beyond before.
     """
+    realised = is_realised().cast("int").alias("realised")
     entries = stack(
         [
-            stg_orders(raw_orders).select("order_id", "order_date", F.lit(1).alias("headers"), is_realised().cast("int").alias("realised")),
+            stg_orders(raw_orders).select("order_id", "order_date", F.lit(1).alias("headers"), realised),
             stg_order_items(raw_items).selectExpr("order_id", "line_total AS gross"),
-            stg_payments(raw_payments).where("payment_status = 'refunded'").selectExpr("order_id", "payment_amount AS refunded"),
+            refunds(stg_payments(raw_payments)).selectExpr("order_id", "payment_amount AS refunded"),
         ]
     )
 
@@ -102,6 +103,12 @@ def _daily_increments(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         lookup(entries.where(F.col("headers") > 0), per_order, "order_id")
         .withColumn("earned", F.when(is_new, F.col("overall")).otherwise(F.col("added")))
-        .select("order_date", "headers", "realised", times("earned.gross", "headers"), times("earned.net", "realised"))
+        .select(
+            "order_date",
+            F.when(is_new, F.col("headers")).otherwise(0),
+            F.when(is_new, F.col("realised")).otherwise(0),
+            times("earned.gross", "headers"),
+            times("earned.net", "realised"),
+        )
         .toDF("order_date", *DAILY_COLUMNS)
     )

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import MICROSECOND, microseconds_between, time_slot
 from tillhouse.ingest.records import bad_records, parse_records
 from tillhouse.models.staging import is_realised, stg_orders, stg_payments
+from tillhouse.operators.joins import unmatched
 from tillhouse.operators.rows import newest, stack
 from tillhouse.sources.schemas import RAW_COLUMNS
+from tillhouse.sources.scratch import written_briefly
 from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.runner import first_deliveries, staged, start
 
@@ -82,28 +84,26 @@ def match_payments(
     def write(arrived: DataFrame, stamp: str) -> None:
         if not table.has_stamp(stamp):
             known = arrived.unionByName(seen.rows_for(arrived, ["order_id"]))
-            table.merge(_prompt_payments(known), ["order_id"], stamp=stamp)
+            headers = known.where(F.col("order_timestamp").isNotNull()).select(*orders.columns)
+            with written_briefly(table.spark, _prompt_payments(headers, known)) as paid:
+                table.merge(stack([paid, unmatched(headers, paid, orders.columns)]), ["order_id"], stamp=stamp)
         seen.append(arrived, stamp)
 
     return start(stack([orders, payments]), seen, staged(table.spark, write), every=every)
 
 
-def _prompt_payments(rows: DataFrame) -> DataFrame:
+def _prompt_payments(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Join on the order and a time slot, so that a busy order's payments meet only headers close in time."""
     length = EARLIEST_PAYMENT + LATEST_PAYMENT
     opens = F.timestamp_micros(F.unix_micros("order_timestamp") - EARLIEST_PAYMENT // MICROSECOND)
-    orders = rows.where(F.col("order_timestamp").isNotNull()).select(
-        "order_id", "order_timestamp", time_slot(opens, length).alias("slot")
-    )
     paid_in = time_slot("payment_timestamp", length)
-    payments = rows.where(F.col("payment_timestamp").isNotNull()).select(
-        F.col("order_id").alias("paid_order"),
-        "payment_id",
-        "payment_timestamp",
-        "amount",
-        F.explode(F.array(paid_in - 1, paid_in)).alias("paid_slot"),
+    slotted = payments.where(paid_in.isNotNull()).select(
+        "order_id", "payment_id", "payment_timestamp", "amount", F.explode(F.array(paid_in - 1, paid_in)).alias("slot")
     )
     delay = microseconds_between("order_timestamp", "payment_timestamp")
-    is_prompt = delay.between(-EARLIEST_PAYMENT // MICROSECOND, LATEST_PAYMENT // MICROSECOND)
-    same_slot = F.expr("order_id = paid_order AND slot = paid_slot")
-    return orders.join(payments, same_slot & is_prompt, "left").drop("slot", "paid_order", "paid_slot")
+    return (
+        headers.withColumn("slot", time_slot(opens, length))
+        .join(slotted, ["order_id", "slot"])
+        .where(delay.between(-EARLIEST_PAYMENT // MICROSECOND, LATEST_PAYMENT // MICROSECOND))
+        .drop("slot")
+    )
