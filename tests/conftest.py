@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import small_shop, untidy_shop
-from tests.support import with_settings, write_tables
+from tests.support import SPREAD_OUT, with_settings, write_tables
 from tillhouse import Warehouse, build_session
 
 
@@ -43,9 +43,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def spread_out(spark) -> Iterator[None]:
-    """Plan as for large tables: no automatic broadcasts, and small partitions left apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with with_settings(spark, settings):
+    with with_settings(spark, SPREAD_OUT):
         yield
 
 

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.schemas import COLUMNS, schema_of
 
+# Plan as for large tables: no automatic broadcasts, and small partitions left apart.
+SPREAD_OUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -79,9 +82,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, repeats included. Only floating-point values get a tolerance."""
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -50,7 +50,9 @@ def test_annotations_survive_in_storage_and_in_the_catalog(spark, warehouse, tab
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, table):
     before = table.replace(frame(spark, PAIRS, [("a", 1)]))
+    first_location = table.locations()
     table.replace(before.withColumn("value", F.col("value") + 1))
+    assert table.unused_locations() == first_location
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("a", 2)]
     assert rows_of(before) == [("a", 1)]
 

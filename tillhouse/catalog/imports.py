@@ -61,8 +61,9 @@ def full_import(catalog: StoredTable, manifest: DataFrame, imported_at: datetime
     Only changed entries are written, and they take effect together or not at all.
     """
     plan = written(_plan(catalog, manifest, imported_at, prune=True))
-    changed = plan.where("is_changed").drop("action", "is_changed")
-    catalog.merge(changed, ["entry_id"], removed=plan.where(F.col("action") == "deleted"))
+    is_deleted = F.col("action") == "deleted"
+    changed = plan.where(F.col("is_changed") & ~is_deleted).drop("action", "is_changed")
+    catalog.merge(changed, ["entry_id"], removed=plan.where(is_deleted))
     return plan.select("entry_id", "action", *ENTRY_VALUES, "imported_at")
 
 

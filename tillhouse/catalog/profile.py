@@ -1,25 +1,44 @@
-"""Describing a table for the catalog."""
+"""Describing tables for the catalog."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import in_parallel
 from tillhouse.sources.annotations import DESCRIPTION, IS_SYNTHETIC
 from tillhouse.sources.inputs import small_frame
 
-_COLUMN_SCHEMA = "column_name string, ordinal int, data_type string, description string, is_synthetic boolean"
+PROFILE_SCHEMA = (
+    "table_name string, column_name string, ordinal int, data_type string, description string,"
+    " is_synthetic boolean, row_count bigint, size_bytes bigint"
+)
+
 
+def describe_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    sizes: Mapping[str, int],
+    known_counts: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """One row per table and column: its position, type and annotations, and the table's rows and stored size.
 
-def describe_columns(rows: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """One row per column, with its position, type and annotations, and the table's rows and stored size."""
+    A table is counted unless it is in ``known_counts``. One that isn't in ``sizes``, such as a view, has no size.
+    """
+    counts = dict(known_counts or {})
+    uncounted = [name for name in tables if name not in counts]
+    counts.update(zip(uncounted, in_parallel(spark, (tables[name].count for name in uncounted))))
     columns = (
         {
+            "table_name": name,
             "column_name": field.name,
             "ordinal": position,
             "data_type": field.dataType.simpleString(),
             "description": field.metadata.get(DESCRIPTION),
             "is_synthetic": field.metadata.get(IS_SYNTHETIC, False),
+            "row_count": counts[name],
+            "size_bytes": sizes.get(name),
         }
+        for name, rows in tables.items()
         for position, field in enumerate(rows.schema, start=1)
     )
-    totals = {"row_count": F.lit(rows.count()).cast("long"), "size_bytes": F.lit(size_bytes).cast("long")}
-    return small_frame(rows.sparkSession, columns, _COLUMN_SCHEMA).withColumns(totals)
+    return small_frame(spark, columns, PROFILE_SCHEMA)

@@ -3,6 +3,7 @@
 import argparse
 import importlib.util
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -35,6 +36,8 @@ Command = Callable[[Warehouse, argparse.Namespace], bool]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(tillhouse.__name__).setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
     return 0 if options.command(warehouse, options) else 1
 

@@ -1,6 +1,7 @@
 """What the iterative algorithms share: storing a pass, and compact node numbers."""
 
 import itertools
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ class Passes:
     def __init__(self):
         self._cuts = itertools.cycle([checkpointed] * 4 + [written])
 
-    def store(self, state: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    def store(self, state: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """The stored state, and the value of an aggregate over it."""
         return measured(state, measure, next(self._cuts))
 

@@ -1,15 +1,14 @@
 """The records that a run leaves in the warehouse's meta layer, from which the catalog is fed."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.catalog.profile import describe_columns
-from tillhouse.operators.rows import labelled, stack
+from tillhouse.catalog.profile import describe_tables
 from tillhouse.plans.build import SKIPPED, Outcome, read_table, view_query
 from tillhouse.plans.project import FRESHNESS_RULES, TABLES, Table
 from tillhouse.quality.freshness import freshness_report
@@ -18,6 +17,8 @@ from tillhouse.sources.inputs import small_frame
 from tillhouse.sources.schemas import schema_of
 from tillhouse.sources.warehouse import MARTS, META, RAW, STAGING, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MODEL_GRAPH = "model_graph"
 MODEL_RESULTS = "model_results"
 TEST_RESULTS = "test_results"
@@ -43,7 +44,10 @@ def check_freshness(warehouse: Warehouse, moments: Sequence[datetime]) -> Freshn
     """Judge every source that has a freshness rule as of each moment, and store the results."""
     report = freshness_report({name: read_table(warehouse, name) for name in FRESHNESS_RULES}, FRESHNESS_RULES, moments)
     results = warehouse.table(META, FRESHNESS_RESULTS).replace(report)
-    return FreshnessCheck(results, not results.where(F.col("status") == "error").isEmpty())
+    stale = sorted({row.table_name for row in results.where("status = 'error'").select("table_name").collect()})
+    if stale:
+        logger.warning("Sources beyond their freshness limit: %s", ", ".join(stale))
+    return FreshnessCheck(results, has_error=bool(stale))
 
 
 def store_test_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -88,16 +92,17 @@ def record_build(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame
     return in_parallel(warehouse.spark, writes)[0]
 
 
-def store_profile(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """Describe declared tables as they are now, one row per column, and store that as JSON lines."""
-
-    def describe(name: str) -> DataFrame:
-        table = warehouse.table(TABLES[name].layer, name)
-        size_bytes = table.size_bytes() if table.exists() else None
-        return labelled(describe_columns(read_table(warehouse, name), size_bytes), table_name=name)
+def store_profile(warehouse: Warehouse, names: Sequence[str], outcomes: Sequence[Outcome] = ()) -> DataFrame:
+    """Describe declared tables, one row per column, and store that as JSON lines.
 
-    profiles = in_parallel(warehouse.spark, (partial(describe, name) for name in names))
-    return warehouse.table(META, TABLE_PROFILE).replace(stack(profiles), file_format="json")
+    Tables that were tested in the build with the given ``outcomes`` aren't counted again.
+    """
+    tables = {name: read_table(warehouse, name) for name in names}
+    stored = (TABLES[name] for name in names if TABLES[name].layer != STAGING)
+    sizes = {table.name: warehouse.table(table.layer, table.name).size_bytes() for table in stored}
+    counts = {outcome.table.name: outcome.row_count for outcome in outcomes if outcome.tests}
+    profile = describe_tables(warehouse.spark, tables, sizes, counts)
+    return warehouse.table(META, TABLE_PROFILE).replace(profile, file_format="json")
 
 
 def _node_id(warehouse: Warehouse, table: Table) -> str:

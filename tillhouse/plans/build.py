@@ -1,5 +1,6 @@
 """Building and testing the declared tables in a warehouse."""
 
+import logging
 import time
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,6 +15,8 @@ from tillhouse.quality.rules import check_report
 from tillhouse.sources import registry
 from tillhouse.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
+logger = logging.getLogger(__name__)
+
 SOURCE, BUILT, KEPT, SKIPPED = "source", "built", "kept", "skipped"
 
 
@@ -75,12 +78,15 @@ def build(
         for upstream in map(Future.result, inputs):
             failed |= upstream.failed_upstream | ({upstream.table.name} if upstream.tests_failed else set())
         if failed and stop_at_failures:
+            logger.info("%s: skipped after failed tests on %s", table.name, ", ".join(sorted(failed)))
             return Outcome(table, SKIPPED, failed_upstream=frozenset(failed))
         started = time.monotonic()
         status = _materialize(warehouse, table, build_id)
         duration_ms = int(1000 * (time.monotonic() - started))
         tests = _run_tests(warehouse, table) if table.name in tested else ()
-        return Outcome(table, status, tests, frozenset(failed), duration_ms)
+        outcome = Outcome(table, status, tests, frozenset(failed), duration_ms)
+        logger.info("%s: %s, %d of %d tests failed", table.name, status, outcome.tests_failed, len(tests))
+        return outcome
 
     tables = with_upstream(selected)
     futures: dict[str, Future] = {}

@@ -67,10 +67,11 @@ def table_health(
 ) -> DataFrame:
     """Build every model regardless of failures, and publish each table's size, test outcomes and freshness."""
     warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
+    outcomes = build(warehouse, stop_at_failures=False)
     records = (
-        partial(artifacts.record_build, warehouse, build(warehouse, stop_at_failures=False)),
+        partial(artifacts.record_build, warehouse, outcomes),
         partial(artifacts.check_freshness, warehouse, [as_of]),
-        partial(artifacts.store_profile, warehouse, list(TABLES)),
+        partial(artifacts.store_profile, warehouse, list(TABLES), outcomes),
     )
     in_parallel(spark, records)
     return export_run(warehouse).select(*SUMMARY_COLUMNS)

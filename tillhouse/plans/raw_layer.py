@@ -14,10 +14,12 @@ from tillhouse.sources.warehouse import RAW, Warehouse
 
 def attach_raw_tables(warehouse: Warehouse, data_dir: str, needed_by: Iterable[str] = tuple(TABLES)) -> Warehouse:
     """Use a data folder's files, where they lie, as the raw tables that the named tables rest on."""
-    for source in with_upstream(needed_by):
-        if source.layer == RAW:
-            path = input_path(data_dir, source.name)
-            warehouse.table(RAW, source.name).attach(path, schema_of(source.name), source.notes)
+
+    def attach(name: str) -> None:
+        warehouse.table(RAW, name).attach(input_path(data_dir, name), schema_of(name), TABLES[name].notes)
+
+    sources = (table.name for table in with_upstream(needed_by) if table.layer == RAW)
+    in_parallel(warehouse.spark, (partial(attach, name) for name in sources))
     return warehouse
 
 

@@ -42,7 +42,7 @@ def refresh(warehouse: Warehouse, as_of: datetime, build_id: str | None = None)
     present = [outcome for outcome in outcomes if outcome.status != SKIPPED]
     steps = (
         partial(artifacts.record_build, warehouse, outcomes),
-        partial(artifacts.store_profile, warehouse, [outcome.table.name for outcome in present]),
+        partial(artifacts.store_profile, warehouse, [outcome.table.name for outcome in present], present),
     )
     model_results, profile = in_parallel(warehouse.spark, steps)
     export_run(warehouse)

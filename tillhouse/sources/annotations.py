@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 # Keys in a column's metadata. Spark shows the first as the column's comment.
 DESCRIPTION = "comment"
@@ -25,8 +25,10 @@ class Annotations:
         described = {DESCRIPTION: self.columns[column]} if column in self.columns else {}
         return {**described, IS_SYNTHETIC: True} if column in self.synthetic else described
 
+    def annotate(self, schema: StructType) -> StructType:
+        """The schema with these annotations as its metadata, and every column nullable as it is in storage."""
+        return StructType([StructField(c.name, c.dataType, True, self.metadata(c.name)) for c in schema])
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows with these annotations in place of any column metadata they inherited."""
-        if not self.columns and not self.synthetic:
-            return rows
-        return rows.select(*(F.col(name).alias(name, metadata=self.metadata(name)) for name in rows.columns))
+        """The rows with these annotations on their columns."""
+        return rows.to(self.annotate(rows.schema))

@@ -14,20 +14,23 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
-        self.path = self._fs.makeQualified(self._to_path(path)).toString()
-
-    def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+        given = self._to_path(path)
+        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.path: str = self._root.toString()
 
     def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
+        """The name that sorts last among the entries matching a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of all entries matching a glob pattern."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()]
+
     def size_bytes(self) -> int:
         """The size of everything at or below the path."""
-        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
+        return self._fs.getContentSummary(self._root).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,3 +50,21 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A folder under a new random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and all in it."""
+        self._fs.delete(self._root, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._fs.deleteOnExit(self._root)

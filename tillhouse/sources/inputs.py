@@ -50,7 +50,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows of declarations or outcomes as a DataFrame; fields left out are null.
 
-    Going through Arrow makes a local relation, which needs no Python workers to be read.
+    Going through Arrow makes a local relation, which needs no Python workers to be read and is
+    stored as one file.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

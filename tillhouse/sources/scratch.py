@@ -2,12 +2,14 @@
 
 import tempfile
 import threading
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.sources.files import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -25,11 +27,6 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -41,12 +38,16 @@ def written(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has its true size on record and can be read column by column.
     """
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def measured(rows: DataFrame, measure: Column, cut=checkpointed) -> tuple[DataFrame, object]:
+def measured(
+    rows: DataFrame, measure: Column, cut: Callable[[DataFrame], DataFrame] = checkpointed
+) -> tuple[DataFrame, Any]:
     """Cut the rows' lineage, and evaluate one aggregate over them in the same pass."""
     observation = Observation()
     stored = cut(rows.observe(observation, measure.alias("value")))
@@ -55,12 +56,10 @@ def measured(rows: DataFrame, measure: Column, cut=checkpointed) -> tuple[DataFr
 
 @contextmanager
 def written_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``written``, but read through ``spark``, and removed again when the block ends."""
-    path = new_folder(spark, "scratch")
+    """Like ``written``, but read through ``spark``, and removed again as soon as the block ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        context = spark.sparkContext
-        own_folder = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-        own_folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(own_folder, True)
+        folder.remove()

@@ -7,10 +7,8 @@ and merges write only the new rows. A table takes one writer at a time.
 """
 
 import dataclasses
-import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from tillhouse.operators.joins import matching
 from tillhouse.sources import registry
 from tillhouse.sources.annotations import Annotations
 from tillhouse.sources.files import Folder
+from tillhouse.sources.versions import REMOVED, WRITTEN_IN, Version
 
 MAX_PARTS = 16
 
@@ -27,32 +26,6 @@ MAX_PARTS = 16
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
-@dataclass(frozen=True)
-class Version:
-    """One complete state of a table.
-
-    With a ``key``, each part after the first replaces the earlier rows of the keys it holds;
-    without one, the parts add up. ``stamp`` names the build or micro-batch that wrote the version.
-    """
-
-    number: int
-    schema: StructType
-    file_format: str
-    notes: Annotations
-    parts: Sequence[str]
-    key: Sequence[str] = ()
-    stamp: str | None = None
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "notes": vars(self.notes)})
-
-    @classmethod
-    def from_json(cls, text: str) -> "Version":
-        fields = json.loads(text)
-        notes = {name: tuple(value) if isinstance(value, list) else value for name, value in fields["notes"].items()}
-        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"]), "notes": Annotations(**notes)})
-
-
 class StoredTable:
     """A table kept below ``path`` and known to Spark's catalog as ``name``."""
 
@@ -61,7 +34,7 @@ class StoredTable:
         self.name = name
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._registered: int | None = None
+        self._opened: dict[int, DataFrame] = {}
 
     def version(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -88,18 +61,18 @@ class StoredTable:
         """The folders of the current version; exactly one after ``replace``."""
         return [self._location(part) for part in self.current().parts]
 
+    def unused_locations(self) -> list[str]:
+        """The folders of older versions and of stopped writes, for a retention job to clear while nothing runs."""
+        in_use = self.current().parts
+        return [self._location(part) for part in self._folder.matches("rows-*") if part not in in_use]
+
     def size_bytes(self) -> int:
         """The stored size of the current version."""
         return sum(map(self._size_of, self.current().parts))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned DataFrame."""
-        version = self.current()
-        self._register(version)
-        if not version.key:
-            return self._scan(version, version.parts)
-        base, changes = self._scan(version, version.parts[:1]), self._scan_changes(version, version.parts[1:])
-        return self.spark.sql(_combined_sql(version), base=base, changes=changes)
+        return self._open(self.current())
 
     def rows_for(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows whose key occurs in ``rows``; before the first write, an empty copy of ``rows``."""
@@ -110,27 +83,20 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from the table itself."""
         previous = self.version()
+        number = previous.number + 1 if previous else 1
         notes = notes or (previous.notes if previous else Annotations())
-        rows = notes.apply(rows)
         parts = [self.write_part(rows, file_format)]
-        version = Version(previous.number + 1 if previous else 1, rows.schema, file_format, notes, parts, stamp=stamp)
-        self._commit(version)
-        return self._scan(version, parts)
+        return self._commit(Version(number, notes.annotate(rows.schema), file_format, notes, parts, stamp=stamp))
 
     def attach(self, path: str, schema: StructType, notes: Annotations) -> None:
-        """Make existing Parquet files the whole table where they lie. They are only ever read."""
+        """Make existing Parquet files the whole table where they lie. Attach them again after they change."""
         previous = self.version()
-        parts = [Folder(self.spark, path).path]
-        self._commit(Version(previous.number + 1 if previous else 1, schema, "parquet", notes, parts))
+        number = previous.number + 1 if previous else 1
+        self._commit(Version(number, notes.annotate(schema), "parquet", notes, [Folder(self.spark, path).path]))
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add rows, creating the table if need be."""
-        previous = self.version()
-        if previous is None:
-            self.replace(rows, stamp=stamp)
-        else:
-            self._check_increment(previous, rows, ())
-            self._add_part(previous, rows, (), stamp)
+        self.merge(rows, (), stamp=stamp)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, stamp: str | None = None
@@ -144,33 +110,23 @@ class StoredTable:
             self.replace(rows, stamp=stamp)
             return
         self._check_increment(previous, rows, key)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            changes = changes.unionByName(removed.select(*key, F.lit(True).alias("_removed")), allowMissingColumns=True)
-        self._add_part(previous, changes.withColumn("_version", F.lit(previous.number + 1).cast("long")), key, stamp)
+        number = previous.number + 1
+        if key:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+            if removed is not None:
+                rows = rows.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+            rows = rows.withColumn(WRITTEN_IN, F.lit(number).cast("long"))
+        parts = [*previous.parts, self.write_part(rows, previous.file_format)]
+        version = dataclasses.replace(previous, number=number, parts=parts, key=key, stamp=stamp)
+        self._commit(self._compacted(version) if len(parts) > MAX_PARTS else version)
 
     def write_part(self, rows: DataFrame, file_format: str = "parquet") -> str:
         """The first half of every write: put rows in a new folder, which no reader sees yet."""
         part = f"rows-{uuid.uuid4().hex}"
         options = JSON_OPTIONS if file_format == "json" else {}
-        rows.write.format(file_format).options(**options).save(f"{self.path}/{part}")
+        rows.write.format(file_format).options(**options).save(self._location(part))
         return part
 
-    def _location(self, part: str) -> str:
-        """A part is the name of one of the table's own folders, or the full path of attached files."""
-        return part if "/" in part else f"{self.path}/{part}"
-
-    def _size_of(self, part: str) -> int:
-        return Folder(self.spark, self._location(part)).size_bytes()
-
-    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        paths = [self._location(part) for part in parts]
-        return self.spark.read.format(version.file_format).schema(version.schema).load(paths)
-
-    def _scan_changes(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        schema = StructType(list(version.schema)).add("_removed", "boolean").add("_version", "long")
-        return self._scan(dataclasses.replace(version, schema=schema), parts)
-
     def _check_increment(self, previous: Version, rows: DataFrame, key: Sequence[str]) -> None:
         stored = {field.name: field.dataType.simpleString() for field in previous.schema}
         if dict(rows.dtypes) != stored:
@@ -178,76 +134,59 @@ class StoredTable:
         if len(previous.parts) > 1 and list(previous.key) != list(key):
             raise ValueError(f"{self.name} was last changed by the key {list(previous.key)}, not {list(key)}")
 
-    def _add_part(self, previous: Version, rows: DataFrame, key: Sequence[str], stamp: str | None) -> None:
-        parts = [*previous.parts, self.write_part(rows, previous.file_format)]
-        version = dataclasses.replace(previous, number=previous.number + 1, parts=parts, key=key, stamp=stamp)
-        self._commit(version)
-        if len(parts) > MAX_PARTS:
-            self._compact(version)
-
-    def _compact(self, version: Version) -> None:
+    def _compacted(self, version: Version) -> Version:
         """Fold the newest parts into one. A large old part is rewritten only once they rival its size."""
         sizes = [self._size_of(part) for part in version.parts]
         start = len(sizes) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         if start == 0:
-            self.replace(self.read(), file_format=version.file_format, stamp=version.stamp)
-            return
-        if version.key:
-            changes = self._scan_changes(version, version.parts[start:])
-            folded = self.spark.sql(_newest_changes_sql(version.key), changes=changes)
+            folded = self._rows(version)
         else:
-            folded = self._scan(version, version.parts[start:])
+            increments = self._scan(version.parts[start:], version.file_format, version.increment_schema())
+            folded = self.spark.sql(version.folded_increments_sql(), increments=increments)
         parts = [*version.parts[:start], self.write_part(folded, version.file_format)]
-        self._commit(dataclasses.replace(version, number=version.number + 1, parts=parts))
+        return dataclasses.replace(version, parts=parts)
 
-    def _commit(self, version: Version) -> None:
+    def _commit(self, version: Version) -> DataFrame:
+        rows = self._rows(version)
         self._folder.publish_text(f"version-{version.number:012d}.json", version.to_json())
         self._register(version)
+        self._opened = {version.number: rows}
+        return rows
+
+    def _open(self, version: Version) -> DataFrame:
+        """List a version's files once, and bring the catalog in line in case its writer didn't get to that."""
+        rows = self._opened.get(version.number)
+        if rows is None:
+            rows = self._rows(version)
+            self._register(version)
+            self._opened = {version.number: rows}
+        return rows
+
+    def _rows(self, version: Version) -> DataFrame:
+        base = self._scan(version.parts[:1], version.file_format, version.schema)
+        if len(version.parts) == 1:
+            return base
+        increments = self._scan(version.parts[1:], version.file_format, version.increment_schema())
+        return self.spark.sql(version.rows_sql(), base=base, increments=increments)
 
     def _register(self, version: Version) -> None:
-        """Bring the catalog in line with storage: a table for a single part, a view over several."""
-        if self._registered == version.number:
-            return
-        base, *later = version.parts
-        if later:
-            query = _combined_sql(version).format(
-                base=f"{version.file_format}.`{self._location(base)}`",
-                changes=f"{version.file_format}.`{self.path}/{{{','.join(later)}}}`",
-            )
+        """A single part is a table in the catalog, and several are a view."""
+        base, increments, file_format = self._location(version.parts[0]), version.parts[1:], version.file_format
+        if increments:
+            pattern = f"{self.path}/{{{','.join(increments)}}}"
+            query = version.rows_sql().format(base=f"{file_format}.`{base}`", increments=f"{file_format}.`{pattern}`")
             registry.register_view(self.spark, self.name, query, version.schema.names, version.notes)
         else:
-            path = self._location(base)
-            registry.register_table(self.spark, self.name, path, version.file_format, version.schema, version.notes)
-        self._registered = version.number
-
+            registry.register_table(self.spark, self.name, base, file_format, version.schema, version.notes)
 
-def _names(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{column}`" for column in columns)
-
-
-def _same_key(key: Sequence[str]) -> str:
-    return " AND ".join(f"stored.`{column}` <=> changed.`{column}`" for column in key)
-
-
-def _newest_changes_sql(key: Sequence[str]) -> str:
-    """The rows of ``{changes}`` that no later change to their key supersedes."""
-    newest = f"SELECT {_names(key)}, max(_version) AS _version FROM {{changes}} GROUP BY {_names(key)}"
-    return (
-        f"SELECT * FROM {{changes}} AS stored LEFT SEMI JOIN ({newest}) AS changed"
-        f" ON {_same_key(key)} AND stored._version = changed._version"
-    )
+    def _scan(self, parts: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
+        return self.spark.read.format(file_format).schema(schema).load([self._location(part) for part in parts])
 
+    def _location(self, part: str) -> str:
+        """A part is the name of one of the table's own folders, or the full path of attached files."""
+        return part if "/" in part else f"{self.path}/{part}"
 
-def _combined_sql(version: Version) -> str:
-    """The rows of the first part, ``{base}``, with the later parts, ``{changes}``, applied."""
-    columns, key = _names(version.schema.names), version.key
-    if not key:
-        return f"SELECT {columns} FROM {{base}} UNION ALL SELECT {columns} FROM {{changes}}"
-    newest = "{changes}" if len(version.parts) == 2 else f"({_newest_changes_sql(key)})"
-    return (
-        f"SELECT {columns} FROM {{base}} AS stored"
-        f" LEFT ANTI JOIN (SELECT DISTINCT {_names(key)} FROM {{changes}}) AS changed ON {_same_key(key)}"
-        f" UNION ALL SELECT {columns} FROM {newest} WHERE NOT _removed"
-    )
+    def _size_of(self, part: str) -> int:
+        return Folder(self.spark, self._location(part)).size_bytes()

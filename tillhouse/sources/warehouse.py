@@ -1,10 +1,11 @@
 """A warehouse: tables and views addressed by layer and name."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import StoredTable
 
 DEFAULT_PREFIX = "ecommerce"
@@ -37,7 +38,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = DEFAULT_PREFIX) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a one-off run."""
-        return cls(spark, new_folder(spark, "warehouse"), prefix)
+        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}", prefix)
 
     def with_prefix(self, prefix: str) -> "Warehouse":
         """Another set of namespaces below the same root."""
