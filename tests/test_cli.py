@@ -44,3 +44,13 @@ def test_any_job_can_be_run_by_name(tillhouse, warehouse, small_shop_dir):
     assert tillhouse("job", "relationship_violations", small_shop_dir) == 0
     missing = warehouse.read("reports", "relationship_violations").select("missing_value")
     assert rows_of(missing) == [("C9",), ("O9",), ("P9",)]
+
+
+def test_sql_finds_tables_and_views_that_the_catalog_has_forgotten(spark, tillhouse, small_shop_dir, capsys):
+    assert tillhouse("--prefix", "forgotten", "job", "dim_products", small_shop_dir) == 0
+    for layer in ("staging", "raw", "marts"):
+        spark.sql(f"DROP DATABASE forgotten_{layer} CASCADE")
+    capsys.readouterr()
+    both = "forgotten_marts.dim_products JOIN forgotten_staging.stg_products USING (product_id, product_name)"
+    assert tillhouse("--prefix", "forgotten", "sql", f"SELECT min(product_name) FROM {both}") == 0
+    assert "Atlas" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Text, date and money expressions against exact arithmetic in Python."""
 
+import itertools
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -47,9 +48,13 @@ def test_days_and_months_are_utc_in_any_session(spark, zone):
 
 
 def test_products_keep_nine_places_for_counts_of_any_size(spark):
-    cases = [(Decimal("0.000000001"), 2**63 - 1), (Decimal("1.000000001"), -(10**9)), (Decimal("12345678901.5"), 3)]
-    products = frame(spark, "amount decimal(28,9), n bigint", cases).select("*", money.times("amount", "n"))
-    assert all(Fraction(product) == Fraction(amount) * count for amount, count, product in rows_of(products))
+    amounts = [Decimal(text) for text in ("0.000000001", "-1.000000001", "123456789012.123456789")]
+    counts = [None, 0, 3, 10**9 - 1, -(10**9), 10**15 + 1]
+    cases = [*itertools.product(amounts, counts), (amounts[1], 2**63 - 1)]
+    products = frame(spark, "amount decimal(28,9), n bigint", cases).withColumn("total", money.times("amount", "n"))
+    assert dict(products.dtypes)["total"] == money.TOTAL
+    for amount, count, product in rows_of(products):
+        assert product == (None if count is None else Fraction(amount) * count)
 
 
 def test_averages_are_rounded_only_once(spark):

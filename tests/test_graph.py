@@ -89,7 +89,7 @@ def test_a_hub_is_crossed_without_pairing_its_parents_with_its_children(spark):
     assert rows_of(found.groupBy("hops").count()) == [(0, 1), (1, 20_000), (2, 1), (3, 20_000)]
 
 
-def test_longest_paths(spark):
+def test_longest_paths(spark, shortcut_budget):
     draw = random.Random(8)
     weights = {node: draw.randint(-2, 9) for node in sorted({999, *(node for edge in EDGES for node in edge)})}
     parents, lengths = defaultdict(set), {}

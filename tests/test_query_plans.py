@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, with_settings
+from tests.support import executed_plan, rows_of, with_settings
 from tillhouse.functions.dates import utc
 from tillhouse.ingest.generator import Shop
 from tillhouse.ingest.records import good_rows
 from tillhouse.models import finance, operations, staging
+from tillhouse.reports.sales import realised_sales
 from tillhouse.sources.inputs import read_input
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -45,6 +46,15 @@ def test_product_sales_split_a_hot_order_without_multiplying_its_lines(spark, ho
         assert "skew=true" in executed_plan(operations.product_sales(items, operations.header_counts(orders)))
 
 
+def test_an_order_id_with_many_days_and_many_lines_is_not_multiplied_out(spark):
+    """Joining the rows as they are would make five billion."""
+    orders = spark.range(10_000).selectExpr("'hot' AS order_id", "'shipped' AS order_status", "id AS day")
+    line = ("'hot' AS order_id", "'toys' AS category", "1 AS quantity", "2BD AS line_total")
+    items = spark.range(500_000).selectExpr(*line)
+    sales = realised_sales(orders, items, "day", "category")
+    assert rows_of(sales.groupBy("units", "sales").count()) == [(500_000, 1_000_000, 10_000)]
+
+
 def test_daily_revenue_reads_only_the_columns_it_needs(spark, sample_dir):
     with with_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(finance.fct_daily_revenue(finance.read_order_revenue(spark, sample_dir)))

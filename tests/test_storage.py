@@ -23,8 +23,8 @@ def table(warehouse):
 
 
 def test_namespaces_follow_prefix_and_trimmed_layer(warehouse):
-    assert warehouse.namespace(" marts ") == "ecommerce_marts"
-    assert warehouse.with_prefix("dev").namespace() == "dev_staging"
+    assert warehouse.namespace(" marts ").name == "ecommerce_marts"
+    assert warehouse.with_prefix("dev").namespace().name == "dev_staging"
     with pytest.raises(ValueError, match="table name"):
         warehouse.table("marts", "../elsewhere")
 

@@ -18,7 +18,7 @@ from tillhouse.ingest.generator import Shop
 from tillhouse.ingest.loader import RejectedLoad, load_exports, load_json_lines
 from tillhouse.lineage.edges import declared_edges, lineage_closure
 from tillhouse.plans import artifacts
-from tillhouse.plans.build import build, build_domain
+from tillhouse.plans.build import build, build_domain, open_for_sql
 from tillhouse.plans.export import read_run_metadata
 from tillhouse.plans.project import DOMAINS, TABLES
 from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
@@ -137,6 +137,13 @@ def _job(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Show the result of a Spark SQL query over the warehouse's tables and views."""
+    open_for_sql(warehouse)
+    _show(warehouse.spark.sql(options.query))
+    return True
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
@@ -186,4 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job)
     job.add_argument("name", choices=sorted(find_jobs()), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("data_dir")
+
+    add("sql", _sql).add_argument("query")
     return parser

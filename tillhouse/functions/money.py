@@ -16,11 +16,17 @@ _NINE_DIGITS = 999_999_999
 
 
 def times_sql(amount: str, count: str) -> str:
-    """An amount times a whole number of any size, as a total."""
+    """An amount times a whole number of any size, as a total.
+
+    Up to nine digits, the product fits as it is. Beyond, the amount's whole part and its fraction
+    are multiplied separately.
+    """
+    money = f"CAST({amount} AS {MONEY})"
+    whole, fraction = f"floor({money})", f"CAST(pmod({money}, 1) AS decimal(9,9))"
     return (
-        f"CASE WHEN {count} BETWEEN -{_NINE_DIGITS} AND {_NINE_DIGITS}"
-        f" THEN CAST({amount} AS {MONEY}) * CAST({count} AS decimal(9,0))"
-        f" ELSE CAST({amount} AS decimal(18,9)) * CAST({count} AS decimal(19,0)) END"
+        f"CASE WHEN {count} NOT BETWEEN -{_NINE_DIGITS} AND {_NINE_DIGITS}"
+        f" THEN CAST({whole} * {count} AS decimal(37,9)) + {fraction} * {count}"
+        f" ELSE {money} * CAST({count} AS decimal(9,0)) END"
     )
 
 

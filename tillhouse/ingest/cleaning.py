@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import labelled, repeat_rows, stack
 from tillhouse.plans.raw_layer import store_raw_tables
+from tillhouse.quality.rules import repeated_values
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import written
 from tillhouse.sources.tables import JSON_OPTIONS
@@ -26,9 +27,9 @@ def split_clean(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     is_complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
     complete = rows.where(is_complete)
     # Whole rows are compared only for the few keys that occur more than once.
-    suspects = written(_repeated_keys(complete, key))
+    suspects = written(repeated_values(complete, key))
     versions = written(lookup(complete, suspects, key, "left_semi").groupBy(*columns).agg(F.count("*").alias("copies")))
-    disputed = _repeated_keys(versions, key)
+    disputed = repeated_values(versions, key)
 
     kept = stack([lookup(complete, suspects, key, "left_anti"), lookup(versions, disputed, key, "left_anti")])
     set_aside = stack(
@@ -49,7 +50,3 @@ def quarantine(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFra
     stored = warehouse.table(QUARANTINE, "raw_rows").replace(set_aside)
     store_raw_tables(warehouse, {name: kept for name, (kept, _) in zip(tables, splits)})
     return stored
-
-
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.sales import product_categories, sales_lines
+from tillhouse.reports.sales import product_categories, realised_sales
 from tillhouse.sources.scratch import checkpointed
 
 HISTORY_DAYS = 26 * 7
@@ -21,9 +21,8 @@ SPIKE_QUANTILE = 0.95
 def daily_category_sales(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Realised ``sales`` per lower-case category and order day."""
     categories = product_categories(products.withColumn("category", F.lower("category")))
-    lines = sales_lines(orders.where(F.col("order_timestamp").isNotNull()), items, "order_date")
-    categorised = lookup(lines, categories, "product_id", "inner")
-    return categorised.groupBy("category", "order_date").agg(total("sales").alias("sales"))
+    dated = orders.where(F.col("order_timestamp").isNotNull())
+    return realised_sales(dated, lookup(items, categories, "product_id", "inner"), "order_date", "category")
 
 
 def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:

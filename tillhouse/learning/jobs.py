@@ -49,8 +49,9 @@ def predict_order_return(
     customers, products, orders, items = read_staged(spark, data_dir, "customers", "products", "orders", "order_items")
     warehouse = warehouse or Warehouse.fresh(spark)
     decided = returns.decided_orders(orders, cutoff)
-    returns.train_return_model(warehouse, decided, items, customers, products)
-    scored = returns.score_returns(warehouse, decided.where("NOT is_past"), items)
+    lines = returns.ordered_products(decided, items)
+    returns.train_return_model(warehouse, decided, lines, customers, products)
+    scored = returns.score_returns(warehouse, decided.where("NOT is_past"), lines.where("NOT is_past"))
     return scored.select("order_id", "placed_at", "was_returned", "return_probability")
 
 

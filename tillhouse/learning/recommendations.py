@@ -16,7 +16,7 @@ from tillhouse.functions.dates import instant
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import repeat_rows, stack, top_rows
 from tillhouse.operators.sequences import with_running_totals
-from tillhouse.reports.sales import product_categories, sales_lines
+from tillhouse.reports.sales import product_categories, realised_sales
 from tillhouse.sources.scratch import checkpointed, measured
 from tillhouse.sources.warehouse import LEARNING, Warehouse
 
@@ -30,8 +30,8 @@ PRIOR_PURCHASES = 10
 
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
     """The distinct pairs of customer and product on realised orders before the cutoff."""
-    sales = sales_lines(orders.where(F.col("order_timestamp") < instant(cutoff)), items, "customer_id")
-    return checkpointed(sales.select("customer_id", "product_id").dropna().distinct())
+    earlier = orders.where(F.col("customer_id").isNotNull() & (F.col("order_timestamp") < instant(cutoff)))
+    return checkpointed(realised_sales(earlier, items, "customer_id", "product_id").select("customer_id", "product_id"))
 
 
 def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: DataFrame) -> None:

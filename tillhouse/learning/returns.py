@@ -17,7 +17,7 @@ from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import checkpointed
+from tillhouse.sources.scratch import checkpointed, written
 from tillhouse.sources.warehouse import LEARNING, Warehouse
 
 PRODUCT_RISKS, CUSTOMER_RISKS, WEIGHTS = "product_return_risks", "customer_return_risks", "order_return_model"
@@ -47,15 +47,20 @@ def decided_orders(orders: DataFrame, cutoff: datetime) -> DataFrame:
     return checkpointed(decided.withColumns({"is_past": is_past, "is_held_out": is_held_out}))
 
 
+def ordered_products(decided: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct products of each of ``decided_orders``. Training and scoring share this one pass over the lines."""
+    flags = decided.select("order_id", "was_returned", "is_past", "is_held_out")
+    return written(lookup(items.select("order_id", "product_id").distinct(), flags, "order_id", "inner"))
+
+
 def train_return_model(
-    warehouse: Warehouse, decided: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame
+    warehouse: Warehouse, decided: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
 ) -> None:
-    """Learn and store the model from the past ones among ``decided_orders``."""
-    past = decided.where("is_past")
+    """Learn and store the model from the past ones among ``decided_orders`` and their ``ordered_products``."""
+    past, past_lines = decided.where("is_past"), lines.where("is_past")
     returned, count = past.agg(F.count_if("was_returned"), F.count("*")).first()
     base_rate = (returned + 1) / (count + 2)
 
-    past_lines = lookup(items.select("order_id", "product_id"), past, "order_id", "inner")
     categories = products.select("product_id", F.lower("category").alias("group"))
     countries = customers.select("customer_id", F.col("country").alias("group"))
 
@@ -65,20 +70,20 @@ def train_return_model(
     risks = in_parallel(
         warehouse.spark,
         [
-            partial(store, PRODUCT_RISKS, past_lines.distinct(), categories, PRODUCT_PRIOR),
+            partial(store, PRODUCT_RISKS, past_lines, categories, PRODUCT_PRIOR),
             partial(store, CUSTOMER_RISKS, past, countries, CUSTOMER_PRIOR),
         ],
     )
-    examples = _with_risks(past.where("is_held_out"), items, *risks, "without_holdout")
+    examples = _with_risks(past.where("is_held_out"), past_lines.where("is_held_out"), *risks, "without_holdout")
     weights = linear.fit_logistic(examples, _features(), F.col("was_returned"))
     linear.store_weights(warehouse.table(LEARNING, WEIGHTS), weights)
 
 
-def score_returns(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``return_probability`` from the stored model to orders, given as one row per order with its customer."""
+def score_returns(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``return_probability`` from the stored model to one row per order, given those orders' lines."""
     risks = (warehouse.read(LEARNING, name) for name in (PRODUCT_RISKS, CUSTOMER_RISKS))
     chance = linear.probability(linear.load_weights(warehouse.table(LEARNING, WEIGHTS)), _features())
-    return _with_risks(orders, items, *risks, "overall").select(*orders.columns, chance.alias("return_probability"))
+    return _with_risks(orders, lines, *risks, "overall").select(*orders.columns, chance.alias("return_probability"))
 
 
 def _risks(outcomes: DataFrame, groups: DataFrame, prior: int, base_rate: float) -> DataFrame:
@@ -108,9 +113,8 @@ def _risks(outcomes: DataFrame, groups: DataFrame, prior: int, base_rate: float)
 
 
 def _with_risks(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame, subset: str
+    orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame, subset: str
 ) -> DataFrame:
-    lines = lookup(items.select("order_id", "product_id"), orders.select("order_id"), "order_id", "left_semi")
     baskets = (
         lookup(lines, products.select("product_id", f"{subset}.*"), "product_id", "inner")
         .groupBy("order_id")

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.graph.passes import Passes
 from tillhouse.operators.joins import lookup
 
-# Shortcuts save passes but can outgrow the graph. They stop doubling once the join that makes them
-# would exceed this many rows per edge; graphs of any size are allowed the minimum.
+# Shortcuts save passes but can outgrow the graph. So the join that makes them may have this many
+# rows per edge at most, and one that bypasses a node this many per edge that waits for it.
 SHORTCUTS_PER_EDGE = 16
+BYPASSES_PER_EDGE = 4
+# A join of up to this many rows is affordable however small the graph.
 MIN_SHORTCUT_BUDGET = 1_000_000
 
-# A node that still waits for more ancestors than this isn't bypassed, as that would copy them all
-# to each of its children. It is resolved in a later pass instead.
-MAX_BYPASSED_PARENTS = 4
-
 
 @dataclass(frozen=True)
 class Shortcuts:
@@ -69,7 +67,8 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return terms.where("waiting = 0").select("node", "length")
         settled_before = settled
 
-        ancestors = terms.where(F.col("waiting") <= MAX_BYPASSED_PARENTS)
+        # Bypassing a node copies its terms to each child, so one with too many is left to settle first.
+        ancestors = terms.where(F.col("waiting") <= max(BYPASSES_PER_EDGE, MIN_SHORTCUT_BUDGET // pending))
         theirs = ancestors.selectExpr("node AS via", "struct(via, length) AS term")
         # Around a cycle, lengths double without end; try_add lets them overflow into null.
         terms = (

@@ -11,7 +11,6 @@ Two things keep a large basket from costing its square in one task:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lists import elements
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import top_rows
 from tillhouse.sources.scratch import checkpointed, written
@@ -36,8 +35,9 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     skipped = sat_out.groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
         candidates = lookup(candidates, skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}")
+    skipped_by_either = F.array_union(F.coalesce("skipped_a", F.array()), F.coalesce("skipped_b", F.array()))
     candidates = checkpointed(
-        candidates.withColumn("skipped", F.array_union(elements("skipped_a"), elements("skipped_b")))
+        candidates.withColumn("skipped", skipped_by_either)
         .drop("skipped_a", "skipped_b")
         .where(F.col("baskets") + F.size("skipped") >= min_baskets)
     )

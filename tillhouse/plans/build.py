@@ -10,9 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from tillhouse.models import staging
-from tillhouse.plans.project import TABLES, Table, marts_of, with_upstream
+from tillhouse.plans.project import STAGING_VIEWS, TABLES, Table, marts_of, with_upstream
 from tillhouse.quality.rules import check_report
-from tillhouse.sources import registry
 from tillhouse.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -104,6 +103,15 @@ def build_domain(warehouse: Warehouse, domain: str, build_id: str | None = None)
     return [outcome for outcome in outcomes if outcome.table.layer == MARTS]
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Make all stored tables and the staging views known to a session whose catalog doesn't remember them."""
+    for table in warehouse.stored_tables():
+        table.read()
+    for view in STAGING_VIEWS:
+        if warehouse.table(RAW, *view.inputs).exists():
+            _publish_view(warehouse, view)
+
+
 def skip_all() -> list[Outcome]:
     """The outcomes of a build that wasn't allowed to start."""
     return [Outcome(table, SOURCE if table.layer == RAW else SKIPPED) for table in TABLES.values()]
@@ -130,9 +138,9 @@ def _input_versions(warehouse: Warehouse, mart: Table) -> dict[str, int]:
 
 def _publish_view(warehouse: Warehouse, view: Table) -> None:
     """Publish a staging model as a stored view in its namespace, and under its bare name for this session."""
-    name, columns = warehouse.relation_name(STAGING, view.name), read_table(warehouse, view.name).columns
-    registry.register_view(warehouse.spark, name, view_query(warehouse, view), columns, view.notes)
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {name}")
+    namespace, columns = warehouse.namespace(STAGING), read_table(warehouse, view.name).columns
+    namespace.register_view(view.name, view_query(warehouse, view), columns, view.notes)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {namespace.name}.{view.name}")
 
 
 def _run_tests(warehouse: Warehouse, table: Table) -> list[Row]:

@@ -1,6 +1,7 @@
 """Quality jobs over a data folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tillhouse.models.finance import fct_orders
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.rows import labelled, stack
 from tillhouse.quality import audits, profiles, rules
+from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import read_raw_tables
-from tillhouse.sources.schemas import key_of
 
 # The statuses that the marts tell apart.
 KNOWN_ORDER_STATUSES = ("completed", "shipped", "cancelled", "returned")
@@ -27,10 +28,11 @@ FOREIGN_KEYS = (
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated key in the raw tables, and whether its rows are copies or conflict."""
-    return stack(
-        labelled(rules.unique(rows, key_of(table)), table_name=table, column_name=key_of(table))
-        for table, rows in read_raw_tables(spark, data_dir).items()
-    )
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return labelled(rules.unique(rows, rows.columns[0]), column_name=rows.columns[0])
+
+    return _over_raw_tables(spark, data_dir, repeated)
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +106,6 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _over_raw_tables(spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return stack(labelled(check(rows), table_name=table) for table, rows in read_raw_tables(spark, data_dir).items())
+    raw = read_raw_tables(spark, data_dir)
+    findings = in_parallel(spark, (partial(check, rows) for rows in raw.values()))
+    return stack(labelled(found, table_name=table) for table, found in zip(raw, findings))

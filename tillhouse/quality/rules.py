@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
+from tillhouse.sources.scratch import written
 
 KINDS = UNIQUE, NOT_NULL, ACCEPTED_VALUES = ("unique", "not_null", "accepted_values")
 
@@ -30,13 +32,22 @@ def key_rules(column: str) -> tuple[Rule, ...]:
     return Rule(column, UNIQUE), Rule(column, NOT_NULL)
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values of a column that occur more than once."""
+    return rows.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1).select(column)
+
+
 def unique(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null value that repeats, with its rows and how many of them differ; 1 means exact copies."""
-    versions = rows.where(F.col(column).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Each non-null value that repeats, with its rows and how many of them differ; 1 means exact copies.
+
+    The repeats are found from the one column first, so that only their rows are compared whole.
+    """
+    suspects = lookup(rows, written(repeated_values(rows, column)), column, "left_semi")
     return (
-        versions.groupBy(F.col(column).alias("key_value"))
+        suspects.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.col(column).alias("key_value"))
         .agg(F.sum("_copies").alias("n_records"), F.count("*").alias("distinct_versions"))
-        .where(F.col("n_records") > 1)
     )
 
 

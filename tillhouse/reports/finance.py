@@ -20,6 +20,7 @@ QUANTILE_ACCURACY = 10_000
 # The grains of the margin rollup, by the number of its dimensions that they leave out.
 ROLLUP_DIMENSIONS = ("order_month", "country", "category")
 ROLLUP_GRAINS = ("category", "country", "month", "total")
+ROLLUP_MEASURES = ("units", "sales_amount", "gross_profit")
 
 
 def cash_flow(payments: DataFrame) -> DataFrame:
@@ -106,7 +107,39 @@ def sales_net_of_refunds(orders: DataFrame, items: DataFrame, payments: DataFram
 
 
 def margin_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders, units, sales and gross profit by month, country and category, with subtotals and a grand total."""
+    """Orders, units, sales and gross profit by month, country and category, with subtotals and a grand total.
+
+    Distinct orders don't add up across grains. Instead of counting them anew for each, an order's
+    first cell at each grain is marked, which leaves plain sums. An order has at most one row per cell.
+    """
+    cells = _sales_per_order_and_cell(customers, products, orders, items)
+    in_order = Window.partitionBy("order_id").orderBy(*ROLLUP_DIMENSIONS)
+    marks = {}
+    for omitted, grain in enumerate(ROLLUP_GRAINS):
+        group = F.struct("order_id", *ROLLUP_DIMENSIONS[: len(ROLLUP_DIMENSIONS) - omitted])
+        marks[f"{grain}_orders"] = (~F.lag(group).over(in_order).eqNullSafe(group)).cast("int")
+    sums = [F.sum(name).alias(name) for name in (*marks, *ROLLUP_MEASURES)]
+    finest = cells.withColumns(marks).groupBy(*ROLLUP_DIMENSIONS).agg(*sums)
+
+    left_out = F.col("left_out")
+    rolled = (
+        finest.rollup(*ROLLUP_DIMENSIONS)
+        .agg(F.bit_count(F.grouping_id()).alias("left_out"), *sums)
+        .withColumn("grain", F.get(F.lit(list(ROLLUP_GRAINS)), left_out))
+        .withColumn("order_count", F.get(F.array(*marks), left_out))
+    )
+    # A rollup of no rows has no grand total either, so an empty one is always added in.
+    empty_total = orders.sparkSession.range(1, numPartitions=1).select(F.lit(ROLLUP_GRAINS[-1]).alias("grain"))
+    return (
+        stack([rolled, empty_total])
+        .groupBy("grain", *ROLLUP_DIMENSIONS)
+        .agg(*(total(name).alias(name) for name in ("order_count", *ROLLUP_MEASURES)))
+    )
+
+
+def _sales_per_order_and_cell(
+    customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
+) -> DataFrame:
     countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
     headers = (
         lookup(orders.where(is_realised()), countries, "customer_id")
@@ -114,30 +147,17 @@ def margin_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame,
         .agg(F.count("*").alias("headers"))
     )
     articles = products.groupBy("product_id").agg(F.min("category").alias("category"), F.min("cost").alias("cost"))
-    sales = lookup(lookup(items, articles, "product_id"), headers, "order_id", "inner")
-    sums = ("units", "sales_amount", "gross_profit")
-    per_order = (
-        sales.withColumn("units", F.col("quantity") * F.col("headers"))
-        .groupBy(*ROLLUP_DIMENSIONS, "order_id")
+    lines = (
+        lookup(items, articles, "product_id")
+        .groupBy("order_id", "category")
         .agg(
-            F.sum("units").alias("units"),
-            F.sum(times("unit_price", "units")).alias("sales_amount"),
-            F.sum(times("unit_price - cost", "units")).alias("gross_profit"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("line_total").alias("sales"),
+            F.sum(times("unit_price - cost", "quantity")).alias("profit"),
         )
     )
-    grain = F.get(F.lit(list(ROLLUP_GRAINS)), F.bit_count(F.grouping_id()))
-    rolled = per_order.rollup(*ROLLUP_DIMENSIONS).agg(
-        grain.alias("grain"),
-        F.count_distinct("order_id").alias("order_count"),
-        *(F.sum(name).alias(name) for name in sums),
-    )
-    # A rollup of no rows has no grand total either, so an empty one is always added in.
-    empty_total = orders.sparkSession.range(1, numPartitions=1).select(F.lit(ROLLUP_GRAINS[-1]).alias("grain"))
-    return (
-        stack([rolled, empty_total])
-        .groupBy("grain", *ROLLUP_DIMENSIONS)
-        .agg(*(total(name).alias(name) for name in ("order_count", *sums)))
-    )
+    weighted = (F.col("quantity") * F.col("headers"), times("sales", "headers"), times("profit", "headers"))
+    return headers.join(lines, "order_id").withColumns(dict(zip(ROLLUP_MEASURES, weighted)))
 
 
 def order_value_quantiles(order_facts: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:

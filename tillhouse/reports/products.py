@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import minus, total
+from tillhouse.models.operations import header_counts, product_sales
+from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.rows import top_rows
 from tillhouse.operators.sequences import with_running_totals
-from tillhouse.reports.sales import order_month, product_categories, sales_lines
-from tillhouse.sources.scratch import checkpointed, measured, written
+from tillhouse.reports.sales import order_month, product_categories, realised_sales
+from tillhouse.sources.scratch import measured, written
 
 # A product is in class A, or else B, while the products before it hold less than this percentage of sales.
 CLASS_A_PERCENTAGE = 80
@@ -19,9 +21,8 @@ CLASS_B_PERCENTAGE = 95
 def best_sellers(products: DataFrame, orders: DataFrame, items: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` products with the most realised sales in each month and category."""
     monthly = (
-        sales_lines(orders.where(F.col("order_timestamp").isNotNull()), items, order_month())
-        .groupBy("order_month", "product_id")
-        .agg(total("units").alias("units"), total("sales").alias("net_sales_amount"))
+        realised_sales(orders.where(F.col("order_timestamp").isNotNull()), items, order_month(), "product_id")
+        .withColumnRenamed("sales", "net_sales_amount")
         .join(product_categories(products), "product_id")
     )
     by_sales = [F.desc("net_sales_amount"), "product_id"]
@@ -32,13 +33,8 @@ def best_sellers(products: DataFrame, orders: DataFrame, items: DataFrame, count
 def abc_classes(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every product with positive realised sales, with its rank, the sales up to it, and its class."""
     amount = F.col("net_sales_amount")
-    sold = (
-        sales_lines(orders, items.where(F.col("product_id").isNotNull()))
-        .groupBy("product_id")
-        .agg(F.sum("sales").alias("net_sales_amount"))
-        .where(amount > 0)
-    )
-    sold, all_sales = measured(sold.withColumn("descending", -amount), total(amount))
+    sold = product_sales(items, header_counts(orders.where(is_realised()))).where(amount > 0)
+    sold, all_sales = measured(sold.select("product_id", amount, (-amount).alias("descending")), total(amount))
     running = {"sales_rank": F.lit(1), "cumulative_sales": amount}
     ranked = with_running_totals(sold, [], ["descending", "product_id"], running).drop("descending")
 
@@ -53,10 +49,9 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence both ways and lift."""
     members = written(items.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct())
     order_count = members.select("basket").distinct().count()
-    frequent = checkpointed(members.groupBy("item").count().where(F.col("count") >= min_orders))
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_orders)
 
-    pairs = frequent_pairs(lookup(members, frequent, "item", "left_semi"), min_orders)
-    pairs = pairs.toDF("product_a", "product_b", "pair_orders")
+    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         pairs = lookup(pairs, frequent.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     both, with_a, with_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.money import times
+from tillhouse.functions.money import times, total
 from tillhouse.models.staging import is_realised
-from tillhouse.operators.joins import lookup
 
 
 def order_month() -> Column:
@@ -14,14 +13,20 @@ def order_month() -> Column:
     return month_label(F.col("order_date")).alias("order_month")
 
 
-def sales_lines(orders: DataFrame, items: DataFrame, *by: Column | str) -> DataFrame:
-    """Lines of realised orders with their ``units`` and ``sales``, once per value of the order columns ``by``.
+def realised_sales(orders: DataFrame, items: DataFrame, order_key: Column | str, line_key: str) -> DataFrame:
+    """The ``units`` and ``sales`` of realised orders per value of one order column and one non-null line column.
 
-    Header rows that agree in those columns are folded into a weight, so copies never multiply lines.
+    Each side is first reduced to one row per order and value. So even an order id with very many
+    headers and lines joins to no more rows than the result has.
     """
-    headers = orders.where(is_realised()).groupBy("order_id", *by).agg(F.count("*").alias("headers"))
-    return lookup(items, headers, "order_id", "inner").withColumns(
-        {"units": F.col("quantity") * F.col("headers"), "sales": times("line_total", "headers")}
+    headers = orders.where(is_realised()).groupBy(order_key, "order_id").agg(F.count("*").alias("headers"))
+    return (
+        items.where(F.col(line_key).isNotNull())
+        .groupBy("order_id", line_key)
+        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("sales"))
+        .join(headers, "order_id")
+        .groupBy(headers.columns[0], line_key)
+        .agg(total(F.col("units") * F.col("headers")).alias("units"), total(times("sales", "headers")).alias("sales"))
     )
 
 

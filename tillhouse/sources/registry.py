@@ -5,8 +5,9 @@ Tables are registered as external, so replacing a name never removes a file.
 
 import hashlib
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -21,35 +22,55 @@ DEFINITION_PROPERTY = "definition_digest"
 _name_locks: dict[str, threading.Lock] = {}
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, file_format: str, schema: StructType, notes: Annotations
-) -> None:
-    """Point ``namespace.table`` at a path; in one step if nothing else about it changes."""
-    definition = hashlib.sha256(f"{file_format} {schema.json()} {notes}".encode()).hexdigest()
-    properties = f"{_properties(notes)}, '{DEFINITION_PROPERTY}' = '{definition}'"
-    with _claimed(spark, name) as kind:
-        if kind == "EXTERNAL" and properties_of(spark, name).get(DEFINITION_PROPERTY) == definition:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(path)}")
-            return
-        if kind is not None:
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        spark.catalog.createTable(name, path, file_format, schema, notes.description)
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
-
-
-def register_view(spark: SparkSession, name: str, query: str, columns: list[str], notes: Annotations) -> None:
-    """Define ``namespace.table`` as a stored view with the given columns."""
-    described = ", ".join(
-        f"`{column}` COMMENT {quoted(notes.columns[column])}" if column in notes.columns else f"`{column}`"
-        for column in columns
-    )
-    with _claimed(spark, name) as kind:
-        if kind == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {quoted(notes.description)}"
-            f" TBLPROPERTIES ({_properties(notes)}) AS {query}"
+@dataclass(frozen=True)
+class Namespace:
+    """A database in Spark's catalog, made on first use, and the folder below which its tables lie."""
+
+    spark: SparkSession
+    name: str
+    path: str
+
+    def register_table(self, table: str, path: str, file_format: str, schema: StructType, notes: Annotations) -> None:
+        """Point a table name at a path; in one step if nothing else about the table changes."""
+        name = f"{self.name}.{table}"
+        definition = hashlib.sha256(f"{file_format} {schema.json()} {notes}".encode()).hexdigest()
+        with self._claimed(name) as kind:
+            if kind == "EXTERNAL" and properties_of(self.spark, name).get(DEFINITION_PROPERTY) == definition:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(path)}")
+                return
+            if kind is not None:
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+            self.spark.catalog.createTable(name, path, file_format, schema, notes.description)
+            properties = f"{_properties(notes)}, '{DEFINITION_PROPERTY}' = '{definition}'"
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+
+    def register_view(self, view: str, query: str, columns: Sequence[str], notes: Annotations) -> None:
+        """Define a name as a stored view with the given columns."""
+        name = f"{self.name}.{view}"
+        described = ", ".join(
+            f"`{column}` COMMENT {quoted(notes.columns[column])}" if column in notes.columns else f"`{column}`"
+            for column in columns
         )
+        with self._claimed(name) as kind:
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {quoted(notes.description)}"
+                f" TBLPROPERTIES ({_properties(notes)}) AS {query}"
+            )
+
+    @contextmanager
+    def _claimed(self, name: str) -> Iterator[str | None]:
+        """Hold a name against other threads, with the database in place; gives the kind of object it names now."""
+        with _name_locks.setdefault(name, threading.Lock()):
+            kind = self.spark.catalog.getTable(name).tableType if self.spark.catalog.tableExists(name) else None
+            if kind is None:
+                # Dropping a database deletes its folder, so it gets an empty one of its own.
+                location = quoted(f"{self.path}/.database")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
+            elif kind not in ("EXTERNAL", "VIEW"):
+                raise ValueError(f"{name} is a managed table; replacing it would delete its files")
+            yield kind
 
 
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
@@ -57,18 +78,6 @@ def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-@contextmanager
-def _claimed(spark: SparkSession, name: str) -> Iterator[str | None]:
-    """Hold a name against other threads, with its namespace in place; gives the kind of object it names now."""
-    with _name_locks.setdefault(name, threading.Lock()):
-        kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-        if kind is None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
-        elif kind not in ("EXTERNAL", "VIEW"):
-            raise ValueError(f"{name} is a managed table; replacing it would delete its files")
-        yield kind
-
-
 def _properties(notes: Annotations) -> str:
     values = {TAGS_PROPERTY: notes.tags, SYNTHETIC_PROPERTY: notes.synthetic}
     return ", ".join(f"{quoted(key)} = {quoted(','.join(value))}" for key, value in values.items())

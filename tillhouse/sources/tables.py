@@ -10,14 +10,14 @@ import dataclasses
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import matching
-from tillhouse.sources import registry
 from tillhouse.sources.annotations import Annotations
 from tillhouse.sources.files import Folder
+from tillhouse.sources.registry import Namespace
 from tillhouse.sources.versions import REMOVED, WRITTEN_IN, Version
 
 MAX_PARTS = 16
@@ -27,13 +27,14 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 
 class StoredTable:
-    """A table kept below ``path`` and known to Spark's catalog as ``name``."""
-
-    def __init__(self, spark: SparkSession, name: str, path: str):
-        self.spark = spark
-        self.name = name
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+    """A table in a folder of its own, which Spark's catalog knows as ``name``."""
+
+    def __init__(self, namespace: Namespace, table: str):
+        self.spark = namespace.spark
+        self.name = f"{namespace.name}.{table}"
+        self.path = f"{namespace.path}/{table}"
+        self._namespace, self._table = namespace, table
+        self._folder = Folder(self.spark, self.path)
         self._opened: dict[int, DataFrame] = {}
 
     def version(self) -> Version | None:
@@ -177,9 +178,9 @@ class StoredTable:
         if increments:
             pattern = f"{self.path}/{{{','.join(increments)}}}"
             query = version.rows_sql().format(base=f"{file_format}.`{base}`", increments=f"{file_format}.`{pattern}`")
-            registry.register_view(self.spark, self.name, query, version.schema.names, version.notes)
+            self._namespace.register_view(self._table, query, version.schema.names, version.notes)
         else:
-            registry.register_table(self.spark, self.name, base, file_format, version.schema, version.notes)
+            self._namespace.register_table(self._table, base, file_format, version.schema, version.notes)
 
     def _scan(self, parts: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
         return self.spark.read.format(file_format).schema(schema).load([self._location(part) for part in parts])

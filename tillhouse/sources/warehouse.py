@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder
+from tillhouse.sources.registry import Namespace
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import StoredTable
 
@@ -13,14 +15,15 @@ DEFAULT_PREFIX = "ecommerce"
 RAW = "raw"
 STAGING = "staging"
 MARTS = "marts"
+QUARANTINE = "quarantine"
 HISTORY = "history"
 META = "meta"
-QUARANTINE = "quarantine"
 EXPORT = "export"
 CATALOG = "catalog"
 LIVE = "live"
 LEARNING = "learning"
 REPORTS = "reports"
+LAYERS = (RAW, STAGING, MARTS, QUARANTINE, HISTORY, META, EXPORT, CATALOG, LIVE, LEARNING, REPORTS)
 
 
 class Warehouse:
@@ -31,7 +34,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self.prefix = _identifier(prefix)
         self._tables: dict[str, StoredTable] = {}
 
@@ -44,22 +47,28 @@ class Warehouse:
         """Another set of namespaces below the same root."""
         return Warehouse(self.spark, self.root, prefix)
 
-    def namespace(self, layer: str | None = None) -> str:
-        """``<prefix>_<trimmed layer>``; staging if no layer is given."""
-        return f"{self.prefix}_{_identifier((layer or '').strip() or STAGING)}"
+    def namespace(self, layer: str | None = None) -> Namespace:
+        """The namespace ``<prefix>_<trimmed layer>``; that of staging if no layer is given."""
+        name = f"{self.prefix}_{_identifier((layer or '').strip() or STAGING)}"
+        return Namespace(self.spark, name, f"{self.root}/{name}")
 
     def relation_name(self, layer: str | None, name: str) -> str:
         """The name by which SQL knows a table."""
-        return f"{self.namespace(layer)}.{_identifier(name)}"
+        return f"{self.namespace(layer).name}.{_identifier(name)}"
 
     def table(self, layer: str | None, name: str) -> StoredTable:
         """The stored table of this name, whether or not it has been written yet."""
         relation = self.relation_name(layer, name)
         if relation not in self._tables:
-            path = f"{self.root}/{self.namespace(layer)}/{name}"
-            self._tables.setdefault(relation, StoredTable(self.spark, relation, path))
+            self._tables.setdefault(relation, StoredTable(self.namespace(layer), name))
         return self._tables[relation]
 
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table that has been written, in any of the usual layers."""
+        folders = {layer: Folder(self.spark, self.namespace(layer).path) for layer in LAYERS}
+        tables = (self.table(layer, name) for layer, folder in folders.items() for name in folder.matches("[!.]*"))
+        return [table for table in tables if table.exists()]
+
     def read(self, layer: str | None, name: str) -> DataFrame:
         """The current rows of a stored table."""
         return self.table(layer, name).read()
