@@ -19,10 +19,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "6g",
             # Short jobs on few rows gain nothing from the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "8",

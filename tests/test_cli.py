@@ -24,7 +24,10 @@ def test_a_generated_shop_passes_every_check_and_reaches_the_catalog(tillhouse,
     assert tillhouse("import-catalog", "--validate-only") == 0
     assert not warehouse.table("catalog", "entries").exists()
     assert tillhouse("import-catalog") == tillhouse("import-catalog", "--keep-absent") == 0
-    assert warehouse.read("catalog", "entries").count() == 16 + 35
+    entries = warehouse.read("catalog", "entries")
+    assert entries.count() == 16 + 35
+    never_run = entries.where("last_run_at IS NULL").select("entry_id")
+    assert rows_of(never_run) == [("source.ecommerce.raw_order_items",)]
 
     capsys.readouterr()
     assert tillhouse("lineage", "raw_products", "--direction", "downstream") == 0

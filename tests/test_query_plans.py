@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows_of, with_settings
+from tests.support import executed_plan, frame, rows_of, with_settings
 from tillhouse.functions.dates import utc
 from tillhouse.ingest.generator import Shop
 from tillhouse.ingest.records import good_rows
 from tillhouse.models import finance, operations, staging
+from tillhouse.operators.joins import touched_by
 from tillhouse.reports.sales import realised_sales
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import written
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -67,6 +69,16 @@ def test_daily_revenue_reads_only_the_columns_it_needs(spark, sample_dir):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_looking_up_a_recent_batch_skips_the_older_files(spark):
+    history = written(spark.range(100_000, numPartitions=10).selectExpr("format_string('%06d', id) AS key"))
+    batch = written(frame(spark, "key string", [("095000",), ("099000",)]))
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = touched_by(history, batch, "key", match_null=True)
+        assert sorted(found.collect()) == [("095000",), ("099000",)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10_000
+
+
 def test_records_are_filtered_in_the_scan_and_parsed_once(spark, sample_dir):
     with with_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = executed_plan(good_rows(read_input(spark, sample_dir, "load_records"), "raw_orders"))

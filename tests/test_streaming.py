@@ -1,6 +1,7 @@
 """Streams must reach the batch result whatever the deliveries, and wherever they are stopped."""
 
 import itertools
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from tillhouse.functions.dates import utc
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.schemas import COLUMNS, schema_of
 from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming import monitoring
+from tillhouse.streaming import jobs, monitoring
 
 STREAMED_TABLES = {
     "stream_load_payments": ["load_records"],
@@ -72,6 +73,24 @@ def test_late_rows_stops_and_restarts_leave_the_batch_result(spark, untidy_dir,
     assert_same_table(resume(), run_sql(untidy_dir, duckdb_sql(name)))
 
 
+def test_a_payment_at_the_last_moment_joins_one_from_the_first(spark, warehouse, tmp_path):
+    def arrive(table: str, name: str, *rows: tuple) -> None:
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(schema_of(table), rows), folder / f"{name}.parquet")
+
+    def matches_after(name: str, paid_at: datetime) -> list[tuple]:
+        arrive("raw_payments", name, (name, "o", "card", None, "success", paid_at))
+        matches = jobs.stream_order_payment_match(spark, str(tmp_path), warehouse)
+        return rows_of(matches.select("order_timestamp", "payment_id"))
+
+    long_ago, placed_at = utc(2024, 1, 1), utc(2025, 1, 1, 2)
+    arrive("raw_orders", "headers", ("o", "c", "shipped", long_ago), ("o", "c", "shipped", placed_at))
+    assert matches_after("too_late", utc(2025, 1, 2, 2, 0, 0, 1)) == [(long_ago, None), (placed_at, None)]
+    assert matches_after("first", utc(2025, 1, 1)) == [(long_ago, None), (placed_at, "first")]
+    assert matches_after("last", utc(2025, 1, 2, 2)) == [(long_ago, None), (placed_at, "first"), (placed_at, "last")]
+
+
 def test_a_running_stream_splits_and_closes_gaps_as_late_rows_arrive(spark, warehouse, tmp_path):
     folder, table = tmp_path / "raw_orders.parquet", warehouse.table("live", "gaps")
     folder.mkdir()

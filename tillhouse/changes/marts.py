@@ -7,7 +7,7 @@ from tillhouse.changes.orders import apply_updates, new_headers
 from tillhouse.functions.money import minus, total
 from tillhouse.models.finance import HEADER_COLUMNS, fct_daily_revenue, fct_orders, order_revenue
 from tillhouse.models.staging import stg_orders
-from tillhouse.operators.joins import matching, unmatched
+from tillhouse.operators.joins import matching, touched_by, unmatched
 from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import written
 from tillhouse.sources.tables import StoredTable
@@ -20,9 +20,10 @@ def refresh_order_facts(
 
     ``items`` and ``payments`` are the whole staged tables, new payments included.
     """
-    only_paid = unmatched(matching(facts.read(), new_payments, "order_id"), winners, "order_id")
-    headers = written(only_paid.select(*HEADER_COLUMNS).unionByName(stg_orders(new_headers(winners))))
-    refreshed = fct_orders(headers, matching(items, headers, "order_id"), matching(payments, headers, "order_id"))
+    only_paid = written(unmatched(new_payments.select("order_id").dropna().distinct(), winners, "order_id"))
+    unchanged_headers = touched_by(facts.read(), only_paid, "order_id").select(*HEADER_COLUMNS)
+    headers = written(unchanged_headers.unionByName(stg_orders(new_headers(winners))))
+    refreshed = fct_orders(headers, *(touched_by(rows, headers, "order_id") for rows in (items, payments)))
     facts.merge(refreshed, ["order_id"], removed=winners.where("is_deleted"))
 
 
@@ -33,10 +34,10 @@ def restate_daily_revenue(
 
     ``raw_orders`` are the orders before the winning updates. A day left without orders is removed.
     """
-    old_and_new = matching(raw_orders, winners, "order_id").unionByName(new_headers(winners))
+    old_and_new = touched_by(raw_orders, winners, "order_id").unionByName(new_headers(winners))
     days = written(stg_orders(old_and_new).select("order_date").distinct())
     headers = written(matching(stg_orders(apply_updates(raw_orders, winners)), days, "order_date", match_null=True))
-    revenue = order_revenue(headers, matching(items, headers, "order_id"), matching(payments, headers, "order_id"))
+    revenue = order_revenue(headers, *(touched_by(rows, headers, "order_id") for rows in (items, payments)))
 
     before = daily.read()
     daily.merge(fct_daily_revenue(revenue), ["order_date"], removed=days)

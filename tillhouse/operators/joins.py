@@ -32,6 +32,19 @@ def matching(rows: DataFrame, other: DataFrame, key: str | Sequence[str], *, mat
     return lookup(rows, other.select(*_columns(key)).distinct(), key, "left_semi", match_null=match_null)
 
 
+def touched_by(rows: DataFrame, batch: DataFrame, key: str | Sequence[str], *, match_null: bool = False) -> DataFrame:
+    """``matching`` for a large table and a small, stored batch.
+
+    The batch's lowest and highest key are pushed into the table's scan. Where keys rise with time,
+    as ids and dates tend to, the files of the distant past are then skipped unread.
+    """
+    leading = _columns(key)[0]
+    # Only literals reach the scan. By way of Arrow, a time keeps its zone.
+    (bounds,) = batch.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
+    in_range = F.col(leading).between(*map(F.lit, bounds.values())) | (F.col(leading).isNull() & match_null)
+    return matching(rows.where(in_range), batch, key, match_null=match_null)
+
+
 def unmatched(rows: DataFrame, other: DataFrame, key: str | Sequence[str], *, match_null: bool = False) -> DataFrame:
     """The rows whose key doesn't occur in ``other``."""
     return lookup(rows, other.select(*_columns(key)).distinct(), key, "left_anti", match_null=match_null)

@@ -28,7 +28,7 @@ TABLE_PROFILE = "table_profile"
 _TEST_RESULTS_SCHEMA = "table_name string, column_name string, test_kind string, failures bigint, status string"
 _MODEL_RESULTS_SCHEMA = (
     "table_name string, layer string, build_status string, row_count bigint, tests_run bigint,"
-    " tests_failed bigint, failures bigint, blocked_by string, duration_ms bigint"
+    " tests_failed bigint, failures bigint, blocked_by string, started_at timestamp, duration_ms bigint"
 )
 
 
@@ -68,6 +68,7 @@ def store_model_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> Da
             "tests_failed": outcome.tests_failed,
             "failures": sum(test.failures for test in outcome.tests),
             "blocked_by": min(outcome.failed_upstream, default=None) if outcome.status == SKIPPED else None,
+            "started_at": outcome.started_at,
             "duration_ms": outcome.duration_ms,
         }
         for outcome in outcomes

@@ -1,10 +1,10 @@
 """Building and testing the declared tables in a warehouse."""
 
 import logging
-import time
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
@@ -31,6 +31,7 @@ class Outcome:
     status: str
     tests: Sequence[Row] = ()
     failed_upstream: frozenset[str] = frozenset()
+    started_at: datetime | None = None
     duration_ms: int | None = None
 
     @property
@@ -40,6 +41,7 @@ class Outcome:
 
     @property
     def tests_failed(self) -> int:
+        """How many of the table's own tests failed."""
         return sum(test.failures > 0 for test in self.tests)
 
 
@@ -79,11 +81,11 @@ def build(
         if failed and stop_at_failures:
             logger.info("%s: skipped after failed tests on %s", table.name, ", ".join(sorted(failed)))
             return Outcome(table, SKIPPED, failed_upstream=frozenset(failed))
-        started = time.monotonic()
+        started_at = datetime.now(timezone.utc)
         status = _materialize(warehouse, table, build_id)
-        duration_ms = int(1000 * (time.monotonic() - started))
+        duration_ms = (datetime.now(timezone.utc) - started_at) // timedelta(milliseconds=1)
         tests = _run_tests(warehouse, table) if table.name in tested else ()
-        outcome = Outcome(table, status, tests, frozenset(failed), duration_ms)
+        outcome = Outcome(table, status, tests, frozenset(failed), started_at, duration_ms)
         logger.info("%s: %s, %d of %d tests failed", table.name, status, outcome.tests_failed, len(tests))
         return outcome
 

@@ -73,13 +73,16 @@ def _physical_tables(records: Mapping[str, DataFrame]) -> DataFrame:
 def _run_results(records: Mapping[str, DataFrame]) -> DataFrame:
     manifest = records[MODEL_GRAPH]
     by_name = [empty_input(manifest.sparkSession, "run_results").withColumnRenamed("node_id", "name")]
-    if MODEL_RESULTS in records:
+    models, tests = records.get(MODEL_RESULTS), records.get(TEST_RESULTS)
+    if models is not None:
         status = F.when(F.col("build_status") == SKIPPED, "skipped").otherwise("success")
-        models = records[MODEL_RESULTS].where(F.col("build_status") != SOURCE)
-        by_name.append(models.select(F.col("table_name").alias("name"), status.alias("status"), "duration_ms"))
-    if TEST_RESULTS in records:
-        test_name = F.concat_ws("_", "test_kind", "table_name", "column_name")
-        by_name.append(records[TEST_RESULTS].select(test_name.alias("name"), "status", "failures"))
+        built = models.where(F.col("build_status") != SOURCE).withColumn("status", status)
+        by_name.append(built.selectExpr("table_name AS name", "status", "started_at", "duration_ms"))
+    if tests is not None:
+        if models is not None:
+            tests = tests.join(models.select("table_name", "started_at"), "table_name", "left")
+        name_parts = ("test_kind", "table_name", "column_name")
+        by_name.append(tests.withColumn("name", F.concat_ws("_", *name_parts)).drop(*name_parts))
     if FRESHNESS_RESULTS in records:
         probe = ("table_name AS name", "'success' AS status", "as_of AS started_at", "max_loaded_at")
         by_name.append(records[FRESHNESS_RESULTS].selectExpr(*probe))

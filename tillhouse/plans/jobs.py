@@ -53,7 +53,7 @@ def source_freshness(
 def build_and_test(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and test every model, skipping whatever rests on a failed test; one row per table."""
     warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
-    return artifacts.record_build(warehouse, build(warehouse)).drop("layer", "duration_ms")
+    return artifacts.record_build(warehouse, build(warehouse)).drop("layer", "started_at", "duration_ms")
 
 
 def data_test_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from tillhouse.functions.money import MONEY
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.text import trimmed
 
-# A frequent-items sketch of this size miscounts by at most 0.022 percent of the rows.
-TRACKED_KEYS = 10_000
+# A frequent-items sketch of this size miscounts by at most 0.043 percent of the rows.
+TRACKED_KEYS = 6_000
 
 
 def value_profile(rows: DataFrame) -> DataFrame:

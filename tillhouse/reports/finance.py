@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import checkpointed, written
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of orders divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 # The grains of the margin rollup, by the number of its dimensions that they leave out.
 ROLLUP_DIMENSIONS = ("order_month", "country", "category")

@@ -4,34 +4,42 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Tuning only: every job returns the same rows in a session without these settings.
-DEFAULT_SETTINGS = {
+# Both sets are tuning only: every job returns the same rows in a session without them.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` override them."""
-    conf = SparkConf().setAppName("tillhouse").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session tuned for the library. ``settings`` win over its choices, as do the cluster's SQL settings."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set the SQL settings that the session hasn't set itself, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -19,6 +19,10 @@ class Folder:
         self._root = self._fs.makeQualified(given)
         self.path: str = self._root.toString()
 
+    def has(self, name: str) -> bool:
+        """Whether an entry of this name exists."""
+        return self._fs.exists(self._child(name))
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -24,7 +24,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_optional_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     """Read an input table that a job can do without; None, with a warning, if the folder lacks it."""
-    if Folder(spark, data_dir).last_match(f"{table}.parquet") is None:
+    if not Folder(spark, data_dir).has(f"{table}.parquet"):
         warnings.warn(f"{input_path(data_dir, table)} is missing; going on without it", stacklevel=2)
         return None
     return read_input(spark, data_dir, table)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import touched_by
 from tillhouse.sources.annotations import Annotations
 from tillhouse.sources.files import Folder
 from tillhouse.sources.registry import Namespace
@@ -35,12 +35,15 @@ class StoredTable:
         self.path = f"{namespace.path}/{table}"
         self._namespace, self._table = namespace, table
         self._folder = Folder(self.spark, self.path)
+        self._known: Version | None = None
         self._opened: dict[int, DataFrame] = {}
 
     def version(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        newest = self._folder.last_match("version-*.json")
-        return None if newest is None else Version.from_json(self._folder.read_text(newest))
+        """The newest complete version, if there is one. The folder is listed only if another writer has moved on."""
+        if self._known is None or self._folder.has(_version_file(self._known.number + 1)):
+            newest = self._folder.last_match("version-*.json")
+            self._known = None if newest is None else Version.from_json(self._folder.read_text(newest))
+        return self._known
 
     def current(self) -> Version:
         """The newest complete version, which must exist."""
@@ -75,9 +78,9 @@ class StoredTable:
         """The current rows. Later writes don't change the returned DataFrame."""
         return self._open(self.current())
 
-    def rows_for(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``; before the first write, an empty copy of ``rows``."""
-        return matching(self.read(), rows, key, match_null=True) if self.exists() else rows.limit(0)
+    def rows_for(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs in a batch; before the first write, an empty copy of the batch."""
+        return touched_by(self.read(), batch, key, match_null=True) if self.exists() else batch.limit(0)
 
     def replace(
         self, rows: DataFrame, notes: Annotations | None = None, file_format: str = "parquet", stamp: str | None = None
@@ -151,7 +154,8 @@ class StoredTable:
 
     def _commit(self, version: Version) -> DataFrame:
         rows = self._rows(version)
-        self._folder.publish_text(f"version-{version.number:012d}.json", version.to_json())
+        self._folder.publish_text(_version_file(version.number), version.to_json())
+        self._known = version
         self._register(version)
         self._opened = {version.number: rows}
         return rows
@@ -191,3 +195,7 @@ class StoredTable:
 
     def _size_of(self, part: str) -> int:
         return Folder(self.spark, self._location(part)).size_bytes()
+
+
+def _version_file(number: int) -> str:
+    return f"version-{number:012d}.json"

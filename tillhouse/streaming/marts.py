@@ -9,7 +9,7 @@ from tillhouse.models.finance import order_revenue, refunds
 from tillhouse.models.marketing import buyer_tier
 from tillhouse.models.operations import SALES_COLUMNS, header_counts, product_sales
 from tillhouse.models.staging import is_realised, stg_order_items, stg_orders, stg_payments
-from tillhouse.operators.joins import lookup, matching
+from tillhouse.operators.joins import lookup, touched_by
 from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import written_briefly
 from tillhouse.sources.tables import StoredTable
@@ -31,7 +31,7 @@ def keep_customer_tiers(
     }
 
     def write(orders: DataFrame, stamp: str) -> None:
-        revenue = order_revenue(orders, matching(items, orders, "order_id"), matching(payments, orders, "order_id"))
+        revenue = order_revenue(orders, *(touched_by(rows, orders, "order_id") for rows in (items, payments)))
         increments = revenue.selectExpr(
             "customer_id",
             "1L AS lifetime_orders_count",
@@ -50,7 +50,7 @@ def keep_product_sales(
     """Keep each product's units, returns and sales from a stream of lines and fixed, staged orders."""
 
     def write(items: DataFrame, stamp: str) -> None:
-        increments = product_sales(items, header_counts(matching(orders, items, "order_id")))
+        increments = product_sales(items, header_counts(touched_by(orders, items, "order_id")))
         accumulate(table, increments, ["product_id"], {name: F.sum(name) for name in SALES_COLUMNS}, stamp)
 
     items = stg_order_items(raw_items).select("order_id", "product_id", "quantity", "line_total")

@@ -83,15 +83,29 @@ def match_payments(
 
     def write(arrived: DataFrame, stamp: str) -> None:
         if not table.has_stamp(stamp):
-            known = arrived.unionByName(seen.rows_for(arrived, ["order_id"]))
-            headers = known.where(F.col("order_timestamp").isNotNull()).select(*orders.columns)
-            with written_briefly(table.spark, _prompt_payments(headers, known)) as paid:
-                table.merge(stack([paid, unmatched(headers, paid, orders.columns)]), ["order_id"], stamp=stamp)
+            headers, successes = _open_to_change(arrived, seen)
+            with written_briefly(table.spark, _prompt_payments(headers, successes)) as paid:
+                table.merge(stack([paid, unmatched(headers, paid, headers.columns)]), headers.columns, stamp=stamp)
         seen.append(arrived, stamp)
 
     return start(stack([orders, payments]), seen, staged(table.spark, write), every=every)
 
 
+def _open_to_change(arrived: DataFrame, seen: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """The headers whose matches a micro-batch can change, and the payments that can match them.
+
+    Both lie no more than a day or so before the batch's oldest row, so older files of ``seen`` are skipped.
+    """
+    oldest = arrived.select(F.min(F.unix_micros(F.coalesce("order_timestamp", "payment_timestamp")))).first()[0]
+    known = arrived.unionByName(seen.rows_for(arrived, ["order_id"]))
+
+    def since(column: str, reach: timedelta) -> DataFrame:
+        return known.where(F.col(column) >= F.timestamp_micros(F.lit(oldest).cast("long") - reach // MICROSECOND))
+
+    headers = since("order_timestamp", LATEST_PAYMENT).select("order_id", "order_timestamp")
+    return headers, since("payment_timestamp", LATEST_PAYMENT + EARLIEST_PAYMENT)
+
+
 def _prompt_payments(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """Join on the order and a time slot, so that a busy order's payments meet only headers close in time."""
     length = EARLIEST_PAYMENT + LATEST_PAYMENT

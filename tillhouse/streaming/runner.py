@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import apply_defaults
 from tillhouse.sources.scratch import written_briefly
 from tillhouse.sources.tables import StoredTable
 
@@ -96,9 +97,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings just while a query starts, which is when it copies the session's."""
     with _starting:
-        added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in added:
-            spark.conf.set(key, STATE_SETTINGS[key])
+        added = apply_defaults(spark, STATE_SETTINGS)
         try:
             yield
         finally:
