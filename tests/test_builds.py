@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -138,15 +139,18 @@ def test_a_freshness_limit_trips_only_when_exceeded(shop):
     assert check.has_error and not artifacts.check_freshness(shop, [IN_TIME]).has_error
 
 
-def test_the_profile_describes_what_is_stored(spark, small_shop_dir):
-    profile = jobs.profile_tables(spark, small_shop_dir).collect()
+@pytest.mark.parametrize("folder", ["untidy_dir", "empty_dir"])
+def test_the_profile_describes_what_is_stored(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    profile = jobs.profile_tables(spark, data_dir).collect()
     assert sorted(row[:4] for row in profile) == sorted(
         (table, name, position, data_type)
         for table, columns in RAW_COLUMNS.items()
         for position, (name, data_type) in enumerate(columns.items(), start=1)
     )
     for row in profile:
-        assert row.row_count == len(small_shop.TABLES[row.table_name]) and row.size_bytes > 0
+        assert row.row_count == pq.read_metadata(f"{data_dir}/{row.table_name}.parquet").num_rows
+        assert row.size_bytes > 0
         assert row.is_synthetic == (row.column_name in ("first_name", "last_name", "email"))
         assert bool(row.description) == (row.is_synthetic or row.ordinal == 1)
 

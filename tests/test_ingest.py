@@ -178,11 +178,13 @@ def test_the_generated_shop_is_as_large_as_the_real_one_and_repeatable(spark, sm
     assert rows_of(jobs.generate_test_tables(spark, small_shop_dir)) == summary
 
 
-def test_a_sample_holds_everything_of_its_customers_and_nothing_else(spark, warehouse, larger_sample_dir):
-    report = rows_of(jobs.sample_linked_tables(spark, larger_sample_dir, warehouse))
-    raw = read_raw_tables(spark, larger_sample_dir)
+@pytest.mark.parametrize("folder", ["untidy_dir", "larger_sample_dir"])
+def test_a_sample_holds_everything_of_its_customers_and_nothing_else(spark, warehouse, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    report = rows_of(jobs.sample_linked_tables(spark, data_dir, warehouse))
+    raw = read_raw_tables(spark, data_dir)
     population = raw["raw_customers"].select(F.count_distinct("customer_id")).first()[0]
-    assert abs(len(report) - population / 10) <= 1.5 * math.sqrt(population)
+    assert report and abs(len(report) - population / 10) <= 1.5 * math.sqrt(population)
 
     def stored(table: str, column: int, allowed: set) -> list[tuple]:
         rows = rows_of(spark.table(f"ecommerce_sample_raw.{table}"))

@@ -71,6 +71,10 @@ def test_late_rows_stops_and_restarts_leave_the_batch_result(spark, untidy_dir,
         else:
             resume()
     assert_same_table(resume(), run_sql(untidy_dir, duckdb_sql(name)))
+    if name == "stream_load_payments":
+        rejected = f"FROM ({duckdb_sql('load_rejected_records')}) WHERE target_table = 'raw_payments'"
+        quarantined = spark.table("ecommerce_live.quarantined_payments").drop("payload")
+        assert_same_table(quarantined, run_sql(untidy_dir, rejected))
 
 
 def test_a_payment_at_the_last_moment_joins_one_from_the_first(spark, warehouse, tmp_path):

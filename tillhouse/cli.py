@@ -79,7 +79,7 @@ def _attach(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Judge how stale each raw table is."""
+    """Check how stale each raw table is."""
     check = artifacts.check_freshness(warehouse, [options.as_of])
     _show(check.results)
     return not check.has_error

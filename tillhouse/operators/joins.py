@@ -22,7 +22,10 @@ def lookup(
     """
     renamed = {column: f"_other_{column}" for column in _columns(key)}
     if not match_null:
-        other = other.where(" AND ".join(f"`{column}` IS NOT NULL" for column in renamed))
+        has_key = " AND ".join(f"`{column}` IS NOT NULL" for column in renamed)
+        other = other.where(has_key)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(has_key)
     condition = F.expr(" AND ".join(f"`{column}` <=> `{alias}`" for column, alias in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 

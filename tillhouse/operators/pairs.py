@@ -26,7 +26,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = written(lookup(members, sizes, "basket", "inner"))
     large = members.where(F.col("size") > block_size)
-    sat_out = checkpointed(top_rows(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank"))
+    sat_out = written(top_rows(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank"))
 
     small = members.where(F.col("size") <= block_size)
     active = small.unionByName(large.join(sat_out, ["basket", "item"], "left_anti"))

@@ -41,7 +41,7 @@ class FreshnessCheck:
 
 
 def check_freshness(warehouse: Warehouse, moments: Sequence[datetime]) -> FreshnessCheck:
-    """Judge every source that has a freshness rule as of each moment, and store the results."""
+    """Check every source that has a freshness rule as of each moment, and store the results."""
     report = freshness_report({name: read_table(warehouse, name) for name in FRESHNESS_RULES}, FRESHNESS_RULES, moments)
     results = warehouse.table(META, FRESHNESS_RESULTS).replace(report)
     stale = sorted({row.table_name for row in results.where("status = 'error'").select("table_name").collect()})

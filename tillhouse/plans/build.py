@@ -58,6 +58,13 @@ def view_query(warehouse: Warehouse, view: Table) -> str:
     return f"SELECT {', '.join(staging.select_list(view.name))} FROM {warehouse.relation_name(RAW, *view.inputs)}"
 
 
+def publish_view(warehouse: Warehouse, view: Table) -> None:
+    """Publish a staging model as a stored view in its namespace, and under its bare name for this session."""
+    namespace, columns = warehouse.namespace(STAGING), read_table(warehouse, view.name).columns
+    namespace.register_view(view.name, view_query(warehouse, view), columns, view.notes)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {namespace.name}.{view.name}")
+
+
 def build(
     warehouse: Warehouse,
     selected: Iterable[str] = tuple(TABLES),
@@ -86,7 +93,8 @@ def build(
         duration_ms = (datetime.now(timezone.utc) - started_at) // timedelta(milliseconds=1)
         tests = _run_tests(warehouse, table) if table.name in tested else ()
         outcome = Outcome(table, status, tests, frozenset(failed), started_at, duration_ms)
-        logger.info("%s: %s, %d of %d tests failed", table.name, status, outcome.tests_failed, len(tests))
+        level = logging.WARNING if outcome.tests_failed else logging.INFO
+        logger.log(level, "%s: %s, %d of %d tests failed", table.name, status, outcome.tests_failed, len(tests))
         return outcome
 
     tables = with_upstream(selected)
@@ -111,7 +119,7 @@ def open_for_sql(warehouse: Warehouse) -> None:
         table.read()
     for view in STAGING_VIEWS:
         if warehouse.table(RAW, *view.inputs).exists():
-            _publish_view(warehouse, view)
+            publish_view(warehouse, view)
 
 
 def skip_all() -> list[Outcome]:
@@ -123,7 +131,7 @@ def _materialize(warehouse: Warehouse, table: Table, build_id: str | None) -> st
     if table.layer == RAW:
         return SOURCE
     if table.layer == STAGING:
-        _publish_view(warehouse, table)
+        publish_view(warehouse, table)
         return BUILT
     mart = warehouse.table(MARTS, table.name)
     stamp = None if build_id is None else f"build {build_id} from {_input_versions(warehouse, table)}"
@@ -138,12 +146,5 @@ def _input_versions(warehouse: Warehouse, mart: Table) -> dict[str, int]:
     return {table.name: warehouse.table(table.layer, table.name).current().number for table in stored}
 
 
-def _publish_view(warehouse: Warehouse, view: Table) -> None:
-    """Publish a staging model as a stored view in its namespace, and under its bare name for this session."""
-    namespace, columns = warehouse.namespace(STAGING), read_table(warehouse, view.name).columns
-    namespace.register_view(view.name, view_query(warehouse, view), columns, view.notes)
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {namespace.name}.{view.name}")
-
-
 def _run_tests(warehouse: Warehouse, table: Table) -> list[Row]:
     return check_report({table.name: read_table(warehouse, table.name)}, {table.name: table.rules}).collect()
