@@ -13,10 +13,11 @@ from tillhouse import Warehouse
 from tillhouse.cli import find_jobs
 from tillhouse.crosscheck import duckdb_sql
 from tillhouse.functions.dates import utc
+from tillhouse.sources import tables
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.schemas import COLUMNS, schema_of
 from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming import jobs, monitoring
+from tillhouse.streaming import jobs, marts, monitoring
 
 STREAMED_TABLES = {
     "stream_load_payments": ["load_records"],
@@ -77,6 +78,19 @@ def test_late_rows_stops_and_restarts_leave_the_batch_result(spark, untidy_dir,
         assert_same_table(quarantined, run_sql(untidy_dir, rejected))
 
 
+def test_a_backlog_is_worked_off_across_a_compaction(spark, warehouse, untidy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    streamed, feed = STREAMED_TABLES["stream_daily_revenue"], tmp_path / "feed"
+    for delivery in range(DELIVERIES):
+        deliver(untidy_dir, feed, streamed, delivery)
+    daily, ledger = warehouse.table("live", "daily"), warehouse.table("live", "ledger")
+    streams = (stream_input(spark, str(feed), name, files_per_batch=1) for name in streamed)
+    marts.keep_daily_revenue(*streams, daily, ledger).awaitTermination()
+
+    assert daily.current().number == DELIVERIES and len(daily.locations()) < DELIVERIES
+    assert_same_table(daily.read(), run_sql(untidy_dir, duckdb_sql("stream_daily_revenue")))
+
+
 def test_a_payment_at_the_last_moment_joins_one_from_the_first(spark, warehouse, tmp_path):
     def arrive(table: str, name: str, *rows: tuple) -> None:
         folder = tmp_path / f"{table}.parquet"
