@@ -29,7 +29,7 @@ class TemplateRules:
 
     # A segment on fewer pages of its branch is taken for a variable.
     min_pages: int = 5
-    # A branch stays apart only if its junk rate is this many standard errors from that of its siblings.
+    # A branch stays apart only if its junk rate is this many standard errors above that of its siblings.
     min_deviation: float = 3.0
     # A branch's junk rate is smoothed with this many imagined pages at its parent's rate.
     prior_pages: float = 4.0
@@ -98,10 +98,10 @@ def _descend(placed: DataFrame, settings: TemplateRules) -> DataFrame:
     families = children.groupBy(*parent).agg(F.struct(*totals).alias("family"))
 
     junk, labelled, family = F.col("junk"), F.col("labelled"), F.col("family")
-    # The two-proportion z-test of a child against its siblings, squared and multiplied out.
-    surprise = F.pow(junk * 1.0 * family.labelled - family.junk * 1.0 * labelled, 2) * family.labelled
+    # The one-sided two-proportion z-test of a child against its siblings, multiplied out.
+    surprise = (junk * 1.0 * family.labelled - family.junk * 1.0 * labelled) * F.sqrt(family.labelled)
     variance = family.junk * 1.0 * (family.labelled - family.junk) * labelled * (family.labelled - labelled)
-    stands_out = (surprise > settings.min_deviation**2 * variance) | (F.col("pages") == family.pages)
+    stands_out = (surprise > settings.min_deviation * F.sqrt(variance)) | (F.col("pages") == family.pages)
     branch = F.when((F.col("pages") >= settings.min_pages) & stands_out, F.col("segment")).otherwise("*")
     children = lookup(children, families, parent).withColumn("branch", branch)
 
