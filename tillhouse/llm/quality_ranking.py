@@ -141,11 +141,11 @@ def _threshold(rows: DataFrame, model: QualityModel, reject_share: float | None)
         F.count("*"), F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)
     )
     steps, documents, good, bad = np.array(sorted(tallies.collect()) or [(0, 0, 0, 0)]).T
+    gaps = np.diff(steps, prepend=steps[0] - STEPS_PER_UNIT) - 1
     if reject_share is None:
         costs = np.concatenate([[0], np.cumsum((1 - PASS_SCORE) * good - PASS_SCORE * bad)[:-1]])
-        best = np.flatnonzero(costs == costs.min())
-        rejected_steps = best[len(best) // 2]
+        # Of equally good cuts, take the one that lies furthest from any document.
+        first_kept = np.argmax(np.where(costs == costs.min(), gaps, -1))
     else:
-        rejected_steps = np.searchsorted(np.cumsum(documents)[:-1], reject_share * documents.sum(), "right")
-    below = steps[rejected_steps - 1] + 1 if rejected_steps else steps[0] - STEPS_PER_UNIT
-    return float(below + steps[rejected_steps]) / 2 / STEPS_PER_UNIT
+        first_kept = np.searchsorted(np.cumsum(documents)[:-1], reject_share * documents.sum(), "right")
+    return float(steps[first_kept] - gaps[first_kept] / 2) / STEPS_PER_UNIT
