@@ -17,8 +17,10 @@ BLOCKS = 3
 # How many directions of one code a vector exceeds on average, and how many there are for each such entry.
 FILTERS_PER_CODE = 2
 FILTERS_PER_ENTRY = 64
+# Shorter vectors are padded, because the subwords of a very narrow block would all point alike.
+MIN_DIMENSIONS = 64
 
-_TRIAL_PAIRS, _TRIAL_DIMENSIONS = 1000, 96
+_TRIAL_PAIRS = 1000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class CapFilters:
         subwords = math.ceil((max(vectors, 32) * FILTERS_PER_CODE * FILTERS_PER_ENTRY) ** (1 / BLOCKS))
         single = cls(subwords, 1, seed)
 
-        first, other = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, _TRIAL_DIMENSIONS))
+        first, other = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, MIN_DIMENSIONS))
         first = unit_rows(first)
         sideways = unit_rows(other - (other * first).sum(axis=1, keepdims=True) * first)
         second = min_cosine * first + math.sqrt(1 - min_cosine**2) * sideways
@@ -65,12 +67,13 @@ class CapFilters:
 
     def block_scores(self, units: np.ndarray, code: int) -> list[np.ndarray]:
         """For each block of a code, the product of every vector with every subword."""
-        dimensions = units.shape[1]
+        dimensions = max(units.shape[1], MIN_DIMENSIONS)
+        padded = np.pad(units, [(0, 0), (0, dimensions - units.shape[1])])
         random = np.random.default_rng([self.seed, code, dimensions])
         # Random signs and a Hartley transform rotate any vector so that the blocks share its length evenly.
-        spectrum = np.fft.fft(units * random.choice([-1, 1], dimensions), norm="ortho")
+        spectrum = np.fft.fft(padded * random.choice([-1, 1], dimensions), norm="ortho")
         rotated = (spectrum.real - spectrum.imag)[:, random.permutation(dimensions)]
-        blocks = np.array_split(rotated, min(BLOCKS, dimensions), axis=1)
+        blocks = np.array_split(rotated, BLOCKS, axis=1)
         return [block @ random.standard_normal((block.shape[1], self.subwords)) for block in blocks]
 
 
