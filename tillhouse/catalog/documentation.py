@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.nodes import dependencies, nodes_of, table_nodes
 from tillhouse.functions.lists import elements
 from tillhouse.functions.money import average, total
-from tillhouse.functions.text import has_text
+from tillhouse.functions.text import has_text, lowered
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.rules import NOT_NULL, UNIQUE
 
@@ -18,7 +18,7 @@ def drifted_columns(manifest: DataFrame, tables: DataFrame) -> DataFrame:
         return F.transform(
             elements(columns),
             lambda column: F.struct(
-                F.lower(column["name"]).alias("column_name"),
+                lowered(column["name"]).alias("column_name"),
                 F.lit(is_physical).alias("is_physical"),
                 (column["data_type"] if is_physical else F.lit(None).cast("string")).alias("data_type"),
             ),

@@ -1,4 +1,4 @@
-"""Text cleaning that treats all Unicode white space alike; Spark's ``trim`` strips only spaces."""
+"""Text cleaning by Unicode's rules. Spark's ``trim`` strips only spaces, and its case changes follow the locale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,17 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def recased_sql(function: str, column: str) -> str:
+    """The column after 'lower' or 'upper', in any locale. ASCII text takes Spark's faster path, which has none."""
+    by_unicode = f"{function}({column} COLLATE UNICODE) COLLATE UTF8_BINARY"
+    return f"if(octet_length({column}) = length({column}), {function}({column}), {by_unicode})"
+
+
+def lowered(text: Column | str) -> Column:
+    """The text in lower case, in any locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def has_text(text: Column) -> Column:
     """Whether the text holds anything but white space; false for null."""
     return F.coalesce(trimmed(text) != "", F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.text import lowered
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import repeat_rows, stack, top_rows
 from tillhouse.operators.sequences import with_running_totals
@@ -36,7 +37,7 @@ def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> D
 
 def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: DataFrame) -> None:
     """Store the ranked shelves, and per buyer and shelf the products bought and the lift that its scores get."""
-    categories = product_categories(products.withColumn("category", F.lower("category")))
+    categories = product_categories(products.withColumn("category", lowered("category")))
     on_shelves = F.explode(F.array_compact(F.array(F.lit(OVERALL_SHELF), "category"))).alias("shelf")
     is_overall = F.col("shelf") == OVERALL_SHELF
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.nodes import dependencies, latest_results, nodes_of, table_nodes
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.text import lowered
 from tillhouse.lineage.edges import declared_edges, lineage_closure
 from tillhouse.operators.graph import longest_paths, nearest_origins
 from tillhouse.operators.joins import lookup
@@ -72,7 +73,7 @@ def unflagged_synthetic_columns(manifest: DataFrame) -> DataFrame:
         table_nodes(manifest)
         .select("node_id", F.inline("doc_columns"))
         .where(F.col("name").isNotNull())
-        .groupBy(F.lower("name").alias("label"), F.col("node_id").alias("node"))
+        .groupBy(lowered("name").alias("label"), F.col("node_id").alias("node"))
         .agg((F.count_if("is_synthetic") > 0).alias("is_flagged"))
     )
     inherited = nearest_origins(declared_edges(manifest), documented.where("is_flagged"))

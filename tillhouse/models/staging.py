@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day_sql
 from tillhouse.functions.money import CENTS, MONEY, times_sql
-from tillhouse.functions.text import trimmed_sql
+from tillhouse.functions.text import recased_sql, trimmed_sql
 from tillhouse.sources.inputs import read_input
 
 # Order statuses that count as revenue.
@@ -17,7 +17,7 @@ REALISED_STATUSES = ("completed", "shipped")
 
 
 def _lowered(column: str) -> str:
-    return f"lower({trimmed_sql(column)})"
+    return trimmed_sql(recased_sql("lower", column))
 
 
 def _money(value: str) -> str:
@@ -35,7 +35,7 @@ EXPRESSIONS = {
         "first_name": trimmed_sql("first_name"),
         "last_name": trimmed_sql("last_name"),
         "email": _lowered("email"),
-        "country": f"upper({trimmed_sql('country')})",
+        "country": trimmed_sql(recased_sql("upper", "country")),
         "signup_date": "signup_date",
     },
     "stg_products": {
