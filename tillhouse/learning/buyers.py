@@ -1,7 +1,7 @@
 """What each buyer will do next: whether they order again, and how much they spend.
 
-Both models learn from the past of the cutoff alone. They look at the buyers as they stood one and
-two periods earlier, and at what those buyers went on to do in the period that followed.
+Both models learn from the past of the cutoff alone. They look at the buyers as they stood at the
+start of every earlier period, and at what those buyers went on to do in that period.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,8 @@ from tillhouse.reports.customers import attributable
 from tillhouse.sources.scratch import checkpointed
 from tillhouse.sources.tables import StoredTable
 
-TRAINING_PERIODS = 2
+# In training, a period counts this much compared with the one after it.
+PERIOD_DECAY = 0.5
 # An order counts half as much for each of these many days that it lies back.
 HALF_LIVES = (45, 180)
 # A buyer's spend per order is blended with this many orders of average value.
@@ -50,8 +51,9 @@ def buyer_snapshots(orders: DataFrame, period: Period) -> DataFrame:
     days = period.length.days
     age = F.datediff(F.lit(period.start), "order_date") - days * F.col("periods_back")
     is_past, is_next = age > 0, age.between(1 - days, 0)
+    own_period = F.ceil(F.datediff(F.lit(period.start), "order_date") / days).cast("int")
     snapshots = (
-        orders.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        orders.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.greatest(own_period, F.lit(0)))))
         .where(is_past | is_next)
         .groupBy("periods_back", "customer_id")
         .agg(
@@ -71,7 +73,8 @@ def buyer_snapshots(orders: DataFrame, period: Period) -> DataFrame:
 def train_repeat_model(snapshots: DataFrame, model: StoredTable) -> None:
     """Learn and store the odds of another order in the next period."""
     history = snapshots.where(F.col("periods_back") > 0)
-    linear.store_weights(model, linear.fit_logistic(history, _repeat_features(), F.col("next_orders") > 0))
+    weights = linear.fit_logistic(history, _repeat_features(), F.col("next_orders") > 0, _period_weight())
+    linear.store_weights(model, weights)
 
 
 def score_repeat_purchase(snapshots: DataFrame, model: StoredTable) -> DataFrame:
@@ -91,7 +94,7 @@ def train_value_model(snapshots: DataFrame, model: StoredTable) -> None:
     Counts vary more the larger they are, so busy buyers weigh less and can't dominate the fit.
     """
     history = snapshots.where(F.col("periods_back") > 0)
-    weight = 1 / (1 + F.col(f"recent_orders_{HALF_LIVES[-1]}"))
+    weight = _period_weight() / (1 + F.col(f"recent_orders_{HALF_LIVES[-1]}"))
     weights = linear.fit_least_squares(history, _value_features(), F.col("next_orders"), weight)
     spend, orders = snapshots.where(F.col("periods_back") == 0).agg(total("past_spend"), total("past_orders")).first()
     linear.store_weights(model, {**weights, MEAN_ORDER_SPEND: float(spend) / max(orders, 1)})
@@ -111,6 +114,10 @@ def score_customer_value(snapshots: DataFrame, model: StoredTable) -> DataFrame:
     )
 
 
+def _period_weight() -> Column:
+    return F.pow(PERIOD_DECAY, F.col("periods_back") - 1)
+
+
 def _missed_orders() -> Column:
     """How many orders the buyer would have placed, at their usual pace, in the time they have been silent."""
     return F.col("days_silent") * F.col("past_orders") / (F.col("days_known") + HALF_LIVES[0])

@@ -1,26 +1,28 @@
 """Daily sales per category for the coming weeks: each category's trend, times the shop's weekly rhythm."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.text import lowered
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.sales import product_categories, realised_sales
 from tillhouse.sources.scratch import checkpointed
 
-HISTORY_DAYS = 26 * 7
-# With a shorter history, a trend is more likely noise than growth.
-MIN_TREND_DAYS = 8 * 7
-# While fitting, a day counts for no more than this quantile of its category's days, so that one
-# bulk order doesn't pass for a trend.
-SPIKE_QUANTILE = 0.95
+# A day counts half as much in the fit for each of these many days that it lies back.
+HALF_LIFE_DAYS = 120
+# A ridge on the slope, such that a history of eight weeks gets half of its trend, and a longer one more.
+SLOPE_RIDGE = (8 * 7) ** 3 / 12
+# Each refit gives less weight to days far from the line, so that one bulk order doesn't pass for a trend.
+REFITS = 3
 
 
 def daily_category_sales(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Realised ``sales`` per lower-case category and order day."""
-    categories = product_categories(products.withColumn("category", F.lower("category")))
+    categories = product_categories(products.withColumn("category", lowered("category")))
     dated = orders.where(F.col("order_timestamp").isNotNull())
     return realised_sales(dated, lookup(items, categories, "product_id", "inner"), "order_date", "category")
 
@@ -28,25 +30,21 @@ def daily_category_sales(products: DataFrame, orders: DataFrame, items: DataFram
 def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
     """For every category sold before ``start`` and each of the next ``days``, actual and forecast sales.
 
-    The forecast uses only earlier days. Each category has at most one row per calendar day here.
+    The forecast uses all earlier days and no others. Each category has at most one row per calendar day here.
     """
-    day, sales = F.col("day"), F.col("sales").cast("double")
+    day = F.col("day")
     daily = checkpointed(daily.select("category", F.datediff("order_date", F.lit(start)).alias("day"), "sales"))
-    first_day = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
-    calendar = daily.where(day < 0).groupBy("category").agg(F.sequence(first_day, F.lit(days - 1)).alias("days"))
+    calendar = daily.where(day < 0).groupBy("category").agg(F.sequence(F.min(day), F.lit(days - 1)).alias("days"))
     gapless = (
         calendar.select("category", F.explode("days").alias("day"))
         .join(daily, ["category", "day"], "left")
         .withColumns({"sales": or_zero("sales"), "weekday": F.pmod("day", F.lit(7))})
     )
 
-    ceiling = F.percentile(sales, SPIKE_QUANTILE).over(Window.partitionBy("category"))
-    history = checkpointed(gapless.where(day < 0).withColumn("usual", F.greatest(F.least(sales, ceiling), F.lit(0.0))))
-    slope = or_zero(F.when(F.count("*") >= MIN_TREND_DAYS, F.regr_slope("usual", "day")))
-    level = F.avg("usual") - slope * F.avg("day")
-    trends = history.groupBy("category").agg(slope.alias("slope"), level.alias("level"))
+    history = _with_trend(gapless.where(day < 0).withColumn("sold", F.col("sales").cast("double")))
+    trends = history.groupBy("category").agg(F.max("slope").alias("slope"), F.max("level").alias("level"))
 
-    one_per_weekday = dict(history.groupBy("weekday").agg(F.avg("usual")).collect())
+    one_per_weekday = dict(history.groupBy("weekday").agg(_mean(F.col("sold"), F.sum)).collect())
     mean_day = sum(one_per_weekday.values()) / max(len(one_per_weekday), 1)
     rhythm = [one_per_weekday.get(weekday, mean_day) / mean_day if mean_day else 1.0 for weekday in range(7)]
 
@@ -61,3 +59,29 @@ def forecast(daily: DataFrame, start: date, days: int = 28) -> DataFrame:
             F.greatest(expected, F.lit(0.0)).alias("forecast_sales"),
         )
     )
+
+
+def _with_trend(history: DataFrame) -> DataFrame:
+    """Add each category's ``level`` at day 0 and ``slope``, by reweighted least squares, and each day's ``weight``."""
+    day, sold = F.col("day"), F.col("sold")
+    recency = F.pow(0.5, -day / HALF_LIFE_DAYS)
+
+    def per_category(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("category"))
+
+    def fitted(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"mean_day": _mean(day, per_category), "mean_sold": _mean(sold, per_category)})
+        leverage = F.col("weight") * (day - F.col("mean_day"))
+        rows = rows.withColumn("slope", per_category(leverage * sold) / (per_category(leverage * day) + SLOPE_RIDGE))
+        return rows.withColumn("level", F.col("mean_sold") - F.col("slope") * F.col("mean_day"))
+
+    history = fitted(history.withColumn("weight", recency))
+    for _ in range(REFITS):
+        miss = F.abs(sold - F.col("level") - F.col("slope") * day)
+        oddness = or_zero(F.try_divide(miss, 2 * _mean(miss, per_category)))
+        history = fitted(history.withColumn("weight", recency / (1 + oddness**2)))
+    return checkpointed(history)
+
+
+def _mean(value: Column, add_up: Callable[[Column], Column]) -> Column:
+    return or_zero(F.try_divide(add_up(F.col("weight") * value), add_up(F.col("weight"))))

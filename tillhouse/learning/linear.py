@@ -18,9 +18,11 @@ REGULARIZATION = 0.001
 Weights = Mapping[str, float]
 
 
-def fit_logistic(examples: DataFrame, features: Mapping[str, Column], label: Column) -> Weights:
+def fit_logistic(
+    examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column | float = 1.0
+) -> Weights:
     """Fit the log-odds of a boolean label. Without examples, every case gets even odds."""
-    return _fit(LogisticRegression(regParam=REGULARIZATION), examples, features, label, F.lit(1.0))
+    return _fit(LogisticRegression(regParam=REGULARIZATION), examples, features, label, F.lit(weight))
 
 
 def fit_least_squares(examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column) -> Weights:

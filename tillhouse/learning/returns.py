@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.text import lowered
 from tillhouse.learning import linear
 from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
@@ -25,9 +26,9 @@ PRODUCT_RISKS, CUSTOMER_RISKS, WEIGHTS = "product_return_risks", "customer_retur
 # A rate is blended with this many orders at the rate of the next larger group.
 PRODUCT_PRIOR, CUSTOMER_PRIOR, GROUP_PRIOR = 60, 12, 100
 
-# One order in this many is kept out of the rates while the weights are fitted on it. Otherwise an
-# order's own outcome would be in its features, and the weights would trust thin histories too much.
-HOLDOUT_ONE_IN = 4
+# The weights are fitted on all past orders, each with the rates from the folds that it isn't in. Otherwise
+# an order's own outcome would be in its features, and the weights would trust thin histories too much.
+FOLDS = 4
 
 
 def decided_orders(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -42,14 +43,12 @@ def decided_orders(orders: DataFrame, cutoff: datetime) -> DataFrame:
             F.min("customer_id").alias("customer_id"),
         )
     )
-    is_held_out = F.pmod(F.xxhash64("order_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    is_past = F.col("placed_at") < instant(cutoff)
-    return checkpointed(decided.withColumns({"is_past": is_past, "is_held_out": is_held_out}))
+    return checkpointed(decided.withColumn("is_past", F.col("placed_at") < instant(cutoff)))
 
 
 def ordered_products(decided: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct products of each of ``decided_orders``. Training and scoring share this one pass over the lines."""
-    flags = decided.select("order_id", "was_returned", "is_past", "is_held_out")
+    flags = decided.select("order_id", "was_returned", "is_past")
     return written(lookup(items.select("order_id", "product_id").distinct(), flags, "order_id", "inner"))
 
 
@@ -61,7 +60,7 @@ def train_return_model(
     returned, count = past.agg(F.count_if("was_returned"), F.count("*")).first()
     base_rate = (returned + 1) / (count + 2)
 
-    categories = products.select("product_id", F.lower("category").alias("group"))
+    categories = products.select("product_id", lowered("category").alias("group"))
     countries = customers.select("customer_id", F.col("country").alias("group"))
 
     def store(name: str, outcomes: DataFrame, groups: DataFrame, prior: int) -> DataFrame:
@@ -74,7 +73,7 @@ def train_return_model(
             partial(store, CUSTOMER_RISKS, past, countries, CUSTOMER_PRIOR),
         ],
     )
-    examples = _with_risks(past.where("is_held_out"), past_lines.where("is_held_out"), *risks, "without_holdout")
+    examples = _with_risks(past, past_lines, *risks, left_out=_fold())
     weights = linear.fit_logistic(examples, _features(), F.col("was_returned"))
     linear.store_weights(warehouse.table(LEARNING, WEIGHTS), weights)
 
@@ -83,45 +82,51 @@ def score_returns(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) ->
     """Add ``return_probability`` from the stored model to one row per order, given those orders' lines."""
     risks = (warehouse.read(LEARNING, name) for name in (PRODUCT_RISKS, CUSTOMER_RISKS))
     chance = linear.probability(linear.load_weights(warehouse.table(LEARNING, WEIGHTS)), _features())
-    return _with_risks(orders, lines, *risks, "overall").select(*orders.columns, chance.alias("return_probability"))
+    with_risks = _with_risks(orders, lines, *risks, left_out=F.lit(FOLDS))
+    return with_risks.select(*orders.columns, chance.alias("return_probability"))
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)).cast("int")
 
 
 def _risks(outcomes: DataFrame, groups: DataFrame, prior: int, base_rate: float) -> DataFrame:
-    """Per id, its own and its group's return rate as multiples of the base rate, with and without the holdout."""
+    """Per id, its own and its group's return rate as multiples of the base rate: without each fold, then with all."""
     key = groups.columns[0]
-    subsets = {"overall": F.col("is_held_out").isNotNull(), "without_holdout": ~F.col("is_held_out")}
     tallies = {}
-    for name, counts in subsets.items():
-        tallies |= {f"{name}_orders": F.count_if(counts), f"{name}_returns": F.count_if(counts & F.col("was_returned"))}
+    for fold in range(FOLDS + 1):
+        counts = F.col("fold") != fold
+        tallies |= {f"orders_{fold}": F.count_if(counts), f"returns_{fold}": F.count_if(counts & F.col("was_returned"))}
     own = checkpointed(
-        stack([outcomes.select(key, "was_returned", "is_held_out"), groups])
+        stack([outcomes.select(key, "was_returned", _fold().alias("fold")), groups])
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min("group").alias("group"), *(tally.alias(name) for name, tally in tallies.items()))
     )
-    shared = own.groupBy("group").agg(*(total(name).alias(f"group_{name}") for name in tallies))
+    shared = own.groupBy("group").agg(*(total(name).alias(f"{name}_group") for name in tallies))
 
     def blended(tally: str, weight: int, fallback: Column) -> Column:
-        return (or_zero(f"{tally}_returns") + weight * fallback) / (or_zero(f"{tally}_orders") + weight)
+        return (or_zero(f"returns_{tally}") + weight * fallback) / (or_zero(f"orders_{tally}") + weight)
 
-    def risk(name: str) -> Column:
-        group_rate = blended(f"group_{name}", GROUP_PRIOR, F.lit(base_rate))
-        own_rate = blended(name, prior, group_rate)
-        return F.struct((group_rate / base_rate).alias("group"), (own_rate / base_rate).alias("own")).alias(name)
+    def risk(fold: int) -> Column:
+        group_rate = blended(f"{fold}_group", GROUP_PRIOR, F.lit(base_rate))
+        own_rate = blended(str(fold), prior, group_rate)
+        return F.struct((group_rate / base_rate).alias("group"), (own_rate / base_rate).alias("own"))
 
-    return lookup(own, shared, "group").select(key, *map(risk, subsets))
+    return lookup(own, shared, "group").select(key, F.array(*map(risk, range(FOLDS + 1))).alias("risks"))
 
 
 def _with_risks(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame, subset: str
+    orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame, left_out: Column
 ) -> DataFrame:
+    risk = F.col("risks")[left_out]
     baskets = (
-        lookup(lines, products.select("product_id", f"{subset}.*"), "product_id", "inner")
+        lookup(lines, products, "product_id", "inner")
         .groupBy("order_id")
-        .agg(F.avg("group").alias("category_risk"), F.avg("own").alias("product_risk"))
+        .agg(F.avg(risk.group).alias("category_risk"), F.avg(risk.own).alias("product_risk"))
     )
-    buyers = customers.select("customer_id", f"{subset}.*").toDF("customer_id", "country_risk", "customer_risk")
-    return lookup(orders.join(baskets, "order_id", "left"), buyers, "customer_id")
+    with_buyers = lookup(orders.join(baskets, "order_id", "left"), customers, "customer_id")
+    return with_buyers.withColumns({"country_risk": risk.group, "customer_risk": risk.own})
 
 
 def _features() -> dict[str, Column]:
