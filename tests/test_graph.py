@@ -10,6 +10,7 @@ from tillhouse.crosscheck import duckdb_sql
 from tillhouse.lineage import jobs
 from tillhouse.operators import graph
 from tillhouse.operators.graph import paths
+from tillhouse.operators.graph.passes import Passes
 
 
 def random_edges(first: int, nodes: int, edges: int) -> list[tuple[int, int]]:
@@ -61,8 +62,9 @@ def plain_page_rank(edges) -> dict:
 @pytest.fixture(params=["long shortcuts", "short shortcuts"])
 def shortcut_budget(request, monkeypatch):
     if request.param == "short shortcuts":
-        monkeypatch.setattr(paths, "MIN_SHORTCUT_BUDGET", 0)
-        monkeypatch.setattr(paths, "SHORTCUTS_PER_EDGE", 8)
+        monkeypatch.setattr(paths, "SHORTCUTS_PER_EDGE", 1)
+        monkeypatch.setattr(paths, "BYPASSES_PER_EDGE", 4)
+        monkeypatch.setattr(paths, "PASSES_PER_TABLE", 3)
 
 
 def test_all_pairs_hops(spark, shortcut_budget):
@@ -89,6 +91,20 @@ def test_a_hub_is_crossed_without_pairing_its_parents_with_its_children(spark):
     assert rows_of(found.groupBy("hops").count()) == [(0, 1), (1, 20_000), (2, 1), (3, 20_000)]
 
 
+def test_an_unrelated_hub_adds_no_passes_and_a_pass_stores_only_new_nodes(spark, monkeypatch):
+    chain, stored, store = edge_frame(spark, CHAIN[:40]), [], Passes.store
+
+    def note_size(passes, rows, measure):
+        rows, count = store(passes, rows, measure)
+        stored.extend([count] if "label" in rows.columns else [])
+        return rows, count
+
+    monkeypatch.setattr(Passes, "store", note_size)
+    hub = spark.range(1001, 3001).selectExpr("stack(2, int(id), 1000, 1000, int(-id)) AS (src, dst)")
+    assert graph.nearest_origins(chain.union(hub), frame(spark, "label string, node int", [("a", 0)])).count() == 41
+    assert stored == [1, 2, 4, 8, 16, 9, 0]
+
+
 def test_longest_paths(spark, shortcut_budget):
     draw = random.Random(8)
     weights = {node: draw.randint(-2, 9) for node in sorted({999, *(node for edge in EDGES for node in edge)})}

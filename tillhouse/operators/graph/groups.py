@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graph.passes import Passes, numbered, with_end_values
-from tillhouse.operators.graph.paths import find_shortcuts
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.sources.scratch import checkpointed, measured, written
@@ -46,17 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Group the nodes that can all reach each other along the edges; groups have two nodes or more.
 
-    Once loose ends are trimmed, most graphs leave so little that all paths can simply be listed.
-    Whatever is too tangled for that is split until it isn't.
+    Loose ends are trimmed, and the rest is split until no edge is left. That never lists a group's pairs.
     """
     found, links = [], edges.where("src <> dst")
     while True:
-        links = _without_loose_ends(links)
-        shortcuts = find_shortcuts(links)
-        if shortcuts.complete:
-            return stack([*found, _mutually_reachable(shortcuts.pairs)])
-        groups, links = _split(links)
+        groups, undecided = _split(_without_loose_ends(links))
         found.append(groups)
+        links, remaining = measured(undecided, F.count("*"), written)
+        if not remaining:
+            return stack(found)
 
 
 def _without_loose_ends(links: DataFrame) -> DataFrame:
@@ -72,13 +69,6 @@ def _without_loose_ends(links: DataFrame) -> DataFrame:
         count = remaining
 
 
-def _mutually_reachable(paths: DataFrame) -> DataFrame:
-    there_and_back = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    return there_and_back.groupBy(F.col("src").alias("node")).agg(
-        F.least("src", F.min("dst")).alias("group_id"), (F.count("*") + 1).alias("group_size")
-    )
-
-
 def _split(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Find some strong components in space linear in the edges; returns them and the edges still in question.
 

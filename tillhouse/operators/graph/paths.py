@@ -1,37 +1,29 @@
 """Shortest and longest paths, with cycles allowed and no limit on depth."""
 
-from dataclasses import dataclass
+import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graph.passes import Passes
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.rows import stack
+from tillhouse.session import in_parallel
+from tillhouse.sources.scratch import checkpointed
 
-# Shortcuts save passes but can outgrow the graph. So the join that makes them may have this many
-# rows per edge at most, and one that bypasses a node this many per edge that waits for it.
-SHORTCUTS_PER_EDGE = 16
-BYPASSES_PER_EDGE = 4
-# A join of up to this many rows is affordable however small the graph.
-MIN_SHORTCUT_BUDGET = 1_000_000
-
-
-@dataclass(frozen=True)
-class Shortcuts:
-    """Every pair of nodes at most ``stride`` edges apart, with its ``hops``; if ``complete``, every connected pair."""
-
-    pairs: DataFrame
-    stride: int
-    complete: bool
+# Shortcuts save passes but can outgrow the graph. So a node is bridged only if that makes at most
+# this many shortcuts per edge that it has, and bypassed only if it waits for at most this many others.
+SHORTCUTS_PER_EDGE = 4
+BYPASSES_PER_EDGE = 16
+# A long search folds the results of this many passes into one table, which keeps its plan small.
+PASSES_PER_TABLE = 16
 
 
 def all_pairs_hops(edges: DataFrame) -> DataFrame:
     """Every ``src`` and each different ``dst`` that it reaches, with the fewest ``hops``."""
-    shortcuts = find_shortcuts(edges)
-    if shortcuts.complete:
-        return shortcuts.pairs
-    reached = shortcuts.pairs.selectExpr("src AS label", "dst AS node", "hops", "src AS origin")
-    found = _spread(reached, shortcuts.stride, shortcuts)
+    steps = _single_steps(edges)
+    found = _spread(steps.selectExpr("src AS label", "dst AS node", "hops", "0 AS origin"), steps)
     return found.selectExpr("label AS src", "node AS dst", "hops").where("src <> dst")
 
 
@@ -41,7 +33,8 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     One row per label and node reached, seeds included: ``hops`` from the nearest seed with that
     label, and that seed as ``origin``, the smallest if several are equally near.
     """
-    return _spread(seeds.selectExpr("label", "node", "0 AS hops", "node AS origin"), 0, find_shortcuts(edges))
+    start = checkpointed(seeds.selectExpr("label", "node", "0 AS hops", "node AS origin"))
+    return _spread(start, _single_steps(edges))
 
 
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,7 +61,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         settled_before = settled
 
         # Bypassing a node copies its terms to each child, so one with too many is left to settle first.
-        ancestors = terms.where(F.col("waiting") <= max(BYPASSES_PER_EDGE, MIN_SHORTCUT_BUDGET // pending))
+        ancestors = terms.where(F.col("waiting") <= BYPASSES_PER_EDGE)
         theirs = ancestors.selectExpr("node AS via", "struct(via, length) AS term")
         # Around a cycle, lengths double without end; try_add lets them overflow into null.
         terms = (
@@ -78,52 +71,56 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
 
-def find_shortcuts(edges: DataFrame) -> Shortcuts:
-    """Double the reach of the edges while that is affordable.
+def _single_steps(edges: DataFrame) -> DataFrame:
+    return checkpointed(edges.where("src <> dst").selectExpr("src", "dst", "1 AS hops").distinct())
+
 
-    A shortest path of up to twice the stride passes through a node exactly one stride along, so
-    only pairs at the full stride need extending.
+def _spread(start: DataFrame, steps: DataFrame) -> DataFrame:
+    """The nearest ``hops`` and ``origin`` of every ``label`` and ``node`` that can be reached from ``start``.
+
+    A pass extends only what the pass before found, and stores only what is new or nearer. Meanwhile
+    the longest shortcuts double in length, so a chain takes a logarithmic number of passes.
     """
-    passes = Passes()
-    direct = edges.where("src <> dst").selectExpr("src", "dst", "1 AS hops").distinct()
-    pairs, edge_count = passes.store(direct, F.count("*"))
-    budget, stride = max(SHORTCUTS_PER_EDGE * edge_count, MIN_SHORTCUT_BUDGET), 1
-    while 0 < (extensions := _count_extensions(pairs, stride)) <= budget:
-        first = pairs.where(F.col("hops") == stride).selectExpr("src", "dst AS middle", "hops AS first_hops")
-        second = pairs.withColumnRenamed("src", "middle")
-        longer = first.join(second, "middle").selectExpr("src", "dst", "first_hops + hops AS hops").where("src <> dst")
-        shortest = pairs.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        pairs, farthest = passes.store(shortest, F.max("hops"))
-        stride *= 2
-        if farthest < stride:
-            return Shortcuts(pairs, stride, complete=True)
-    return Shortcuts(pairs, stride, complete=extensions == 0)
-
-
-def _count_extensions(pairs: DataFrame, stride: int) -> float:
-    """The rows that the next doubling would join, counted without joining them."""
-    arriving = pairs.where(F.col("hops") == stride).selectExpr("dst AS middle", "1D AS arriving", "0D AS leaving")
-    ends = arriving.union(pairs.selectExpr("src", "0D", "1D"))
-    through = ends.groupBy("middle").agg((F.sum("arriving") * F.sum("leaving")).alias("paths"))
-    return through.agg(F.sum("paths")).first()[0] or 0
-
-
-def _spread(reached: DataFrame, depth: int, shortcuts: Shortcuts) -> DataFrame:
-    """Extend ``reached``, which is right up to ``depth`` hops, by one stride per pass until nothing lies further."""
-    passes = Passes()
-    onward = shortcuts.pairs.selectExpr("src AS node", "dst", "hops AS further")
-    while True:
-        frontier = reached.where(F.col("hops") == depth)
-        beyond = lookup(frontier, onward, "node", "inner").selectExpr("label", "dst", "hops + further", "origin")
-        reached = (
-            reached.union(beyond)
-            .groupBy("label", "node")
-            .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
-            .select("label", "node", "nearest.*")
-        )
-        if shortcuts.complete:
-            return reached
-        depth += shortcuts.stride
-        reached, farthest = passes.store(reached, F.max("hops"))
-        if farthest != depth:
-            return reached
+    found, frontier, shortcuts, longest = [start], start, [steps], steps
+    searches, doublings = Passes(), Passes()
+    for number in itertools.count(1):
+        actions = [partial(searches.store, _improvements(frontier, stack(shortcuts), stack(found)), F.count("*"))]
+        if longest is not None:
+            actions.append(partial(doublings.store, _doubled(longest), F.count("*")))
+        (frontier, improved), *doubled = in_parallel(start.sparkSession, actions)
+        if not improved:
+            break
+        found.append(frontier)
+        if number % PASSES_PER_TABLE == 0:
+            found[-PASSES_PER_TABLE:] = [checkpointed(stack(found[-PASSES_PER_TABLE:]))]
+        longest = next((rows for rows, count in doubled if count), None)
+        if longest is not None:
+            shortcuts.append(longest)
+    return _nearest(stack(found))
+
+
+def _improvements(frontier: DataFrame, shortcuts: DataFrame, found: DataFrame) -> DataFrame:
+    onward = lookup(frontier, shortcuts.toDF("node", "dst", "further"), "node", "inner")
+    offers = _nearest(onward.selectExpr("label", "dst AS node", "hops + further AS hops", "origin")).alias("offer")
+    is_no_better = F.expr(
+        """offer.label <=> known.label AND offer.node = known.node
+           AND (offer.hops, offer.origin) >= (known.hops, known.origin)"""
+    )
+    return offers.join(found.alias("known"), is_no_better, "left_anti").toDF(*found.columns)
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Join shortcuts end to end, except at hubs. Those are crossed by a pass, and hold up no other path."""
+    ends = shortcuts.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (middle, arriving, leaving)")
+    arriving, leaving = F.sum("arriving"), F.sum("leaving")
+    is_hub = arriving * leaving > SHORTCUTS_PER_EDGE * (arriving + leaving)
+    hubs = ends.groupBy("middle").agg(is_hub.alias("is_hub")).where("is_hub")
+    first = lookup(shortcuts.toDF("src", "middle", "hops"), hubs, "middle", "left_anti")
+    joined = lookup(first, shortcuts.selectExpr("src AS middle", "dst"), "middle", "inner")
+    # Around a cycle, lengths would double without end.
+    return joined.where(f"src <> dst AND hops < {2**24}").selectExpr("src", "dst", "2 * hops AS hops").distinct()
+
+
+def _nearest(rows: DataFrame) -> DataFrame:
+    nearest = rows.groupBy("label", "node").agg(F.min(F.struct("hops", "origin")).alias("nearest"))
+    return nearest.select("label", "node", "nearest.*")
