@@ -71,6 +71,10 @@ def test_times_need_a_zone_and_a_real_date(spark):
         "2024-02-29T23:30:00.000001-03:30": utc(2024, 3, 1, 3, 0, 0, 1),
         "2024-01-01T10:00Z": utc(2024, 1, 1, 10),
         "2024-01-01T10:00:00+0530": utc(2024, 1, 1, 4, 30),
+        "20250101T000000Z": utc(2025, 1, 1),
+        "20250101T0130+01": utc(2025, 1, 1, 0, 30),
+        "2025-01-01T00:00:00,5Z": utc(2025, 1, 1, 0, 0, 0, 500_000),
+        "20250132T000000Z": None,
         "2024-01-01T10:00:00": None,
         "2024-01-01 10:00:00Z": None,
         "2024-01-01T10:00:00Z\n": None,
@@ -87,6 +91,18 @@ def test_money_is_read_without_floating_point(spark):
     assert rows_of(rows) == [("i", "o", "p", 2, Decimal(exact))]
 
 
+def test_money_with_an_exponent_is_exact_too(spark):
+    amounts = {
+        "1.234567890123456789E9": Decimal("1234567890.123456789"),
+        "-5e-10": Decimal("-0.000000001"),
+        "1e-999999999": Decimal(0),
+        "1e19": None,
+        "1e999999999": None,
+    }
+    parsed = parse_records(records(spark, [(1, "raw_order_items", line_json(unit_price=text)) for text in amounts]))
+    assert [price for _, price in rows_of(parsed.select("record_id", "unit_price"))] == list(amounts.values())
+
+
 def test_a_load_replaces_its_table_whole_or_not_at_all(spark, warehouse):
     def order(load_id: int, order_id: str) -> tuple:
         return load_id, "raw_orders", order_json("2024-01-01T00:00:00Z", order_id)

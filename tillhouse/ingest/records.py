@@ -2,7 +2,7 @@
 
 Spark's JSON reader is lenient: it turns numbers into text, accepts missing fields and guesses at
 times. Here each field is read as a variant, which keeps its JSON type, and is checked against the
-target column before it is converted. All of it runs in the JVM, with one parse per record.
+target column before it is converted. All of it runs in the JVM, mostly with one parse per record.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,8 +14,10 @@ from tillhouse.functions.money import MONEY
 from tillhouse.functions.text import has_text
 from tillhouse.sources.schemas import RAW_COLUMNS, RAW_TABLES
 
-# Date, time and zone in ISO 8601's extended format; seconds and their fraction are optional.
-ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# Date, time and zone in ISO 8601's extended or basic format; seconds and their fraction are optional.
+ISO_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+# The usual spelling, which Spark reads as it is.
+_PLAIN_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -35,7 +37,7 @@ def parse_records(records: DataFrame, tables: Sequence[str] = RAW_TABLES) -> Dat
         return F.struct(
             (fields.isNotNull() & F.get(elements, 1)[_SEAL].eqNullSafe(_seal())).alias("_is_object"),
             fields.alias("_fields"),
-            *(_convert(fields[name], data_type).alias(name) for name, data_type in types.items()),
+            *(_if_present(fields[name], name, data_type) for name, data_type in types.items()),
         )
 
     def first_column(is_faulty: str) -> Column:
@@ -97,16 +99,33 @@ def _seal() -> Column:
     return F.xxhash64("payload").cast("string")
 
 
-def _convert(field: Column, data_type: str) -> Column:
+def _if_present(field: Column, name: str, data_type: str) -> Column:
+    """A record has only its own table's fields, and the others cost it one test each."""
+    return F.when(field.isNotNull(), _convert(field, name, data_type)).alias(name)
+
+
+def _convert(field: Column, name: str, data_type: str) -> Column:
     """The variant as the column's type; null if JSON gave it another type, or if it doesn't fit."""
     json_type = F.schema_of_variant(field)
     if data_type == "bigint":
         return F.when(json_type == "BIGINT", field.try_cast("bigint"))
     if data_type == MONEY:
-        return F.when(F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"), field.try_cast(MONEY))
+        is_exact = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL")
+        return F.when(is_exact, field.try_cast(MONEY)).when(json_type == "DOUBLE", _reread_exactly(field, name))
     text = F.when(json_type == "STRING", field.try_cast("string"))
-    if data_type == "timestamp":
-        # Spark reads a zone only after seconds, so a time without them gets its own.
-        with_seconds = F.regexp_replace(F.regexp_extract(text, ISO_INSTANT, 0), r"^(.{16})(?!:)", "$1:00")
-        return with_seconds.try_cast("timestamp")
-    return text
+    return _instant(text) if data_type == "timestamp" else text
+
+
+def _reread_exactly(field: Column, name: str) -> Column:
+    """A variant holds a number with an exponent or very many digits as a double, so it is parsed again as a decimal.
+
+    Only where its size can matter: a decimal with an exponent in the millions takes minutes to round.
+    """
+    matters = F.abs(field.try_cast("double")).between(1e-12, 1e20)
+    return F.when(matters, F.from_json("payload", f"{name} {MONEY}")[name]).otherwise(field.try_cast(MONEY))
+
+
+def _instant(text: Column) -> Column:
+    respelled = F.regexp_replace(F.regexp_extract(text, ISO_INSTANT, 0), ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    spellings = F.regexp_extract(text, _PLAIN_INSTANT, 0), F.replace(respelled, F.lit(":."), F.lit(":00."))
+    return F.coalesce(*(spelling.try_cast("timestamp") for spelling in spellings))
