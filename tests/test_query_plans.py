@@ -11,6 +11,7 @@ from tillhouse.ingest.generator import Shop
 from tillhouse.ingest.records import good_rows
 from tillhouse.models import finance, operations, staging
 from tillhouse.operators.joins import touched_by
+from tillhouse.quality.profiles import cardinality_profile, hot_keys
 from tillhouse.reports.sales import realised_sales
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import written
@@ -89,3 +90,10 @@ def test_records_are_filtered_in_the_scan_and_parsed_once(spark, sample_dir):
 def test_generating_needs_no_shuffle(spark):
     for rows in Shop(utc(2026, 1, 1), orders=10).tables(spark).values():
         assert "Exchange" not in executed_plan(rows)
+
+
+@pytest.mark.parametrize("profile", [cardinality_profile, lambda rows: hot_keys(rows, "key")])
+def test_sketches_are_merged_in_groups_before_they_meet(spark, profile):
+    plan = executed_plan(profile(spark.range(1000, numPartitions=20).selectExpr("string(id % 7) AS key")))
+    last, first = re.findall(r"Exchange (.*)", plan)
+    assert first.startswith("hashpartitioning(_merge_group") and "_merge_group" not in last

@@ -12,6 +12,7 @@ from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
 from tillhouse.operators.sequences import with_previous
+from tillhouse.sources.scratch import written
 
 
 def totals_reconciliation(
@@ -78,10 +79,15 @@ def repeated_charges(payments: DataFrame, within: timedelta = timedelta(minutes=
     A payment id counts once, at its earliest time, so a row that was merely delivered twice is no finding.
     """
     charge = ["order_id", "payment_method", "amount"]
-    charges = (
+    successes = (
         payments.withColumnRenamed("payment_amount", "amount")
         .where(F.col("payment_status") == "success")
         .dropna(subset=[*charge, "payment_timestamp"])
+    )
+    # Nearly every charge is alone in its group, and needn't be put in order.
+    groups = successes.groupBy(*charge).count().where("count > 1").drop("count")
+    charges = written(
+        lookup(successes, written(groups), charge, "left_semi")
         .groupBy(*charge, "payment_id")
         .agg(F.min("payment_timestamp").alias("payment_timestamp"))
     )

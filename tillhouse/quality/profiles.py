@@ -3,16 +3,18 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
 
-from tillhouse.functions.money import MONEY
+from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.text import trimmed
 
 # A frequent-items sketch of this size miscounts by at most 0.043 percent of the rows.
 TRACKED_KEYS = 6_000
+# The tasks' sketches are merged in this many groups first, so that no single task merges them all.
+MERGE_GROUPS = 1024
 
 
 def value_profile(rows: DataFrame) -> DataFrame:
@@ -51,12 +53,15 @@ def value_profile(rows: DataFrame) -> DataFrame:
 def cardinality_profile(rows: DataFrame) -> DataFrame:
     """Per column, its non-null rows and an estimate of its distinct values."""
 
+    def sketched(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), distinct_sketch(F.col(name)).alias("sketch")).alias(name)
+
     def measures(field: StructField) -> list[Column]:
-        filled = F.count(field.name)
-        estimate = distinct_estimate(distinct_sketch(F.col(field.name)))
+        filled = total(F.col(field.name).filled)
+        estimate = distinct_estimate(F.hll_union_agg(F.col(field.name).sketch))
         return [filled.alias("non_null_rows"), F.least(estimate, filled).alias("distinct_estimate")]
 
-    return _per_column(rows, measures)
+    return _per_column(_merge_groups(rows).agg(*map(sketched, rows.columns)).select(rows.columns), measures)
 
 
 def hot_keys(rows: DataFrame, column: str, min_share: float = 0.005) -> DataFrame:
@@ -66,14 +71,23 @@ def hot_keys(rows: DataFrame, column: str, min_share: float = 0.005) -> DataFram
     cut lies a quarter below the share, and values just under it may be reported too.
     """
     cut = 0.75 * min_share
-    sketched = rows.where(F.col(column).isNotNull()).agg(
-        F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / cut) + 1}, {TRACKED_KEYS})").alias("frequent"),
-        F.count("*").alias("non_null_rows"),
+    groups = _merge_groups(rows.where(F.col(column).isNotNull())).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {TRACKED_KEYS})").alias("sketch"), F.count("*").alias("filled")
+    )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    # Grouping by a constant gives no row for an empty column, where there would be no sketch to merge.
+    sketched = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / cut) + 1})").alias("frequent"),
+        F.sum("filled").alias("non_null_rows"),
     )
     frequent = sketched.select(F.inline("frequent").alias("key_value", "estimated_rows"), "non_null_rows")
     return frequent.where(F.col("estimated_rows") >= cut * F.col("non_null_rows"))
 
 
+def _merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
+
+
 def _per_column(rows: DataFrame, measures: Callable[[StructField], Sequence[Column]]) -> DataFrame:
     columns = [F.struct(F.lit(field.name).alias("column_name"), *measures(field)) for field in rows.schema]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
