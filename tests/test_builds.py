@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests import small_shop
 from tests.support import rows_of, write_tables
 from tillhouse import Warehouse
+from tillhouse.changes import jobs as change_jobs
 from tillhouse.functions.dates import utc
 from tillhouse.lineage.edges import declared_edges, lineage_closure
 from tillhouse.models import jobs as model_jobs
@@ -64,6 +65,8 @@ def test_a_staging_view_is_readable_by_sql_and_follows_its_raw_table(spark, ware
     flagged = [field.name for field in staged.schema if field.metadata.get("is_synthetic")]
     assert flagged == ["first_name", "last_name", "email"]
     assert registry.properties_of(spark, name)["synthetic_columns"] == ",".join(flagged)
+    for view in (name, "stg_customers"):
+        assert [field.name for field in spark.table(view).schema if field.metadata.get("is_synthetic")] == flagged
 
     store_raw_tables(warehouse, {"raw_customers": read_table(warehouse, "raw_customers").where("customer_id = 'C1'")})
     assert spark.table(name).count() == spark.table("stg_customers").count() == 1
@@ -210,3 +213,30 @@ def test_table_health_agrees_with_the_test_results(spark, warehouse, untidy_dir)
     recorded = warehouse.read("meta", "model_results").select("table_name", "row_count", "tests_run", "tests_failed")
     assert rows_of(found) == rows_of(recorded)
     assert health.where("freshness_status IS NOT NULL").count() == 4
+
+
+def test_jobs_leave_what_a_warehouse_holds(spark, warehouse, untidy_dir, small_shop_dir):
+    change_jobs.orders_upsert(spark, untidy_dir, warehouse)
+    merged = rows_of(warehouse.read("raw", "raw_orders"))
+    jobs.source_freshness(spark, untidy_dir, warehouse)
+    results = rows_of(jobs.data_test_report(spark, untidy_dir, warehouse))
+    jobs.profile_tables(spark, untidy_dir, warehouse)
+    model_jobs.dim_products(spark, untidy_dir, warehouse)
+    assert rows_of(spark.table("ecommerce_raw.raw_orders")) == merged
+    assert rows_of(spark.table("ecommerce_meta.test_results")) == results and len(results) == 35
+
+    names = ["stg_products", "ecommerce_raw.raw_products", "ecommerce_marts.dim_products"]
+    before = [rows_of(spark.table(name)) for name in names]
+    one_off = rows_of(model_jobs.dim_products(spark, small_shop_dir))
+    assert [rows_of(spark.table(name)) for name in names] == before
+    assert rows_of(spark.table("ecommerce_one_off_marts.dim_products")) == one_off != before[-1]
+
+
+def test_one_off_runs_use_a_prefix_until_a_durable_warehouse_does(spark, warehouse):
+    def name_after_writing(target: Warehouse) -> str:
+        target.table("marts", "numbers").replace(spark.range(1))
+        return target.relation_name("marts", "numbers")
+
+    for target in (Warehouse.fresh(spark), Warehouse.fresh(spark), warehouse):
+        assert name_after_writing(target.with_prefix("contested")) == "contested_marts.numbers"
+    assert name_after_writing(Warehouse.fresh(spark, "contested")) == "contested_one_off_marts.numbers"

@@ -19,18 +19,23 @@ MODEL = {
 
 def test_entries_nest_columns_and_tests_in_a_stable_order(spark):
     def declared_test(name: str, kind: str) -> dict:
-        return {"node_id": name, "resource_type": "test", "depends_on": ["m", "m"], "test_kind": kind}
+        subject = {"depends_on": ["m", "m"], "test_column": "email" if name == "t3" else "ID"}
+        return {"node_id": name, "resource_type": "test", "test_kind": kind, **subject}
 
     tests = [declared_test("t1", "unique"), declared_test("t2", "not_null"), declared_test("t3", "not_null")]
     physical = [{"name": "EMAIL", "ordinal": 2, "data_type": "TEXT"}, {"name": "id", "ordinal": 1, "data_type": "INT"}]
     (entry,) = entries.build_entries(
         frame(spark, "manifest_nodes", [MODEL, *tests]),
         frame(spark, "warehouse_tables", [{"relation_name": "a.m", "physical_columns": physical}]),
-        frame(spark, "run_results", [{"node_id": "t1", "status": "fail"}]),
+        frame(spark, "run_results", [{"node_id": "t1", "status": "fail", "failures": 7}]),
     ).collect()
     assert entry.tags == ["a", "b"]
-    assert entry.columns == [(1, "id", "INT", None, False), (2, "EMAIL", "TEXT", "Contact", True)]
-    assert entry.tests == [(None, "not_null", None, 2), (None, "unique", "fail", 1)]
+    assert entry.columns == [(1, "id", "INT", None, False, True), (2, "EMAIL", "TEXT", "Contact", True, False)]
+    assert entry.tests == [
+        ("t1", "ID", "unique", "fail", 7),
+        ("t2", "ID", "not_null", None, None),
+        ("t3", "email", "not_null", None, None),
+    ]
 
 
 def test_the_export_needs_only_the_manifest(spark, warehouse, untidy_dir, tmp_path):
@@ -77,3 +82,18 @@ def test_a_new_run_outcome_is_stored_without_counting_as_an_update(spark, wareho
         results = frame(spark, "run_results", [{"node_id": "m", "status": status, "started_at": utc(2026, 1, day)}])
         assert imports.routine_import(catalog, manifest, results, utc(2026, 1, day)).first().action == action
         assert rows_of(catalog.read().select("last_status", "imported_at")) == [(status, utc(2026, 1, 1))]
+
+
+def test_imported_exports_follow_the_manifest(spark, warehouse):
+    def import_nodes(*nodes: dict, prune: bool = True) -> tuple[list, int]:
+        manifest, tables = frame(spark, "manifest_nodes", nodes), frame(spark, "warehouse_tables", [])
+        entries.export_entries(warehouse, manifest, tables)
+        entries.export_links(warehouse, manifest, tables)
+        imports.import_exports(warehouse, prune=prune)
+        details = warehouse.read("catalog", "table_details").select("entry_id", "description")
+        return rows_of(details), warehouse.read("catalog", "entry_links").count()
+
+    child = {"node_id": "child", "resource_type": "model", "depends_on": ["m"]}
+    assert import_nodes(MODEL, child) == ([("child", None), ("m", None)], 1)
+    assert import_nodes({**MODEL, "description": "new"}, prune=False) == ([("child", None), ("m", "new")], 1)
+    assert import_nodes(MODEL) == ([("m", None)], 0)

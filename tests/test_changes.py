@@ -1,12 +1,14 @@
 """Merges and incremental builds must end where a full rebuild would, however often they run."""
 
+import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import small_shop
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
-from tillhouse.changes import jobs, orders
+from tillhouse.changes import jobs, marts, orders
 from tillhouse.crosscheck import duckdb_sql
 from tillhouse.functions.dates import utc
 from tillhouse.models.finance import fct_daily_revenue, fct_orders
@@ -63,3 +65,54 @@ def test_a_day_left_without_orders_is_removed(spark, warehouse, tmp_path):
     }
     jobs.daily_revenue_restatement(spark, write_tables(tmp_path / "data", tables), warehouse)
     assert rows_of(warehouse.read("marts", "fct_daily_revenue").select("order_date", "total_orders")) == [(None, 1)]
+
+
+def test_deliveries_in_any_order_with_a_repeat_and_a_stop(spark, warehouse, untidy_dir, tmp_path, monkeypatch):
+    updates = pq.read_table(f"{untidy_dir}/order_updates.parquet").sort_by("updated_at")
+    third = -(-updates.num_rows // 3)
+    for number in range(3):
+        folder = shutil.copytree(untidy_dir, tmp_path / str(number))
+        pq.write_table(updates.slice(number * third, third), folder / "order_updates.parquet")
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    for job in (jobs.fct_orders_incremental, jobs.daily_revenue_restatement):
+        job(spark, str(tmp_path / "1"), warehouse)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(marts, "_pending", stop)
+            job(spark, str(tmp_path / "2"), warehouse)
+        for number in "01":
+            job(spark, str(tmp_path / number), warehouse)
+
+    facts = warehouse.read("marts", "fct_orders")
+    assert_same_table(facts, run_sql(untidy_dir, duckdb_sql("fct_orders_incremental")))
+    assert rows_of(warehouse.read("marts", "fct_daily_revenue")) == rows_of(fct_daily_revenue(facts))
+
+
+def test_a_further_delivery_recomputes_only_what_is_new(spark, warehouse, tmp_path, monkeypatch):
+    recomputed = set()
+
+    def noting(compute):
+        return lambda headers, *amounts: recomputed.update(rows_of(headers[["order_id"]])) or compute(headers, *amounts)
+
+    monkeypatch.setattr(marts, "fct_orders", noting(marts.fct_orders))
+    monkeypatch.setattr(marts, "order_revenue", noting(marts.order_revenue))
+    updates = [
+        (1, "O1", "C1", "returned", utc(2024, 3, 1), False, utc(2026, 1, 5)),
+        (2, "O1", "C1", "shipped", utc(2024, 3, 1), False, utc(2026, 1, 2)),
+        (3, "O2", "C1", "shipped", utc(2024, 3, 1), False, utc(2026, 1, 2)),
+    ]
+    payments = [(f"Y{n}", f"O{n}", "card", Decimal(1), "success", utc(2025, 12, 20 - n)) for n in (3, 4)]
+
+    def recomputed_by(job, tables: dict) -> list[str]:
+        recomputed.clear()
+        job(spark, write_tables(tmp_path / "data", {**small_shop.TABLES, **tables}), warehouse)
+        return sorted(order for (order,) in recomputed)
+
+    first = {"order_updates": updates[:1], "raw_payments": payments[:1]}
+    second = {"order_updates": updates, "raw_payments": payments}
+    assert recomputed_by(jobs.fct_orders_incremental, first) == ["O1", "O3"]
+    assert recomputed_by(jobs.fct_orders_incremental, second) == ["O2", "O4"]
+    assert recomputed_by(jobs.daily_revenue_restatement, {"order_updates": updates[:1]}) == ["O1"]
+    assert recomputed_by(jobs.daily_revenue_restatement, {"order_updates": updates}) == ["O2"]

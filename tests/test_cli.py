@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import rows_of
+from tests import small_shop
+from tests.support import rows_of, write_tables
 from tillhouse import cli
 
 
@@ -57,3 +58,25 @@ def test_sql_finds_tables_and_views_that_the_catalog_has_forgotten(spark, tillho
     both = "forgotten_marts.dim_products JOIN forgotten_staging.stg_products USING (product_id, product_name)"
     assert tillhouse("--prefix", "forgotten", "sql", f"SELECT min(product_name) FROM {both}") == 0
     assert "Atlas" in capsys.readouterr().out
+
+
+def test_the_catalog_names_a_failed_test_and_knows_freshness_keys_and_logic(spark, tillhouse, tmp_path):
+    tables = {**small_shop.TABLES, "raw_customers": small_shop.TABLES["raw_customers"] * 2}
+    assert tillhouse("attach", write_tables(tmp_path / "data", tables)) == 0
+    assert tillhouse("run", as_of="2024-03-01") == 1
+    assert tillhouse("import-catalog") == 0
+
+    details = {row.name: row for row in spark.table("ecommerce_catalog.table_details").collect()}
+    failed = [(test.test_id, test.failures) for test in details["raw_customers"].tests if test.status == "fail"]
+    assert failed == [("test.ecommerce.unique_raw_customers_customer_id", 5)]
+    assert details["raw_customers"].freshness_status == "warn"
+    assert [column.name for column in details["fct_orders"].columns if column.is_key] == ["order_id"]
+    assert "net_order_revenue" in details["fct_orders"].sql_text
+    assert spark.table("ecommerce_catalog.entry_links").where("link_type = 'depends_on'").count() == 16
+
+
+def test_sql_gives_its_whole_result(spark, tillhouse, tmp_path, capsys):
+    assert tillhouse("sql", "SELECT id, id FROM range(500)") == 0
+    assert capsys.readouterr().out.splitlines() == ["id\tid", *(f"{n}\t{n}" for n in range(500))]
+    assert tillhouse("sql", "SELECT id FROM range(500)", "--output", str(tmp_path / "result")) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 500

@@ -1,5 +1,7 @@
 """Stored tables, their names in the catalog, and the shared scratch folder."""
 
+import contextlib
+import itertools
 import random
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_order, rows_of
 from tillhouse import Warehouse
 from tillhouse.functions.dates import utc
-from tillhouse.sources import registry, scratch, tables
+from tillhouse.sources import merged_tables, registry, scratch, tables
 from tillhouse.sources.annotations import Annotations
 
 PAIRS = "key string, value int"
@@ -22,6 +24,11 @@ def table(warehouse):
     return warehouse.table("marts", "pairs")
 
 
+@pytest.fixture
+def merged(warehouse):
+    return warehouse.table("history", "pairs")
+
+
 def test_namespaces_follow_prefix_and_trimmed_layer(warehouse):
     assert warehouse.namespace(" marts ").name == "ecommerce_marts"
     assert warehouse.with_prefix("dev").namespace().name == "dev_staging"
@@ -57,8 +64,12 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, table):
     assert rows_of(before) == [("a", 1)]
 
 
-@pytest.mark.parametrize("write", [tables.StoredTable.replace, lambda table, rows: table.merge(rows, ["key"])])
-def test_a_write_that_fails_midway_leaves_the_previous_version(spark, table, write):
+@pytest.mark.parametrize(
+    ("layer", "write"),
+    [("marts", tables.StoredTable.replace), ("history", lambda table, rows: table.merge(rows, ["key"]))],
+)
+def test_a_write_that_fails_midway_leaves_the_previous_version(spark, warehouse, layer, write):
+    table = warehouse.table(layer, "pairs")
     table.replace(frame(spark, PAIRS, [("1", 1)]))
     failing = spark.range(100).selectExpr("string(id) AS key", "if(id < 90, int(id), raise_error('stop')) AS value")
     with pytest.raises(SparkRuntimeException, match="stop"):
@@ -66,50 +77,69 @@ def test_a_write_that_fails_midway_leaves_the_previous_version(spark, table, wri
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("1", 1)]
 
 
-def test_merges_agree_with_a_list_across_compactions(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+def test_a_stop_at_any_statement_of_a_merge_leaves_the_name_readable(spark, merged, monkeypatch):
+    run_statement = spark.sql
+    for allowed in itertools.count():
+        merged.replace(frame(spark, PAIRS, [("a", 1)]))
+        statements = itertools.count()
+
+        def stop_in_time(*arguments, **names):
+            if next(statements) == allowed:
+                raise InterruptedError
+            return run_statement(*arguments, **names)
+
+        with monkeypatch.context() as patch, contextlib.suppress(InterruptedError):
+            patch.setattr(spark, "sql", stop_in_time)
+            merged.merge(frame(spark, PAIRS, [("a", 2)]), ["key"])
+            break
+        assert rows_of(spark.table(merged.name)) == [("a", 1)]
+    assert allowed > 1 and rows_of(spark.table(merged.name)) == [("a", 2)]
+
+
+def test_merges_agree_with_a_list_across_compactions(spark, merged, monkeypatch):
+    monkeypatch.setattr(merged_tables, "MAX_PARTS", 3)
     draw, keys = random.Random(4), [None, "a", "b", "c", "d", "e"]
     expected = [(f"bulk {draw.random()}", number) for number in range(5000)] + [(key, 0) for key in keys]
-    table.replace(frame(spark, PAIRS, expected))
-    (base,) = table.locations()
+    merged.replace(frame(spark, PAIRS, expected))
+    (base,) = merged.locations()
 
     for step in range(1, 8):
         rows, removed = [(key, step) for key in draw.choices(keys, k=3)], draw.sample(keys, 1)
-        table.merge(frame(spark, PAIRS, rows), ["key"], frame(spark, "key string", zip(removed)))
+        merged.merge(frame(spark, PAIRS, rows), ["key"], frame(spark, "key string", zip(removed)))
         expected = [row for row in expected if row[0] not in {*removed, *dict(rows)}] + rows
-        assert rows_of(table.read()) == rows_of(spark.table(table.name)) == in_order(expected)
-        assert len(table.locations()) <= 3
-    assert table.locations()[0] == base
+        assert rows_of(merged.read()) == rows_of(spark.table(merged.name)) == in_order(expected)
+        assert len(merged.locations()) <= 3
+    assert merged.locations()[0] == base
 
 
-def test_appends_add_up_and_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+def test_appends_add_up_and_are_compacted(spark, merged, monkeypatch):
+    monkeypatch.setattr(merged_tables, "MAX_PARTS", 3)
     for step in range(5):
-        table.append(frame(spark, PAIRS, [("a", step)]), stamp=f"step {step}")
-        assert table.has_stamp(f"step {step}")
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("a", step) for step in range(5)]
-    assert len(table.locations()) <= 3
+        merged.append(frame(spark, PAIRS, [("a", step)]), stamp=f"step {step}")
+        assert merged.has_stamp(f"step {step}")
+    assert rows_of(merged.read()) == rows_of(spark.table(merged.name)) == [("a", step) for step in range(5)]
+    assert len(merged.locations()) <= 3
 
 
-def test_increments_must_fit_the_table(spark, table):
+def test_increments_must_fit_the_table(spark, merged):
     rows = frame(spark, PAIRS, [("a", 1)])
-    table.replace(rows)
+    merged.replace(rows)
     with pytest.raises(ValueError, match="columns"):
-        table.append(rows.withColumn("value", F.lit("text")))
-    table.merge(rows, ["key"])
+        merged.append(rows.withColumn("value", F.lit("text")))
+    merged.merge(rows, ["key"])
     with pytest.raises(ValueError, match="key"):
-        table.merge(rows, ["value"])
+        merged.merge(rows, ["value"])
 
 
-def test_attached_files_are_never_changed(spark, table, tmp_path):
+def test_attached_files_are_never_changed(spark, merged, tmp_path):
     rows, outside = frame(spark, PAIRS, [("a", 1), ("b", 1)]), tmp_path / "outside files"
     rows.write.parquet(str(outside))
     before = {file: file.read_bytes() for file in outside.iterdir()}
-    table.attach(str(outside), rows.schema, Annotations())
-    assert rows_of(spark.table(table.name)) == [("a", 1), ("b", 1)]
-    table.merge(frame(spark, PAIRS, [("a", 2)]), ["key"])
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("a", 2), ("b", 1)]
-    table.replace(rows.limit(0))
+    merged.attach(str(outside), rows.schema, Annotations())
+    assert rows_of(spark.table(merged.name)) == [("a", 1), ("b", 1)]
+    merged.merge(frame(spark, PAIRS, [("a", 2)]), ["key"])
+    assert rows_of(merged.read()) == rows_of(spark.table(merged.name)) == [("a", 2), ("b", 1)]
+    merged.replace(rows.limit(0))
     assert {file: file.read_bytes() for file in outside.iterdir()} == before
 
 

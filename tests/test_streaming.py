@@ -1,19 +1,21 @@
 """Streams must reach the batch result whatever the deliveries, and wherever they are stopped."""
 
 import itertools
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql
 from tillhouse import Warehouse
 from tillhouse.cli import find_jobs
 from tillhouse.crosscheck import duckdb_sql
 from tillhouse.functions.dates import utc
-from tillhouse.sources import tables
+from tillhouse.sources import merged_tables
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.schemas import COLUMNS, schema_of
 from tillhouse.sources.tables import StoredTable
@@ -47,6 +49,12 @@ def deliver(source_dir: str, feed_dir: Path, streamed: list[str], delivery: int)
         pq.write_table(rows, folder / f"delivery-{delivery}.parquet")
 
 
+def arrive(feed_dir: Path, table: str, *rows: tuple) -> None:
+    folder = feed_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema_of(table), rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def stop_after_next_commit(patch: pytest.MonkeyPatch) -> None:
     """Stop when one table has taken the micro-batch, but any other, and Spark's own log, has not."""
     commit = StoredTable._commit
@@ -79,7 +87,7 @@ def test_late_rows_stops_and_restarts_leave_the_batch_result(spark, untidy_dir,
 
 
 def test_a_backlog_is_worked_off_across_a_compaction(spark, warehouse, untidy_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(merged_tables, "MAX_PARTS", 2)
     streamed, feed = STREAMED_TABLES["stream_daily_revenue"], tmp_path / "feed"
     for delivery in range(DELIVERIES):
         deliver(untidy_dir, feed, streamed, delivery)
@@ -92,18 +100,13 @@ def test_a_backlog_is_worked_off_across_a_compaction(spark, warehouse, untidy_di
 
 
 def test_a_payment_at_the_last_moment_joins_one_from_the_first(spark, warehouse, tmp_path):
-    def arrive(table: str, name: str, *rows: tuple) -> None:
-        folder = tmp_path / f"{table}.parquet"
-        folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(schema_of(table), rows), folder / f"{name}.parquet")
-
     def matches_after(name: str, paid_at: datetime) -> list[tuple]:
-        arrive("raw_payments", name, (name, "o", "card", None, "success", paid_at))
+        arrive(tmp_path, "raw_payments", (name, "o", "card", None, "success", paid_at))
         matches = jobs.stream_order_payment_match(spark, str(tmp_path), warehouse)
         return rows_of(matches.select("order_timestamp", "payment_id"))
 
     long_ago, placed_at = utc(2024, 1, 1), utc(2025, 1, 1, 2)
-    arrive("raw_orders", "headers", ("o", "c", "shipped", long_ago), ("o", "c", "shipped", placed_at))
+    arrive(tmp_path, "raw_orders", ("o", "c", "shipped", long_ago), ("o", "c", "shipped", placed_at))
     assert matches_after("too_late", utc(2025, 1, 2, 2, 0, 0, 1)) == [(long_ago, None), (placed_at, None)]
     assert matches_after("first", utc(2025, 1, 1)) == [(long_ago, None), (placed_at, "first")]
     assert matches_after("last", utc(2025, 1, 2, 2)) == [(long_ago, None), (placed_at, "first"), (placed_at, "last")]
@@ -130,3 +133,57 @@ def test_a_running_stream_splits_and_closes_gaps_as_late_rows_arrive(spark, ware
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+ROW_BY_NUMBER = {
+    "raw_orders": lambda n, batch: (f"o{n}", f"c{n}", "shipped", utc(2025, 1, 1)),
+    "raw_order_items": lambda n, batch: (f"i{n}", "o0", f"p{n}", 1, Decimal(1)),
+    "order_updates": lambda n, batch: (n, f"o{n}", "c", "shipped", utc(2025, 1, 1), False, utc(2026, 1, batch)),
+    "lineage_events": lambda n, batch: (10_000 * batch + n, None, utc(2026, 1, batch), f"t{n}", [f"s{n}"]),
+}
+
+
+@pytest.mark.parametrize("name", ["customer_tiers", "product_sales", "order_status_counts", "lineage_edges"])
+def test_a_batch_reads_no_more_stored_rows_after_ten_times_the_history(spark, warehouse, tmp_path, monkeypatch, name):
+    (streamed,), feed, read = STREAMED_TABLES[f"stream_{name}"], tmp_path / "feed", []
+    for table in ("raw_order_items", "raw_payments"):
+        arrive(feed, table)
+    arrive(feed, "raw_orders", ROW_BY_NUMBER["raw_orders"](0, 1))
+    start_writing = DataFrameWriter.__init__
+
+    def note_inputs(writer, rows):
+        read.extend(file.removeprefix("file://") for file in rows.inputFiles() if "/ecommerce_live/" in file)
+        start_writing(writer, rows)
+
+    def stored_rows_read(batch: int, numbers: range) -> int:
+        arrive(feed, streamed, *(ROW_BY_NUMBER[streamed](n, batch) for n in numbers))
+        read.clear()
+        find_jobs()[f"stream_{name}"](spark, str(feed), warehouse)
+        return sum(pq.read_metadata(file).num_rows for file in read)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_inputs)
+    stored_rows_read(1, range(100))
+    early = stored_rows_read(2, range(0, 100, 11))
+    stored_rows_read(3, range(100, 1000))
+    assert stored_rows_read(4, range(0, 100, 11)) <= early + 10 < 100
+
+
+def test_a_group_gets_an_earlier_last_time_when_its_latest_order_leaves(spark, warehouse, tmp_path):
+    def counts_after(*updates: tuple[str, str | None, int]) -> list[tuple]:
+        rows = [(day, id_, "c", new, utc(2025, 1, 1), new is None, utc(2026, 1, day)) for id_, new, day in updates]
+        arrive(tmp_path, "order_updates", *rows)
+        counts = rows_of(jobs.stream_order_status_counts(spark, str(tmp_path), warehouse))
+        return [(status, count, last.day) for day, status, count, last in counts if day == date(2025, 1, 1)]
+
+    assert counts_after(("a", "shipped", 2), ("b", "shipped", 5), ("c", "shipped", 5)) == [("shipped", 3, 5)]
+    assert counts_after(("b", "returned", 6), ("a", "pending", 1)) == [("returned", 1, 6), ("shipped", 2, 5)]
+    assert counts_after(("b", None, 7), ("c", None, 7)) == [("shipped", 1, 2)]
+
+
+def test_the_payment_stream_loads_exponents_and_every_spelling_of_a_time(spark, warehouse, tmp_path):
+    fields = '"order_id": "o", "payment_method": "card", "payment_status": "success", "amount": 1.234567890123456789E9'
+    times = {"20250101T000000Z": utc(2025, 1, 1), "2025-01-01T00:00:00,5Z": utc(2025, 1, 1, 0, 0, 0, 500_000)}
+    payloads = [f'{{"payment_id": "{time}", {fields}, "payment_timestamp": "{time}"}}' for time in times]
+    arrive(tmp_path, "load_records", *((n, 1, "raw_payments", None, text) for n, text in enumerate(payloads)))
+    loaded = jobs.stream_load_payments(spark, str(tmp_path), warehouse).select("payment_timestamp", "amount")
+    assert rows_of(loaded) == [(time, Decimal("1234567890.123456789")) for time in times.values()]

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.nodes import dependencies, latest_results, nodes_of, table_nodes
 from tillhouse.functions.dates import microseconds_between
 from tillhouse.functions.lists import distinct_elements, elements
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import or_zero
+from tillhouse.functions.text import lowered
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.freshness import freshness_status
+from tillhouse.quality.rules import NOT_NULL, UNIQUE
 from tillhouse.sources.inputs import empty_input
 from tillhouse.sources.warehouse import EXPORT, Warehouse
 
@@ -39,7 +41,7 @@ def build_entries(manifest: DataFrame, tables: DataFrame | None = None, results:
     tables = empty_input(manifest.sparkSession, "warehouse_tables") if tables is None else tables
     results = empty_input(manifest.sparkSession, "run_results") if results is None else results
 
-    latest = latest_results(results, "status", "started_at", "max_loaded_at")
+    latest = latest_results(results, "status", "started_at", "max_loaded_at", "failures")
     tests = _tests_per_table(manifest, latest)
     declared = table_nodes(manifest).join(latest, "node_id", "left").join(tests, "node_id", "left")
     physical = tables.select("relation_name", "row_count", "size_bytes", elements("physical_columns").alias("physical"))
@@ -64,7 +66,7 @@ def build_entries(manifest: DataFrame, tables: DataFrame | None = None, results:
         distinct_elements("tags").alias("tags"),
         "materialized",
         "sql_text",
-        _described_columns(F.col("physical"), elements("doc_columns")).alias("columns"),
+        _described_columns(F.col("physical"), elements("doc_columns"), elements("keys")).alias("columns"),
         elements("tests").alias("tests"),
     )
 
@@ -96,25 +98,29 @@ def export_links(warehouse: Warehouse, manifest: DataFrame, tables: DataFrame) -
 
 
 def _tests_per_table(manifest: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per tested node, counts of its tests by outcome and the outcomes as a sorted list.
+    """Per tested node, its tests' counts by outcome, each test in order of id, and the columns tested as ``keys``.
 
-    Tests alike in column, kind and outcome share one element, so the table's width bounds the list
-    however many projects test it.
+    A key is a column that is declared both unique and not null.
     """
-    tests = nodes_of(manifest, "test").join(latest, "node_id", "left")
-    outcome = ("test_column", "test_kind", "status")
-    alike = dependencies(tests, *outcome).groupBy("parent_id", *outcome).agg(F.count("*").alias("test_count"))
+    details = ("test_column", "test_kind", "status", "failures")
+    tests = dependencies(nodes_of(manifest, "test").join(latest, "node_id", "left"), *details)
     status = F.col("status")
-    return alike.groupBy(F.col("parent_id").alias("node_id")).agg(
-        total("test_count").alias("tests_declared"),
-        total("test_count", where=status == "pass").alias("tests_passed"),
-        total("test_count", where=status == "warn").alias("tests_warned"),
-        total("test_count", where=status.isin("fail", "error")).alias("tests_failed"),
-        F.sort_array(F.collect_list(F.struct(*outcome, "test_count"))).alias("tests"),
+
+    def tested_for(kind: str) -> Column:
+        return F.collect_set(F.when(F.col("test_kind") == kind, lowered("test_column")))
+
+    per_table = tests.groupBy("parent_id").agg(
+        F.count("*").alias("tests_declared"),
+        F.count_if(status == "pass").alias("tests_passed"),
+        F.count_if(status == "warn").alias("tests_warned"),
+        F.count_if(status.isin("fail", "error")).alias("tests_failed"),
+        F.sort_array(F.collect_list(F.struct(F.col("node_id").alias("test_id"), *details))).alias("tests"),
+        F.array_intersect(tested_for(UNIQUE), tested_for(NOT_NULL)).alias("keys"),
     )
+    return per_table.withColumnRenamed("parent_id", "node_id")
 
 
-def _described_columns(physical: Column, documented: Column) -> Column:
+def _described_columns(physical: Column, documented: Column, keys: Column) -> Column:
     """The physical columns in order, each with its documentation; the documented ones if no table is known."""
 
     def column(ordinal: Column, name: Column, data_type: Column, notes: Column) -> Column:
@@ -124,10 +130,11 @@ def _described_columns(physical: Column, documented: Column) -> Column:
             data_type.cast("string").alias("data_type"),
             notes["description"].alias("description"),
             F.coalesce(notes["is_synthetic"], F.lit(False)).alias("is_synthetic"),
+            F.coalesce(F.array_contains(keys, lowered(name)), F.lit(False)).alias("is_key"),
         )
 
     def typed(found: Column) -> Column:
-        notes = F.get(F.filter(documented, lambda entry: F.lower(entry["name"]) == F.lower(found["name"])), 0)
+        notes = F.get(F.filter(documented, lambda entry: lowered(entry["name"]) == lowered(found["name"])), 0)
         return column(found["ordinal"], found["name"], found["data_type"], notes)
 
     def untyped(notes: Column, index: Column) -> Column:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.nodes import dependencies, latest_results, nodes_of, table_nodes
 from tillhouse.functions.dates import instant
 from tillhouse.functions.lists import distinct_elements, elements
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, unmatched
 from tillhouse.operators.rows import stack
 from tillhouse.operators.snapshots import sync_snapshot
 from tillhouse.sources.inputs import empty_input
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.scratch import written
-from tillhouse.sources.tables import StoredTable
 from tillhouse.sources.warehouse import CATALOG, EXPORT, Warehouse
 
 ENTRY_VALUES = ("entry_type", "description", "materialized", "tags")
+LINK_KEY = ["from_entry", "link_type", "to_entry"]
 RUN_COLUMNS = {"last_status": "string", "last_run_at": "timestamp"}
 
 
@@ -50,12 +51,12 @@ def validate_import(warehouse: Warehouse, manifest: DataFrame, tables: DataFrame
     return warehouse.table(EXPORT, "import_problems").replace(problems, file_format="json")
 
 
-def catalog_table(warehouse: Warehouse) -> StoredTable:
+def catalog_table(warehouse: Warehouse) -> MergedTable:
     """Where a warehouse keeps its catalog."""
     return warehouse.table(CATALOG, "entries")
 
 
-def full_import(catalog: StoredTable, manifest: DataFrame, imported_at: datetime) -> DataFrame:
+def full_import(catalog: MergedTable, manifest: DataFrame, imported_at: datetime) -> DataFrame:
     """Make the stored catalog match the manifest, pruning absent entries; one row per entry, with its action.
 
     Only changed entries are written, and they take effect together or not at all.
@@ -67,7 +68,7 @@ def full_import(catalog: StoredTable, manifest: DataFrame, imported_at: datetime
     return plan.select("entry_id", "action", *ENTRY_VALUES, "imported_at")
 
 
-def routine_import(catalog: StoredTable, manifest: DataFrame, results: DataFrame, imported_at: datetime) -> DataFrame:
+def routine_import(catalog: MergedTable, manifest: DataFrame, results: DataFrame, imported_at: datetime) -> DataFrame:
     """Refresh observed entries and their latest run, keeping absent entries; one row per entry, with its action.
 
     A new run outcome is stored but doesn't count as an update. The first such import widens the
@@ -93,7 +94,21 @@ def routine_import(catalog: StoredTable, manifest: DataFrame, results: DataFrame
     return plan.select("entry_id", "action", *ENTRY_VALUES, *RUN_COLUMNS)
 
 
-def _plan(catalog: StoredTable, manifest: DataFrame, imported_at: datetime, prune: bool) -> DataFrame:
+def import_exports(warehouse: Warehouse, *, prune: bool = True) -> None:
+    """Bring the exported entries and links into the catalog, as its tables ``table_details`` and ``entry_links``.
+
+    The details are each table's columns, test outcomes, freshness and definition. Only what changed is
+    written. Without ``prune``, entries and links that the export lacks are kept.
+    """
+    entries, links = (warehouse.read(EXPORT, name) for name in ("entries", "entry_links"))
+    for name, exported, key in (("table_details", entries, ["entry_id"]), ("entry_links", links, LINK_KEY)):
+        table = warehouse.table(CATALOG, name)
+        stored = table.read() if table.exists() else exported.limit(0)
+        absent = unmatched(stored, exported, key, match_null=True) if prune else None
+        table.merge(exported.subtract(stored), key, removed=absent)
+
+
+def _plan(catalog: MergedTable, manifest: DataFrame, imported_at: datetime, prune: bool) -> DataFrame:
     """Every entry as it should be, with its ``action`` and whether its stored row ``is_changed``.
 
     Tags count as a set. Stored tags that are merely out of order are rewritten, but make no update.

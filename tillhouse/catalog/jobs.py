@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import documentation, entries, history, imports
 from tillhouse.functions.dates import utc
 from tillhouse.sources.inputs import read_input, read_inputs, read_optional_input
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.warehouse import Warehouse
 
 IMPORT_TIME = utc(2026, 1, 4)
@@ -75,7 +75,7 @@ def model_runtime_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slowed_models(*read_inputs(spark, data_dir, "manifest_nodes", "run_results"))
 
 
-def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> StoredTable:
+def _stored_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> MergedTable:
     """The warehouse's catalog, which starts out as the data folder's entries."""
     catalog = imports.catalog_table(warehouse or Warehouse.fresh(spark))
     if not catalog.exists():

@@ -5,20 +5,23 @@ starting state is first stored from the data folder.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.changes import marts, orders
 from tillhouse.functions.dates import instant, utc
-from tillhouse.models.finance import fct_daily_revenue, fct_orders, read_order_revenue
+from tillhouse.models.finance import fct_daily_revenue, fct_orders, order_revenue
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.joins import lookup
+from tillhouse.plans.build import read_table
 from tillhouse.plans.project import TABLES
+from tillhouse.plans.raw_layer import attach_raw_tables
+from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import read_input, read_inputs
-from tillhouse.sources.scratch import written
 from tillhouse.sources.tables import StoredTable
-from tillhouse.sources.warehouse import HISTORY, Warehouse
+from tillhouse.sources.warehouse import HISTORY, MARTS, RAW, Warehouse
 
 LAST_BUILD_TIME = utc(2025, 12, 1)
 
@@ -40,22 +43,44 @@ def orders_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, last_build: datetime = LAST_BUILD_TIME
 ) -> DataFrame:
-    """Store the order facts as of the last build, merge in later payments and the order updates, and return them."""
+    """Store the order facts as of the last build, merge in later payments and the order updates, and return them.
+
+    The warehouse remembers what was merged, so a further run recomputes only the orders with something new.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
     headers, items, payments = read_staged(spark, data_dir, "orders", "order_items", "payments")
     is_new = F.coalesce(F.col("payment_timestamp") >= instant(last_build), F.lit(False))
-    first_build = fct_orders(headers, items, payments.where(~is_new))
-    facts = _starting_from(warehouse or Warehouse.fresh(spark), "fct_orders", first_build)
-    marts.refresh_order_facts(facts, _winners(spark, data_dir), payments.where(is_new), items, payments)
+    logs = [warehouse.table(HISTORY, name) for name in ("order_fact_updates", "order_fact_payments")]
+    steps = (
+        partial(_starting_from, warehouse, "fct_orders", fct_orders(headers, items, payments.where(~is_new))),
+        partial(marts.log_updates, logs[0], read_input(spark, data_dir, "order_updates")),
+        partial(marts.log_payments, logs[1], payments.where(is_new)),
+    )
+    facts = in_parallel(spark, steps)[0]
+    marts.refresh_order_facts(facts, *logs, items, payments)
     return facts.read()
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store daily revenue, restate it for the order updates, and report the days that moved."""
-    published = fct_daily_revenue(read_order_revenue(spark, data_dir))
-    daily = _starting_from(warehouse or Warehouse.fresh(spark), "fct_daily_revenue", published)
-    raw_orders = read_input(spark, data_dir, "raw_orders")
-    items, payments = read_staged(spark, data_dir, "order_items", "payments")
-    return marts.restate_daily_revenue(daily, _winners(spark, data_dir), raw_orders, items, payments)
+    """Store daily revenue, restate it for the order updates, and report the days that moved.
+
+    The warehouse remembers all updates so far, so a further run recomputes only the orders with a newer one.
+    If the mart or the raw tables have changed by other means, it starts again from the raw tables.
+    """
+    warehouse = attach_raw_tables(warehouse or Warehouse.fresh(spark), data_dir, ["fct_daily_revenue"])
+    daily, log = warehouse.table(MARTS, "fct_daily_revenue"), warehouse.table(HISTORY, "daily_revenue_updates")
+    marts.log_updates(log, read_input(spark, data_dir, "order_updates"))
+
+    sources = [warehouse.table(RAW, name) for name in ("raw_orders", "raw_order_items", "raw_payments")]
+    baseline = f"restated from {[(table.locations(), table.size_bytes()) for table in sources]}"
+    headers, items, payments = (read_table(warehouse, name) for name in TABLES["fct_orders"].inputs)
+    published = daily.read() if daily.exists() else None
+    if published is None or not (daily.current().stamp or "").startswith(baseline):
+        rebuilt = fct_daily_revenue(order_revenue(headers, items, payments))
+        daily.replace(rebuilt, TABLES["fct_daily_revenue"].notes, stamp=baseline)
+    before = published or daily.read()
+    marts.restate_daily_revenue(daily, log, sources[0].read(), items, payments, baseline)
+    return marts.moved_days(before, daily.read())
 
 
 def order_status_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -74,7 +99,3 @@ def _starting_from(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTa
     if not table.exists():
         table.replace(rows, TABLES[name].notes)
     return table
-
-
-def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return written(orders.winning_updates(read_input(spark, data_dir, "order_updates")))

@@ -1,47 +1,70 @@
-"""Bringing stored finance marts up to date. Touched rows are recomputed, so repeating a step changes nothing."""
+"""Bringing stored finance marts up to date, delivery by delivery.
 
-from pyspark.sql import DataFrame
+What a delivery adds is first appended to a log, as its next step. The mart then takes in all steps
+beyond the one that its stamp names. So deliveries may come in any order or twice, and a run that
+stopped between the two writes is completed by the next one, whatever that delivers.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.changes.orders import apply_updates, new_headers
-from tillhouse.functions.money import minus, total
-from tillhouse.models.finance import HEADER_COLUMNS, fct_daily_revenue, fct_orders, order_revenue
+from tillhouse.changes.orders import UPDATE_ORDER, apply_updates, new_headers, winning_updates
+from tillhouse.functions.money import average, minus, total
+from tillhouse.models.finance import HEADER_COLUMNS, fct_daily_revenue, fct_orders, order_revenue, refunds
 from tillhouse.models.staging import stg_orders
-from tillhouse.operators.joins import matching, touched_by, unmatched
+from tillhouse.operators.joins import touched_by, unmatched
 from tillhouse.operators.rows import stack
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.scratch import written
 from tillhouse.sources.tables import StoredTable
 
 
+def log_updates(log: MergedTable, updates: DataFrame) -> None:
+    """Log the updates that beat every other of their order so far."""
+    known = log.rows_for(updates, ["order_id"]).drop("step")
+    winners = winning_updates(updates.unionByName(known))
+    _append_step(log, unmatched(winners, known, ["order_id", *UPDATE_ORDER], match_null=True))
+
+
+def log_payments(log: MergedTable, payments: DataFrame) -> None:
+    """Log the orders with a payment row, or a further copy of one, that the log hasn't seen, whatever its time."""
+    seen = payments.dropna(subset="order_id").groupBy("order_id", F.xxhash64(*payments.columns).alias("digest")).count()
+    _append_step(log, unmatched(seen, log.rows_for(seen, ["order_id"]), seen.columns))
+
+
 def refresh_order_facts(
-    facts: StoredTable, winners: DataFrame, new_payments: DataFrame, items: DataFrame, payments: DataFrame
+    facts: MergedTable, update_log: MergedTable, payment_log: MergedTable, items: DataFrame, payments: DataFrame
 ) -> None:
-    """Recompute the stored order facts of the orders that a winning update or a new payment touches.
+    """Recompute the stored order facts of the orders that the logs' new steps touch.
 
-    ``items`` and ``payments`` are the whole staged tables, new payments included.
+    ``items`` and ``payments`` are the whole staged tables, new payments included. Facts that were
+    rebuilt in the meantime take in the whole logs again.
     """
-    only_paid = written(unmatched(new_payments.select("order_id").dropna().distinct(), winners, "order_id"))
+    winners = written(winning_updates(_pending(update_log, facts)))
+    only_paid = written(unmatched(_pending(payment_log, facts).select("order_id").distinct(), winners, "order_id"))
     unchanged_headers = touched_by(facts.read(), only_paid, "order_id").select(*HEADER_COLUMNS)
     headers = written(unchanged_headers.unionByName(stg_orders(new_headers(winners))))
     refreshed = fct_orders(headers, *(touched_by(rows, headers, "order_id") for rows in (items, payments)))
-    facts.merge(refreshed, ["order_id"], removed=winners.where("is_deleted"))
+    facts.merge(refreshed, ["order_id"], winners.where("is_deleted"), _progress(update_log, payment_log))
 
 
 def restate_daily_revenue(
-    daily: StoredTable, winners: DataFrame, raw_orders: DataFrame, items: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """Recompute the stored days that updated orders leave or join, and report the days whose figures moved.
+    daily: StoredTable, log: MergedTable, raw_orders: DataFrame, items: DataFrame, payments: DataFrame, baseline: str
+) -> None:
+    """Add to the stored days what the log's new steps change.
 
-    ``raw_orders`` are the orders before the winning updates. A day left without orders is removed.
+    Only the updated orders are recomputed, as they were and as they are. ``daily`` must have been built
+    from ``raw_orders``, ``items`` and ``payments``, which ``baseline`` names in its stamp. A day left
+    without orders is removed.
     """
-    old_and_new = touched_by(raw_orders, winners, "order_id").unionByName(new_headers(winners))
-    days = written(stg_orders(old_and_new).select("order_date").distinct())
-    headers = written(matching(stg_orders(apply_updates(raw_orders, winners)), days, "order_date", match_null=True))
-    revenue = order_revenue(headers, *(touched_by(rows, headers, "order_id") for rows in (items, payments)))
-
-    before = daily.read()
-    daily.merge(fct_daily_revenue(revenue), ["order_date"], removed=days)
-    return moved_days(before, daily.read())
+    winners = written(winning_updates(_pending(log, daily)))
+    applied = winning_updates(log.rows_for(winners, ["order_id"]).where(F.col("step") <= _last_step(log, daily)))
+    old, new = written(apply_updates(touched_by(raw_orders, winners, "order_id"), applied)), new_headers(winners)
+    amounts = [written(touched_by(rows, winners, "order_id")) for rows in (items, refunds(payments))]
+    lost, gained = (fct_daily_revenue(order_revenue(stg_orders(headers), *amounts)) for headers in (old, new))
+    daily.replace(_adjusted(daily.read(), lost, gained), stamp=f"{baseline}; {_progress(log)}")
 
 
 def moved_days(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -56,3 +79,38 @@ def moved_days(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("orders_before <> orders_after OR net_before <> net_after")
         .withColumn("net_change", minus(F.col("net_after"), F.col("net_before")))
     )
+
+
+def _adjusted(daily: DataFrame, lost: DataFrame, gained: DataFrame) -> DataFrame:
+    """Daily revenue without the days' ``lost`` figures and with their ``gained`` ones."""
+    is_lost = F.col("is_lost").isNotNull()
+
+    def balance(name: str, data_type: str) -> Column:
+        added, removed = total(name, where=~is_lost), total(name, where=is_lost)
+        return (added - removed if data_type == "bigint" else minus(added, removed)).alias(name)
+
+    figures = daily.drop("order_date", "average_order_value").dtypes
+    entries = stack([daily, gained, lost.withColumn("is_lost", F.lit(True))])
+    days = entries.groupBy("order_date").agg(*(balance(*figure) for figure in figures)).where("total_orders > 0")
+    return days.withColumn("average_order_value", average(F.col("total_net_revenue"), F.col("completed_orders")))
+
+
+def _append_step(log: MergedTable, rows: DataFrame) -> None:
+    log.append(rows.withColumn("step", F.lit(log.current().number + 1 if log.exists() else 1)))
+
+
+def _pending(log: MergedTable, mart: StoredTable) -> DataFrame:
+    return log.read().where(F.col("step") > _last_step(log, mart))
+
+
+def _progress(*logs: MergedTable) -> str:
+    return "; ".join(f"{_label(log)} {log.current().number}" for log in logs)
+
+
+def _last_step(log: MergedTable, mart: StoredTable) -> int:
+    found = re.search(rf"\b{_label(log)} (\d+)", mart.current().stamp or "")
+    return int(found[1]) if found else 0
+
+
+def _label(log: MergedTable) -> str:
+    return f"{log.name.partition('.')[2]} up to step"

@@ -13,9 +13,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import newest
 from tillhouse.operators.sequences import with_previous, with_running_totals
 from tillhouse.operators.snapshots import compare_snapshots
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.schemas import RAW_COLUMNS
 from tillhouse.sources.scratch import checkpointed, written
-from tillhouse.sources.tables import StoredTable
 
 UPDATE_ORDER = ("updated_at", "update_id")
 ORDER_COLUMNS = tuple(RAW_COLUMNS["raw_orders"])
@@ -36,7 +36,7 @@ def apply_updates(raw_orders: DataFrame, winners: DataFrame) -> DataFrame:
     return lookup(raw_orders, winners.select("order_id"), "order_id", "left_anti").unionByName(new_headers(winners))
 
 
-def merge_updates(orders: StoredTable, applied: StoredTable, updates: DataFrame) -> DataFrame:
+def merge_updates(orders: MergedTable, applied: MergedTable, updates: DataFrame) -> DataFrame:
     """Merge a delivery of updates into the stored orders, and return the updates that won.
 
     ``applied`` remembers every order's winner so far, so an older update in a later delivery neither

@@ -1,6 +1,7 @@
 """The command line. Every command works on one warehouse, and exits with 1 if the data didn't pass."""
 
 import argparse
+import csv
 import importlib.util
 import inspect
 import logging
@@ -19,7 +20,7 @@ from tillhouse.ingest.loader import RejectedLoad, load_exports, load_json_lines
 from tillhouse.lineage.edges import declared_edges, lineage_closure
 from tillhouse.plans import artifacts
 from tillhouse.plans.build import build, build_domain, open_for_sql
-from tillhouse.plans.export import read_run_metadata
+from tillhouse.plans.export import export_run, read_run_metadata
 from tillhouse.plans.project import DOMAINS, TABLES
 from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
 from tillhouse.plans.run import refresh
@@ -28,6 +29,7 @@ from tillhouse.sources.inputs import read_input
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.warehouse import DEFAULT_PREFIX, META, REPORTS, Warehouse
 
+# Results that a command stores are only previewed.
 ROWS_SHOWN = 50
 
 Command = Callable[[Warehouse, argparse.Namespace], bool]
@@ -74,7 +76,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def _attach(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Use a data folder's Parquet files as the raw tables, without copying them."""
-    attach_raw_tables(warehouse, options.data_dir)
+    attach_raw_tables(warehouse, options.data_dir, replace=True)
     return True
 
 
@@ -116,6 +118,8 @@ def _import_catalog(warehouse: Warehouse, options: argparse.Namespace) -> bool:
         entries = imports.routine_import(catalog, metadata.manifest, metadata.results, options.as_of)
     else:
         entries = imports.full_import(catalog, metadata.manifest, options.as_of)
+    export_run(warehouse)
+    imports.import_exports(warehouse, prune=not options.keep_absent)
     _show(entries.groupBy("action").count())
     return True
 
@@ -124,7 +128,8 @@ def _lineage(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """List what a table is built from, or what is built from it."""
     manifest = warehouse.read(META, artifacts.MODEL_GRAPH)
     start = manifest.where(F.col("name") == options.table).select("node_id")
-    _show(lineage_closure(declared_edges(manifest), start, options.direction).drop("start").orderBy("hops", "node"))
+    related = lineage_closure(declared_edges(manifest), start, options.direction)
+    _deliver(related.drop("start").orderBy("hops", "node"), options.output)
     return True
 
 
@@ -138,9 +143,9 @@ def _job(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Show the result of a Spark SQL query over the warehouse's tables and views."""
+    """Give the result of a Spark SQL query over the warehouse's tables and views."""
     open_for_sql(warehouse)
-    _show(warehouse.spark.sql(options.query))
+    _deliver(warehouse.spark.sql(options.query), options.output)
     return True
 
 
@@ -148,6 +153,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    """Write a whole result to a new Parquet folder, or print it with tabs, one partition at a time."""
+    if output:
+        rows.write.parquet(output)
+        return
+    printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    printer.writerow(rows.columns)
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    printer.writerows(numbered.select(*(F.col(name).cast("string") for name in numbered.columns)).toLocalIterator())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder below which all tables are stored")
@@ -194,5 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(find_jobs()), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("data_dir")
 
-    add("sql", _sql).add_argument("query")
+    sql = add("sql", _sql)
+    sql.add_argument("query")
+    for query in (lineage, sql):
+        query.add_argument("--output", metavar="FOLDER", help="write the result there as Parquet, and print nothing")
     return parser

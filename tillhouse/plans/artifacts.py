@@ -1,5 +1,6 @@
 """The records that a run leaves in the warehouse's meta layer, from which the catalog is fed."""
 
+import inspect
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,6 +8,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.catalog.profile import describe_tables
 from tillhouse.plans.build import SKIPPED, Outcome, read_table, view_query
@@ -51,9 +53,10 @@ def check_freshness(warehouse: Warehouse, moments: Sequence[datetime]) -> Freshn
 
 
 def store_test_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
-    """Store one row per test that a build ran."""
+    """Store one row per test that a build ran. Tables that it neither tested nor skipped keep their results."""
     rows = (test.asDict() for outcome in outcomes for test in outcome.tests)
-    return warehouse.table(META, TEST_RESULTS).replace(small_frame(warehouse.spark, rows, _TEST_RESULTS_SCHEMA))
+    covered = [outcome for outcome in outcomes if outcome.tests or outcome.status == SKIPPED]
+    return _update_records(warehouse, TEST_RESULTS, small_frame(warehouse.spark, rows, _TEST_RESULTS_SCHEMA), covered)
 
 
 def store_model_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -73,7 +76,8 @@ def store_model_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> Da
         }
         for outcome in outcomes
     )
-    return warehouse.table(META, MODEL_RESULTS).replace(small_frame(warehouse.spark, rows, _MODEL_RESULTS_SCHEMA))
+    results = small_frame(warehouse.spark, rows, _MODEL_RESULTS_SCHEMA)
+    return _update_records(warehouse, MODEL_RESULTS, results, outcomes)
 
 
 def store_model_graph(warehouse: Warehouse) -> DataFrame:
@@ -106,6 +110,22 @@ def store_profile(warehouse: Warehouse, names: Sequence[str], outcomes: Sequence
     return warehouse.table(META, TABLE_PROFILE).replace(profile, file_format="json")
 
 
+def _update_records(warehouse: Warehouse, name: str, rows: DataFrame, covered: Sequence[Outcome]) -> DataFrame:
+    """Replace the records of the covered tables, keep those of all others, and return the new ones as stored."""
+    records = warehouse.table(META, name)
+    is_covered = F.col("table_name").isin([outcome.table.name for outcome in covered])
+    if records.exists():
+        rows = records.read().where(~is_covered).unionByName(rows).coalesce(1)
+    return records.replace(rows).where(is_covered)
+
+
+def _definition(warehouse: Warehouse, table: Table) -> str | None:
+    """A staging view's SQL, or the DataFrame code of a mart."""
+    if table.layer == STAGING:
+        return view_query(warehouse, table)
+    return table.compute and inspect.getsource(table.compute)
+
+
 def _node_id(warehouse: Warehouse, table: Table) -> str:
     return f"{'source' if table.layer == RAW else 'model'}.{warehouse.prefix}.{table.name}"
 
@@ -125,7 +145,7 @@ def _table_node(warehouse: Warehouse, table: Table) -> Mapping:
             {"name": name, "description": text, "is_synthetic": name in table.notes.synthetic}
             for name, text in table.notes.columns.items()
         ],
-        "sql_text": view_query(warehouse, table) if table.layer == STAGING else None,
+        "sql_text": _definition(warehouse, table),
         "warn_after_days": table.freshness and table.freshness.warn_after_days,
         "error_after_days": table.freshness and table.freshness.error_after_days,
     }

@@ -60,9 +60,10 @@ def view_query(warehouse: Warehouse, view: Table) -> str:
 
 def publish_view(warehouse: Warehouse, view: Table) -> None:
     """Publish a staging model as a stored view in its namespace, and under its bare name for this session."""
-    namespace, columns = warehouse.namespace(STAGING), read_table(warehouse, view.name).columns
-    namespace.register_view(view.name, view_query(warehouse, view), columns, view.notes)
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {namespace.name}.{view.name}")
+    spark, namespace = warehouse.spark, warehouse.namespace(STAGING)
+    namespace.register_view(view.name, view_query(warehouse, view), read_table(warehouse, view.name).schema, view.notes)
+    if not (warehouse.steps_aside and spark.catalog.tableExists(view.name)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {namespace.name}.{view.name}")
 
 
 def build(
@@ -91,7 +92,7 @@ def build(
         started_at = datetime.now(timezone.utc)
         status = _materialize(warehouse, table, build_id)
         duration_ms = (datetime.now(timezone.utc) - started_at) // timedelta(milliseconds=1)
-        tests = _run_tests(warehouse, table) if table.name in tested else ()
+        tests = _run_tests(warehouse, table, [each.result() for each in inputs]) if table.name in tested else ()
         outcome = Outcome(table, status, tests, frozenset(failed), started_at, duration_ms)
         level = logging.WARNING if outcome.tests_failed else logging.INFO
         logger.log(level, "%s: %s, %d of %d tests failed", table.name, status, outcome.tests_failed, len(tests))
@@ -146,5 +147,11 @@ def _input_versions(warehouse: Warehouse, mart: Table) -> dict[str, int]:
     return {table.name: warehouse.table(table.layer, table.name).current().number for table in stored}
 
 
-def _run_tests(warehouse: Warehouse, table: Table) -> list[Row]:
+def _run_tests(warehouse: Warehouse, table: Table, inputs: Sequence[Outcome]) -> list[Row]:
+    """A staging view keeps every row, so tests on columns that it passes through end as its raw table's did."""
+    if table.layer == STAGING:
+        (source,), columns = inputs, staging.EXPRESSIONS[table.name]
+        is_unchanged = all(columns[rule.column] == rule.column for rule in table.rules)
+        if source.tests and source.table.rules == table.rules and is_unchanged:
+            return [Row(**{**test.asDict(), "table_name": table.name}) for test in source.tests]
     return check_report({table.name: read_table(warehouse, table.name)}, {table.name: table.rules}).collect()

@@ -18,9 +18,9 @@ from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
 from tillhouse.plans.run import run_all
 from tillhouse.quality.audits import totals_reconciliation
 from tillhouse.session import in_parallel
-from tillhouse.sources.inputs import read_input, read_raw_tables
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.schemas import RAW_TABLES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import RAW, Warehouse
 
 RUN_TIME = utc(2026, 1, 4)
 FRESHNESS_CHECK_TIMES = (utc(2026, 1, 3), utc(2026, 1, 6), utc(2026, 1, 12))
@@ -93,9 +93,10 @@ def build_by_domain(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def profile_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the raw tables with their annotations and describe what was stored; one row per column."""
+    """Store the raw tables that the warehouse doesn't hold yet, and describe what it holds; one row per column."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    store_raw_tables(warehouse, read_raw_tables(spark, data_dir))
+    absent = (name for name in RAW_TABLES if not warehouse.table(RAW, name).holds_own_rows())
+    store_raw_tables(warehouse, {name: read_input(spark, data_dir, name) for name in absent})
     return artifacts.store_profile(warehouse, RAW_TABLES)
 
 

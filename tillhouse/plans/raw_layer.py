@@ -12,11 +12,18 @@ from tillhouse.sources.schemas import schema_of
 from tillhouse.sources.warehouse import RAW, Warehouse
 
 
-def attach_raw_tables(warehouse: Warehouse, data_dir: str, needed_by: Iterable[str] = tuple(TABLES)) -> Warehouse:
-    """Use a data folder's files, where they lie, as the raw tables that the named tables rest on."""
+def attach_raw_tables(
+    warehouse: Warehouse, data_dir: str, needed_by: Iterable[str] = tuple(TABLES), *, replace: bool = False
+) -> Warehouse:
+    """Use a data folder's files, where they lie, as the raw tables that the named tables rest on.
+
+    A raw table that was loaded or merged into keeps its rows, unless ``replace`` is set.
+    """
 
     def attach(name: str) -> None:
-        warehouse.table(RAW, name).attach(input_path(data_dir, name), schema_of(name), TABLES[name].notes)
+        table = warehouse.table(RAW, name)
+        if replace or not table.holds_own_rows():
+            table.attach(input_path(data_dir, name), schema_of(name), TABLES[name].notes)
 
     sources = (table.name for table in with_upstream(needed_by) if table.layer == RAW)
     in_parallel(warehouse.spark, (partial(attach, name) for name in sources))

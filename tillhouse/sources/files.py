@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -46,13 +46,23 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self._publish(draft, name)
+
+    def publish_rows_once(self, name: str, rows: DataFrameWriter) -> None:
+        """Create a folder of Parquet files that readers see whole or not at all, unless it exists already."""
+        if not self.has(name):
+            draft = self._child(f"_draft-{uuid.uuid4().hex}")
+            rows.parquet(draft.toString())
+            self._publish(draft, name)
+
+    def _publish(self, draft, name: str) -> None:
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _child(self, name: str):

@@ -5,7 +5,7 @@ Tables are registered as external, so replacing a name never removes a file.
 
 import hashlib
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,6 +18,7 @@ from tillhouse.sources.annotations import Annotations
 TAGS_PROPERTY = "tags"
 SYNTHETIC_PROPERTY = "synthetic_columns"
 DEFINITION_PROPERTY = "definition_digest"
+ONE_OFF_COMMENT = "The names of a one-off run, which any other may take over"
 
 _name_locks: dict[str, threading.Lock] = {}
 
@@ -29,6 +30,7 @@ class Namespace:
     spark: SparkSession
     name: str
     path: str
+    is_one_off: bool = False
 
     def register_table(self, table: str, path: str, file_format: str, schema: StructType, notes: Annotations) -> None:
         """Point a table name at a path; in one step if nothing else about the table changes."""
@@ -44,12 +46,12 @@ class Namespace:
             properties = f"{_properties(notes)}, '{DEFINITION_PROPERTY}' = '{definition}'"
             self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
 
-    def register_view(self, view: str, query: str, columns: Sequence[str], notes: Annotations) -> None:
-        """Define a name as a stored view with the given columns."""
+    def register_view(self, view: str, query: str, schema: StructType, notes: Annotations) -> None:
+        """Define a name as a stored view with the given columns; in one step if it is a view already."""
         name = f"{self.name}.{view}"
         described = ", ".join(
             f"`{column}` COMMENT {quoted(notes.columns[column])}" if column in notes.columns else f"`{column}`"
-            for column in columns
+            for column in schema.names
         )
         with self._claimed(name) as kind:
             if kind == "EXTERNAL":
@@ -58,6 +60,11 @@ class Namespace:
                 f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {quoted(notes.description)}"
                 f" TBLPROPERTIES ({_properties(notes)}) AS {query}"
             )
+            if notes.synthetic:
+                # SQL can give a view's columns a comment, but no other metadata.
+                session = self.spark._jsparkSession
+                flagged = session.parseDataType(notes.annotate(schema).json())
+                session.sharedState().externalCatalog().alterTableDataSchema(self.name.lower(), view.lower(), flagged)
 
     @contextmanager
     def _claimed(self, name: str) -> Iterator[str | None]:
@@ -67,12 +74,20 @@ class Namespace:
             if kind is None:
                 # Dropping a database deletes its folder, so it gets an empty one of its own.
                 location = quoted(f"{self.path}/.database")
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
+                comment = quoted(ONE_OFF_COMMENT if self.is_one_off else "")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT {comment} LOCATION {location}")
             elif kind not in ("EXTERNAL", "VIEW"):
                 raise ValueError(f"{name} is a managed table; replacing it would delete its files")
+            if not self.is_one_off and not is_durable(self.spark, self.name):
+                self.spark.sql(f"COMMENT ON DATABASE {self.name} IS ''")
             yield kind
 
 
+def is_durable(spark: SparkSession, database: str) -> bool:
+    """Whether the database exists and belongs to anything but one-off runs."""
+    return spark.catalog.databaseExists(database) and spark.catalog.getDatabase(database).description != ONE_OFF_COMMENT
+
+
 def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
     """The properties of a table or view."""
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())

@@ -2,32 +2,27 @@
 
 Spark's ``overwrite`` deletes the old files before the new ones exist. Here every write goes to a
 new folder, called a part, and counts only once a small version file names it. Readers see the
-previous version or the next, never a mixture, and no stored file is changed or removed. Appends
-and merges write only the new rows. A table takes one writer at a time.
+previous version or the next, never a mixture, and no stored file is changed or removed. A table
+takes one writer at a time.
 """
 
-import dataclasses
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import touched_by
 from tillhouse.sources.annotations import Annotations
 from tillhouse.sources.files import Folder
 from tillhouse.sources.registry import Namespace
-from tillhouse.sources.versions import REMOVED, WRITTEN_IN, Version
-
-MAX_PARTS = 16
+from tillhouse.sources.versions import Version
 
 # Spark's default JSON time format stops at milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 class StoredTable:
-    """A table in a folder of its own, which Spark's catalog knows as ``name``."""
+    """A table that is always replaced whole. Spark's catalog knows it as the external table ``name``."""
 
     def __init__(self, namespace: Namespace, table: str):
         self.spark = namespace.spark
@@ -56,6 +51,10 @@ class StoredTable:
         """Whether any write has completed."""
         return self.version() is not None
 
+    def holds_own_rows(self) -> bool:
+        """Whether any rows were written here, which attaching other files would hide."""
+        return self.exists() and any(location.startswith(f"{self.path}/") for location in self.locations())
+
     def has_stamp(self, stamp: str) -> bool:
         """Whether the current version was written by the build or micro-batch with this stamp."""
         version = self.version()
@@ -78,10 +77,6 @@ class StoredTable:
         """The current rows. Later writes don't change the returned DataFrame."""
         return self._open(self.current())
 
-    def rows_for(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in a batch; before the first write, an empty copy of the batch."""
-        return touched_by(self.read(), batch, key, match_null=True) if self.exists() else batch.limit(0)
-
     def replace(
         self, rows: DataFrame, notes: Annotations | None = None, file_format: str = "parquet", stamp: str | None = None
     ) -> DataFrame:
@@ -98,32 +93,6 @@ class StoredTable:
         number = previous.number + 1 if previous else 1
         self._commit(Version(number, notes.annotate(schema), "parquet", notes, [Folder(self.spark, path).path]))
 
-    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
-        """Add rows, creating the table if need be."""
-        self.merge(rows, (), stamp=stamp)
-
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None, stamp: str | None = None
-    ) -> None:
-        """Drop the stored rows of every key in ``rows`` or ``removed``, and add ``rows``.
-
-        A key may have several rows, and null is a key like any other. The table is created if need be.
-        """
-        previous = self.version()
-        if previous is None:
-            self.replace(rows, stamp=stamp)
-            return
-        self._check_increment(previous, rows, key)
-        number = previous.number + 1
-        if key:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-            if removed is not None:
-                rows = rows.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
-            rows = rows.withColumn(WRITTEN_IN, F.lit(number).cast("long"))
-        parts = [*previous.parts, self.write_part(rows, previous.file_format)]
-        version = dataclasses.replace(previous, number=number, parts=parts, key=key, stamp=stamp)
-        self._commit(self._compacted(version) if len(parts) > MAX_PARTS else version)
-
     def write_part(self, rows: DataFrame, file_format: str = "parquet") -> str:
         """The first half of every write: put rows in a new folder, which no reader sees yet."""
         part = f"rows-{uuid.uuid4().hex}"
@@ -131,27 +100,6 @@ class StoredTable:
         rows.write.format(file_format).options(**options).save(self._location(part))
         return part
 
-    def _check_increment(self, previous: Version, rows: DataFrame, key: Sequence[str]) -> None:
-        stored = {field.name: field.dataType.simpleString() for field in previous.schema}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.name} has the columns {stored}, not {dict(rows.dtypes)}")
-        if len(previous.parts) > 1 and list(previous.key) != list(key):
-            raise ValueError(f"{self.name} was last changed by the key {list(previous.key)}, not {list(key)}")
-
-    def _compacted(self, version: Version) -> Version:
-        """Fold the newest parts into one. A large old part is rewritten only once they rival its size."""
-        sizes = [self._size_of(part) for part in version.parts]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        if start == 0:
-            folded = self._rows(version)
-        else:
-            increments = self._scan(version.parts[start:], version.file_format, version.increment_schema())
-            folded = self.spark.sql(version.folded_increments_sql(), increments=increments)
-        parts = [*version.parts[:start], self.write_part(folded, version.file_format)]
-        return dataclasses.replace(version, parts=parts)
-
     def _commit(self, version: Version) -> DataFrame:
         rows = self._rows(version)
         self._folder.publish_text(_version_file(version.number), version.to_json())
@@ -170,21 +118,12 @@ class StoredTable:
         return rows
 
     def _rows(self, version: Version) -> DataFrame:
-        base = self._scan(version.parts[:1], version.file_format, version.schema)
-        if len(version.parts) == 1:
-            return base
-        increments = self._scan(version.parts[1:], version.file_format, version.increment_schema())
-        return self.spark.sql(version.rows_sql(), base=base, increments=increments)
+        (part,) = version.parts
+        return self._scan([part], version.file_format, version.schema)
 
     def _register(self, version: Version) -> None:
-        """A single part is a table in the catalog, and several are a view."""
-        base, increments, file_format = self._location(version.parts[0]), version.parts[1:], version.file_format
-        if increments:
-            pattern = f"{self.path}/{{{','.join(increments)}}}"
-            query = version.rows_sql().format(base=f"{file_format}.`{base}`", increments=f"{file_format}.`{pattern}`")
-            self._namespace.register_view(self._table, query, version.schema.names, version.notes)
-        else:
-            self._namespace.register_table(self._table, base, file_format, version.schema, version.notes)
+        location = self._location(*version.parts)
+        self._namespace.register_table(self._table, location, version.file_format, version.schema, version.notes)
 
     def _scan(self, parts: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
         return self.spark.read.format(file_format).schema(schema).load([self._location(part) for part in parts])

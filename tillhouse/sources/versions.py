@@ -48,6 +48,8 @@ class Version:
     def rows_sql(self) -> str:
         """The table's rows, given its first part as ``{base}`` and the later ones as ``{increments}``."""
         columns = _names(self.schema.names)
+        if len(self.parts) == 1:
+            return f"SELECT {columns} FROM {{base}}"
         if not self.key:
             return f"SELECT {columns} FROM {{base}} UNION ALL SELECT {columns} FROM {{increments}}"
         changed_keys = f"SELECT DISTINCT {_names(self.key)} FROM {{increments}}"

@@ -6,7 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder
-from tillhouse.sources.registry import Namespace
+from tillhouse.sources.merged_tables import MergedTable
+from tillhouse.sources.registry import Namespace, is_durable
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import StoredTable
 
@@ -25,42 +26,52 @@ LEARNING = "learning"
 REPORTS = "reports"
 LAYERS = (RAW, STAGING, MARTS, QUARANTINE, HISTORY, META, EXPORT, CATALOG, LIVE, LEARNING, REPORTS)
 
+# What streams, imports and change feeds merge into. Every other table is only ever replaced whole.
+MERGED_LAYERS = (HISTORY, CATALOG, LIVE)
+MERGED_TABLES = ((RAW, "raw_orders"), (MARTS, "fct_orders"))
+
 
 class Warehouse:
     """Tables stored below ``root``, in one catalog namespace ``<prefix>_<layer>`` per layer.
 
     Storage is the source of truth: a new session that opens the same root finds every table again.
+    A one-off warehouse never takes over the names of a durable one. If the prefix is in use, it
+    ``steps_aside`` into the namespaces ``<prefix>_one_off_<layer>``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, *, is_one_off: bool = False):
         self.spark = spark
         self.root = Folder(spark, root).path
         self.prefix = _identifier(prefix)
+        self.is_one_off = is_one_off
+        self.steps_aside = is_one_off and any(is_durable(spark, f"{prefix}_{layer}") for layer in LAYERS)
         self._tables: dict[str, StoredTable] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = DEFAULT_PREFIX) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a one-off run."""
-        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}", prefix)
+        return cls(spark, f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}", prefix, is_one_off=True)
 
     def with_prefix(self, prefix: str) -> "Warehouse":
         """Another set of namespaces below the same root."""
-        return Warehouse(self.spark, self.root, prefix)
+        return Warehouse(self.spark, self.root, prefix, is_one_off=self.is_one_off)
 
     def namespace(self, layer: str | None = None) -> Namespace:
         """The namespace ``<prefix>_<trimmed layer>``; that of staging if no layer is given."""
-        name = f"{self.prefix}_{_identifier((layer or '').strip() or STAGING)}"
-        return Namespace(self.spark, name, f"{self.root}/{name}")
+        layer = _identifier((layer or "").strip() or STAGING)
+        name = f"{self.prefix}_one_off_{layer}" if self.steps_aside else f"{self.prefix}_{layer}"
+        return Namespace(self.spark, name, f"{self.root}/{self.prefix}_{layer}", self.is_one_off)
 
     def relation_name(self, layer: str | None, name: str) -> str:
         """The name by which SQL knows a table."""
         return f"{self.namespace(layer).name}.{_identifier(name)}"
 
-    def table(self, layer: str | None, name: str) -> StoredTable:
+    def table(self, layer: str | None, name: str) -> StoredTable | MergedTable:
         """The stored table of this name, whether or not it has been written yet."""
         relation = self.relation_name(layer, name)
         if relation not in self._tables:
-            self._tables.setdefault(relation, StoredTable(self.namespace(layer), name))
+            kind = MergedTable if layer in MERGED_LAYERS or (layer, name) in MERGED_TABLES else StoredTable
+            self._tables.setdefault(relation, kind(self.namespace(layer), name))
         return self._tables[relation]
 
     def stored_tables(self) -> list[StoredTable]:

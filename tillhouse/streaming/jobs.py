@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.staging import read_staged
 from tillhouse.sources.inputs import stream_input
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.warehouse import LIVE, Warehouse
-from tillhouse.streaming import marts, monitoring, payments
+from tillhouse.streaming import marts, monitoring, payments, statuses
+from tillhouse.streaming.runner import work_off
 
 WATCHED_FEEDS = {"raw_orders": "order_timestamp", "raw_payments": "payment_timestamp"}
 
@@ -64,9 +65,8 @@ def stream_product_sales(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The number of orders per day and status from the out-of-order change feed."""
-    table, states = _tables(spark, warehouse, "order_status_counts", "order_states")
-    updates = stream_input(spark, data_dir, "order_updates")
-    return _drain(monitoring.count_order_statuses(updates, table, states), table)
+    (table,) = _tables(spark, warehouse, "order_status_counts")
+    return _drain(statuses.count_order_statuses(stream_input(spark, data_dir, "order_updates"), table), table)
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -83,14 +83,12 @@ def stream_lineage_edges(spark: SparkSession, data_dir: str, warehouse: Warehous
     return _drain(monitoring.capture_lineage(events, table), table).drop("last_event_id")
 
 
-def _tables(spark: SparkSession, warehouse: Warehouse | None, *names: str) -> list[StoredTable]:
+def _tables(spark: SparkSession, warehouse: Warehouse | None, *names: str) -> list[MergedTable]:
     warehouse = warehouse or Warehouse.fresh(spark)
     return [warehouse.table(LIVE, name) for name in names]
 
 
-def _drain(query: StreamingQuery, table: StoredTable) -> DataFrame:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def _drain(queries: StreamingQuery | list[StreamingQuery], table: MergedTable) -> DataFrame:
+    for query in queries if isinstance(queries, list) else [queries]:
+        work_off(query)
     return table.read()

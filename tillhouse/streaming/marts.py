@@ -11,16 +11,16 @@ from tillhouse.models.operations import SALES_COLUMNS, header_counts, product_sa
 from tillhouse.models.staging import is_realised, stg_order_items, stg_orders, stg_payments
 from tillhouse.operators.joins import lookup, touched_by
 from tillhouse.operators.rows import stack
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.scratch import written_briefly
-from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming.runner import accumulate, staged, start
+from tillhouse.streaming.runner import accumulate, keep_totals, start
 
 DAILY_COLUMNS = ("total_orders", "completed_orders", "total_gross_revenue", "total_net_revenue")
 
 
 def keep_customer_tiers(
-    raw_orders: DataFrame, items: DataFrame, payments: DataFrame, table: StoredTable, every: str | None = None
-) -> StreamingQuery:
+    raw_orders: DataFrame, items: DataFrame, payments: DataFrame, table: MergedTable, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep each buyer's orders, net spend and tier from a stream of orders and fixed, staged lines and payments."""
     spend = F.sum("lifetime_net_spend")
     lifetime = {
@@ -30,39 +30,38 @@ def keep_customer_tiers(
         "customer_tier": buyer_tier(spend),
     }
 
-    def write(orders: DataFrame, stamp: str) -> None:
+    def increments_of(orders: DataFrame) -> DataFrame:
         revenue = order_revenue(orders, *(touched_by(rows, orders, "order_id") for rows in (items, payments)))
-        increments = revenue.selectExpr(
+        return revenue.selectExpr(
             "customer_id",
             "1L AS lifetime_orders_count",
             "net_order_revenue AS lifetime_net_spend",
             "order_date AS most_recent_order_date",
         )
-        accumulate(table, increments, ["customer_id"], lifetime, stamp)
 
     orders = stg_orders(raw_orders).where(F.col("customer_id").isNotNull())
-    return start(orders, table, staged(table.spark, write), every=every)
+    return keep_totals(orders, increments_of, table, ["customer_id"], lifetime, every=every)
 
 
 def keep_product_sales(
-    raw_items: DataFrame, orders: DataFrame, table: StoredTable, every: str | None = None
-) -> StreamingQuery:
+    raw_items: DataFrame, orders: DataFrame, table: MergedTable, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep each product's units, returns and sales from a stream of lines and fixed, staged orders."""
 
-    def write(items: DataFrame, stamp: str) -> None:
-        increments = product_sales(items, header_counts(touched_by(orders, items, "order_id")))
-        accumulate(table, increments, ["product_id"], {name: F.sum(name) for name in SALES_COLUMNS}, stamp)
+    def increments_of(items: DataFrame) -> DataFrame:
+        return product_sales(items, header_counts(touched_by(orders, items, "order_id")))
 
     items = stg_order_items(raw_items).select("order_id", "product_id", "quantity", "line_total")
-    return start(items, table, staged(table.spark, write), every=every)
+    sums = {name: F.sum(name) for name in SALES_COLUMNS}
+    return keep_totals(items, increments_of, table, ["product_id"], sums, every=every)
 
 
 def keep_daily_revenue(
     raw_orders: DataFrame,
     raw_items: DataFrame,
     raw_payments: DataFrame,
-    table: StoredTable,
-    ledger: StoredTable,
+    table: MergedTable,
+    ledger: MergedTable,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep orders and revenue per day while headers, lines and refunds arrive in any order.

@@ -1,4 +1,4 @@
-"""Streams that watch the shop and its warehouse: order statuses, silent feeds and lineage."""
+"""Streams that watch the shop and its warehouse: silent feeds and lineage."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -7,47 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.changes.orders import UPDATE_ORDER, staged_updates, winning_updates
 from tillhouse.functions.dates import MICROSECOND, microseconds_between, time_slot
 from tillhouse.lineage.edges import sightings
-from tillhouse.operators.joins import unmatched
 from tillhouse.operators.rows import labelled, stack
-from tillhouse.sources.scratch import written_briefly
-from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming.runner import accumulate, first_deliveries, staged, start
+from tillhouse.sources.merged_tables import MergedTable
+from tillhouse.streaming.runner import first_deliveries, keep_totals, start
 
 LONGEST_SILENCE = timedelta(hours=6)
 
 
-def count_order_statuses(
-    updates: DataFrame, table: StoredTable, states: StoredTable, every: str | None = None
-) -> StreamingQuery:
-    """Keep the number of orders per day and status, and each order's winning update in ``states``.
-
-    A group's last update time can't be undone by subtraction, so the groups that changed orders
-    leave or join are counted again from the states; one left empty is removed.
-    """
-    group = ["order_date", "order_status"]
-
-    def write(changed: DataFrame, stamp: str) -> None:
-        if not table.has_stamp(stamp):
-            moves = changed.unionByName(states.rows_for(changed, ["order_id"]))
-            with written_briefly(table.spark, moves) as touched:
-                members = unmatched(states.rows_for(touched, group), changed, "order_id").unionByName(changed)
-                counts = (
-                    members.where(~F.col("is_deleted"))
-                    .groupBy(*group)
-                    .agg(F.count("*").alias("order_count"), F.max("updated_at").alias("last_updated_at"))
-                )
-                table.merge(counts, group, removed=touched.select(*group).distinct(), stamp=stamp)
-        states.merge(changed, ["order_id"], stamp=stamp)
-
-    latest = winning_updates(staged_updates(updates).select("order_id", *group, "is_deleted", *UPDATE_ORDER))
-    return start(latest, states, staged(table.spark, write), "update", every)
-
-
 def watch_feed_gaps(
-    feeds: Mapping[str, DataFrame], table: StoredTable, silence: timedelta = LONGEST_SILENCE, every: str | None = None
+    feeds: Mapping[str, DataFrame], table: MergedTable, silence: timedelta = LONGEST_SILENCE, every: str | None = None
 ) -> StreamingQuery:
     """Keep the spells longer than ``silence`` between neighbouring times of each named one-column stream.
 
@@ -71,7 +41,7 @@ def watch_feed_gaps(
     return start(slots, table, write, "complete", every)
 
 
-def capture_lineage(events: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def capture_lineage(events: DataFrame, table: MergedTable, every: str | None = None) -> list[StreamingQuery]:
     """Keep each edge's number of events, its first and last sighting, and the last event and its run."""
     last = F.struct("last_seen", "last_event_id")
     aggregates = {
@@ -82,8 +52,8 @@ def capture_lineage(events: DataFrame, table: StoredTable, every: str | None = N
         "last_event_id": F.max_by("last_event_id", last),
     }
 
-    def write(new_events: DataFrame, stamp: str) -> None:
-        increments = sightings(new_events).selectExpr(
+    def increments_of(new_events: DataFrame) -> DataFrame:
+        return sightings(new_events).selectExpr(
             "source_relation",
             "target_relation",
             "1L AS event_count",
@@ -92,6 +62,6 @@ def capture_lineage(events: DataFrame, table: StoredTable, every: str | None = N
             "run_id AS last_run_id",
             "event_id AS last_event_id",
         )
-        accumulate(table, increments, ["source_relation", "target_relation"], aggregates, stamp)
 
-    return start(first_deliveries(events), table, write, "update", every)
+    edge = ["source_relation", "target_relation"]
+    return keep_totals(first_deliveries(events), increments_of, table, edge, aggregates, "update", every)

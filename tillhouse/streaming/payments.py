@@ -11,9 +11,9 @@ from tillhouse.ingest.records import bad_records, parse_records
 from tillhouse.models.staging import is_realised, stg_orders, stg_payments
 from tillhouse.operators.joins import unmatched
 from tillhouse.operators.rows import newest, stack
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.schemas import RAW_COLUMNS
 from tillhouse.sources.scratch import written_briefly
-from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.runner import first_deliveries, staged, start
 
 # How long before and after its order a payment counts as prompt.
@@ -22,7 +22,7 @@ LATEST_PAYMENT = timedelta(hours=24)
 
 
 def load_payments(
-    records: DataFrame, table: StoredTable, quarantine: StoredTable, every: str | None = None
+    records: DataFrame, table: MergedTable, quarantine: MergedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep each payment's newest good export record in ``table``, and each bad record once in ``quarantine``."""
     key, order = ["payment_id"], ["load_id", "record_id"]
@@ -38,12 +38,12 @@ def load_payments(
     return start(slim, table, staged(table.spark, write), every=every)
 
 
-def deduplicate_payments(raw_payments: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def deduplicate_payments(raw_payments: DataFrame, table: MergedTable, every: str | None = None) -> StreamingQuery:
     """Append each distinct cleaned payment row once, however far apart its copies arrive."""
     return start(first_deliveries(stg_payments(raw_payments)), table, table.append, "update", every)
 
 
-def watch_failures(raw_payments: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def watch_failures(raw_payments: DataFrame, table: MergedTable, every: str | None = None) -> StreamingQuery:
     """Keep the failure rate per method for each hour, starting every half hour, that had a failed attempt.
 
     A window's failures only ever grow, so late rows add or correct windows but never retract one.
@@ -65,7 +65,7 @@ def watch_failures(raw_payments: DataFrame, table: StoredTable, every: str | Non
 
 
 def match_payments(
-    raw_orders: DataFrame, raw_payments: DataFrame, table: StoredTable, seen: StoredTable, every: str | None = None
+    raw_orders: DataFrame, raw_payments: DataFrame, table: MergedTable, seen: MergedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep every realised order row paired with its prompt successful payments, or alone if it has none.
 
@@ -91,7 +91,7 @@ def match_payments(
     return start(stack([orders, payments]), seen, staged(table.spark, write), every=every)
 
 
-def _open_to_change(arrived: DataFrame, seen: StoredTable) -> tuple[DataFrame, DataFrame]:
+def _open_to_change(arrived: DataFrame, seen: MergedTable) -> tuple[DataFrame, DataFrame]:
     """The headers whose matches a micro-batch can change, and the payments that can match them.
 
     Both lie no more than a day or so before the batch's oldest row, so older files of ``seen`` are skipped.

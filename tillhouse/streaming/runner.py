@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import apply_defaults
+from tillhouse.sources.files import Folder
+from tillhouse.sources.inputs import small_frame
+from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.scratch import written_briefly
-from tillhouse.sources.tables import StoredTable
 
 # Used unless the session sets them itself. State that never expires doesn't belong on the heap.
 STATE_SETTINGS = {
@@ -26,7 +28,7 @@ _starting = threading.Lock()
 
 
 def start(
-    stream: DataFrame, table: StoredTable, write: BatchWriter, mode: str = "append", every: str | None = None
+    stream: DataFrame, table: MergedTable, write: BatchWriter, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch and its stamp to ``write``, whose last step must write ``table`` with that stamp.
 
@@ -43,10 +45,63 @@ def start(
         else:
             write(batch, stamp)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/progress")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(stream.sparkSession):
-        return writer.foreachBatch(write_once).start()
+    return _launch(stream, f"{table.path}/progress", write_once, mode, every)
+
+
+def relay(
+    stream: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    table: MergedTable,
+    mode: str = "append",
+    every: str | None = None,
+) -> tuple[StreamingQuery, DataFrame]:
+    """Condense each micro-batch with a batch query, and follow the results as a second stream.
+
+    A stateful stream can't split the hot keys of a join, nor aggregate twice in update mode. So the
+    first stream does that work, and hands its results on through files in the table's folder. Without
+    ``every``, it has ended by the time this returns.
+    """
+    spark, folder = table.spark, Folder(table.spark, f"{table.path}/relay")
+    schema = condense(small_frame(spark, [], stream.schema)).schema
+
+    def hand_on(batch: DataFrame, batch_id: int) -> None:
+        with written_briefly(spark, batch) as copy:
+            folder.publish_rows_once(f"batch-{batch_id}", condense(copy).write)
+
+    query = _launch(stream, f"{table.path}/relay-progress", hand_on, mode, every)
+    if not every:
+        work_off(query)
+    return query, spark.readStream.schema(schema).parquet(f"{folder.path}/batch-*")
+
+
+def keep_totals(
+    stream: DataFrame,
+    increments_of: Callable[[DataFrame], DataFrame],
+    table: MergedTable,
+    key: Sequence[str],
+    aggregates: Mapping[str, Column],
+    mode: str = "append",
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Like ``accumulate`` for each micro-batch's increments, where the table has very many keys.
+
+    The totals live in Spark's state store, and only those that change are written. So a micro-batch
+    reads none of the table. Returns the two streams of the ``relay``.
+    """
+    first, increments = relay(stream, lambda batch: _fold(increments_of(batch), key, aggregates), table, mode, every)
+
+    def write(changed: DataFrame, stamp: str) -> None:
+        table.merge(changed, key, stamp=stamp)
+
+    return [first, start(_fold(increments, key, aggregates), table, write, "update", every)]
+
+
+def work_off(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and stop it if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def staged(spark: SparkSession, write: BatchWriter) -> BatchWriter:
@@ -64,22 +119,18 @@ def staged(spark: SparkSession, write: BatchWriter) -> BatchWriter:
 
 
 def accumulate(
-    table: StoredTable, increments: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], stamp: str
+    table: MergedTable, increments: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], stamp: str
 ) -> None:
-    """Fold rows into the table's one row per key, writing only the keys that they touch.
+    """Fold rows into a small table's one row per key, writing only the keys that they touch.
 
     ``aggregates`` gives each other column of the table. They are applied first to the increments and
     then to that result together with the stored rows, so they must work on both, as sums and extremes do.
     """
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-
     if not table.exists():
-        table.replace(fold(increments), stamp=stamp)
+        table.replace(_fold(increments, key, aggregates), stamp=stamp)
         return
-    with written_briefly(table.spark, fold(increments)) as new:
-        table.merge(fold(new.unionByName(table.rows_for(new, key))), key, stamp=stamp)
+    with written_briefly(table.spark, _fold(increments, key, aggregates)) as new:
+        table.merge(_fold(new.unionByName(table.rows_for(new, key)), key, aggregates), key, stamp=stamp)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -93,6 +144,19 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return arrivals.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
+def _fold(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+
+
+def _launch(
+    stream: DataFrame, progress: str, process: Callable[[DataFrame, int], None], mode: str, every: str | None
+) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_settings(stream.sparkSession):
+        return writer.foreachBatch(process).start()
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings just while a query starts, which is when it copies the session's."""
