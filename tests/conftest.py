@@ -1,17 +1,23 @@
 """One Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import small_shop, untidy_shop
-from tests.support import SPREAD_OUT, with_settings, write_tables
+from tests.support import SPREAD_OUT, rows_of, with_settings, write_tables
 from tillhouse import Warehouse, build_session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data, such as {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, so that any dependence on it shows."""
@@ -50,12 +56,12 @@ def spread_out(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +77,9 @@ def untidy_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run_on(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Run a job on the tables given by name, with all others empty, and return its sorted rows."""
+    return lambda job, **tables: rows_of(job(spark, write_tables(tmp_path / "data", tables)))
