@@ -51,12 +51,13 @@ def link_embeddings(
     groups = connected_components(found.where("node <> root").selectExpr("node AS src", "root AS dst").distinct())
     nodes = lookup(distinct.select("node", "copies", "least_id", digest.alias("digest")), groups, "node")
     nodes = lookup(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    nodes = stored(nodes.selectExpr("digest", "least_id", "group_id", "copies - 1 + coalesce(links, 0) AS links"))
-    names = nodes.groupBy("group_id").agg(F.min("least_id").alias("group_name"))
+    totals = "coalesce(group_id, node) AS root", "copies - 1 + coalesce(links, 0) AS links"
+    nodes = stored(nodes.selectExpr("digest", "least_id", *totals))
+    names = nodes.groupBy("root").agg(F.min("least_id").alias("name"))
 
     rows = embeddings.select("vec_id", F.when(is_usable, digest).alias("digest"))
-    linked = lookup(rows, lookup(nodes, names, "group_id"), "digest").selectExpr(
-        "vec_id", "coalesce(links, 0) AS n_links", "bigint(coalesce(group_name, least_id, vec_id)) AS component_id"
+    linked = lookup(rows, lookup(nodes, names, "root"), "digest").selectExpr(
+        "vec_id", "coalesce(links, 0) AS n_links", "bigint(coalesce(name, vec_id)) AS component_id"
     )
     return linked.withColumn("kept", F.expr("vec_id <=> component_id"))
 
