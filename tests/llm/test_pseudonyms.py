@@ -72,6 +72,7 @@ def test_equal_values_stay_equal_however_they_are_written():
 def test_neighbouring_values_are_all_found_and_look_alikes_left_alone():
     assert [kind for kind, *_ in replace_values(" ".join(VALUES), Feistel(KEY))[1]] == list(VALUES.values())
     assert replaced(" ".join(VALUES)) == " ".join(map(replaced, VALUES))
+    assert replaced("202-555-0143x12") == replaced("202-555-0143") + "x12"
     assert replace_values(LOOK_ALIKES, Feistel(KEY)) == (LOOK_ALIKES, [])
 
 

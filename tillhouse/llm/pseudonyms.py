@@ -177,8 +177,8 @@ def _scrambled(symbols: str, cipher: Feistel, tweak: str) -> str:
 
 
 def _alone(pattern: str) -> re.Pattern:
-    """The pattern, where it is not part of a longer word or of a longer dotted or dashed number."""
-    return re.compile(rf"(?<![A-Za-z0-9])(?<!\d[.-])(?:{pattern})(?![A-Za-z0-9]|[.-]\d)", re.ASCII)
+    """The pattern, where it doesn't begin within a word and is no part of a longer dotted or dashed number."""
+    return re.compile(rf"(?<![A-Za-z0-9])(?<!\d[.-])(?:{pattern})(?![.-]?\d)", re.ASCII)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
@@ -189,14 +189,14 @@ _social_security = _digits_obeying(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}",
 # Kind, pattern and replacement, in order of precedence. A date with slashes is read month first if it can be.
 FORMATS = (
     ("email", re.compile(r"(?<![\w%+-])[\w.%+-]{1,64}+@[\w-]++(?:\.[\w-]++)+"), _email),
-    ("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)"), _iban),
+    ("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)\b"), _iban),
     ("card", _alone(r"(?<!\+)[2-6]\d{12,18}"), _card),
     ("card", _alone(r"(?<!\+)[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     ("ssn", _alone(r"(?P<number>\d{3}-\d\d-\d{4})"), _social_security),
     ("phone", _alone(r"\+1(?P<number>\d{10})"), _north_american),
     ("phone", _alone(r"(?:\+?1[ .-]?)?(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})"), _north_american),
     ("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    ("date", _alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}(?:T\d\d)?"), _date),
+    ("date", _alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}"), _date),
     ("date", _alone(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     ("date", _alone(rf"{_DAY}([./-]){_MONTH}\2{_YEAR}"), _date),
     ("date", _alone(rf"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
