@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored, stored_with_numbers, unwrapped, wrapped
-from tillhouse.llm.prefix_index import candidate_pairs, shared_entries
+from tillhouse.llm.prefix_index import candidate_pairs, of_promising_sets, shared_entries
 from tillhouse.llm.set_families import family_links, form_families, propose_leaders
 from tillhouse.llm.shingles import Similarity, set_profiles, shingles_of
 from tillhouse.operators.graph import connected_components
@@ -58,7 +58,8 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int)
     firsts = profiles.where("size > 0").groupBy("fingerprint").agg(F.min("row").alias("set"))
     rows = stored(lookup(profiles.drop("prefix"), firsts, "fingerprint").drop("fingerprint"))
     originals = rows.where("set = row").select("set", "key")
-    entries = stored(lookup(shared_entries(profiles.withColumnRenamed("row", "set")), originals, "set", "left_semi"))
+    entries = shared_entries(profiles.withColumnRenamed("row", "set")).join(originals, "set", "left_semi")
+    entries = stored(of_promising_sets(entries, similarity))
 
     # Whole sets are larger than their texts, so they are built only for the documents that need them.
     wanted = propose_leaders(entries).join(originals, "set")

@@ -31,6 +31,12 @@ def shared_entries(profiles: DataFrame) -> DataFrame:
     return counted.where("sets > 1").drop("sets").unionByName(entries.where(~is_rare))
 
 
+def of_promising_sets(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries of the sets that have enough shared ones for a link. Most long texts share a phrase by chance."""
+    counted = entries.withColumn("tokens", F.count("*").over(Window.partitionBy("set")))
+    return counted.where(F.col("tokens") >= similarity.least_shared_tokens(F.col("size"))).drop("tokens")
+
+
 def candidate_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``left`` < ``right`` of each ``family`` whose entries leave room for a link between their sets.
 

@@ -21,6 +21,8 @@ from tillhouse.llm.arrays import Words, list_array, sorted_distinct, text_slices
 # A prefix token is a shingle's frequency level above 59 bits of its hash, so tokens sort rare first.
 LEVEL_SHIFT = 59
 FIRST_COMMON_TOKEN = 1 << LEVEL_SHIFT
+# A prefix gets a spare token for each this many shingles, and similar sets then share one more token of it.
+SHINGLES_PER_SPARE = 32
 
 _COUNTERS_PER_ROW = 1 << 12
 
@@ -43,6 +45,14 @@ class Similarity:
         """The size of the smallest set that can be similar to one of ``size``."""
         return -(-size * self.shared // self.total)
 
+    def prefix_length(self, size: int) -> int:
+        """One more than the elements that a similar set can lack, and the spare ones."""
+        return size - self.least_size(size) + 1 + size // SHINGLES_PER_SPARE
+
+    def least_shared_tokens(self, size: Column) -> Column:
+        """How many prefix tokens a set shares with even the smallest similar one."""
+        return 1 + F.floor(size * self.shared / (self.total * SHINGLES_PER_SPARE))
+
     def least_overlap(self, sizes):
         """How many elements two similar sets share at least, if their sizes add up to ``sizes``."""
         return -(-sizes * self.shared // (self.total + self.shared))
@@ -82,7 +92,7 @@ def set_profiles(rows: DataFrame, width: int, similarity: Similarity, counters:
                 tokens = np.sort(level << LEVEL_SHIFT | hashes >> (64 - LEVEL_SHIFT))
                 sizes.append(len(hashes))
                 digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                prefixes.append(tokens[: len(hashes) - similarity.least_size(len(hashes)) + 1].astype(np.int64))
+                prefixes.append(tokens[: similarity.prefix_length(len(hashes))].astype(np.int64))
             others = {name: batch[name] for name in batch.schema.names if name != "text"}
             yield pa.record_batch({**others, "size": sizes, "fingerprint": digests, "prefix": list_array(prefixes)})
 
