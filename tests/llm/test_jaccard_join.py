@@ -7,10 +7,12 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, components, documents, edited, least, prose, rows_for, words_of
-from tests.support import in_order, rows_of, with_settings
-from tillhouse.llm import prefix_index, set_families
+from tests.support import assert_same_table, in_order, rows_of, run_sql, with_settings
+from tillhouse.crosscheck import duckdb_sql
+from tillhouse.llm import prefix_index, queries, set_families
 from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.shingles import Similarity, shingle_sets
 
@@ -59,6 +61,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent):
     assert rows_of(found.where("kept").select("doc_id", "component_id")) == one_each
 
 
+def test_the_job_matches_its_sql(spark, larger_sample_dir):
+    expected = run_sql(larger_sample_dir, duckdb_sql("near_duplicates"))
+    assert_same_table(queries.near_duplicates(spark, larger_sample_dir), expected)
+
+
+def test_prefixes_share_enough_tokens_even_if_all_differences_come_first(spark):
+    needed = dict(spark.range(1, 700).select("id", FOUR_FIFTHS.least_shared_tokens(F.col("id"))).collect())
+    for sizes in product(needed, repeat=2):
+        if (overlap := FOUR_FIFTHS.least_overlap(sum(sizes))) <= min(sizes):
+            shared = min(overlap, *(FOUR_FIFTHS.prefix_length(size) - (size - overlap) for size in sizes))
+            assert shared >= needed[max(sizes)]
+
+
 def test_hashed_shingles_overlap_as_the_words_do():
     draw, pieces = random.Random(4), ["a", "A", "\0", "é", "abcdefgh", " ", " ", "\n", "\x1f", "\xa0"]
     texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(400))]
