@@ -42,7 +42,7 @@ def test_pairs_at_the_limit_share_a_filter_and_unrelated_ones_seldom(dimensions,
 def test_links_and_components_equal_brute_force(spark, spread_out):
     random = np.random.default_rng(3)
     loose = unit_rows(random.standard_normal((200, 32)))
-    crowd = at_cosine(np.repeat(loose[:1], 150, axis=0), 0.96, random)
+    crowd = np.vstack([at_cosine(np.repeat(loose[:1], 60, axis=0), cosine, random) for cosine in (0.96, 0.985, 0.999)])
     chain = [loose[1:2]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.95, random))
@@ -66,5 +66,12 @@ def test_links_and_components_equal_brute_force(spark, spread_out):
     assert rows_of(found) == in_order(expected + [(id_, 0, id_, True) for id_, *_ in lonely])
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    """There are 200 million pairs, and most of them share dozens of filters."""
+    noisy = "transform(sequence(1, 16), place -> sin(place) + hash(id, place) / 1e11) AS embedding"
+    found = link_embeddings(spark.range(20_000).selectExpr("id AS vec_id", noisy, "0 AS label"), 0.93)
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
+
+
 def test_an_empty_table(spark):
     assert link_embeddings(frame(spark, EMBEDDINGS, []), 0.93).collect() == []

@@ -3,8 +3,13 @@
 Each distinct vector is listed under every filter direction that it lies close to. Only vectors under
 a common filter are compared, in tiles of bounded size. A tile reports one row per vector, with a
 count of links and a link to its root, so no group is ever expanded into pairs.
+
+A crowd of near copies would still cost its size squared. But all vectors within half the limiting
+angle of one centre link with each other. Such a *ball* is counted as a whole, and its members are
+compared only with the vectors outside it.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -21,6 +26,7 @@ from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
 
 _VECTORS_AT_ONCE = 1000
+_ROUNDING_MARGIN = 1e-9
 
 
 def link_embeddings(
@@ -46,13 +52,17 @@ def link_embeddings(
     distinct = stored_with_numbers(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id")), "node")
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     caps = CapFilters.sized_for(largest_label, min_cosine, recall, seed)
-    found = stored(_find_links(distinct, caps, min_cosine, part_size))
-
-    groups = connected_components(found.where("node <> root").selectExpr("node AS src", "root AS dst").distinct())
-    nodes = lookup(distinct.select("node", "copies", "least_id", digest.alias("digest")), groups, "node")
-    nodes = lookup(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), "node")
-    totals = "coalesce(group_id, node) AS root", "copies - 1 + coalesce(links, 0) AS links"
-    nodes = stored(nodes.selectExpr("digest", "least_id", *totals))
+    listed = distinct.withColumn("filters", _filters_of("embedding", caps))
+    listed = stored(listed.withColumn("filters", F.transform("filters", lambda cap: F.xxhash64("label", cap))))
+    nodes = stored(_with_balls(listed, min_cosine, crowd=part_size // 8))
+    found = stored(_links_between_balls(nodes, min_cosine, part_size))
+
+    groups = connected_components(found.where("ball <> root").selectExpr("ball AS src", "root AS dst").distinct())
+    balls = nodes.groupBy("ball").agg(F.sum("copies").alias("members"))
+    balls = lookup(balls, groups.selectExpr("node AS ball", "group_id"), "ball")
+    nodes = lookup(nodes.withColumn("digest", digest), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+    totals = "coalesce(group_id, ball) AS root", "members - 1 + coalesce(links, 0) AS links"
+    nodes = stored(lookup(nodes, balls, "ball").selectExpr("digest", "least_id", *totals))
     names = nodes.groupBy("root").agg(F.min("least_id").alias("name"))
 
     rows = embeddings.select("vec_id", F.when(is_usable, digest).alias("digest"))
@@ -62,21 +72,37 @@ def link_embeddings(
     return linked.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _find_links(distinct: DataFrame, caps: CapFilters, min_cosine: float, part_size: int) -> DataFrame:
-    """Rows of a ``node``, how many rows it ``links`` with in one tile, and its ``root`` there."""
-    listed = distinct.withColumn("filters", _filters_of("embedding", caps))
-    own_label = F.transform("filters", lambda cap: F.xxhash64("label", cap))
-    decoded = stored(listed.select("node", "copies", "embedding", own_label.alias("filters")))
+def _with_balls(nodes: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
+    """Add each node's ``ball``: the first node under its most crowded filter if that is near enough, or itself."""
+    entries = nodes.select("node", F.explode("filters").alias("filter"))
+    crowds = entries.groupBy("filter").agg(F.count("*").alias("size"), F.min("node").alias("ball"))
+    offers = lookup(entries, crowds.where(F.col("size") > crowd), "filter", "inner")
+    choices = offers.groupBy("node").agg(F.max_by("ball", F.struct("size", "ball")).alias("ball"))
+    centres = nodes.selectExpr("node AS ball", "embedding AS centre")
+    pairs = lookup(choices.join(nodes.select("node", "embedding"), "node"), centres, "ball", "inner")
+
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        units = (unit_rows(np.array([one.values, other.values])) for one, other in zip(ones, others))
+        return pa.array([one @ other for one, other in units], pa.float64())
+
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    inside = pairs.where(cosine("embedding", "centre") >= half_angle).select("node", "ball")
+    return nodes.join(inside, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+
+
+def _links_between_balls(nodes: DataFrame, min_cosine: float, part_size: int) -> DataFrame:
+    """Rows of a ``node``, how many rows it ``links`` with in one tile, its ``ball``, and the ball of its ``root``."""
     # Most filters hold one vector. They are dropped while the rows are still narrow.
-    entries = in_parts(decoded.select("node", F.explode("filters").alias("filter")), "filter", "node", part_size)
-    earlier = F.filter("filters", lambda cap: cap < F.col("filter"))
-    members = entries.join(decoded, "node").withColumn("earlier", earlier).drop("filters")
+    entries = in_parts(nodes.select("node", "ball", F.explode("filters").alias("filter")), "filter", "ball", part_size)
+    members = entries.join(nodes.select("node", "copies", "embedding", "filters"), "node")
+    members = members.withColumn("earlier", F.filter("filters", lambda cap: cap < F.col("filter"))).drop("filters")
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if reports := list(_verify_tiles(batch, min_cosine)):
-            yield pa.record_batch([np.concatenate(column) for column in zip(*reports)], ["node", "links", "root"])
+            yield pa.record_batch(list(map(np.concatenate, zip(*reports))), ["node", "links", "ball", "root"])
 
-    return map_tiles(members, "filter", compare, "node long, links long, root long")
+    return map_tiles(members, "filter", compare, "node long, links long, ball long, root long")
 
 
 def _filters_of(embedding: str, caps: CapFilters) -> Column:
@@ -95,21 +121,23 @@ def _filters_of(embedding: str, caps: CapFilters) -> Column:
     return decode(embedding)
 
 
-def _verify_tiles(batch: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _verify_tiles(batch: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Per tile, the linked nodes with their counts and roots. A pair counts only under its first common filter."""
-    tile, node, copies, is_right = (batch[name].to_numpy(False) for name in ("tile", "node", "copies", "is_right"))
+    names = "tile", "node", "ball", "copies", "is_pair", "is_right"
+    tile, node, ball, copies, is_pair, is_right = (batch[name].to_numpy(zero_copy_only=False) for name in names)
     values, offsets = batch["embedding"].flatten().to_numpy(), offsets_of(batch["embedding"].value_lengths().to_numpy())
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(tile)) + 1).tolist(), len(batch)]):
-        count = stop - start
+        count, balls = stop - start, ball[start:stop]
         units = unit_rows(values[offsets[start] : offsets[stop]].reshape(count, -1))
         left_count = count - int(np.count_nonzero(is_right[start:stop]))
-        right_from = left_count if batch["is_pair"][start].as_py() else 0
-        is_close = np.triu(units[:left_count] @ units[right_from:].T >= min_cosine, 1 - right_from)
+        lefts, rights = slice(0, left_count), slice(left_count if is_pair[start] else 0, count)
+        is_close = (units[lefts] @ units[rights].T >= min_cosine) & (balls[lefts, None] != balls[rights])
         if not is_close.any():
             continue
         earlier = batch["earlier"][start:stop]
-        left, right = np.nonzero(is_close & (shared_values(earlier[:left_count], earlier[right_from:]) == 0))
-        right = right + right_from
+        is_first = shared_values(earlier[lefts], earlier[rights]) == 0
+        left, right = np.nonzero(np.triu(is_close & is_first, 1 - rights.start))
+        right = right + rights.start
         links = np.bincount(left, copies[start + right], count) + np.bincount(right, copies[start + left], count)
         linked, roots = np.flatnonzero(links), local_roots(count, left, right)
-        yield node[start + linked], links[linked].astype(np.int64), node[start + roots[linked]]
+        yield node[start + linked], links[linked].astype(np.int64), balls[linked], balls[roots[linked]]

@@ -13,24 +13,39 @@ from tillhouse.operators.joins import lookup
 _VALUES_AT_ONCE = 4096
 
 
-def in_parts(entries: DataFrame, bucket: str, member: str, part_size: int) -> DataFrame:
-    """Deal each bucket's entries into ``parts`` of about ``part_size``, and drop buckets with a single member."""
-    layout = entries.groupBy(bucket).agg(
-        F.ceil(F.count("*") / part_size).alias("parts"), (F.min(member) < F.max(member)).alias("is_shared")
+def in_parts(entries: DataFrame, bucket: str, group: str, part_size: int) -> DataFrame:
+    """Deal each bucket's entries into ``parts`` of about ``part_size``.
+
+    Entries of one ``group`` needn't meet. So buckets with a single group are dropped, and a bucket's
+    largest group, if it fills an eighth of a part, gets the first ``settled_parts`` to itself.
+    """
+    largest = F.max(F.struct("count", group))
+    settled = F.when(8 * largest["count"] >= part_size, largest["count"]).otherwise(0)
+    settled_parts = F.ceil(settled / part_size)
+    groups = entries.groupBy(bucket, group).count()
+    layout = groups.groupBy(bucket).agg(
+        F.count("*").alias("groups"),
+        F.when(settled > 0, largest[group]).alias("settled_group"),
+        settled_parts.alias("settled_parts"),
+        (settled_parts + F.ceil((F.sum("count") - settled) / part_size)).alias("parts"),
     )
-    shared = lookup(entries, layout.where("is_shared").drop("is_shared"), bucket, "inner")
-    return shared.withColumn("part", F.pmod(F.xxhash64(*entries.columns), "parts"))
+    lot, first_open = F.xxhash64(*entries.columns), F.col("settled_parts")
+    open_part = first_open + F.pmod(lot, F.col("parts") - first_open)
+    part = F.when(F.col(group) == F.col("settled_group"), F.pmod(lot, first_open)).otherwise(open_part)
+    shared = lookup(entries, layout.where("groups > 1"), bucket, "inner")
+    return shared.withColumn("part", part).drop("groups", "settled_group")
 
 
 def map_tiles(
     entries: DataFrame, bucket: str, compare: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Let every part from ``in_parts`` meet itself and each other part of its bucket, in tiles spread over tasks.
+    """Let the parts of each bucket meet themselves and each other, unless both are settled, in tiles spread out.
 
     ``compare`` gets batches of whole tiles, sorted by the column ``tile``. ``is_pair`` marks the tiles
     of two parts, and ``is_right`` the entries of their second part.
     """
-    meetings = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    partners = F.expr("sequence(if(part < settled_parts, settled_parts, 0), parts - 1)")
+    meetings = entries.withColumn("other", F.explode(partners)).drop("settled_parts", "parts")
     part, other = F.col("part"), F.col("other")
     tile = F.xxhash64(bucket, F.least(part, other), F.greatest(part, other))
     tiles = meetings.withColumns({"tile": tile, "is_pair": part != other, "is_right": part > other})
@@ -39,7 +54,7 @@ def map_tiles(
         for batch in _whole_tiles(batches):
             yield from compare(batch)
 
-    grouped = tiles.drop("parts", "part", "other").repartition("tile").sortWithinPartitions("tile", "is_right")
+    grouped = tiles.drop("part", "other").repartition("tile").sortWithinPartitions("tile", "is_right")
     return grouped.mapInArrow(compare_all, schema)
 
 
