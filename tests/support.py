@@ -75,10 +75,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables."""
     with duckdb.connect() as database:
-        for name in COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 

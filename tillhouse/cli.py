@@ -2,13 +2,13 @@
 
 import argparse
 import csv
-import importlib.util
+import importlib
 import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job over a data folder, by name: the public functions of each package's ``jobs`` module."""
-    packages = (package.name for package in pkgutil.iter_modules(tillhouse.__path__) if package.ispkg)
-    names = (f"tillhouse.{package}.jobs" for package in packages)
-    modules = (importlib.import_module(name) for name in names if importlib.util.find_spec(name))
+    packages = (file.parent.name for file in Path(__file__).parent.glob("*/jobs.py"))
+    modules = (importlib.import_module(f"tillhouse.{package}.jobs") for package in packages)
     return {
         name: function
         for module in modules

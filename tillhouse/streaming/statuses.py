@@ -30,8 +30,8 @@ def count_order_statuses(updates: DataFrame, table: MergedTable, every: str | No
     version = F.struct(*UPDATE_ORDER, *GROUP, "is_deleted")
     arrivals = winners.select("order_id", F.struct(F.current_timestamp().alias("at"), version.alias("version")))
     histories = arrivals.toDF("order_id", "arrival").groupBy("order_id").agg(F.collect_list("arrival").alias("seen"))
-    changes = histories.withColumn("now", F.array_max("seen.at")).selectExpr(
-        "array_max(filter(seen, arrival -> arrival.at < now).version) AS old", "array_max(seen.version) AS new"
+    changes = histories.withColumn("now", F.current_timestamp()).selectExpr(
+        "array_max(filter(seen, arrival -> arrival.at <> now).version) AS old", "array_max(seen.version) AS new"
     )
     filed = Folder(table.spark, f"{table.path}/moves")
 
