@@ -1,12 +1,13 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import apply_defaults
 from tillhouse.sources.scratch import written
 
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 4 << 20
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -37,6 +38,14 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("original")[name].alias(name) for name in kept), *added)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. A batch of texts exists in several copies outside the heap.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and let Spark release the shuffle files that made them.
 

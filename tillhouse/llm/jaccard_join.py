@@ -9,7 +9,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored, stored_with_numbers, unwrapped, wrapped
+from tillhouse.llm.frames import limit_text_batches, stored, stored_with_numbers, unwrapped, wrapped
 from tillhouse.llm.prefix_index import candidate_pairs, of_promising_sets, shared_entries
 from tillhouse.llm.set_families import family_links, form_families, propose_leaders
 from tillhouse.llm.shingles import Similarity, set_profiles, shingles_of
@@ -50,6 +50,7 @@ def drop_near_duplicates(
 
 
 def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int) -> DataFrame:
+    limit_text_batches(docs.sparkSession)
     similarity = Similarity.of(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
     profiles = stored_with_numbers(set_profiles(texts, width, similarity, counters), "row")

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, ranges, text_slices
-from tillhouse.llm.frames import stored_with_numbers, unwrapped, wrapped
+from tillhouse.llm.frames import BATCH_BYTES, limit_text_batches, stored_with_numbers, unwrapped, wrapped
 from tillhouse.llm.tokens import BatchTokenizer, read_definition
 from tillhouse.operators.sequences import with_running_totals
 from tillhouse.sources.inputs import small_frame
 
 SEQUENCE_LENGTH = 2048
 
-# More text at once has a smaller share of distinct words to encode, but needs more memory.
-_TEXT_BYTES_AT_ONCE = 8 << 20
 _PIECES_PER_BATCH = 512
 
 
@@ -44,12 +42,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capaci
     A null or empty text is one piece with the end id alone, and a long one as many pieces as it takes.
     Repeated rows and null ids are documents like any other. Further columns are ignored.
     """
+    limit_text_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BatchTokenizer(definition.value)
         for batch in batches:
-            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for part in text_slices(batch["text"], BATCH_BYTES):
                 ids, offsets = tokenizer.encode(batch["text"][part])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield from _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.feistel import Feistel
-from tillhouse.llm.frames import unwrapped, wrapped
+from tillhouse.llm.frames import limit_text_batches, unwrapped, wrapped
 
 MONTHS = "January February March April May June July August September October November December".split()
 # The values of an IPv4 octet with one, two and three digits.
@@ -41,6 +41,7 @@ def pseudonymise(docs: DataFrame, key: bytes, *, spans: str | None = "pseudonyms
     """
     if not key:
         raise ValueError("Pseudonyms need a secret key")
+    limit_text_batches(docs.sparkSession)
     cipher = Feistel(key, backwards=restore)
 
     @F.arrow_udf(f"text string, spans {_SPANS}")

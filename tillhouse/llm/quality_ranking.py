@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import draw, stored, unwrapped, wrapped
+from tillhouse.llm.frames import draw, limit_text_batches, stored, unwrapped, wrapped
 from tillhouse.llm.text_features import FEATURE_NAMES, text_features
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import measured
@@ -42,6 +42,7 @@ class QualityModel:
 
 def describe(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and text ``features``, stored, so that training and scoring read the texts once."""
+    limit_text_batches(docs.sparkSession)
     return stored(docs.select("doc_id", text_features("text").alias("features")))
 
 
@@ -58,6 +59,7 @@ def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the model passes, unchanged. Describing the texts again is cheaper than shuffling them."""
+    limit_text_batches(docs.sparkSession)
     rows = wrapped(docs, text_features("text").alias("features"))
     return unwrapped(rows.where(model.score("features") >= PASS_SCORE))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import draw
+from tillhouse.llm.frames import draw, limit_text_batches
 
 TOKEN_ALPHABET = ascii_letters + digits + "+/_-"
 
@@ -95,6 +95,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, *, min_length: int = 1
     empty one. Texts of any length are scanned whole; null and empty ones have no findings. All other
     columns pass through, null or not, except that one named ``secrets`` is replaced.
     """
+    limit_text_batches(docs.sparkSession)
     patterns = {kind: (re.compile(pattern), *rule) for kind, (pattern, *rule) in KNOWN_PATTERNS.items()}
     long_token = re.compile(f"[{TOKEN_ALPHABET}]{{{min_length},}}")
 
