@@ -86,7 +86,7 @@ def _count_neighbours(nodes: DataFrame, edges: DataFrame, number: int) -> tuple[
         (F.max("votes") - F.max(F.when(is_home, F.col("votes")))).alias("gain"),
         F.sum("votes").alias("degree"),
     )
-    return measured(counted, F.sum("gain"), stored)
+    return measured(counted.dropna(subset="size"), F.sum("gain"), stored)
 
 
 def _admitted(nodes: DataFrame, capacity: float, number: int) -> DataFrame:
