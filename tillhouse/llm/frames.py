@@ -1,15 +1,20 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import apply_defaults
-from tillhouse.sources.scratch import written
+from tillhouse.sources.files import ScratchFolder
+from tillhouse.sources.scratch import shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 << 20
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_working_tables: ContextVar[list[ScratchFolder]] = ContextVar("working_tables")
 
 
 def words_of(text: Column | str) -> Column:
@@ -52,12 +57,30 @@ def stored(rows: DataFrame) -> DataFrame:
     Nothing reads those files again, and they would otherwise fill disks until the next garbage collection.
     """
     spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
     changed = apply_defaults(spark, _RELEASE_SHUFFLES)
     try:
-        return written(rows)
+        rows.write.parquet(folder.path)
     finally:
         for setting in changed:
             spark.conf.unset(setting)
+    folder.remove_on_exit()
+    _working_tables.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def stored_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and then remove the tables that it stored on the way."""
+    working: list[ScratchFolder] = []
+    outer = _working_tables.set(working)
+    try:
+        rows = compute()
+    finally:
+        _working_tables.reset(outer)
+    outcome = stored(rows)
+    for folder in working:
+        folder.remove()
+    return outcome
 
 
 def stored_with_numbers(rows: DataFrame, number: str) -> DataFrame:

@@ -9,7 +9,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import limit_text_batches, stored, stored_with_numbers, unwrapped, wrapped
+from tillhouse.llm.frames import limit_text_batches, stored, stored_outcome, stored_with_numbers, unwrapped, wrapped
 from tillhouse.llm.prefix_index import candidate_pairs, of_promising_sets, shared_entries
 from tillhouse.llm.set_families import family_links, form_families, propose_leaders
 from tillhouse.llm.shingles import Similarity, set_profiles, shingles_of
@@ -36,14 +36,14 @@ def near_duplicate_groups(
     an id are separate documents, and a null id sorts last. Further columns are ignored, and an empty
     table gives an empty result.
     """
-    return _grouped_rows(docs, width, threshold, counters).drop("key")
+    return stored_outcome(lambda: _grouped_rows(docs, width, threshold, counters).drop("key"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD, counters: int = COUNTERS
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows equal in id and text, just one stays."""
-    kept = stored(_grouped_rows(docs, width, threshold, counters).where("kept").select("key"))
+    kept = stored_outcome(lambda: _grouped_rows(docs, width, threshold, counters).where("kept").select("key"))
     lot = F.xxhash64(F.col("original").dropFields("text").cast("string"))
     one_each = wrapped(docs, _row_key()).groupBy("key").agg(F.min_by("original", lot).alias("original"))
     return unwrapped(one_each.join(kept, "key", "left_semi"))
