@@ -124,7 +124,7 @@ def test_connected_components(spark):
     assert rows_of(graph.connected_components(edge_frame(spark, EDGES))) == in_order(expected)
 
 
-def test_strong_components(spark, shortcut_budget):
+def test_strong_components(spark):
     reach = distances(EDGES)
     groups = {node: [other for other in found if node in reach[other]] for node, found in reach.items()}
     expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
