@@ -61,6 +61,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent):
     assert rows_of(found.where("kept").select("doc_id", "component_id")) == one_each
 
 
+def test_huge_groups_of_near_copies_and_of_template_pages_take_few_tiles(spark, monkeypatch):
+    """All pairs of blocks would be some 2,700 tiles."""
+    counts, open_tiles = [], set_families._open_tiles
+
+    def counted_tiles(*inputs):
+        counts.append(open_tiles(*inputs).count())
+        return open_tiles(*inputs)
+
+    def with_own_words(seed: int, count: int):
+        return F.concat(F.lit(prose(seed, 100)), *(F.concat(F.lit(f" w{place}-"), "doc_id") for place in range(count)))
+
+    monkeypatch.setattr(set_families, "BLOCK_MEMBERS", 100)
+    monkeypatch.setattr(set_families, "_open_tiles", counted_tiles)
+    text = F.when(F.col("doc_id") % 2 == 0, with_own_words(1, 6)).otherwise(with_own_words(2, 16))
+    found = near_duplicate_groups(spark.range(10_000).toDF("doc_id").withColumn("text", text))
+    assert found.where("component_id <> if(doc_id % 2 = 0, 0, doc_id)").isEmpty()
+    assert sum(counts) < 100
+
+
 def test_the_job_matches_its_sql(spark, larger_sample_dir):
     expected = run_sql(larger_sample_dir, duckdb_sql("near_duplicates"))
     assert_same_table(queries.near_duplicates(spark, larger_sample_dir), expected)

@@ -65,7 +65,7 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int)
     # Whole sets are larger than their texts, so they are built only for the documents that need them.
     wanted = propose_leaders(entries).join(originals, "set")
     fetched = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key")
-    sets = stored(fetched.select("set", "leader", shingles_of("text", width).alias("shingles")))
+    sets = stored(fetched.select("set", "is_late", "leader", shingles_of("text", width).alias("shingles")))
 
     members = stored(form_families(sets, similarity))
     candidates = candidate_pairs(entries.join(members.select("set", "family"), "set"), similarity)

@@ -32,9 +32,15 @@ def shared_entries(profiles: DataFrame) -> DataFrame:
 
 
 def of_promising_sets(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of the sets that have enough shared ones for a link. Most long texts share a phrase by chance."""
-    counted = entries.withColumn("tokens", F.count("*").over(Window.partitionBy("set")))
-    return counted.where(F.col("tokens") >= similarity.least_shared_tokens(F.col("size"))).drop("tokens")
+    """The entries of the sets that have enough shared ones for a link. Most long texts share a phrase by chance.
+
+    A set ``is_late`` if they lie too late for a link with any set of its size or more. So two late sets never link.
+    """
+    needed, own = similarity.least_shared_tokens(F.col("size")), Window.partitionBy("set")
+    is_early = similarity.allows(F.col("position") - needed + 1, F.col("size"))
+    counted = entries.withColumns({"tokens": F.count("*").over(own), "early": F.count_if(is_early).over(own)})
+    promising = counted.where(F.col("tokens") >= needed)
+    return promising.withColumn("is_late", F.col("early") < needed).drop("tokens", "early")
 
 
 def candidate_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:

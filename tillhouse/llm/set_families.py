@@ -7,6 +7,7 @@ families, and all else costs only as much as the deltas are long.
 
 A member that links with its leader is *tight*. Tight members are connected already, so they are never
 compared with each other, and all go by the leader's ``node`` in the links that are returned.
+Nor are *late* members, which the index has shown to differ too much, as the pages of one template do.
 """
 
 from collections.abc import Iterator
@@ -36,20 +37,22 @@ def propose_leaders(entries: DataFrame) -> DataFrame:
     """
     lists = entries.groupBy("token").agg(F.min(F.struct("position", "set")).alias("head"), F.count("*").alias("sets"))
     heads = lists.where("sets > 1").selectExpr("token", "head.set AS leader")
-    votes = lookup(entries.select("token", "set"), heads, "token", "inner").groupBy("set", "leader").count()
-    choices = stored(votes.groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    votes = lookup(entries, heads, "token", "inner").groupBy("set", "is_late", "leader").count()
+    favourite = F.max_by("leader", F.struct("count", "leader"))
+    choices = stored(votes.groupBy("set", "is_late").agg(favourite.alias("leader")))
     chosen = choices.selectExpr("leader AS set", "leader AS itself").distinct()
-    return lookup(choices, chosen, "set").selectExpr("set", "coalesce(itself, leader) AS leader")
+    return lookup(choices, chosen, "set").selectExpr("set", "is_late", "coalesce(itself, leader) AS leader")
 
 
 def form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """From ``set``, proposed ``leader`` and ``shingles``: each set's ``family``, ``node``, ``size`` and ``delta``.
+    """Replace each set's proposed ``leader`` and ``shingles`` by its ``family``, ``node``, ``size`` and ``delta``.
 
     A set too unlike the leader proposed for it leads a family of its own.
     """
     leaders = sets.where("set = leader").selectExpr("leader", "shingles AS model")
     compared = lookup(sets.where("set <> leader"), leaders, "leader", "inner").select(
         "set",
+        "is_late",
         "leader",
         F.size("shingles").cast("long").alias("size"),
         F.size("model").alias("model_size"),
@@ -60,32 +63,23 @@ def form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     is_kin, nothing = is_tight | KINSHIP.allows(*distance), F.array().cast("array<long>")
     followers = compared.select(
         "set",
+        "is_late",
         F.when(is_kin, F.col("leader")).otherwise(F.col("set")).alias("family"),
         F.when(is_tight, F.col("leader")).otherwise(F.col("set")).alias("node"),
         "size",
         F.when(is_kin, F.col("delta")).otherwise(nothing).alias("delta"),
     )
-    return followers.union(leaders.select("leader", "leader", "leader", F.size("model"), nothing))
+    return followers.union(leaders.select("leader", F.lit(False), "leader", "leader", F.size("model"), nothing))
 
 
 def family_links(members: DataFrame, sets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``src``, ``dst`` that connect the same nodes as all links within and between candidate families do."""
-    is_tight = F.col("node") == F.col("family")
-    weight = (1 + F.size("delta") / SHINGLES_PER_MEMBER) / BLOCK_MEMBERS
-    tight_blocks, loose_blocks = (F.ceil(F.sum(F.when(kind, weight).otherwise(0))) for kind in (is_tight, ~is_tight))
-    layout = F.struct(
-        tight_blocks.alias("tight_blocks"),
-        (tight_blocks + loose_blocks).alias("blocks"),
-        F.max(F.size("delta")).alias("radius"),
-        F.max("size").alias("largest"),
-    )
-    families = stored(members.groupBy("family").agg(layout.alias("layout")))
+    members = members.withColumn("kind", F.expr("CASE WHEN node = family THEN 0 WHEN NOT is_late THEN 1 ELSE 2 END"))
+    families = stored(members.groupBy("family").agg(_layout()))
     answers = stored(_compare_leaders(sets, families, candidates, similarity))
 
-    block = F.expr(
-        """if(node = family, pmod(xxhash64(set), layout.tight_blocks),
-              layout.tight_blocks + pmod(xxhash64(set), layout.blocks - layout.tight_blocks))"""
-    )
+    bounds, kind = F.expr("array(0, layout.tight_blocks, layout.first_late, layout.blocks)"), F.col("kind")
+    block = bounds[kind] + F.pmod(F.xxhash64("set"), bounds[kind + 1] - bounds[kind])
     blocks = lookup(members, families, "family", "inner").groupBy("family", block.alias("block"))
     blocks = stored(blocks.agg(F.collect_list(F.struct("node", "size", "delta")).alias("members")))
     within = families.where("layout.blocks > layout.tight_blocks")
@@ -121,6 +115,19 @@ def derive_links(
     return nodes[nodes != roots], roots[nodes != roots]
 
 
+def _layout() -> Column:
+    """A family's blocks, first the tight and last the late ones, and the longest delta and largest set in it."""
+    weight = (1 + F.size("delta") / SHINGLES_PER_MEMBER) / BLOCK_MEMBERS
+    tight, loose, late = (F.ceil(F.sum(F.when(F.col("kind") == kind, weight).otherwise(0))) for kind in range(3))
+    return F.struct(
+        tight.alias("tight_blocks"),
+        (tight + loose).alias("first_late"),
+        (tight + loose + late).alias("blocks"),
+        F.max(F.size("delta")).alias("radius"),
+        F.max("size").alias("largest"),
+    ).alias("layout")
+
+
 def _compare_leaders(sets: DataFrame, families: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``gap`` of each candidate pair, unless the triangle inequality rules out any link between its members."""
     leaders = sets.selectExpr("set AS family", "shingles").join(families, "family")
@@ -137,15 +144,16 @@ def _compare_leaders(sets: DataFrame, families: DataFrame, candidates: DataFrame
 
 
 def _open_tiles(answers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks that could still connect something. Tight blocks of linked leaders can't."""
-    rows = answers.withColumn("left_block", F.expr("explode(sequence(0L, left_layout.blocks - 1))"))
-    first_partner = F.expr(
+    """The pairs of blocks that could still connect something. Late ones can't, nor tight ones of linked leaders."""
+    rows = answers.withColumn("left_block", F.expr("explode(sequence(0L, left_layout.blocks - 1))")).selectExpr(
+        "*",
         """greatest(if(is_linked AND left_block < left_layout.tight_blocks, right_layout.tight_blocks, 0),
-                    if(left = right, left_block, 0))"""
+                    if(left = right, left_block, 0)) AS first_partner""",
+        "if(left_block < left_layout.first_late, right_layout.blocks, right_layout.first_late) - 1 AS last_partner",
     )
-    rows = rows.withColumn("first_partner", first_partner).where("first_partner < right_layout.blocks")
+    rows = rows.where("first_partner <= last_partner")
     rows = lookup(rows, blocks.toDF("left", "left_block", "left_members"), ["left", "left_block"], "inner")
-    tiles = rows.withColumn("right_block", F.expr("explode(sequence(first_partner, right_layout.blocks - 1))"))
+    tiles = rows.withColumn("right_block", F.expr("explode(sequence(first_partner, last_partner))"))
     tiles = lookup(tiles, blocks.toDF("right", "right_block", "right_members"), ["right", "right_block"], "inner")
     return tiles.select("left_members", "right_members", "gap")
 
