@@ -5,9 +5,9 @@ shingles that just one of the two has. If the leaders of two families differ by
 of their members differ by ``delta ^ gap ^ delta``. So one comparison of whole sets answers for both
 families, and all else costs only as much as the deltas are long.
 
-A member that links with its leader is *tight*. Tight members are connected already, so they are never
-compared with each other, and all go by the leader's ``node`` in the links that are returned.
-Nor are *late* members, which the index has shown to differ too much, as the pages of one template do.
+A member that links with its leader is *tight*, and goes by the leader's ``node`` in the links that are
+returned. Tight members are connected already, so they are never compared with each other. Nor are
+*late* members, which the index has shown to differ too much, as the pages of one template do.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,8 @@ KINSHIP = Similarity(2, 5)
 # A block has about this many members, and fewer once their deltas outweigh this many shingles each.
 BLOCK_MEMBERS = 512
 SHINGLES_PER_MEMBER = 512
+# The kinds of member, in the order of their blocks.
+KINDS = TIGHT, LOOSE, LATE = range(3)
 
 
 def propose_leaders(entries: DataFrame) -> DataFrame:
@@ -74,11 +76,11 @@ def form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def family_links(members: DataFrame, sets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``src``, ``dst`` that connect the same nodes as all links within and between candidate families do."""
-    members = members.withColumn("kind", F.expr("CASE WHEN node = family THEN 0 WHEN NOT is_late THEN 1 ELSE 2 END"))
-    families = stored(members.groupBy("family").agg(_layout()))
+    kind = F.when(F.col("node") == F.col("family"), TIGHT).when(F.col("is_late"), LATE).otherwise(LOOSE)
+    families = stored(members.groupBy("family").agg(_layout(kind)))
     answers = stored(_compare_leaders(sets, families, candidates, similarity))
 
-    bounds, kind = F.expr("array(0, layout.tight_blocks, layout.first_late, layout.blocks)"), F.col("kind")
+    bounds = F.expr("array(0, layout.tight_blocks, layout.first_late, layout.blocks)")
     block = bounds[kind] + F.pmod(F.xxhash64("set"), bounds[kind + 1] - bounds[kind])
     blocks = lookup(members, families, "family", "inner").groupBy("family", block.alias("block"))
     blocks = stored(blocks.agg(F.collect_list(F.struct("node", "size", "delta")).alias("members")))
@@ -115,10 +117,10 @@ def derive_links(
     return nodes[nodes != roots], roots[nodes != roots]
 
 
-def _layout() -> Column:
+def _layout(kind: Column) -> Column:
     """A family's blocks, first the tight and last the late ones, and the longest delta and largest set in it."""
     weight = (1 + F.size("delta") / SHINGLES_PER_MEMBER) / BLOCK_MEMBERS
-    tight, loose, late = (F.ceil(F.sum(F.when(F.col("kind") == kind, weight).otherwise(0))) for kind in range(3))
+    tight, loose, late = (F.ceil(F.sum(F.when(kind == each, weight).otherwise(0))) for each in KINDS)
     return F.struct(
         tight.alias("tight_blocks"),
         (tight + loose).alias("first_late"),
