@@ -16,6 +16,7 @@ from tillhouse.cli import find_jobs
 from tillhouse.crosscheck import duckdb_sql
 from tillhouse.functions.dates import utc
 from tillhouse.sources import merged_tables
+from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import stream_input
 from tillhouse.sources.schemas import COLUMNS, schema_of
 from tillhouse.sources.tables import StoredTable
@@ -86,6 +87,20 @@ def test_late_rows_stops_and_restarts_leave_the_batch_result(spark, untidy_dir,
         assert_same_table(quarantined, run_sql(untidy_dir, rejected))
 
 
+def test_a_batch_that_was_handed_on_just_before_a_stop_counts_once(spark, warehouse, untidy_dir, monkeypatch):
+    publish = Folder.publish_rows_once
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(Folder, "publish_rows_once", publish_and_stop)
+        jobs.stream_lineage_edges(spark, untidy_dir, warehouse)
+    edges = jobs.stream_lineage_edges(spark, untidy_dir, warehouse)
+    assert_same_table(edges, run_sql(untidy_dir, duckdb_sql("stream_lineage_edges")))
+
+
 def test_a_backlog_is_worked_off_across_a_compaction(spark, warehouse, untidy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_tables, "MAX_PARTS", 2)
     streamed, feed = STREAMED_TABLES["stream_daily_revenue"], tmp_path / "feed"

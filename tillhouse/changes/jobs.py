@@ -78,7 +78,7 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str, warehouse: War
     if published is None or not (daily.current().stamp or "").startswith(baseline):
         rebuilt = fct_daily_revenue(order_revenue(headers, items, payments))
         daily.replace(rebuilt, TABLES["fct_daily_revenue"].notes, stamp=baseline)
-    before = published or daily.read()
+    before = daily.read() if published is None else published
     marts.restate_daily_revenue(daily, log, sources[0].read(), items, payments, baseline)
     return marts.moved_days(before, daily.read())
 
