@@ -116,13 +116,14 @@ def frequency_levels(rows: DataFrame, width: int, counters: int) -> np.ndarray:
                 counts[_counter_of(hashes, counters)] += 1
         table = counts.reshape(-1, _COUNTERS_PER_ROW)
         used = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch({"row": used, "counts": pa.array([table[row].tobytes() for row in used], pa.binary())})
+        narrowed = [table[row].astype(np.min_scalar_type(table[row].max())).tobytes() for row in used]
+        yield pa.record_batch({"row": used, "counts": pa.array(narrowed, pa.binary())})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS_PER_ROW)
         for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
+            for counts in batch["counts"].to_pylist():
+                total += np.frombuffer(counts, f"u{len(counts) // _COUNTERS_PER_ROW}")
         yield pa.record_batch({"row": batch["row"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
     columns = "row long, counts binary"
