@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import limit_text_batches, stored, stored_outcome, stored_with_numbers, unwrapped, wrapped
 from tillhouse.llm.prefix_index import candidate_pairs, of_promising_sets, shared_entries
 from tillhouse.llm.set_families import family_links, form_families, propose_leaders
-from tillhouse.llm.shingles import Similarity, set_profiles, shingles_of
+from tillhouse.llm.shingles import Similarity, set_profiles, whole_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
 
@@ -65,7 +65,7 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int)
     # Whole sets are larger than their texts, so they are built only for the documents that need them.
     wanted = propose_leaders(entries).join(originals, "set")
     fetched = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key")
-    sets = stored(fetched.select("set", "is_late", "leader", shingles_of("text", width).alias("shingles")))
+    sets = stored(whole_sets(fetched.drop("key"), width))
 
     members = stored(form_families(sets, similarity))
     candidates = candidate_pairs(entries.join(members.select("set", "family"), "set"), similarity)

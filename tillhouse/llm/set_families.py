@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_entries
 from tillhouse.llm.frames import stored
-from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.shingles import Similarity, least_difference
 from tillhouse.llm.tiles import local_roots, shared_values
 from tillhouse.operators.joins import lookup
 
@@ -131,20 +131,32 @@ def _layout(kind: Column) -> Column:
 
 
 def _compare_leaders(sets: DataFrame, families: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``gap`` of each candidate pair, unless the triangle inequality rules out any link between its members."""
-    leaders = sets.selectExpr("set AS family", "shingles").join(families, "family")
-    pairs = candidates
-    for side in ("left", "right"):
-        pairs = lookup(pairs, leaders.toDF(side, f"{side}_shingles", f"{side}_layout"), side, "inner")
+    """The ``gap`` of each candidate pair, unless the triangle inequality rules out any link between its members.
+
+    Parities rule out most pairs that merely share a passage, before any whole set is sent to them.
+    """
+
+    def may_link(width: Column) -> Column:
+        narrowest = width - F.col("left_layout.radius") - F.col("right_layout.radius")
+        return similarity.allows(narrowest, F.expr("left_layout.largest + right_layout.largest"))
+
+    outlines = families.join(sets.selectExpr("set AS family", "parity"), "family")
+    pairs = _with_both_sides(candidates, outlines).where(may_link(least_difference("left_parity", "right_parity")))
+    pairs = _with_both_sides(pairs, sets.select("set", "shingles"))
     # Exploding keeps Spark from copying the set difference into the filter, and so computing it twice.
     pairs = pairs.withColumn("gap", F.explode(F.array(_differing("left_shingles", "right_shingles"))))
     width, sizes = F.size("gap").cast("long"), F.size("left_shingles").cast("long") + F.size("right_shingles")
-    narrowest = width - F.col("left_layout.radius") - F.col("right_layout.radius")
-    return pairs.where(similarity.allows(narrowest, F.expr("left_layout.largest + right_layout.largest"))).select(
+    return pairs.where(may_link(width)).select(
         "left", "left_layout", "right", "right_layout", "gap", similarity.allows(width, sizes).alias("is_linked")
     )
 
 
+def _with_both_sides(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    for side in ("left", "right"):
+        pairs = lookup(pairs, details.toDF(side, *(f"{side}_{name}" for name in details.columns[1:])), side, "inner")
+    return pairs
+
+
 def _open_tiles(answers: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs of blocks that could still connect something. Late ones can't, nor tight ones of linked leaders."""
     rows = answers.withColumn("left_block", F.expr("explode(sequence(0L, left_layout.blocks - 1))")).selectExpr(

@@ -23,6 +23,7 @@ LEVEL_SHIFT = 59
 FIRST_COMMON_TOKEN = 1 << LEVEL_SHIFT
 # A prefix gets a spare token for each this many shingles, and similar sets then share one more token of it.
 SHINGLES_PER_SPARE = 32
+PARITY_BITS = 4096
 
 _COUNTERS_PER_ROW = 1 << 12
 
@@ -70,14 +71,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield sorted_distinct(window_hashes(words.hashes[own], width))
 
 
-def shingles_of(text: Column | str, width: int) -> Column:
-    """``shingle_sets`` as a column of arrays."""
+def whole_sets(rows: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by its ``shingles``, and by their ``parity``: a bit for each hash bin with an odd count."""
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return list_array([hashes.view(np.int64) for hashes in shingle_sets(texts, width)])
+    def parity(hashes: np.ndarray) -> np.ndarray:
+        return np.packbits(np.bincount(_counter_of(hashes, PARITY_BITS), minlength=PARITY_BITS) % 2).view(np.int64)
 
-    return shingles(text)
+    @F.arrow_udf("shingles array<long>, parity array<long>")
+    def build(texts: pa.Array) -> pa.Array:
+        sets = [hashes.view(np.int64) for hashes in shingle_sets(texts, width)]
+        fields = {"shingles": list_array(sets), "parity": list_array(list(map(parity, sets)))}
+        return pa.record_batch(fields).to_struct_array()
+
+    return rows.withColumn("built", build("text")).select(*rows.drop("text").columns, "built.*")
+
+
+def least_difference(one: str, other: str) -> Column:
+    """A lower bound on how many shingles two sets differ by, from their parities: each flips one bit."""
+    flipped = F.zip_with(one, other, lambda first, second: F.bit_count(first.bitwiseXOR(second)))
+    return F.aggregate(flipped, F.lit(0).cast("long"), lambda total, bits: total + bits)
 
 
 def set_profiles(rows: DataFrame, width: int, similarity: Similarity, counters: int) -> DataFrame:
