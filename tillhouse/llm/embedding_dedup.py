@@ -54,12 +54,13 @@ def link_embeddings(
     caps = CapFilters.sized_for(largest_label, min_cosine, recall, seed)
     listed = distinct.withColumn("filters", _filters_of("embedding", caps))
     listed = stored(listed.withColumn("filters", F.transform("filters", lambda cap: F.xxhash64("label", cap))))
-    nodes = stored(_with_balls(listed, min_cosine, crowd=part_size // 8))
-    found = stored(_links_between_balls(nodes, min_cosine, part_size))
+    entries = stored(_shared_entries(listed))
+    nodes = stored(_with_balls(listed, entries.where(F.col("size") > part_size // 8), min_cosine))
+    found = stored(_links_between_balls(nodes, entries, min_cosine, part_size))
 
     groups = connected_components(found.where("ball <> root").selectExpr("ball AS src", "root AS dst").distinct())
     balls = nodes.groupBy("ball").agg(F.sum("copies").alias("members"))
-    balls = lookup(balls, groups.selectExpr("node AS ball", "group_id"), "ball")
+    balls = stored(balls.join(groups.selectExpr("node AS ball", "group_id"), "ball", "left"))
     nodes = lookup(nodes.withColumn("digest", digest), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     totals = "coalesce(group_id, ball) AS root", "members - 1 + coalesce(links, 0) AS links"
     nodes = stored(lookup(nodes, balls, "ball").selectExpr("digest", "least_id", *totals))
@@ -72,12 +73,19 @@ def link_embeddings(
     return linked.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _with_balls(nodes: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
-    """Add each node's ``ball``: the first node under its most crowded filter if that is near enough, or itself."""
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` under each ``filter`` that it shares, with the filter's ``size`` and ``first`` node.
+
+    Most filters hold one vector. They are dropped here, while the rows are still narrow.
+    """
     entries = nodes.select("node", F.explode("filters").alias("filter"))
-    crowds = entries.groupBy("filter").agg(F.count("*").alias("size"), F.min("node").alias("ball"))
-    offers = lookup(entries, crowds.where(F.col("size") > crowd), "filter", "inner")
-    choices = offers.groupBy("node").agg(F.max_by("ball", F.struct("size", "ball")).alias("ball"))
+    filters = entries.groupBy("filter").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+    return lookup(entries, filters.where("size > 1"), "filter", "inner")
+
+
+def _with_balls(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Add each node's ``ball``: the first node under its most crowded filter if that is near enough, or itself."""
+    choices = crowded.groupBy("node").agg(F.max_by("first", F.struct("size", "first")).alias("ball"))
     centres = nodes.selectExpr("node AS ball", "embedding AS centre")
     pairs = lookup(choices.join(nodes.select("node", "embedding"), "node"), centres, "ball", "inner")
 
@@ -91,11 +99,11 @@ def _with_balls(nodes: DataFrame, min_cosine: float, crowd: int) -> DataFrame:
     return nodes.join(inside, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
 
 
-def _links_between_balls(nodes: DataFrame, min_cosine: float, part_size: int) -> DataFrame:
+def _links_between_balls(nodes: DataFrame, entries: DataFrame, min_cosine: float, part_size: int) -> DataFrame:
     """Rows of a ``node``, how many rows it ``links`` with in one tile, its ``ball``, and the ball of its ``root``."""
-    # Most filters hold one vector. They are dropped while the rows are still narrow.
-    entries = in_parts(nodes.select("node", "ball", F.explode("filters").alias("filter")), "filter", "ball", part_size)
-    members = entries.join(nodes.select("node", "copies", "embedding", "filters"), "node")
+    entries = entries.select("node", "filter").join(nodes.select("node", "ball"), "node")
+    vectors = nodes.select("node", "copies", "embedding", "filters")
+    members = in_parts(entries, "filter", "ball", part_size).join(vectors, "node")
     members = members.withColumn("earlier", F.filter("filters", lambda cap: cap < F.col("filter"))).drop("filters")
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from tillhouse.llm.arrays import mixed
 
 BLOCKS = 3
 # How many directions of one code a vector exceeds on average, and how many there are for each such entry.
-FILTERS_PER_CODE = 2
+FILTERS_PER_CODE = 1
 FILTERS_PER_ENTRY = 64
 # Shorter vectors are padded, because the subwords of a very narrow block would all point alike.
 MIN_DIMENSIONS = 64
@@ -53,11 +53,10 @@ class CapFilters:
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For unit vectors of one dimension, every pair of a row and the id of a filter that it exceeds.
 
-        Subwords are Gaussian, so a vector's product with a direction is standard normal in any
-        dimension. A vector that exceeds no direction of a code gets that code's best one.
+        A vector that exceeds no direction of a code gets that code's best one.
         """
         dimensions, directions = units.shape[1], self.subwords**BLOCKS
-        height = NormalDist().inv_cdf(1 - FILTERS_PER_CODE / directions)
+        height = _cap_height(FILTERS_PER_CODE / directions, max(dimensions, MIN_DIMENSIONS))
         rows, filters = [], []
         for code in range(self.codes):
             row, direction = list_decode(self.block_scores(units, code), height)
@@ -66,7 +65,7 @@ class CapFilters:
         return np.concatenate(rows), np.concatenate(filters).view(np.int64)
 
     def block_scores(self, units: np.ndarray, code: int) -> list[np.ndarray]:
-        """For each block of a code, the product of every vector with every subword."""
+        """For each block of a code, the product of every vector with each of its equally long subwords."""
         dimensions = max(units.shape[1], MIN_DIMENSIONS)
         padded = np.pad(units, [(0, 0), (0, dimensions - units.shape[1])])
         random = np.random.default_rng([self.seed, code, dimensions])
@@ -74,7 +73,8 @@ class CapFilters:
         spectrum = np.fft.fft(padded * random.choice([-1, 1], dimensions), norm="ortho")
         rotated = (spectrum.real - spectrum.imag)[:, random.permutation(dimensions)]
         blocks = np.array_split(rotated, BLOCKS, axis=1)
-        return [block @ random.standard_normal((block.shape[1], self.subwords)) for block in blocks]
+        subwords = (unit_rows(random.standard_normal((self.subwords, block.shape[1]))) for block in blocks)
+        return [math.sqrt(block.shape[1]) * block @ words.T for block, words in zip(blocks, subwords)]
 
 
 def list_decode(scores: list[np.ndarray], height: float) -> tuple[np.ndarray, np.ndarray]:
@@ -96,3 +96,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, in double precision and without overflow."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _cap_height(share: float, dimensions: int) -> float:
+    """The product with a direction of length ``sqrt(dimensions)`` that about this share of unit vectors exceeds."""
+    gaussian = NormalDist().inv_cdf(1 - share)
+    return math.sqrt(-dimensions * math.expm1(-(gaussian**2) / (dimensions - 1.5)))
