@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +159,8 @@ def _profiles(docs: DataFrame, vocabulary: Vocabulary, rules: DivergenceRules) -
         "lang",
         F.length(text).alias("n_chars"),
         words_of(text).alias("words"),
-        F.regexp_replace(text, rf"[ {LOWER_CASE}\s]+", "").alias("rarer"),
+        # Listed letters are matched by table lookup, which leaves little for the slower Unicode classes.
+        F.regexp_replace(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), rf"[{LOWER_CASE}\s]", "").alias("rarer"),
         F.split(text, "\n").alias("lines"),
     )
     sorted_parts = parts.withColumns(
@@ -167,12 +169,9 @@ def _profiles(docs: DataFrame, vocabulary: Vocabulary, rules: DivergenceRules) -
             "rarer_counts": F.array(*(F.regexp_count("rarer", F.lit(pattern)) for pattern in RARER_CLASSES.values())),
             "lines": F.filter("lines", lambda line: line.rlike(WORD)),
             "hits": F.sort_array(F.filter("words", lambda word: word.isin(common))),
-            "window": F.transform(
-                _indices(F.size("words") - 2), lambda at: F.xxhash64(*(F.col("words")[at + step] for step in range(3)))
-            ),
-            "at": _indices(F.size("words") - 2),
+            "hashes": F.transform("words", lambda word: F.xxhash64(word)),
         }
-    ).withColumn("windows", F.sort_array(F.arrays_zip("window", "at")))
+    ).transform(_with_sorted_windows)
 
     hits, rarer_counts = F.col("hits"), F.col("rarer_counts")
     run_ends = F.filter(_indices(F.size(hits)), lambda at: ~hits[at].eqNullSafe(F.get(hits, at + 1)))
@@ -198,11 +197,23 @@ def _profiles(docs: DataFrame, vocabulary: Vocabulary, rules: DivergenceRules) -
     return profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
+def _with_sorted_windows(rows: DataFrame) -> DataFrame:
+    """From the words' ``hashes``, add all three-word ``windows`` with their hash and start, sorted."""
+    count = F.greatest(F.size("hashes") - 2, F.lit(0))
+    first, second, third = (F.slice("hashes", start, count) for start in (1, 2, 3))
+
+    def chained(earlier: Column, later: Column) -> Column:
+        return F.zip_with(earlier, later, lambda one, other: F.xxhash64(one).bitwiseXOR(other))
+
+    hashed = rows.withColumns({"window": chained(chained(first, second), third), "start": _indices(count)})
+    return hashed.withColumn("windows", F.sort_array(F.arrays_zip("window", "start")))
+
+
 def _repeated_words(windows: Column) -> Column:
     """How many words lie in a repeated window. Sorted by hash, such a window has its twin beside it."""
 
     def words_of_twins(first: Column) -> Column:
-        return F.array(*(windows[first + twin]["at"] + word for twin in (0, 1) for word in range(3)))
+        return F.array(*(windows[first + twin]["start"] + word for twin in (0, 1) for word in range(3)))
 
     twins = F.filter(_indices(F.size(windows) - 1), lambda k: windows[k]["window"] == windows[k + 1]["window"])
     return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_twins))))
