@@ -24,6 +24,8 @@ VALUES = {
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+12025550143": "phone",
+    "+1 (136) 555-0143": "phone",
+    "(202) 123-0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "1987-03-05": "date",

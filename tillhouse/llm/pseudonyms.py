@@ -32,7 +32,8 @@ def pseudonymise(docs: DataFrame, key: bytes, *, spans: str | None = "pseudonyms
 
     The kinds are email (its local part), iban, card, ssn, phone, ipv4 and date. Check digits are
     recomputed, and a date stays in its decade. Look-alikes that fail their validity rule are left
-    alone. With ``restore``, the same key turns pseudonyms back into the values they stand for.
+    alone, but a country code or a bracketed area code makes a phone number even of digits outside the
+    numbering plan. With ``restore``, the same key turns pseudonyms back into the values they stand for.
 
     Every row is treated on its own, so repeated rows get equal results and an empty table gives an
     empty one. Texts of any length are scanned whole; null and empty ones stay as they are and have no
@@ -114,14 +115,21 @@ def _card(match: re.Match, cipher: Feistel) -> str | None:
     return _written_like(match[0], body + luhn_digit(body))
 
 
-def _digits_obeying(rule: str, tweak: str) -> Callable[[re.Match, Feistel], str | None]:
-    """Replace the digits of the group ``number``, stepping on until they obey the rule again."""
+def _digits_obeying(rule: str, tweak: str, unmistakable: str = "") -> Callable[[re.Match, Feistel], str | None]:
+    """Replace the digits of the group ``number``, stepping on until they obey the rule again.
+
+    Digits that break the rule are replaced only if written with an ``unmistakable`` sign, and by others that break it.
+    """
+
+    def obeys(number: str) -> bool:
+        return re.fullmatch(rule, number) is not None
 
     def replace(match: re.Match, cipher: Feistel) -> str | None:
         number = _symbols(match["number"])
-        if not re.fullmatch(rule, number):
+        is_valid = obeys(number)
+        if not is_valid and set(unmistakable).isdisjoint(match[0]):
             return None
-        while not re.fullmatch(rule, number := _scrambled(number, cipher, tweak)):
+        while obeys(number := _scrambled(number, cipher, tweak)) != is_valid:
             continue
         return match[0].removesuffix(match["number"]) + _written_like(match["number"], number)
 
@@ -184,7 +192,7 @@ def _alone(pattern: str) -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
-_north_american = _digits_obeying(r"[2-9]\d\d[2-9]\d{6}", "phone 1")
+_north_american = _digits_obeying(r"[2-9]\d\d[2-9]\d{6}", "phone 1", unmistakable="+(")
 _social_security = _digits_obeying(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}", "ssn")
 
 # Kind, pattern and replacement, in order of precedence. A date with slashes is read month first if it can be.
