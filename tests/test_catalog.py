@@ -4,9 +4,11 @@ import shutil
 
 import pytest
 
-from tests.support import frame, rows_of
-from tillhouse.catalog import entries, imports, jobs
+from tests.support import frame, rows_of, write_tables
+from tillhouse import Warehouse
+from tillhouse.catalog import entries, imports, jobs, staged
 from tillhouse.functions.dates import utc
+from tillhouse.sources.files import Folder
 
 MODEL = {
     "node_id": "m",
@@ -84,16 +86,81 @@ def test_a_new_run_outcome_is_stored_without_counting_as_an_update(spark, wareho
         assert rows_of(catalog.read().select("last_status", "imported_at")) == [(status, utc(2026, 1, 1))]
 
 
-def test_imported_exports_follow_the_manifest(spark, warehouse):
-    def import_nodes(*nodes: dict, prune: bool = True) -> tuple[list, int]:
-        manifest, tables = frame(spark, "manifest_nodes", nodes), frame(spark, "warehouse_tables", [])
-        entries.export_entries(warehouse, manifest, tables)
-        entries.export_links(warehouse, manifest, tables)
-        imports.import_exports(warehouse, prune=prune)
-        details = warehouse.read("catalog", "table_details").select("entry_id", "description")
-        return rows_of(details), warehouse.read("catalog", "entry_links").count()
+def stage(warehouse, *nodes: dict) -> None:
+    tables = {"manifest_nodes": nodes, "warehouse_tables": [], "run_results": []}
+    entries.export_with_links(warehouse, *(frame(warehouse.spark, *table) for table in tables.items()), every_node=True)
+
+
+def test_imported_exports_follow_the_manifest(warehouse):
+    def import_nodes(*nodes: dict, prune: bool = True) -> list[tuple]:
+        stage(warehouse, *nodes)
+        staged.import_exports(warehouse, utc(2026, 1, 1), prune=prune)
+        return rows_of(imports.catalog_table(warehouse).read().selectExpr("entry_id", "description", "links.to_entry"))
 
     child = {"node_id": "child", "resource_type": "model", "depends_on": ["m"]}
-    assert import_nodes(MODEL, child) == ([("child", None), ("m", None)], 1)
-    assert import_nodes({**MODEL, "description": "new"}, prune=False) == ([("child", None), ("m", "new")], 1)
-    assert import_nodes(MODEL) == ([("m", None)], 0)
+    assert import_nodes(MODEL, child) == [("child", None, ["m"]), ("m", None, [])]
+    assert import_nodes({**MODEL, "description": "new"}, prune=False) == [("child", None, ["m"]), ("m", "new", [])]
+    assert import_nodes(MODEL) == [("m", None, [])]
+
+
+def test_the_catalog_holds_columns_keys_tests_freshness_and_links(spark, warehouse, tmp_path):
+    notes = [{"name": "ID", "description": text} for text in (None, "b", "a")]
+    source = {"node_id": "s", "resource_type": "source", "relation_name": "a.s", "warn_after_days": 1}
+    key_test = {"resource_type": "test", "depends_on": ["s", "s", "gone"], "test_column": "Id"}
+    physical = [{"name": "id", "ordinal": 2}, {"ordinal": 1}, None, {"name": "x"}, {"name": "id", "ordinal": 2}]
+    tables = {
+        "manifest_nodes": [
+            {**source, "doc_columns": notes},
+            {**MODEL, "depends_on": ["s"], "sql_text": "SELECT\n1", "description": ""},
+            {**key_test, "node_id": "t1", "test_kind": "unique"},
+            {**key_test, "node_id": "t2", "test_kind": "not_null"},
+        ],
+        "warehouse_tables": [{"relation_name": "a.s", "row_count": 5, "physical_columns": physical}],
+        "run_results": [
+            {"node_id": "s", "status": "success", "started_at": utc(2026, 1, 3), "max_loaded_at": utc(2026, 1, 1)},
+            {"node_id": "t1", "status": "pass", "started_at": utc(2026, 1, 3), "result_id": 1, "failures": 0},
+            {"node_id": "t1", "status": "fail", "started_at": utc(2026, 1, 3), "result_id": 2, "failures": 7},
+        ],
+        "catalog_entries": [{"entry_id": "gone", "entry_type": "model"}, {"entry_id": "m", "description": "old"}],
+    }
+    stored = jobs.catalog_export_and_import(spark, write_tables(tmp_path / "data", tables), warehouse)
+    model, source, failed, unrun = stored.orderBy("entry_id").collect()
+
+    assert model == ("m", "model", "", "SELECT\n1", None, None, None, None, [], [], [("depends_on", "s")])
+    assert (source.row_count, source.freshness_status, source.links) == (5, "warn", [("physical", "a.s")])
+    assert source.tests == [("t1", "fail", 7), ("t2", None, None)]
+    assert source.table_columns == [(None, "x", None, None, False), *[(2, "id", None, "a", True)] * 2]
+    assert (failed.last_status, unrun.last_status, unrun.links) == ("fail", None, [("tests", "s")])
+
+
+def test_a_stopped_import_can_be_rerun_and_a_further_one_changes_nothing(spark, warehouse, untidy_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    jobs.catalog_sync_aspects_only(spark, untidy_dir, warehouse)
+    before = rows_of(spark.table("ecommerce_catalog.entries"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(imports.catalog_table(warehouse), "_commit", stop)
+        jobs.catalog_export_and_import(spark, untidy_dir, warehouse)
+    assert rows_of(spark.table("ecommerce_catalog.entries")) == before
+
+    jobs.catalog_export_and_import(spark, untidy_dir, warehouse)
+    imported = rows_of(spark.table("ecommerce_catalog.entries"))
+    again = staged.import_exports(warehouse, utc(2026, 2, 1))
+    assert rows_of(again.select("action").distinct()) == [("unchanged",)]
+    assert rows_of(spark.table("ecommerce_catalog.entries")) == imported
+
+
+def test_damaged_staged_files_are_not_imported(spark, warehouse):
+    stage(warehouse, MODEL)
+    # Lines made up for the test: one cut off, one repeated entry, and a link to nowhere.
+    damage = {
+        "entries": '{"entry_id": "cut\n{"entry_id": "m", "entry_type": "model"}\n',
+        "entry_links": '{"from_entry": "m", "link_type": "depends_on", "to_entry": "nowhere"}\n',
+    }
+    for name, lines in damage.items():
+        Folder(spark, *warehouse.table("export", name).locations()).publish_text("damage.json", lines)
+    with pytest.raises(staged.RejectedImport) as rejection:
+        staged.import_exports(Warehouse(spark, warehouse.root), utc(2026, 1, 1))
+    assert rejection.value.faults == {"unreadable lines": 1, "repeated entries": 1, "missing entries": 1}
+    assert not imports.catalog_table(warehouse).exists()

@@ -17,7 +17,7 @@ def tillhouse(spark, warehouse, monkeypatch):
     return run
 
 
-def test_a_generated_shop_passes_every_check_and_reaches_the_catalog(tillhouse, warehouse, capsys):
+def test_a_generated_shop_passes_every_check_and_reaches_the_catalog(tillhouse, warehouse, empty_dir, capsys):
     assert tillhouse("generate") == 0
     assert tillhouse("run") == 0
     assert rows_of(warehouse.read("meta", "test_results").groupBy("status").count()) == [("pass", 35)]
@@ -36,6 +36,9 @@ def test_a_generated_shop_passes_every_check_and_reaches_the_catalog(tillhouse,
     assert "fct_product_performance" in shown and "fct_orders" not in shown
     assert tillhouse("freshness", as_of="2026-03-01") == 1
 
+    assert tillhouse("refresh", empty_dir, as_of="2026-03-01") == 0
+    assert warehouse.read("catalog", "entries").where("name = 'raw_orders'").first().freshness_status == "error"
+
 
 def test_failed_tests_and_rejected_loads_fail_the_command(tillhouse, untidy_dir, tmp_path):
     assert tillhouse("attach", untidy_dir) == 0
@@ -66,13 +69,13 @@ def test_the_catalog_names_a_failed_test_and_knows_freshness_keys_and_logic(spar
     assert tillhouse("run", as_of="2024-03-01") == 1
     assert tillhouse("import-catalog") == 0
 
-    details = {row.name: row for row in spark.table("ecommerce_catalog.table_details").collect()}
+    details = {row.name: row for row in spark.table("ecommerce_catalog.entries").collect()}
     failed = [(test.test_id, test.failures) for test in details["raw_customers"].tests if test.status == "fail"]
     assert failed == [("test.ecommerce.unique_raw_customers_customer_id", 5)]
     assert details["raw_customers"].freshness_status == "warn"
     assert [column.name for column in details["fct_orders"].columns if column.is_key] == ["order_id"]
     assert "net_order_revenue" in details["fct_orders"].sql_text
-    assert spark.table("ecommerce_catalog.entry_links").where("link_type = 'depends_on'").count() == 16
+    assert sum(link.link_type == "depends_on" for entry in details.values() for link in entry.links) == 16
 
 
 def test_sql_gives_its_whole_result(spark, tillhouse, tmp_path, capsys):

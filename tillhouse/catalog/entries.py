@@ -1,5 +1,7 @@
 """Catalog entries and the links between them, exported as JSON lines for import."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillhouse.functions.text import lowered
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.freshness import freshness_status
 from tillhouse.quality.rules import NOT_NULL, UNIQUE
+from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import empty_input
 from tillhouse.sources.warehouse import EXPORT, Warehouse
 
@@ -30,11 +33,13 @@ SUMMARY_COLUMNS = (
 )
 
 
-def build_entries(manifest: DataFrame, tables: DataFrame | None = None, results: DataFrame | None = None) -> DataFrame:
+def build_entries(
+    manifest: DataFrame, tables: DataFrame | None = None, results: DataFrame | None = None, *, every_node: bool = False
+) -> DataFrame:
     """One entry per source and model, joining its declaration, physical table, tests and freshness.
 
-    Only the manifest is required. Without ``tables`` the documented columns appear untyped, and
-    without ``results`` nothing has a status.
+    With ``every_node``, tests get entries of their own too. Only the manifest is required. Without
+    ``tables`` the documented columns appear untyped, and without ``results`` nothing has a status.
     """
     if manifest is None:
         raise ValueError("Catalog entries need a manifest")
@@ -43,7 +48,8 @@ def build_entries(manifest: DataFrame, tables: DataFrame | None = None, results:
 
     latest = latest_results(results, "status", "started_at", "max_loaded_at", "failures")
     tests = _tests_per_table(manifest, latest)
-    declared = table_nodes(manifest).join(latest, "node_id", "left").join(tests, "node_id", "left")
+    nodes = manifest if every_node else table_nodes(manifest)
+    declared = nodes.join(latest, "node_id", "left").join(tests, "node_id", "left")
     physical = tables.select("relation_name", "row_count", "size_bytes", elements("physical_columns").alias("physical"))
 
     limits = F.col("warn_after_days"), F.col("error_after_days")
@@ -57,6 +63,7 @@ def build_entries(manifest: DataFrame, tables: DataFrame | None = None, results:
         "size_bytes",
         F.array_size("physical").alias("column_count"),
         F.col("status").alias("last_status"),
+        F.col("started_at").alias("last_run_at"),
         *(or_zero(name).alias(name) for name in ("tests_declared", "tests_passed", "tests_warned", "tests_failed")),
         F.when(was_probed, freshness).alias("freshness_status"),
         "max_loaded_at",
@@ -86,10 +93,16 @@ def build_links(manifest: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def export_entries(
-    warehouse: Warehouse, manifest: DataFrame, tables: DataFrame | None = None, results: DataFrame | None = None
+    warehouse: Warehouse,
+    manifest: DataFrame,
+    tables: DataFrame | None = None,
+    results: DataFrame | None = None,
+    *,
+    every_node: bool = False,
 ) -> DataFrame:
     """Replace the staged JSON-lines export of ``build_entries``, and return it as written."""
-    return warehouse.table(EXPORT, "entries").replace(build_entries(manifest, tables, results), file_format="json")
+    entries = build_entries(manifest, tables, results, every_node=every_node)
+    return warehouse.table(EXPORT, "entries").replace(entries, file_format="json")
 
 
 def export_links(warehouse: Warehouse, manifest: DataFrame, tables: DataFrame) -> DataFrame:
@@ -97,6 +110,17 @@ def export_links(warehouse: Warehouse, manifest: DataFrame, tables: DataFrame) -
     return warehouse.table(EXPORT, "entry_links").replace(build_links(manifest, tables), file_format="json")
 
 
+def export_with_links(
+    warehouse: Warehouse, manifest: DataFrame, tables: DataFrame, results: DataFrame, *, every_node: bool = False
+) -> DataFrame:
+    """Export the entries and their links side by side, and return the entries."""
+    exports = (
+        partial(export_entries, warehouse, manifest, tables, results, every_node=every_node),
+        partial(export_links, warehouse, manifest, tables),
+    )
+    return in_parallel(warehouse.spark, exports)[0]
+
+
 def _tests_per_table(manifest: DataFrame, latest: DataFrame) -> DataFrame:
     """Per tested node, its tests' counts by outcome, each test in order of id, and the columns tested as ``keys``.
 
@@ -121,23 +145,22 @@ def _tests_per_table(manifest: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _described_columns(physical: Column, documented: Column, keys: Column) -> Column:
-    """The physical columns in order, each with its documentation; the documented ones if no table is known."""
+    """The named physical columns in order, each with its documentation; the documented ones if no table is known.
+
+    A column that is documented more than once gets the smallest description, and any synthetic flag.
+    """
 
-    def column(ordinal: Column, name: Column, data_type: Column, notes: Column) -> Column:
+    def column(ordinal: Column, name: Column, data_type: Column) -> Column:
+        notes = F.filter(documented, lambda entry: lowered(entry["name"]) == lowered(name))
         return F.struct(
             ordinal.alias("ordinal"),
             name.alias("name"),
             data_type.cast("string").alias("data_type"),
-            notes["description"].alias("description"),
-            F.coalesce(notes["is_synthetic"], F.lit(False)).alias("is_synthetic"),
+            F.array_min(notes["description"]).alias("description"),
+            F.coalesce(F.array_max(notes["is_synthetic"]), F.lit(False)).alias("is_synthetic"),
             F.coalesce(F.array_contains(keys, lowered(name)), F.lit(False)).alias("is_key"),
         )
 
-    def typed(found: Column) -> Column:
-        notes = F.get(F.filter(documented, lambda entry: lowered(entry["name"]) == lowered(found["name"])), 0)
-        return column(found["ordinal"], found["name"], found["data_type"], notes)
-
-    def untyped(notes: Column, index: Column) -> Column:
-        return column(index + 1, notes["name"], F.lit(None), notes)
-
-    return F.sort_array(F.coalesce(F.transform(physical, typed), F.transform(documented, untyped)))
+    typed = F.transform(physical, lambda found: column(found["ordinal"], found["name"], found["data_type"]))
+    untyped = F.transform(documented, lambda notes, index: column(index + 1, notes["name"], F.lit(None)))
+    return F.sort_array(F.filter(F.coalesce(typed, untyped), lambda each: each["name"].isNotNull()))

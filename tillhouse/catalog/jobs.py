@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import documentation, entries, history, imports
+from tillhouse.catalog import documentation, entries, history, imports, staged
 from tillhouse.functions.dates import utc
 from tillhouse.sources.inputs import read_input, read_inputs, read_optional_input
 from tillhouse.sources.merged_tables import MergedTable
@@ -50,6 +50,18 @@ def catalog_sync_aspects_only(
     return imports.routine_import(_stored_catalog(spark, data_dir, warehouse), manifest, results, as_of)
 
 
+def catalog_export_and_import(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = IMPORT_TIME
+) -> DataFrame:
+    """Export every node and link, import them over the stored catalog, and return each entry as it is then stored."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    catalog = _stored_catalog(spark, data_dir, warehouse)
+    metadata = read_inputs(spark, data_dir, "manifest_nodes", "warehouse_tables", "run_results")
+    entries.export_with_links(warehouse, *metadata, every_node=True)
+    staged.import_exports(warehouse, as_of)
+    return staged.entry_details(catalog.read())
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documented columns that the warehouse lacks, and physical columns that nobody documented."""
     return documentation.drifted_columns(*read_inputs(spark, data_dir, "manifest_nodes", "warehouse_tables"))

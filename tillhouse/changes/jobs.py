@@ -31,7 +31,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     raw_orders, updates = read_inputs(spark, data_dir, "raw_orders", "order_updates")
     warehouse = warehouse or Warehouse.fresh(spark)
     stored = _starting_from(warehouse, "raw_orders", raw_orders)
-    winners = orders.merge_updates(stored, warehouse.table(HISTORY, "applied_order_updates"), updates)
+    winners = orders.merge_updates(stored, warehouse.table(HISTORY, orders.APPLIED_UPDATES), updates)
 
     known = lookup(raw_orders.select("order_id"), winners.select("order_id"), "order_id", "left_semi").distinct()
     changes = winners.join(known.withColumn("action", F.lit("updated")), "order_id", "left").select(

@@ -17,6 +17,7 @@ from tillhouse.sources.merged_tables import MergedTable
 from tillhouse.sources.schemas import RAW_COLUMNS
 from tillhouse.sources.scratch import checkpointed, written
 
+APPLIED_UPDATES = "applied_order_updates"
 UPDATE_ORDER = ("updated_at", "update_id")
 ORDER_COLUMNS = tuple(RAW_COLUMNS["raw_orders"])
 

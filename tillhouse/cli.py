@@ -20,9 +20,10 @@ from tillhouse.ingest.loader import RejectedLoad, load_exports, load_json_lines
 from tillhouse.lineage.edges import declared_edges, lineage_closure
 from tillhouse.plans import artifacts
 from tillhouse.plans.build import build, build_domain, open_for_sql
-from tillhouse.plans.export import export_run, read_run_metadata
+from tillhouse.plans.export import import_run, read_run_metadata
 from tillhouse.plans.project import DOMAINS, TABLES
 from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
+from tillhouse.plans.routine import refresh_finance, shop_overview
 from tillhouse.plans.run import refresh
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_input
@@ -105,21 +106,20 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return run.succeeded
 
 
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Merge a data folder's order updates, rebuild the finance marts and update the catalog."""
+    refresh_finance(warehouse, read_input(warehouse.spark, options.data_dir, "order_updates"), options.as_of)
+    _show(shop_overview(warehouse).drop("logic").orderBy("table_name"))
+    return True
+
+
 def _import_catalog(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Import the last run's metadata into the warehouse's catalog."""
-    metadata = read_run_metadata(warehouse)
     if options.validate_only:
-        problems = imports.validate_import(warehouse, *metadata)
+        problems = imports.validate_import(warehouse, *read_run_metadata(warehouse))
         _show(problems)
         return problems.isEmpty()
-    catalog = imports.catalog_table(warehouse)
-    if options.keep_absent:
-        entries = imports.routine_import(catalog, metadata.manifest, metadata.results, options.as_of)
-    else:
-        entries = imports.full_import(catalog, metadata.manifest, options.as_of)
-    export_run(warehouse)
-    imports.import_exports(warehouse, prune=not options.keep_absent)
-    _show(entries.groupBy("action").count())
+    _show(import_run(warehouse, options.as_of, prune=not options.keep_absent).groupBy("action").count())
     return True
 
 
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("path", help="a JSON-lines file, or a folder of them")
 
     add("attach", _attach).add_argument("data_dir")
+    add("refresh", _refresh).add_argument("data_dir")
     add("freshness", _freshness)
 
     build_command, run = add("build", _build), add("run", _run)
@@ -198,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         resumable.add_argument("--build-id", help="give the same id again to finish a build that stopped")
 
     mode = add("import-catalog", _import_catalog).add_mutually_exclusive_group()
-    mode.add_argument("--keep-absent", action="store_true", help="add run outcomes, and prune no entries")
+    mode.add_argument("--keep-absent", action="store_true", help="prune no entries")
     mode.add_argument("--validate-only", action="store_true", help="list problems, and import nothing")
 
     lineage = add("lineage", _lineage)

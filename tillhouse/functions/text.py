@@ -38,8 +38,9 @@ def recased_sql(function: str, column: str) -> str:
 
 
 def lowered(text: Column | str) -> Column:
-    """The text in lower case, in any locale."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    """The text in lower case, in any locale. ASCII text takes Spark's faster path, which has none."""
+    by_unicode = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_unicode)
 
 
 def has_text(text: Column) -> Column:

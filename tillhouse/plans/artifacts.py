@@ -55,7 +55,7 @@ def check_freshness(warehouse: Warehouse, moments: Sequence[datetime]) -> Freshn
 def store_test_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     """Store one row per test that a build ran. Tables that it neither tested nor skipped keep their results."""
     rows = (test.asDict() for outcome in outcomes for test in outcome.tests)
-    covered = [outcome for outcome in outcomes if outcome.tests or outcome.status == SKIPPED]
+    covered = [outcome.table.name for outcome in outcomes if outcome.tests or outcome.status == SKIPPED]
     return _update_records(warehouse, TEST_RESULTS, small_frame(warehouse.spark, rows, _TEST_RESULTS_SCHEMA), covered)
 
 
@@ -77,7 +77,7 @@ def store_model_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> Da
         for outcome in outcomes
     )
     results = small_frame(warehouse.spark, rows, _MODEL_RESULTS_SCHEMA)
-    return _update_records(warehouse, MODEL_RESULTS, results, outcomes)
+    return _update_records(warehouse, MODEL_RESULTS, results, [outcome.table.name for outcome in outcomes])
 
 
 def store_model_graph(warehouse: Warehouse) -> DataFrame:
@@ -98,7 +98,7 @@ def record_build(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame
 
 
 def store_profile(warehouse: Warehouse, names: Sequence[str], outcomes: Sequence[Outcome] = ()) -> DataFrame:
-    """Describe declared tables, one row per column, and store that as JSON lines.
+    """Describe declared tables, one row per column, and store that as JSON lines. Other tables keep their profile.
 
     Tables that were tested in the build with the given ``outcomes`` aren't counted again.
     """
@@ -107,16 +107,23 @@ def store_profile(warehouse: Warehouse, names: Sequence[str], outcomes: Sequence
     sizes = {table.name: warehouse.table(table.layer, table.name).size_bytes() for table in stored}
     counts = {outcome.table.name: outcome.row_count for outcome in outcomes if outcome.tests}
     profile = describe_tables(warehouse.spark, tables, sizes, counts)
-    return warehouse.table(META, TABLE_PROFILE).replace(profile, file_format="json")
+    return _update_records(warehouse, TABLE_PROFILE, profile, names, "json")
 
 
-def _update_records(warehouse: Warehouse, name: str, rows: DataFrame, covered: Sequence[Outcome]) -> DataFrame:
+def node_id(warehouse: Warehouse, table: Table) -> str:
+    """The id of a declared table in the model graph and in the catalog."""
+    return f"{'source' if table.layer == RAW else 'model'}.{warehouse.prefix}.{table.name}"
+
+
+def _update_records(
+    warehouse: Warehouse, name: str, rows: DataFrame, covered: Sequence[str], file_format: str = "parquet"
+) -> DataFrame:
     """Replace the records of the covered tables, keep those of all others, and return the new ones as stored."""
     records = warehouse.table(META, name)
-    is_covered = F.col("table_name").isin([outcome.table.name for outcome in covered])
+    is_covered = F.col("table_name").isin(list(covered))
     if records.exists():
         rows = records.read().where(~is_covered).unionByName(rows).coalesce(1)
-    return records.replace(rows).where(is_covered)
+    return records.replace(rows, file_format=file_format).where(is_covered)
 
 
 def _definition(warehouse: Warehouse, table: Table) -> str | None:
@@ -126,13 +133,9 @@ def _definition(warehouse: Warehouse, table: Table) -> str | None:
     return table.compute and inspect.getsource(table.compute)
 
 
-def _node_id(warehouse: Warehouse, table: Table) -> str:
-    return f"{'source' if table.layer == RAW else 'model'}.{warehouse.prefix}.{table.name}"
-
-
 def _table_node(warehouse: Warehouse, table: Table) -> Mapping:
     return {
-        "node_id": _node_id(warehouse, table),
+        "node_id": node_id(warehouse, table),
         "project": warehouse.prefix,
         "resource_type": "source" if table.layer == RAW else "model",
         "name": table.name,
@@ -140,7 +143,7 @@ def _table_node(warehouse: Warehouse, table: Table) -> Mapping:
         "materialized": {STAGING: "view", MARTS: "table"}.get(table.layer),
         "description": table.notes.description,
         "tags": table.notes.tags,
-        "depends_on": [_node_id(warehouse, TABLES[name]) for name in table.inputs],
+        "depends_on": [node_id(warehouse, TABLES[name]) for name in table.inputs],
         "doc_columns": [
             {"name": name, "description": text, "is_synthetic": name in table.notes.synthetic}
             for name, text in table.notes.columns.items()
@@ -158,7 +161,7 @@ def _test_nodes(warehouse: Warehouse, table: Table) -> list[Mapping]:
             "project": warehouse.prefix,
             "resource_type": "test",
             "name": f"{rule.kind}_{table.name}_{rule.column}",
-            "depends_on": [_node_id(warehouse, table)],
+            "depends_on": [node_id(warehouse, table)],
             "test_kind": rule.kind,
             "test_column": rule.column,
         }

@@ -6,17 +6,17 @@ project, so the shop's entries come from the same code as everyone else's.
 
 import warnings
 from collections.abc import Mapping
-from functools import partial
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.entries import export_entries, export_links
+from tillhouse.catalog.entries import export_with_links
+from tillhouse.catalog.staged import import_exports
 from tillhouse.operators.rows import stack
 from tillhouse.plans.artifacts import FRESHNESS_RESULTS, MODEL_GRAPH, MODEL_RESULTS, TABLE_PROFILE, TEST_RESULTS
 from tillhouse.plans.build import SKIPPED, SOURCE
-from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import empty_input
 from tillhouse.sources.warehouse import META, Warehouse
 
@@ -48,12 +48,13 @@ def read_run_metadata(warehouse: Warehouse) -> RunMetadata:
 
 def export_run(warehouse: Warehouse) -> DataFrame:
     """Export the last run's catalog entries, one per table, and their links as JSON lines; returns the entries."""
-    manifest, tables, results = read_run_metadata(warehouse)
-    exports = (
-        partial(export_entries, warehouse, manifest, tables, results),
-        partial(export_links, warehouse, manifest, tables),
-    )
-    return in_parallel(warehouse.spark, exports)[0]
+    return export_with_links(warehouse, *read_run_metadata(warehouse))
+
+
+def import_run(warehouse: Warehouse, imported_at: datetime, *, prune: bool = True) -> DataFrame:
+    """Export the last run's tables, tests and links, and import them into the catalog; each entry's action."""
+    export_with_links(warehouse, *read_run_metadata(warehouse), every_node=True)
+    return import_exports(warehouse, imported_at, prune=prune)
 
 
 def _physical_tables(records: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from tillhouse.catalog.entries import SUMMARY_COLUMNS
 from tillhouse.functions.dates import utc
 from tillhouse.operators.rows import labelled, stack
-from tillhouse.plans import artifacts
+from tillhouse.plans import artifacts, routine
 from tillhouse.plans.build import build, build_domain, read_table
 from tillhouse.plans.export import export_run
 from tillhouse.plans.project import DOMAINS, FRESHNESS_RULES, MART_TABLES, TABLES, marts_of
-from tillhouse.plans.raw_layer import attach_raw_tables, store_raw_tables
+from tillhouse.plans.raw_layer import attach_raw_tables, store_missing_raw_tables
 from tillhouse.plans.run import run_all
 from tillhouse.quality.audits import totals_reconciliation
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.schemas import RAW_TABLES
-from tillhouse.sources.warehouse import RAW, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 RUN_TIME = utc(2026, 1, 4)
 FRESHNESS_CHECK_TIMES = (utc(2026, 1, 3), utc(2026, 1, 6), utc(2026, 1, 12))
@@ -39,6 +39,17 @@ def end_to_end_run(
     return run_all(warehouse.with_prefix(prefix or warehouse.prefix), records, as_of).summary
 
 
+def routine_refresh_run(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Build and catalog the whole shop, then refresh its finance marts for the order updates; one row per table."""
+    warehouse = store_missing_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
+    routine.publish_everything(warehouse, as_of)
+    reopened = warehouse.with_prefix(warehouse.prefix)
+    routine.refresh_finance(reopened, read_input(spark, data_dir, "order_updates"), as_of)
+    return routine.shop_overview(reopened)
+
+
 def source_freshness(
     spark: SparkSession,
     data_dir: str,
@@ -94,9 +105,7 @@ def build_by_domain(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def profile_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw tables that the warehouse doesn't hold yet, and describe what it holds; one row per column."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    absent = (name for name in RAW_TABLES if not warehouse.table(RAW, name).holds_own_rows())
-    store_raw_tables(warehouse, {name: read_input(spark, data_dir, name) for name in absent})
+    warehouse = store_missing_raw_tables(warehouse or Warehouse.fresh(spark), data_dir)
     return artifacts.store_profile(warehouse, RAW_TABLES)
 
 

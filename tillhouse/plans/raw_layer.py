@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans.project import TABLES, with_upstream
 from tillhouse.session import in_parallel
-from tillhouse.sources.inputs import input_path
-from tillhouse.sources.schemas import schema_of
+from tillhouse.sources.inputs import input_path, read_input
+from tillhouse.sources.schemas import RAW_TABLES, schema_of
 from tillhouse.sources.warehouse import RAW, Warehouse
 
 
@@ -34,3 +34,10 @@ def store_raw_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> d
     """Replace raw tables whole, with their declared annotations, and return them as stored."""
     writes = [partial(warehouse.table(RAW, name).replace, rows, TABLES[name].notes) for name, rows in tables.items()]
     return dict(zip(tables, in_parallel(warehouse.spark, writes)))
+
+
+def store_missing_raw_tables(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    """Copy in those raw tables of a data folder whose rows the warehouse doesn't hold yet."""
+    absent = (name for name in RAW_TABLES if not warehouse.table(RAW, name).holds_own_rows())
+    store_raw_tables(warehouse, {name: read_input(warehouse.spark, data_dir, name) for name in absent})
+    return warehouse

@@ -1,6 +1,6 @@
 """The whole job: load, check freshness, build and test, profile, and publish to the catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,6 +14,7 @@ from tillhouse.operators.rows import labelled, stack
 from tillhouse.plans import artifacts
 from tillhouse.plans.build import SKIPPED, Outcome, build, read_table, skip_all
 from tillhouse.plans.export import export_run
+from tillhouse.plans.project import Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
@@ -47,20 +48,22 @@ def refresh(warehouse: Warehouse, as_of: datetime, build_id: str | None = None)
     model_results, profile = in_parallel(warehouse.spark, steps)
     export_run(warehouse)
 
-    summary = _summarise(model_results, profile, freshness.results, _net_totals(warehouse, present))
+    totals = net_totals(warehouse, (outcome.table for outcome in present))
+    summary = _summarise(model_results, profile, freshness.results, totals)
     return Run(summary, len(present) == len(outcomes) and not any(outcome.tests_failed for outcome in outcomes))
 
 
-def _net_totals(warehouse: Warehouse, present: Sequence[Outcome]) -> list[DataFrame]:
+def net_totals(warehouse: Warehouse, tables: Iterable[Table]) -> list[DataFrame]:
+    """For each of the tables that has a net amount, one row with its ``table_name`` and ``net_total`` as stored."""
     return [
         labelled(read_table(warehouse, mart.name).agg(total(mart.net_column).alias("net_total")), table_name=mart.name)
-        for mart in (outcome.table for outcome in present)
+        for mart in tables
         if mart.net_column
     ]
 
 
 def _summarise(
-    model_results: DataFrame, profile: DataFrame, freshness: DataFrame, net_totals: Sequence[DataFrame]
+    model_results: DataFrame, profile: DataFrame, freshness: DataFrame, totals: Sequence[DataFrame]
 ) -> DataFrame:
     """Each record knows some facts about some tables; gather them into one row per table."""
     facts = stack(
@@ -68,7 +71,7 @@ def _summarise(
             model_results.withColumn("net_total", F.lit(None).cast(TOTAL)),
             profile.select("table_name", "row_count", F.col("ordinal").alias("column_count")),
             freshness.select("table_name", F.col("status").alias("freshness_status")),
-            *net_totals,
+            *totals,
         ]
     )
     columns = (
