@@ -61,6 +61,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent):
     assert rows_of(found.where("kept").select("doc_id", "component_id")) == one_each
 
 
+def test_link_counts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(set_families, "BLOCK_MEMBERS", 16)
+    rows = rows_for(hard_texts()) + ODD_ROWS + rows_for([edited(prose(40, 50), 1, 1), prose(1, 120)] * 3, 5000)
+    sets = [shingles(text) for _, text, *_ in rows]
+    links = [pair for pair in combinations(range(len(rows)), 2) if are_linked(sets[pair[0]], sets[pair[1]])]
+    expected = zip((row[0] for row in rows), np.bincount(np.ravel(links), minlength=len(rows)))
+    found = near_duplicate_groups(documents(spark, rows), counters=1 << 16, count_links=True)
+    assert rows_of(found.select("doc_id", "n_links")) == in_order(expected)
+
+
 def test_huge_groups_of_near_copies_and_of_template_pages_take_few_tiles(spark, monkeypatch):
     """All pairs of blocks would be some 2,700 tiles."""
     counts, open_tiles = [], set_families._open_tiles
@@ -116,8 +126,8 @@ def test_links_derived_from_the_leaders_equal_those_of_the_whole_sets():
     draw, leaders = random.Random(8), (set(range(40)), set(range(3, 44)))
     sets = [leaders[n // 30] ^ set(draw.sample([*range(9), *range(36, 52)], draw.randint(3, 9))) for n in range(60)]
     members = [{"node": n, "size": len(own), "delta": list(own ^ leaders[n // 30])} for n, own in enumerate(sets)]
-    gap = pa.array(list(leaders[0] ^ leaders[1]))
-    found = list(zip(*set_families.derive_links(pa.array(members[:30]), pa.array(members[30:]), gap, FOUR_FIFTHS)))
+    gap, blocks = pa.array(list(leaders[0] ^ leaders[1])), (pa.array(members[:30]), pa.array(members[30:]))
+    found = list(zip(*set_families.derive_links(*blocks, set_families.similar_members(*blocks, gap, FOUR_FIFTHS))))
     expected = [(a, b) for a, b in product(range(30), range(30, 60)) if are_linked(sets[a], sets[b])]
     assert components(60, found) == components(60, expected)
     assert 0 < len(found) < min(59, len(expected))

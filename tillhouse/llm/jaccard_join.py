@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import limit_text_batches, stored, stored_outcome, stored_with_numbers, unwrapped, wrapped
 from tillhouse.llm.prefix_index import candidate_pairs, of_promising_sets, shared_entries
-from tillhouse.llm.set_families import family_links, form_families, propose_leaders
+from tillhouse.llm.set_families import Families, form_families, propose_leaders
 from tillhouse.llm.shingles import Similarity, set_profiles, whole_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
@@ -22,7 +22,12 @@ COUNTERS = 1 << 22
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD, counters: int = COUNTERS
+    docs: DataFrame,
+    *,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    counters: int = COUNTERS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
@@ -35,8 +40,11 @@ def near_duplicate_groups(
     is null or has no words links with nothing. Repeated rows link with each other. Rows that only share
     an id are separate documents, and a null id sorts last. Further columns are ignored, and an empty
     table gives an empty result.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that each links with directly. No
+    pair becomes a row for that, but the work grows with the square of a group's distinct near copies.
     """
-    return stored_outcome(lambda: _grouped_rows(docs, width, threshold, counters).drop("key"))
+    return stored_outcome(lambda: _grouped_rows(docs, width, threshold, counters, count_links).drop("key"))
 
 
 def drop_near_duplicates(
@@ -49,7 +57,7 @@ def drop_near_duplicates(
     return unwrapped(one_each.join(kept, "key", "left_semi"))
 
 
-def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int) -> DataFrame:
+def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int, count_links: bool = False) -> DataFrame:
     limit_text_batches(docs.sparkSession)
     similarity = Similarity.of(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
@@ -69,16 +77,25 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, counters: int)
 
     members = stored(form_families(sets, similarity))
     candidates = candidate_pairs(entries.join(members.select("set", "family"), "set"), similarity)
-    groups = connected_components(stored(family_links(members, sets, stored(candidates), similarity)))
+    families = Families(members, sets, stored(candidates), similarity)
+    groups = connected_components(stored(families.spanning_links()))
+    rows, counts = (_with_link_counts(rows, families), ["n_links"]) if count_links else (rows, [])
 
     placed = lookup(members.select("set", "node"), groups, "node").selectExpr("set", "coalesce(group_id, node) AS root")
     rows = stored(lookup(rows, placed, "set").withColumn("root", F.coalesce("root", "set", "row")))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "row")
     return lookup(rows, rows.groupBy("root").agg(F.min(order).alias("first")), "root").selectExpr(
-        "doc_id", "size AS n_shingles", "first.doc_id AS component_id", "row = first.row AS kept", "key"
+        "doc_id", "size AS n_shingles", "first.doc_id AS component_id", "row = first.row AS kept", "key", *counts
     )
 
 
+def _with_link_counts(rows: DataFrame, families: Families) -> DataFrame:
+    """A row links with the other copies of its set, and with every copy of each similar set."""
+    copies = stored(rows.dropna(subset="set").groupBy("set").agg(F.count("*").alias("copies")))
+    counts = copies.join(families.link_counts(copies), "set", "left")
+    return lookup(rows, counts.selectExpr("set", "copies - 1 + nvl(links, 0) AS n_links"), "set").fillna({"n_links": 0})
+
+
 def _row_key() -> Column:
     """A digest that is equal for the rows that are equal in id and text."""
     identity = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")

@@ -10,7 +10,7 @@ returned. Tight members are connected already, so they are never compared with e
 *late* members, which the index has shown to differ too much, as the pages of one template do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,32 +74,62 @@ def form_families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.union(leaders.select("leader", F.lit(False), "leader", "leader", F.size("model"), nothing))
 
 
-def family_links(members: DataFrame, sets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``src``, ``dst`` that connect the same nodes as all links within and between candidate families do."""
-    kind = F.when(F.col("node") == F.col("family"), TIGHT).when(F.col("is_late"), LATE).otherwise(LOOSE)
-    families = stored(members.groupBy("family").agg(_layout(kind)))
-    answers = stored(_compare_leaders(sets, families, candidates, similarity))
+class Families:
+    """The members of all families, and the one comparison of leaders that answers for each candidate pair."""
 
-    bounds = F.expr("array(0, layout.tight_blocks, layout.first_late, layout.blocks)")
-    block = bounds[kind] + F.pmod(F.xxhash64("set"), bounds[kind + 1] - bounds[kind])
-    blocks = lookup(members, families, "family", "inner").groupBy("family", block.alias("block"))
-    blocks = stored(blocks.agg(F.collect_list(F.struct("node", "size", "delta")).alias("members")))
-    within = families.where("layout.blocks > layout.tight_blocks")
-    within = within.selectExpr("family", "layout", "family", "layout", "CAST(array() AS array<long>)", "true")
+    def __init__(self, members: DataFrame, sets: DataFrame, candidates: DataFrame, similarity: Similarity):
+        self.members, self.similarity = members, similarity
+        self.layouts = stored(members.groupBy("family").agg(_layout(_kind())))
+        self.answers = stored(_compare_leaders(sets, self.layouts, candidates, similarity))
 
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            links = [derive_links(*(cell.values for cell in row), similarity) for row in zip(*batch.columns)]
-            yield pa.record_batch([np.concatenate(ends) for ends in zip(*links)], ["src", "dst"])
+    def spanning_links(self) -> DataFrame:
+        """Links ``src``, ``dst`` that connect the same nodes as all links within and between the families do."""
+        unsettled = self.answers.union(self._own_answers("layout.blocks > layout.tight_blocks"))
+        tiles = _open_tiles(unsettled, self._blocks(self.members, "node"))
+        derived = _derived(tiles, derive_links, self.similarity, "src", "dst")
+        return derived.union(self.answers.where("is_linked").select("left", "right"))
+
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """For each ``set`` that links with others, as ``links``, the total of their ``copies``.
+
+        Counting must compare the tight members too, so its work is quadratic in the size of a family.
+        """
+        answers = self.answers.union(self._own_answers("layout.radius > 0")).withColumn("is_linked", F.lit(False))
+        tiles = _open_tiles(answers, self._blocks(self.members.join(copies, "set"), "set", "copies"))
+        counts = _derived(tiles, derive_counts, self.similarity, "set", "links")
+        return counts.groupBy("set").agg(F.sum("links").alias("links"))
+
+    def _own_answers(self, condition: str) -> DataFrame:
+        """Each family that meets the condition, paired with itself across no gap."""
+        chosen = self.layouts.where(condition)
+        return chosen.selectExpr("family", "layout", "family", "layout", "CAST(array() AS array<long>)", "true")
+
+    def _blocks(self, members: DataFrame, *columns: str) -> DataFrame:
+        kind, bounds = _kind(), F.expr("array(0, layout.tight_blocks, layout.first_late, layout.blocks)")
+        block = bounds[kind] + F.pmod(F.xxhash64("set"), bounds[kind + 1] - bounds[kind])
+        blocks = lookup(members, self.layouts, "family", "inner").groupBy("family", block.alias("block"))
+        return stored(blocks.agg(F.collect_list(F.struct(*columns, "size", "delta")).alias("members")))
+
+
+def derive_links(left: pa.StructArray, right: pa.StructArray, is_similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning links between the nodes of two blocks."""
+    one, other = np.nonzero(is_similar)
+    nodes, place = np.unique(np.concatenate([block.field("node") for block in (left, right)]), return_inverse=True)
+    roots = nodes[local_roots(len(nodes), place[one], place[len(left) + other])]
+    return nodes[nodes != roots], roots[nodes != roots]
 
-    derived = _open_tiles(answers.union(within), blocks).mapInArrow(derive, "src long, dst long")
-    return derived.union(answers.where("is_linked").select("left", "right"))
 
+def derive_counts(left: pa.StructArray, right: pa.StructArray, is_similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The linked sets of two blocks, and the copies that each links with in the opposite one."""
+    if left.field("set").equals(right.field("set")):
+        is_similar = np.triu(is_similar, 1)
+    left_copies, right_copies = (block.field("copies").to_numpy() for block in (left, right))
+    links = np.concatenate([is_similar @ right_copies, left_copies @ is_similar])
+    return np.concatenate([left.field("set"), right.field("set")])[links > 0], links[links > 0]
 
-def derive_links(
-    left: pa.StructArray, right: pa.StructArray, gap: pa.Array, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    """Spanning links between two blocks of members, from their deltas and the gap between their leaders."""
+
+def similar_members(left: pa.StructArray, right: pa.StructArray, gap: pa.Array, similarity: Similarity) -> np.ndarray:
+    """Which members of two blocks are similar, from their deltas and the gap between their leaders."""
     gap = gap.to_numpy()
 
     def drift(block: pa.StructArray) -> np.ndarray:
@@ -109,12 +139,23 @@ def derive_links(
 
     cancelled = shared_values(left.field("delta"), right.field("delta"), negative=gap)
     differing = len(gap) + np.add.outer(drift(left), drift(right)) - 2 * cancelled
-    sizes = np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy())
-    one, other = np.nonzero(similarity.allows(differing, sizes))
+    return similarity.allows(differing, np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy()))
 
-    nodes, place = np.unique(np.concatenate([block.field("node") for block in (left, right)]), return_inverse=True)
-    roots = nodes[local_roots(len(nodes), place[one], place[len(left) + other])]
-    return nodes[nodes != roots], roots[nodes != roots]
+
+def _derived(tiles: DataFrame, summarise: Callable, similarity: Similarity, *columns: str) -> DataFrame:
+    """What ``summarise`` makes of each tile's two blocks and their ``similar_members``, as columns of integers."""
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = ([cell.values for cell in row] for row in zip(*batch.columns))
+            found = [summarise(left, right, similar_members(left, right, gap, similarity)) for left, right, gap in rows]
+            yield pa.record_batch([np.concatenate(values) for values in zip(*found)], list(columns))
+
+    return tiles.mapInArrow(derive, ", ".join(f"{name} long" for name in columns))
+
+
+def _kind() -> Column:
+    return F.when(F.col("node") == F.col("family"), TIGHT).when(F.col("is_late"), LATE).otherwise(LOOSE)
 
 
 def _layout(kind: Column) -> Column:
