@@ -11,7 +11,6 @@ compared only with the vectors outside it.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.frames import stored, stored_with_numbers
+from tillhouse.llm.frames import stored, stored_outcome, stored_with_numbers
 from tillhouse.llm.product_codes import CapFilters, unit_rows
 from tillhouse.llm.tiles import in_parts, local_roots, map_tiles, shared_values
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching
 
 _VECTORS_AT_ONCE = 1000
+_SMALL_TILE = 16
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -43,25 +43,30 @@ def link_embeddings(
     tie for ``kept``. A null id is linked like any other but names no component. Further columns are
     ignored, and an empty table gives an empty result.
     """
+    return stored_outcome(lambda: _linked_rows(embeddings, min_cosine, recall, part_size, seed))
+
+
+def _linked_rows(embeddings: DataFrame, min_cosine: float, recall: float, part_size: int, seed: int) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     digest = F.struct(F.xxhash64("label", vector).alias("high"), F.xxhash64(vector, "label").alias("low"))
 
+    # Only this table holds the vectors. All later ones name them by their ``node``.
     copies = embeddings.where(is_usable).groupBy("label", "embedding")
-    distinct = stored_with_numbers(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id")), "node")
+    distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    distinct = stored_with_numbers(distinct.withColumn("digest", digest), "node")
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     caps = CapFilters.sized_for(largest_label, min_cosine, recall, seed)
-    listed = distinct.withColumn("filters", _filters_of("embedding", caps))
-    listed = stored(listed.withColumn("filters", F.transform("filters", lambda cap: F.xxhash64("label", cap))))
-    entries = stored(_shared_entries(listed))
-    nodes = stored(_with_balls(listed, entries.where(F.col("size") > part_size // 8), min_cosine))
-    found = stored(_links_between_balls(nodes, entries, min_cosine, part_size))
+    entries = stored_outcome(lambda: _shared_entries(distinct, caps))
+    inside = stored(_ball_members(distinct, entries.where(F.col("size") > part_size // 8), min_cosine))
+    found = stored(_links_between_balls(distinct, _with_ball(entries, inside), min_cosine, part_size))
 
     groups = connected_components(found.where("ball <> root").selectExpr("ball AS src", "root AS dst").distinct())
+    nodes = _with_ball(distinct.select("node", "digest", "copies", "least_id"), inside)
     balls = nodes.groupBy("ball").agg(F.sum("copies").alias("members"))
     balls = stored(balls.join(groups.selectExpr("node AS ball", "group_id"), "ball", "left"))
-    nodes = lookup(nodes.withColumn("digest", digest), found.groupBy("node").agg(F.sum("links").alias("links")), "node")
+    nodes = lookup(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), "node")
     totals = "coalesce(group_id, ball) AS root", "members - 1 + coalesce(links, 0) AS links"
     nodes = stored(lookup(nodes, balls, "ball").selectExpr("digest", "least_id", *totals))
     names = nodes.groupBy("root").agg(F.min("least_id").alias("name"))
@@ -73,20 +78,22 @@ def link_embeddings(
     return linked.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _shared_entries(nodes: DataFrame) -> DataFrame:
+def _shared_entries(nodes: DataFrame, caps: CapFilters) -> DataFrame:
     """Each ``node`` under each ``filter`` that it shares, with the filter's ``size`` and ``first`` node.
 
-    Most filters hold one vector. They are dropped here, while the rows are still narrow.
+    Most filters hold one vector. They are dropped here, while the rows are still narrow. The shared
+    ones are stored before the join, so that Spark knows their size when it chooses how to join.
     """
-    entries = nodes.select("node", F.explode("filters").alias("filter"))
+    listed = stored(nodes.select("node", "label", _filters_of("embedding", caps).alias("caps")))
+    entries = listed.withColumn("cap", F.explode("caps")).select("node", F.xxhash64("label", "cap").alias("filter"))
     filters = entries.groupBy("filter").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    return lookup(entries, filters.where("size > 1"), "filter", "inner")
+    return lookup(entries, stored(filters.where("size > 1")), "filter", "inner")
 
 
-def _with_balls(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
-    """Add each node's ``ball``: the first node under its most crowded filter if that is near enough, or itself."""
-    choices = crowded.groupBy("node").agg(F.max_by("first", F.struct("size", "first")).alias("ball"))
-    centres = nodes.selectExpr("node AS ball", "embedding AS centre")
+def _ball_members(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ``node`` that is near enough to the first one under its most crowded filter, with that one as ``ball``."""
+    choices = stored(crowded.groupBy("node").agg(F.max_by("first", F.struct("size", "first")).alias("ball")))
+    centres = matching(nodes.selectExpr("node AS ball", "embedding AS centre"), choices, "ball")
     pairs = lookup(choices.join(nodes.select("node", "embedding"), "node"), centres, "ball", "inner")
 
     @F.arrow_udf("double")
@@ -95,16 +102,23 @@ def _with_balls(nodes: DataFrame, crowded: DataFrame, min_cosine: float) -> Data
         return pa.array([one @ other for one, other in units], pa.float64())
 
     half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
-    inside = pairs.where(cosine("embedding", "centre") >= half_angle).select("node", "ball")
-    return nodes.join(inside, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+    return pairs.where(cosine("embedding", "centre") >= half_angle).select("node", "ball")
+
+
+def _with_ball(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """A node outside all balls is a ball of its own."""
+    return rows.join(members, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
 
 
 def _links_between_balls(nodes: DataFrame, entries: DataFrame, min_cosine: float, part_size: int) -> DataFrame:
-    """Rows of a ``node``, how many rows it ``links`` with in one tile, its ``ball``, and the ball of its ``root``."""
-    entries = entries.select("node", "filter").join(nodes.select("node", "ball"), "node")
-    vectors = nodes.select("node", "copies", "embedding", "filters")
-    members = in_parts(entries, "filter", "ball", part_size).join(vectors, "node")
-    members = members.withColumn("earlier", F.filter("filters", lambda cap: cap < F.col("filter"))).drop("filters")
+    """Rows of a ``node``, how many rows it ``links`` with in one tile, its ``ball``, and the ball of its ``root``.
+
+    A vector takes along only the filters under which it meets another ball, as no other can be a pair's first.
+    """
+    seats = in_parts(entries.select("node", "filter", "ball"), "filter", "ball", part_size)
+    seats = seats.groupBy("node").agg(F.collect_list(F.struct(*seats.drop("node").columns)).alias("seats"))
+    members = nodes.select("node", "copies", "embedding").join(stored(seats), "node").select("*", F.inline("seats"))
+    members = members.withColumn("earlier", F.filter("seats.filter", lambda cap: cap < F.col("filter"))).drop("seats")
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if reports := list(_verify_tiles(batch, min_cosine)):
@@ -134,7 +148,7 @@ def _verify_tiles(batch: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[np
     names = "tile", "node", "ball", "copies", "is_pair", "is_right"
     tile, node, ball, copies, is_pair, is_right = (batch[name].to_numpy(zero_copy_only=False) for name in names)
     values, offsets = batch["embedding"].flatten().to_numpy(), offsets_of(batch["embedding"].value_lengths().to_numpy())
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(tile)) + 1).tolist(), len(batch)]):
+    for start, stop in _promising_tiles(tile, values, offsets, min_cosine):
         count, balls = stop - start, ball[start:stop]
         units = unit_rows(values[offsets[start] : offsets[stop]].reshape(count, -1))
         left_count = count - int(np.count_nonzero(is_right[start:stop]))
@@ -149,3 +163,20 @@ def _verify_tiles(batch: pa.RecordBatch, min_cosine: float) -> Iterator[tuple[np
         links = np.bincount(left, copies[start + right], count) + np.bincount(right, copies[start + left], count)
         linked, roots = np.flatnonzero(links), local_roots(count, left, right)
         yield node[start + linked], links[linked].astype(np.int64), balls[linked], balls[roots[linked]]
+
+
+def _promising_tiles(tile: np.ndarray, values: np.ndarray, offsets: np.ndarray, min_cosine: float) -> list[list[int]]:
+    """Where the tiles start and stop, except for small ones without a close pair.
+
+    Most tiles hold a few unrelated vectors, so those of one shape are ruled out by a single product.
+    """
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(tile)) + 1, [len(tile)]])
+    starts, counts = bounds[:-1], np.diff(bounds)
+    lengths, is_promising = np.diff(offsets)[starts], counts > _SMALL_TILE
+    for count, length in set(zip(counts[~is_promising].tolist(), lengths[~is_promising].tolist())):
+        alike = np.flatnonzero((counts == count) & (lengths == length))
+        vectors = values[offsets[starts[alike], None] + np.arange(count * length)]
+        units = unit_rows(vectors.reshape(-1, length)).reshape(-1, count, length)
+        cosines = np.triu(units @ units.transpose(0, 2, 1), 1)
+        is_promising[alike] = cosines.max(axis=(1, 2)) >= min_cosine - _ROUNDING_MARGIN
+    return np.column_stack([starts, bounds[1:]])[is_promising].tolist()
