@@ -60,7 +60,8 @@ def staging_faults(entries: DataFrame, links: DataFrame) -> dict[str, int]:
             links.where("link_type <> 'physical'").selectExpr("to_entry AS entry_id"),
         ]
     )
-    ids = mentions.groupBy("entry_id").agg(F.count("is_entry").alias("entries"), F.count_if("is_broken").alias("broken"))
+    tallies = F.count("is_entry").alias("entries"), F.count_if("is_broken").alias("broken")
+    ids = mentions.groupBy("entry_id").agg(*tallies)
     counts = ids.selectExpr(
         "sum(broken) AS `unreadable lines`",
         "count_if(entry_id IS NOT NULL AND entries > 1) AS `repeated entries`",

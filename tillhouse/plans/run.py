@@ -12,7 +12,7 @@ from tillhouse.functions.money import TOTAL, total
 from tillhouse.ingest.loader import load_exports
 from tillhouse.operators.rows import labelled, stack
 from tillhouse.plans import artifacts
-from tillhouse.plans.build import SKIPPED, Outcome, build, read_table, skip_all
+from tillhouse.plans.build import SKIPPED, build, read_table, skip_all
 from tillhouse.plans.export import export_run
 from tillhouse.plans.project import Table
 from tillhouse.session import in_parallel
