@@ -13,13 +13,13 @@ from tillhouse.llm.secret_scan import KEY_ALPHABETS, RandomnessModel, find_secre
 # All credentials here are made up for the test.
 HEX = "0123456789abcdef" * 2
 SPANS = {
-    f'😀 Token = "{HEX}"': "assign:11:43,hex:11:43",
-    "passwd:1234567 API_KEY='12345678'": "assign:24:32",
-    "secret=token=abcdefgh": "assign:7:21",
+    f'😀 Token = "{HEX}"': "assign:2:43,hex:11:43",
+    "passwd:1234567 API_KEY='12345678'": "assign:15:32",
+    "secret=token=abcdefgh": "assign:0:21",
     "to\u212aen=abcdefgh": "",
     "AKIAAAAAAAAAAAA AKIAAAAAAAAAAAAA": "access:16:32",
     f"{'1' * 31} {'1' * 32}": "hex:32:64",
-    "use xK9fQ2mZ7pLw3vTb8RjH with password=hunter22": "random:4:24,assign:39:47",
+    "use xK9fQ2mZ7pLw3vTb8RjH with password=hunter22": "random:4:24,assign:30:47",
 }
 IDENTIFIERS = """
     AbstractSingletonProxyFactoryBean getElementsByTagName MAXIMUM_RETRY_ATTEMPTS internationalization
@@ -42,6 +42,14 @@ def test_the_job_on_edge_cases_and_odd_rows(spark, tmp_path):
         assert row[1:] == (*counts, hashlib.sha256(base.encode()).hexdigest(), spans)
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_must_be_long(spark):
+    # These credentials are made up for the test.
+    text = "password = '1234567' db_Secret\" : \"12345678\""
+    model = RandomnessModel.fit(frame(spark, "token string, is_random boolean", []))
+    (row,) = find_secrets(documents(spark, rows_for([text])), model).collect()
+    assert [(each.kind, text[each.start : each.end]) for each in row.secrets] == [("assign", 'Secret" : "12345678')]
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(spark):
     model = RandomnessModel.fit(labelled_samples(documents(spark, rows_for(prose(n, 300) for n in range(20)))))
     draw = random.Random(3)
