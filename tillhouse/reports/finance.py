@@ -10,6 +10,7 @@ from tillhouse.models.finance import refunds
 from tillhouse.models.staging import is_realised
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import stack
+from tillhouse.operators.spread import KeySpread
 from tillhouse.reports.sales import order_month
 from tillhouse.sources.scratch import checkpointed, written
 
@@ -140,22 +141,18 @@ def margin_rollup(customers: DataFrame, products: DataFrame, orders: DataFrame,
 def _sales_per_order_and_cell(
     customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
+    by_order = KeySpread.of("order_id", orders, items)
+    realised = orders.where(is_realised()).select("order_id", "customer_id", order_month())
     countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
-    headers = (
-        lookup(orders.where(is_realised()), countries, "customer_id")
-        .groupBy("order_id", order_month(), "country")
-        .agg(F.count("*").alias("headers"))
-    )
     articles = products.groupBy("product_id").agg(F.min("category").alias("category"), F.min("cost").alias("cost"))
-    lines = (
-        lookup(items, articles, "product_id")
-        .groupBy("order_id", "category")
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum("line_total").alias("sales"),
-            F.sum(times("unit_price - cost", "quantity")).alias("profit"),
-        )
-    )
+    # A hash join holds only the side with one row per key, so the rows of a hot customer or product stream past.
+    placed = lookup(realised, countries.hint("shuffle_hash"), "customer_id")
+    sold = lookup(items, articles.hint("shuffle_hash"), "product_id")
+
+    headers = by_order.sums(placed, ["order_month", "country"], {"headers": F.lit(1)})
+    profit = times("unit_price - cost", "quantity")
+    amounts = {"quantity": F.col("quantity"), "sales": F.col("line_total"), "profit": profit}
+    lines = by_order.sums(sold, ["category"], amounts)
     weighted = (F.col("quantity") * F.col("headers"), times("sales", "headers"), times("profit", "headers"))
     return headers.join(lines, "order_id").withColumns(dict(zip(ROLLUP_MEASURES, weighted)))
 
