@@ -64,9 +64,19 @@ def accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -> Data
 
 
 def relationships(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """Each non-null value of a foreign key that no parent row has, with its number of rows."""
-    used = children.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_records"))
-    return used.join(parents.select(column).distinct(), column, "left_anti").withColumnRenamed(column, "missing_value")
+    """Each non-null value of a foreign key that no parent row has, with its number of rows.
+
+    Both sides meet in one aggregate. Spark may move an anti-join ahead of the count, and so send
+    all rows of a hot value to one task and sort them there.
+    """
+    keys = stack([children.select(column, F.lit(True).alias("_is_child")), parents.select(column)])
+    return (
+        keys.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("missing_value"))
+        .agg(F.count("*").alias("n_records"), F.bool_or(F.col("_is_child").isNull()).alias("_has_parent"))
+        .where(~F.col("_has_parent"))
+        .drop("_has_parent")
+    )
 
 
 def check_report(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
