@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.money import total
 from tillhouse.functions.text import lowered
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching, unmatched
 from tillhouse.operators.rows import repeat_rows, stack, top_rows
 from tillhouse.operators.sequences import with_running_totals
+from tillhouse.operators.spread import tasks_for
 from tillhouse.reports.sales import product_categories, realised_sales
-from tillhouse.sources.scratch import checkpointed, measured
+from tillhouse.sources.scratch import measured, written
 from tillhouse.sources.warehouse import LEARNING, Warehouse
 
 SHELVES, TASTES = "recommender_shelves", "recommender_tastes"
@@ -27,18 +29,21 @@ SHELVES, TASTES = "recommender_shelves", "recommender_tastes"
 OVERALL_SHELF = "ALL"
 # A buyer's taste is blended with this many purchases of average taste.
 PRIOR_PURCHASES = 10
+# Up to this many purchases, all of a buyer's offers are ranked within one row.
+SHORT_HISTORY = 1000
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
     """The distinct pairs of customer and product on realised orders before the cutoff."""
     earlier = orders.where(F.col("customer_id").isNotNull() & (F.col("order_timestamp") < instant(cutoff)))
-    return checkpointed(realised_sales(earlier, items, "customer_id", "product_id").select("customer_id", "product_id"))
+    return written(realised_sales(earlier, items, "customer_id", "product_id").select("customer_id", "product_id"))
 
 
 def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: DataFrame) -> None:
     """Store the ranked shelves, and per buyer and shelf the products bought and the lift that its scores get."""
     categories = product_categories(products.withColumn("category", lowered("category")))
-    on_shelves = F.explode(F.array_compact(F.array(F.lit(OVERALL_SHELF), "category"))).alias("shelf")
+    overall, category = F.lit(OVERALL_SHELF), F.col("category")
+    on_shelves = F.explode(F.nvl2(category, F.array(overall, category), F.array(overall))).alias("shelf")
     is_overall = F.col("shelf") == OVERALL_SHELF
 
     shelved = (
@@ -52,14 +57,14 @@ def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: Data
     ranked = with_running_totals(shelved, ["shelf"], ["descending", "product_id"], {"position": F.lit(1)})
     warehouse.table(LEARNING, SHELVES).replace(ranked.select("shelf", "position", "product_id", "share"))
 
-    bought = checkpointed(
+    bought = written(
         lookup(purchases, categories, "product_id")
         .select("customer_id", on_shelves)
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("bought"))
     )
     in_all = bought.where(is_overall).selectExpr("customer_id", "bought AS all_bought")
-    shelf_shares = shelved.groupBy("shelf").agg(F.sum("share").alias("shelf_share"))
+    shelf_shares = written(shelved.groupBy("shelf").agg(F.sum("share").alias("shelf_share")))
     evidence = F.when(is_overall, 0).otherwise(F.col("bought") / F.col("shelf_share"))
     lift = (PRIOR_PURCHASES + evidence) / (PRIOR_PURCHASES + F.col("all_bought"))
     tastes = lookup(bought, shelf_shares, "shelf").join(in_all, "customer_id")
@@ -68,8 +73,44 @@ def train_recommender(warehouse: Warehouse, purchases: DataFrame, products: Data
 
 def recommend(warehouse: Warehouse, purchases: DataFrame, count: int = 10) -> DataFrame:
     """Each buyer's ``count`` best products under the stored model, leaving out what they have bought."""
+    shelves = warehouse.read(LEARNING, SHELVES)
     tastes = warehouse.read(LEARNING, TASTES).withColumn("position", F.col("bought") + count)
-    offers = lookup(repeat_rows(tastes, "position"), warehouse.read(LEARNING, SHELVES), ["shelf", "position"], "inner")
+    heavy_buyers = written(tastes.where(F.col("bought") > SHORT_HISTORY).select("customer_id").distinct())
+    short = (unmatched(rows, heavy_buyers, "customer_id") for rows in (tastes, purchases))
+    long = (matching(rows, heavy_buyers, "customer_id") for rows in (tastes, purchases))
+    return stack([_best_for_short_histories(*short, shelves, count), _best_for_long_histories(*long, shelves, count)])
+
+
+def _best_for_short_histories(tastes: DataFrame, purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Rank each buyer's offers as one list, so that only those that win a slot ever become rows."""
+    tops = written(
+        shelves.where(F.col("position") <= SHORT_HISTORY + count)
+        .groupBy("shelf")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "product_id", "share"))).alias("top"))
+    )
+    (offer_count,) = tastes.agg(total("position")).first()
+    by_buyer = stack([tastes, purchases]).repartition(tasks_for(tastes.sparkSession, offer_count), "customer_id")
+    offers = F.transform(
+        "top",
+        lambda each: F.struct((-each.share * F.col("lift")).alias("descending"), each.product_id.alias("product_id")),
+    )
+    buyers = (
+        lookup(by_buyer, tops, "shelf")
+        .withColumn("top", F.slice("top", 1, F.col("position").cast("int")))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(offers))).alias("ranked"), F.collect_list("product_id").alias("own"))
+        .select("customer_id", "own", "ranked.descending", F.col("ranked.product_id").alias("offered"))
+    )
+    # A product on two shelves keeps its first place in the list, which has its higher score.
+    best = F.posexplode(F.slice(F.array_except("offered", "own"), 1, count)).alias("place", "product_id")
+    score = -F.get("descending", F.array_position("offered", F.col("product_id")).cast("int") - 1)
+    slot = F.col("place") + 1
+    return buyers.select("*", best).select("customer_id", slot.alias("slot"), "product_id", score.alias("score"))
+
+
+def _best_for_long_histories(tastes: DataFrame, purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Rank offers as rows of their own, so that even a buyer of the whole catalog is spread over tasks."""
+    offers = lookup(repeat_rows(tastes, "position"), shelves, ["shelf", "position"], "inner")
     scored = offers.select("customer_id", "product_id", (F.col("share") * F.col("lift")).alias("score"))
     unbought = (
         stack([scored, purchases.withColumn("score", F.lit(float("inf")))])
